@@ -18,7 +18,7 @@ class DocumentSnapshot:
     ``seed`` is a table of documents to start from, which any change overrides.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None):
         self._versions = KeyedTable(spark, folder, VERSIONED_DOCUMENTS, seed, keys=["document_id"])
 
     def apply(self, changes: DataFrame, label: str) -> DataFrame:

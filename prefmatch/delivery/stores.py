@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefmatch.sources import schemas
-from prefmatch.sources.folders import exists, working_folder
+from prefmatch.sources.folders import working_folder
 from prefmatch.sources.readers import Dataset
 from prefmatch.sources.schemas import TEXT, TIME
 from prefmatch.sources.tables import KeyedTable, Table
@@ -33,8 +33,8 @@ class Stores:
         matches_folder: str,
         history_folder: str,
         runs_folder: str,
-        matches_seed: str | None = None,
-        history_seed: str | None = None,
+        matches_seed: DataFrame | None = None,
+        history_seed: DataFrame | None = None,
     ) -> "Stores":
         """Open the stores in these folders. A folder that does not exist yet is an empty store."""
         matches = KeyedTable(spark, matches_folder, schemas.MATCHED_JOBS, matches_seed, keys=PAIR)
@@ -46,13 +46,17 @@ class Stores:
             rejected_profiles=Table(spark, f"{runs_folder}/rejected_profiles", REJECTED_PROFILES),
         )
 
+    @classmethod
+    def within(cls, data: Dataset) -> "Stores":
+        """The data folder's own stores, so that queries on the folder see what runs have written."""
+        return cls.at(data.spark, data.path("matched_jobs"), data.path("match_history"), f"{data.folder}/runs")
+
     @classmethod
     def working_copy(cls, data: Dataset) -> "Stores":
-        """Stores in a working folder that start out as the data set's, which stay untouched."""
+        """Stores in a working folder that start out as the data folder's, which stay untouched."""
         folder = working_folder(data.spark, "stores")
-        paths = map(data.path, ("matched_jobs", "match_history"))
-        seeds = (path if exists(data.spark, path) else None for path in paths)
-        return cls.at(data.spark, f"{folder}/matched_jobs", f"{folder}/match_history", f"{folder}/runs", *seeds)
+        matches, history, runs = (f"{folder}/{name}" for name in ("matched_jobs", "match_history", "runs"))
+        return cls.at(data.spark, matches, history, runs, data.matched_jobs, data.match_history)
 
     def delivered(self) -> DataFrame:
         """Each pair that runs have sent, read back from both stores: as stored, and how many log rows they added."""

@@ -35,7 +35,8 @@ def any_between(values: Column, low: Column, high: Column) -> Column:
     first, last = F.get(values, 0), F.try_element_at(values, F.lit(-1))
     smaller = F.array_position(F.sort_array(F.array_append(values, low)), low) - 1
     after_gap = F.get(values, smaller.cast("int"))
-    return surely((first <= high) & (last >= low) & ((first >= low) | holds(values, low) | (after_gap <= high)))
+    first_from_low = F.when(first >= low, first).when(F.array_contains(values, low), low).otherwise(after_gap)
+    return surely(F.when(last >= low, first_from_low) <= high)
 
 
 def as_text(items: Column) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,8 @@ def grid(spark: SparkSession, **values: Iterable) -> DataFrame:
     for name, choices in values.items():
         rows = rows.withColumn(name, F.explode(F.lit(list(choices))))
     return rows.select(*values)
+
+
+def row_count(frame: DataFrame) -> Column:
+    """The number of rows in a frame, as a scalar subquery that any other frame can use."""
+    return frame.agg(F.count("*")).scalar()

@@ -14,7 +14,7 @@ from prefmatch.sources.folders import working_folder
 def apply_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of user documents after all logged creates, updates and deletes."""
     data = Inputs(spark, data_dir)
-    snapshot = DocumentSnapshot(spark, working_folder(spark, "documents"), seed=data.path("users_raw"))
+    snapshot = DocumentSnapshot(spark, working_folder(spark, "documents"), seed=data.users_raw)
     snapshot.apply(data.profile_changes, "changes")
     return snapshot.read()
 

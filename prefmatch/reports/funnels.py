@@ -11,7 +11,7 @@ from prefmatch.matching import lenient, strict
 from prefmatch.matching.postings import job_side
 from prefmatch.operators.overlap_counts import count_pairs
 from prefmatch.operators.rules import Rule, list_rules
-from prefmatch.operators.totals import add_up, grid
+from prefmatch.operators.totals import add_up, grid, row_count
 from prefmatch.reports.experience import with_experience_fits
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import STATUSES
@@ -27,7 +27,7 @@ def match_funnel(profiles: DataFrame, postings: DataFrame) -> DataFrame:
         for stage, (outcome, (before, after)) in enumerate(zip(outcomes, pairwise(left)), start=1)
     )
     return (
-        survivors.withColumn("all_pairs", _row_count(profiles) * _row_count(postings))
+        survivors.withColumn("all_pairs", row_count(profiles) * row_count(postings))
         .select("all_pairs", F.inline(F.array(*stages)))
         .select("stage", "outcome", "pairs", F.try_divide("pairs", "all_pairs").alias("share"))
     )
@@ -35,7 +35,7 @@ def match_funnel(profiles: DataFrame, postings: DataFrame) -> DataFrame:
 
 def strict_funnel(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """Per user status, the pairs that each strict rule rejects first, and those that pass all four."""
-    left = [F.col("users") * _row_count(jobs_clean), *(F.col(rule.name) for rule in strict.RULES)]
+    left = [F.col("users") * row_count(jobs_clean), *(F.col(rule.name) for rule in strict.RULES)]
     failures = ((before - after).alias(f"failed_{rule.name}") for rule, (before, after) in zip(strict.RULES, pairwise(left)))
     survivors = _strict_survivors(preferences, jobs_clean, ["status"])
     return survivors.select("status", "users", *failures, left[-1].alias("matched"))
@@ -44,7 +44,7 @@ def strict_funnel(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
 def unmatched_users(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """The users without a strict match, the rule that removed their last candidates, and how many those were."""
     names = [rule.name for rule in strict.RULES]
-    last_candidates = F.coalesce(*(F.nullifzero(name) for name in reversed(names)), _row_count(jobs_clean))
+    last_candidates = F.coalesce(*(F.nullifzero(name) for name in reversed(names)), row_count(jobs_clean))
     blocking_rule = first_label({name: F.col(name) == 0 for name in names})
     return (
         _strict_survivors(preferences, jobs_clean, ["user_id", "status"])
@@ -89,7 +89,3 @@ def _strict_survivors(preferences: DataFrame, jobs_clean: DataFrame, by: Sequenc
 def _rules_so_far(rules: Sequence[Rule]) -> dict[str, Sequence[Rule]]:
     """Each rule together with those before it, from the first list rule on."""
     return {rule.name: rules[:count] for count, rule in enumerate(rules, start=1) if list_rules(rules[:count])}
-
-
-def _row_count(frame: DataFrame) -> Column:
-    return frame.agg(F.count("*")).scalar()

@@ -7,7 +7,7 @@ from prefmatch.functions.conditions import first_label
 from prefmatch.functions.times import utc_date, utc_monday
 from prefmatch.matching.cooldown import last_sent
 from prefmatch.operators.joins import lookup
-from prefmatch.operators.totals import add_up
+from prefmatch.operators.totals import add_up, row_count
 from prefmatch.operators.windows import with_previous_time
 from prefmatch.vocabulary import PAIR, UNREAD
 
@@ -123,15 +123,15 @@ def heavy_jobs(history: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     A sketch of k items is off by at most 3.5/k of all rows. Tracking 20/share items keeps the error under a
     fifth of ``share``, so cutting at three quarters of it separates the two kinds of job safely.
     """
-    tracked, reported = int(20 / share), int(2 / share)
-    parts = (
+    tracked = int(20 / share)
+    estimates = (
         history.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(job_id, {tracked})").alias("sketch"), F.count("*").alias("log_rows"))
+        .agg(F.expr(f"approx_top_k(job_id, {tracked}, {tracked})").alias("items"))
+        .select(F.inline("items"))
     )
-    whole = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("log_rows").alias("total_rows"))
     return (
-        whole.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .select(F.col("item").alias("job_id"), F.col("count").alias("log_rows"), "total_rows")
+        add_up(["job_id"], estimates.toDF("job_id", "log_rows"))
+        .withColumn("total_rows", row_count(history))
         .where(F.col("log_rows") >= 0.75 * share * F.col("total_rows"))
     )

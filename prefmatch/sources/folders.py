@@ -20,7 +20,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden. A missing folder has none."""
+    """The sorted names in a folder, without hidden ones. A missing folder has none, and a file has its own."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []

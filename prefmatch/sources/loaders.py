@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from prefmatch.functions.conditions import first_label
 from prefmatch.matching.profiles import INCOMPLETE, OK, judge_documents
+from prefmatch.operators.layout import with_columns_once
 from prefmatch.sources import schemas
 from prefmatch.sources.readers import FORMAT_OPTIONS
 
@@ -15,6 +16,8 @@ from prefmatch.sources.readers import FORMAT_OPTIONS
 UNREADABLE = "unreadable"
 NO_ID = "no_id"
 
+_TOLERANT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unread_text"}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -29,14 +32,14 @@ class Load:
 
 def load_user_export(spark: SparkSession, source: str, target: str) -> Load:
     """Load user documents from JSON Lines. Unfinished profiles are accepted, since they may yet be completed."""
-    judged = judge_documents(_read_tolerantly(spark, source, schemas.USERS_RAW, "json"))
+    judged = judge_documents(_read_json_lines(spark, source, schemas.USERS_RAW))
     verdict = F.coalesce(_record_problem("document_id"), "verdict")
     return _sort_out(judged.withColumn("verdict", verdict), target, accept=(OK, INCOMPLETE))
 
 
 def load_clean_jobs(spark: SparkSession, source: str, target: str) -> Load:
     """Load cleaned jobs from JSON Lines. A job without an id is set aside, as no match with it could be stored."""
-    jobs = _read_tolerantly(spark, source, schemas.JOBS_CLEAN, "json")
+    jobs = _read_json_lines(spark, source, schemas.JOBS_CLEAN)
     return _sort_out(jobs.withColumn("verdict", F.coalesce(_record_problem("job_id"), F.lit(OK))), target)
 
 
@@ -44,14 +47,31 @@ def load_raw_jobs_csv(spark: SparkSession, source: str, target: str) -> Load:
     """Load free-text postings from CSV files with a header. Every text is kept as it is, but empty means null.
 
     A quoted field may hold line breaks, so a file can't be split among tasks: deliver many files, not one.
+    All must end their lines the same way.
     """
-    postings = _read_tolerantly(spark, source, schemas.JOBS_RAW, "csv")
+    postings = _read_csv(spark, source, schemas.JOBS_RAW)
     return _sort_out(postings.withColumn("verdict", first_label({UNREADABLE: F.isnotnull("unread_text")}, OK)), target)
 
 
-def _read_tolerantly(spark: SparkSession, source: str, schema: StructType, file_format: str) -> DataFrame:
-    options = {**FORMAT_OPTIONS[file_format], "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unread_text"}
-    return spark.read.load(source, file_format, schemas.columns(schema, unread_text=schemas.TEXT), **options)
+def _read_json_lines(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """One row per line that is not blank. Spark's JSON reader would drop whatever follows a line's first object."""
+    line = F.col("value")
+    record = F.from_json(line, _with_unread_text(schema), FORMAT_OPTIONS["json"] | _TOLERANT)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    parsed = with_columns_once(spark.read.text(source).where(line.rlike(r"\S")), record=record, is_one_value=is_one_value)
+    unread_text = F.when(F.col("is_one_value"), F.col("record.unread_text")).otherwise(line)
+    return parsed.select(*(f"record.{name}" for name in schema.names), unread_text.alias("unread_text"))
+
+
+def _read_csv(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """The line ending is taken from a header. Left to detect it, Spark would also rewrite it within fields."""
+    header = spark.read.text(source, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return spark.read.options(**FORMAT_OPTIONS["csv"] | _TOLERANT).csv(source, _with_unread_text(schema), lineSep=line_end)
+
+
+def _with_unread_text(schema: StructType) -> StructType:
+    return schemas.columns(schema, unread_text=schemas.TEXT)
 
 
 def _record_problem(id_column: str) -> Column:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from prefmatch.sources import schemas
+from prefmatch.sources import folders, schemas
+from prefmatch.sources.default_catalog import default_catalog
+from prefmatch.sources.tables import KeyedTable, Table
+from prefmatch.vocabulary import PAIR
 
 # Read options by file format. The CSV ones follow RFC 4180 and leave the text between the quotes alone.
 FORMAT_OPTIONS = {
@@ -38,7 +41,11 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds the input tables, each as ``<name>.parquet``."""
+    """A folder that holds the tables, each as a Parquet file or folder named ``<table>.parquet``.
+
+    The two stores may also be missing, which makes them empty, or hold the writes of matching cycles. Without
+    a domain catalog, the default one applies.
+    """
 
     spark: SparkSession
     folder: str
@@ -61,7 +68,8 @@ class Dataset:
 
     @property
     def match_history(self) -> DataFrame:
-        return scan_history(self.spark, self.path("match_history"))
+        store = Table(self.spark, self.path("match_history"), schemas.MATCH_HISTORY)
+        return scan_history(self.spark, store.folder) if _is_plain_parquet(store) else store.read()
 
     @property
     def legacy_history(self) -> DataFrame:
@@ -69,7 +77,8 @@ class Dataset:
 
     @property
     def matched_jobs(self) -> DataFrame:
-        return self._table("matched_jobs", schemas.MATCHED_JOBS)
+        store = KeyedTable(self.spark, self.path("matched_jobs"), schemas.MATCHED_JOBS, keys=PAIR)
+        return self._table("matched_jobs", store.schema) if _is_plain_parquet(store) else store.read()
 
     @property
     def pair_checks(self) -> DataFrame:
@@ -77,6 +86,8 @@ class Dataset:
 
     @property
     def domain_catalog(self) -> DataFrame:
+        if not folders.exists(self.spark, self.path("domain_catalog")):
+            return default_catalog(self.spark)
         return self._table("domain_catalog", schemas.DOMAIN_CATALOG)
 
     def path(self, name: str) -> str:
@@ -84,3 +95,7 @@ class Dataset:
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return scan(self.spark, self.path(name), schema).select(*schema.names)
+
+
+def _is_plain_parquet(store: Table) -> bool:
+    return bool(folders.children(store.spark, store.folder)) and not store.was_written_to()

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import takewhile
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,28 +28,34 @@ WRITES_PER_SNAPSHOT = 32
 
 # The column in which a write to a KeyedTable says what it did to each row, and its values.
 CHANGE = "_change"
-INSERTED, UPDATED, REMOVED = "inserted", "updated", "removed"
+INSERTED, UPDATED, REPLACED, REMOVED = "inserted", "updated", "replaced", "removed"
 
-_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{8})-(?P<label>[\w-]+)")
+_WRITE_FOLDER = re.compile(r"([0-9]{8})-([\w-]+)")
+
+
+class _Write(NamedTuple):
+    number: int
+    label: str
+    path: str
 
 
 @dataclass(frozen=True)
 class Table:
     """An append-only table. A missing folder is an empty table.
 
-    Parquet data that lay in the folder beforehand is the table's first content. So is the data at ``seed``,
-    which is only ever read: a seeded table is a working copy that costs nothing to make.
+    Parquet data that lay in the folder beforehand is the table's first content. So are the rows of ``seed``,
+    whose files are only ever read: a seeded table is a working copy that costs nothing to make.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
-    seed: str | None = None
+    seed: DataFrame | None = None
     ends_before: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
-        base, writes = self._live_paths()
-        return self._scan([*base, *writes], self.schema)
+        snapshot, later = self._live_writes()
+        return self._base(snapshot).union(self._scan(later, self.schema))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a write with this label is complete already."""
@@ -57,19 +63,23 @@ class Table:
             self._write(rows, label)
 
     def has(self, label: str) -> bool:
-        return any(self._is_complete(path) for name, path in self._writes() if name == label)
+        return any(self._is_complete(write) for write in self._writes() if write.label == label)
+
+    def was_written_to(self) -> bool:
+        """Whether the folder holds any write, complete or not, and so can't be read as plain Parquet."""
+        return bool(self._writes())
 
     def last_label(self) -> str | None:
-        return next((label for label, path in reversed(self._writes()) if self._is_complete(path)), None)
+        return next((write.label for write in reversed(self._writes()) if self._is_complete(write)), None)
 
     def written(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
-        paths = [path for label, path in self._writes() if label in labels and self._is_complete(path)]
+        paths = [write.path for write in self._writes() if write.label in labels and self._is_complete(write)]
         return self._scan(paths, self._written_schema())
 
     def appended(self) -> DataFrame:
         """The rows of all writes, without the table's first content."""
-        return self.written(*{label for label, _ in self._writes()} - {SNAPSHOT})
+        return self.written(*{write.label for write in self._writes()} - {SNAPSHOT})
 
     def before(self, *labels: str) -> Self:
         """The table as it was before the first write with one of these labels, for reading."""
@@ -81,8 +91,8 @@ class Table:
 
     def with_stored_columns(self) -> Self:
         """The same table, with any further columns that its files hold added to the schema."""
-        base, writes = self._live_paths()
-        newest = writes[-1:] or base
+        snapshot, later = self._live_writes()
+        newest = later[-1:] or ([snapshot] if snapshot else self._loose_paths())
         stored = self.spark.read.parquet(*newest, recursiveFileLookup=True).schema if newest else []
         further = {field.name: field.dataType for field in stored if field.name not in self._written_schema().names}
         return replace(self, schema=schemas.columns(self.schema, **further))
@@ -91,37 +101,48 @@ class Table:
         return self.schema
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        names = map(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.folder))
-        number = max((int(name["number"]) for name in names if name), default=0) + 1
+        number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:08d}-{label}"
         if not _WRITE_FOLDER.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}.")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{name}")
 
-    def _writes(self) -> list[tuple[str, str]]:
-        """The label and path of each write, complete or not, oldest first."""
-        names = map(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.folder))
-        writes = ((name["label"], f"{self.folder}/{name[0]}") for name in names if name)
-        return list(takewhile(lambda write: write[0] not in self.ends_before, writes))
-
-    def _is_complete(self, path: str) -> bool:
-        return folders.exists(self.spark, f"{path}/_SUCCESS")
-
-    def _live_paths(self) -> tuple[list[str], list[str]]:
-        """The paths of the last snapshot or first content, and those of the complete writes since."""
-        writes: list[str] = []
-        for label, path in reversed(self._writes()):
-            if self._is_complete(path):
-                if label == SNAPSHOT:
-                    return [path], writes
-                writes.insert(0, path)
+    def _writes(self) -> list[_Write]:
+        """Every write, complete or not, oldest first."""
+        names = filter(None, map(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.folder)))
+        writes = (_Write(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names)
+        return list(takewhile(lambda write: write.label not in self.ends_before, writes))
+
+    def _is_complete(self, write: _Write) -> bool:
+        return folders.exists(self.spark, f"{write.path}/_SUCCESS")
+
+    def _live_writes(self) -> tuple[str | None, list[str]]:
+        """The path of the last snapshot, if there is one, and those of the complete writes after it."""
+        later: list[str] = []
+        for write in filter(self._is_complete, reversed(self._writes())):
+            if write.label == SNAPSHOT:
+                return write.path, later
+            later.insert(0, write.path)
+        return None, later
+
+    def _base(self, snapshot: str | None) -> DataFrame:
+        """The rows that the later writes build on."""
+        if snapshot:
+            return self._scan([snapshot], self.schema)
+        loose = self._scan(self._loose_paths(), self.schema)
+        if self.seed is None:
+            return loose
+        return loose.unionByName(self.seed, allowMissingColumns=True).select(*self.schema.names)
+
+    def _loose_paths(self) -> list[str]:
         names = folders.children(self.spark, self.folder)
-        loose = [f"{self.folder}/{name}" for name in names if not _WRITE_FOLDER.fullmatch(name)]
-        return [self.seed, *loose] if self.seed else loose, writes
+        return [f"{self.folder}/{name}" for name in names if not _WRITE_FOLDER.fullmatch(name)]
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # A scan that is known to be empty is dropped from the plan, with whatever depends on it.
+        return rows if paths else rows.where(F.lit(False))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -132,8 +153,8 @@ class _FoldedTable(Table):
 
     def append(self, rows: DataFrame, label: str) -> None:
         super().append(rows, label)
-        _, writes = self._live_paths()
-        if len(writes) >= WRITES_PER_SNAPSHOT:
+        _, since_snapshot = self._live_writes()
+        if len(since_snapshot) >= WRITES_PER_SNAPSHOT:
             self.compact()
 
 
@@ -153,24 +174,23 @@ class KeyedTable(_FoldedTable):
 
     def replace(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Any other key in ``clearing`` loses its rows."""
-        changes = rows.select(*self.schema.names, F.lit(INSERTED).alias(CHANGE))
+        changes = rows.select(*self.schema.names, F.lit(REPLACED).alias(CHANGE))
         if clearing is not None:
             removals = clearing.select(*self.keys, F.lit(REMOVED).alias(CHANGE))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.append(changes, label)
 
     def read(self) -> DataFrame:
-        base, writes = self._live_paths()
-        if not writes:
-            return self._scan(base, self.schema)
-        layers = [
-            self._scan(paths, self._written_schema()).withColumn("_layer", F.lit(number))
-            for number, paths in enumerate([base, *([path] for path in writes)])
-        ]
+        snapshot, later = self._live_writes()
+        if not later:
+            return self._base(snapshot)
+        base = self._base(snapshot).withColumn(CHANGE, F.lit(INSERTED))
+        parts = [base, *(self._scan([path], self._written_schema()) for path in later)]
+        layers = [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
         newest = reduce(DataFrame.union, layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         older = lookup(reduce(DataFrame.union, layers[:-1]), newest, self.keys)
-        standing = older.where(F.isnull("_newest") | (F.col("_layer") == F.col("_newest"))).drop("_newest")
-        return standing.union(layers[-1]).where(~F.equal_null(CHANGE, F.lit(REMOVED))).select(*self.schema.names)
+        standing = older.where("_newest IS NULL OR _newest = _layer").drop("_newest")
+        return standing.union(layers[-1]).where(F.col(CHANGE) != REMOVED).select(*self.schema.names)
 
     def _written_schema(self) -> StructType:
         return schemas.columns(self.schema, **{CHANGE: schemas.TEXT})

@@ -5,6 +5,7 @@ keep their state in tables instead, which also lets each batch use the same skew
 """
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,9 @@ def file_stream(
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in one shared folder. Starting it there again resumes it."""
 
+    # The schema of each stream that the job reads.
+    reads: ClassVar[tuple[StructType, ...]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -36,10 +40,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The job's input streams as the one stream whose batches it processes."""
+        (stream,) = streams
+        return stream
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking for more at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        writer = self.combine(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -33,6 +33,8 @@ class CycleStream(StreamJob):
     Only arriving jobs are matched; changed profiles and expired cooldowns still need the scheduled cycle.
     """
 
+    reads = (schemas.JOBS_CLEAN,)
+
     def __init__(
         self,
         users_raw: DataFrame,
@@ -58,6 +60,8 @@ class CycleStream(StreamJob):
 class LenientMatchStream(StreamJob):
     """Matches raw postings as they arrive, and emits each pair once however often its posting is delivered."""
 
+    reads = (schemas.JOBS_RAW,)
+
     def __init__(self, users_raw: DataFrame, taxonomy: Taxonomy, folder: str):
         super().__init__(users_raw.sparkSession, folder)
         self._profiles = materialize(stated_preferences(users_raw), "profiles")
@@ -79,6 +83,8 @@ class LenientMatchStream(StreamJob):
 class ProfileMatchStream(StreamJob):
     """Keeps users' strict matches current while their profile changes arrive late, repeated and out of order."""
 
+    reads = (schemas.PROFILE_CHANGES,)
+
     def __init__(self, jobs_clean: DataFrame, folder: str):
         super().__init__(jobs_clean.sparkSession, folder)
         self._jobs = jobs_clean.dropna(subset="job_id")
@@ -99,6 +105,8 @@ class ProfileMatchStream(StreamJob):
 class CheckFunnelStream(StreamJob):
     """Answers requests to test one user against one posting, and counts the outcomes by the hour of asking."""
 
+    reads = (schemas.PAIR_CHECKS,)
+
     def __init__(self, users_raw: DataFrame, jobs_raw: DataFrame, taxonomy: Taxonomy, folder: str):
         super().__init__(users_raw.sparkSession, folder)
         self._profiles = materialize(stated_preferences(users_raw), "profiles")

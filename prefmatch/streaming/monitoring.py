@@ -15,6 +15,8 @@ from prefmatch.vocabulary import PAIR
 class LastSentStream(StreamJob):
     """Keeps the latest send of every pair, so that runs need not scan the whole log."""
 
+    reads = (schemas.MATCH_HISTORY,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = schemas.columns(user_id=TEXT, job_id=TEXT, last_sent=TIME)
@@ -30,6 +32,8 @@ class LastSentStream(StreamJob):
 class DailySendsStream(StreamJob):
     """Counts log rows and real sends per day and job. A row logged again is no new send, whenever it arrives."""
 
+    reads = (schemas.MATCH_HISTORY,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seen = Table(spark, f"{folder}/seen", schemas.MATCH_HISTORY)
@@ -61,9 +65,10 @@ class UnloggedMatchStream(StreamJob):
     """Keeps the stored matches that no log row of the same pair and time has confirmed so far.
 
     Either write may arrive first and with any delay, so a match is listed at once and taken off when its log
-    row comes. Start the job on ``both_writes`` of the two streams.
+    row comes.
     """
 
+    reads = (schemas.MATCHED_JOBS, schemas.MATCH_HISTORY)
     _KEYS = (*PAIR, "matched_timestamp")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -72,11 +77,11 @@ class UnloggedMatchStream(StreamJob):
         self.writes = Table(spark, f"{folder}/writes", schemas.columns(schema, is_stored=FLAG, is_logged=FLAG))
         self.unconfirmed = KeyedTable(spark, f"{folder}/unconfirmed", schema, keys=self._KEYS)
 
-    @classmethod
-    def both_writes(cls, stored: DataFrame, history: DataFrame) -> DataFrame:
-        """The streams of stored matches and of log rows as one."""
-        flags = F.lit(True).alias("is_stored"), F.lit(False).alias("is_logged")
-        return stored.select(*cls._KEYS, *flags).union(history.select(*PAIR, "sent_timestamp", *reversed(flags)))
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        stored, history = streams
+        stored_rows = stored.select(*self._KEYS, F.lit(True), F.lit(False))
+        log_rows = history.select(*PAIR, "sent_timestamp", F.lit(False), F.lit(True))
+        return stored_rows.union(log_rows).toDF(*self._KEYS, "is_stored", "is_logged")
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.writes.append(self._per_match(batch.dropna(subset="matched_timestamp")), label)
