@@ -13,10 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prefmatch.delivery.documents import admit_profiles
 from prefmatch.delivery.stores import Stores, history_records, matched_job_records
 from prefmatch.functions.times import in_utc, instant
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, due_matches, join_history
-from prefmatch.matching.profiles import rejected_profiles, user_preferences
 from prefmatch.matching.strict import match_distinct_jobs
 from prefmatch.operators.totals import add_up, grid
 from prefmatch.sources import schemas
@@ -51,10 +51,9 @@ class Run:
         return self.stores.outbox.has(self.label)
 
     def admit(self, users_raw: DataFrame) -> DataFrame:
-        """Quarantine the completed profiles whose bounds are invalid, and return the others' preferences."""
+        """The preferences of the users who can be matched. Those with invalid bounds are quarantined."""
         with self.step("read the profiles"):
-            self.stores.rejected_profiles.append(rejected_profiles(users_raw), self.label)
-            return user_preferences(users_raw)
+            return admit_profiles(users_raw, self.stores.rejected_profiles, self.label)
 
     def stage(self, matches: DataFrame, run_time: datetime, cooldowns: Cooldowns = COOLDOWNS) -> None:
         """Save the matches that are due. The run before is finished first, so that its sends count."""

@@ -1,16 +1,28 @@
-"""The snapshot of user documents, kept up to date from the change log."""
+"""User documents on their way to a run: kept up to date from the change log, and screened for invalid ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefmatch.matching.changes import deciding_changes, newer_than_stored
+from prefmatch.matching.profiles import accepted_profiles, rejected_profiles, screen_profiles
 from prefmatch.sources import schemas
+from prefmatch.sources.folders import materialize
 from prefmatch.sources.schemas import FLAG, NUMBER, TIME
-from prefmatch.sources.tables import KeyedTable
+from prefmatch.sources.tables import KeyedTable, Table
 
 VERSIONED_DOCUMENTS = schemas.columns(schemas.USERS_RAW, changed_at=TIME, change_id=NUMBER, deleted=FLAG)
 
 
+def admit_profiles(users_raw: DataFrame, quarantine: Table, label: str) -> DataFrame:
+    """Quarantine the completed profiles whose bounds are invalid, and return the preferences of the others.
+
+    The documents are parsed once for both, and for however many reads of the result follow.
+    """
+    screened = materialize(screen_profiles(users_raw), "profiles")
+    quarantine.append(rejected_profiles(screened), label)
+    return accepted_profiles(screened)
+
+
 class DocumentSnapshot:
     """Each user's latest document, with the change that it came from.
 

@@ -21,7 +21,8 @@ def compact_history(history: DataFrame, as_of: date, target: str, cooldowns: Coo
     From the given date on, the result can stand in for the whole log when due matches are worked out.
     """
     latest = last_sent(sends_since(history, as_of, max(cooldowns.values())))
-    compact = latest.select(*PAIR, F.col("last_sent").alias("sent_timestamp"), utc_date(F.col("last_sent")).alias("sent_date"))
+    sent = F.col("last_sent")
+    compact = latest.select(*PAIR, sent.alias("sent_timestamp"), utc_date(sent).alias("sent_date"))
     # Rebalancing gives each date a few full files, and still splits a date that holds most of the rows.
     compact.hint("rebalance", "sent_date").write.partitionBy("sent_date").parquet(target)
     return history.sparkSession.read.schema(compact.schema).parquet(target)

@@ -42,7 +42,8 @@ class JsonValue:
 
     def whole_number(self) -> Column:
         """A 64-bit integer written as ``3`` or ``"3"``. Null for anything else, ``3.0`` included."""
-        return F.when(self.text.rlike(_INTEGER_TEXT) & self._kind.isin("BIGINT", "STRING"), self.text.try_cast("bigint"))
+        is_whole = self.text.rlike(_INTEGER_TEXT) & self._kind.isin("BIGINT", "STRING")
+        return F.when(is_whole, self.text.try_cast("bigint"))
 
     def loose_number(self) -> Column:
         """A number or decimal string by its value, and JSON null or ``""`` as 0. Null for anything else."""

@@ -23,10 +23,15 @@ def is_held_out(title: Column) -> Column:
 
 def learn_clues(postings: DataFrame) -> DataFrame:
     """Each ``clue`` in the titles of postings with known domains, its ``domain_id`` and its ``reliability``."""
-    examples = postings.where(F.isnotnull("job_title") & (F.size("domains") > 0)).groupBy("job_title", "domains").count()
+    labelled = postings.where(F.isnotnull("job_title") & (F.size("domains") > 0))
     # The extra null label counts each posting once, however many domains it has.
-    labels = F.explode(F.array_append(F.array_distinct("domains"), F.lit(None).cast("string")))
-    seen = _clues(examples).withColumn("domain_id", labels).groupBy("clue", "domain_id").agg(F.sum("count").alias("seen"))
+    labels = F.array_append(F.array_distinct("domains"), F.lit(None).cast("string"))
+    seen = (
+        _clues(labelled.groupBy("job_title", "domains").count())
+        .withColumn("domain_id", F.explode(labels))
+        .groupBy("clue", "domain_id")
+        .agg(F.sum("count").alias("seen"))
+    )
     best = F.max(F.when(F.isnotnull("domain_id"), F.struct("seen", "domain_id")))
     return seen.groupBy("clue").agg(
         best["domain_id"].alias("domain_id"), (best["seen"] / (F.max("seen") + DOUBT)).alias("reliability")

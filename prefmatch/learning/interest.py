@@ -27,7 +27,9 @@ FAR_YEARS = 6
 SCORE_DECIMALS = 6
 
 
-def predict_match_interest(stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_match_interest(
+    stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame, cutoff: datetime
+) -> DataFrame:
     """Score the matches stored from ``cutoff`` on with the chance that the user saves them or applies.
 
     A logistic regression learns from the reactions to matches stored before the cutoff. All its features are
@@ -43,9 +45,8 @@ def predict_match_interest(stored: DataFrame, preferences: DataFrame, jobs_clean
     )
     examples = materialize(examples, "interest-examples")
     recent = examples.where("is_recent")
-    training = materialize(
-        examples.where(~F.col("is_recent") & F.isnotnull("label")).groupBy("label", *features).count(), "interest-training"
-    )
+    older = examples.where(~F.col("is_recent") & F.isnotnull("label"))
+    training = materialize(older.groupBy("label", *features).count(), "interest-training")
     if training.isEmpty():
         return recent.select(*PAIR, "label", F.lit(0.5).alias("score"))
 

@@ -25,7 +25,9 @@ DOUBT = 2
 PAGE_SIZE = 32
 
 
-def recommend_jobs(stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
+def recommend_jobs(
+    stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame, limit: int = SUGGESTIONS
+) -> DataFrame:
     """Each active user's best open jobs among those that they neither match strictly nor have stored.
 
     ``score`` is the largest share of one of the user's circles that liked the job, and ``because_of`` is the

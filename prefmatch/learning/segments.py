@@ -26,7 +26,8 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
     Users with equal preferences become one weighted point before the passes of training begin.
     """
-    users = materialize(preferences.select("user_id", *_PROFILE).withColumn("domains", value_set(F.col("domains"))), "users")
+    profiles = preferences.select("user_id", *_PROFILE).withColumn("domains", value_set(F.col("domains")))
+    users = materialize(profiles, "users")
     if users.isEmpty():
         return users.select("user_id", F.lit(0).alias("segment"), *_PROFILE)
 
@@ -44,15 +45,15 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """One row per segment: its size, its average years, and its commonest status, interest and domain."""
-    typical = segmented.groupBy("segment").agg(
-        F.count("*").alias("users"),
-        F.mode("status", deterministic=True).alias("status"),
-        F.mode("management_interest", deterministic=True).alias("management_interest"),
-        *(F.avg(F.when(F.isnotnull(bound), _years(bound))).alias(bound) for bound in ("min_experience", "max_experience")),
-    )
-    domains = segmented.select("segment", F.explode("domains").alias("domain_id"))
-    top_domains = domains.groupBy("segment").agg(F.mode("domain_id", deterministic=True).alias("domain_id"))
-    return typical.join(top_domains, "segment", "left")
+    bounds = ("min_experience", "max_experience")
+    years = (F.avg(F.when(F.isnotnull(bound), _years(bound))).alias(bound) for bound in bounds)
+    summary = segmented.groupBy("segment").agg(F.count("*").alias("users"), *years)
+    traits = {name: F.col(name) for name in ("status", "management_interest")} | {"domain_id": F.explode("domains")}
+    for name, trait in traits.items():
+        counts = segmented.select("segment", trait.alias(name)).dropna().groupBy("segment", name).count()
+        commonest = counts.groupBy("segment").agg(F.max(F.struct("count", name))[name].alias(name))
+        summary = summary.join(commonest, "segment", "left")
+    return summary
 
 
 def _years(bound: str) -> Column:

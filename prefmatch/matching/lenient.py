@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import surely
 from prefmatch.functions.lists import holds, is_empty
+from prefmatch.functions.reuse import built_once
 from prefmatch.matching.postings import job_side
-from prefmatch.operators.joins import bundle_copies, unbundle_copies
 from prefmatch.operators.overlap_join import overlap_join
 from prefmatch.operators.rules import ListRule, TraitRule
 from prefmatch.vocabulary import MANAGEMENT_AND_INDIVIDUAL, MANAGEMENT_ONLY, NO_MANAGEMENT, REMOTE, STUDENT
@@ -17,12 +17,14 @@ from prefmatch.vocabulary import MANAGEMENT_AND_INDIVIDUAL, MANAGEMENT_ONLY, NO_
 MATCH_COLUMNS = ("user_id", "job_id", "job_title", "job_url")
 
 
+@built_once
 def _experience_fits() -> Column:
     """A student needs a student job; anyone else needs years that overlap the job's."""
     years_overlap = (F.col("min_years") <= F.col("max_exp")) & (F.col("max_years") >= F.col("min_exp"))
     return surely(F.when(F.col("status") == STUDENT, F.col("is_student_job")).otherwise(years_overlap))
 
 
+@built_once
 def _leadership_fits() -> Column:
     """A job without leadership suits all but those who only want to manage. No stated interest means none."""
     interest, level = F.coalesce("management_interest", F.lit("")), F.col("leadership_level")
@@ -55,7 +57,7 @@ RULES = (DOMAIN, EXPERIENCE, LOCATION, LEADERSHIP)
 
 def lenient_matches(profiles: DataFrame, postings: DataFrame) -> DataFrame:
     """One row for each user and posting that pass all four rules. Repeated postings repeat."""
-    return unbundle_copies(overlap_join(profiles, bundle_copies(job_side(postings)), RULES)).select(*MATCH_COLUMNS)
+    return overlap_join(profiles, job_side(postings), RULES).select(*MATCH_COLUMNS)
 
 
 def match_distinct_postings(profiles: DataFrame, postings: DataFrame) -> DataFrame:
@@ -63,4 +65,4 @@ def match_distinct_postings(profiles: DataFrame, postings: DataFrame) -> DataFra
 
     A match can still occur twice, through two versions of a posting that differ only in their requirements.
     """
-    return overlap_join(profiles, job_side(postings).distinct(), RULES).select(*MATCH_COLUMNS, "status")
+    return overlap_join(profiles, job_side(postings), RULES, keep_copies=False).select(*MATCH_COLUMNS, "status")

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.functions.experience import mentions_studies, stated_years
+from prefmatch.functions.reuse import built_once
 from prefmatch.functions.text import comma_pieces, fold, slug
 from prefmatch.matching.taxonomy import Taxonomy
+from prefmatch.operators.layout import spread
 
 
 def normalize_locations(text: Column) -> Column:
@@ -30,13 +32,28 @@ def resolve_domains(text: Column, taxonomy: Taxonomy) -> Column:
 
 def posting_years(jobs_raw: DataFrame) -> DataFrame:
     """Add what the experience text says: ``rule_name``, ``min_exp``, ``max_exp`` and ``is_student_job``."""
-    text = F.col("experience_level")
-    return jobs_raw.select("*", F.inline(F.array(stated_years(text))), mentions_studies(text).alias("is_student_job"))
+    return jobs_raw.select("*", *_years_columns())
 
 
 def normalize_jobs(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """One typed row per posting. The page on the job board serves as the job's id."""
-    return posting_years(jobs_raw).select(
+    return posting_years(spread(jobs_raw)).select(*_normalized_columns(taxonomy))
+
+
+def job_side(jobs: DataFrame) -> DataFrame:
+    """Cleaned or normalized jobs with their lists renamed, so that they can share a row with a user's."""
+    return jobs.withColumnsRenamed({"locations": "job_locations", "domains": "job_domains"})
+
+
+@built_once
+def _years_columns() -> tuple[Column, ...]:
+    text = F.col("experience_level")
+    return F.inline(F.array(stated_years(text))), mentions_studies(text).alias("is_student_job")
+
+
+@built_once
+def _normalized_columns(taxonomy: Taxonomy) -> tuple[Column | str, ...]:
+    return (
         F.col("source_url").alias("job_id"),
         F.col("title").alias("job_title"),
         F.col("url").alias("job_url"),
@@ -47,8 +64,3 @@ def normalize_jobs(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "is_student_job",
         normalize_leadership(F.col("leadership_level")).alias("leadership_level"),
     )
-
-
-def job_side(jobs: DataFrame) -> DataFrame:
-    """Cleaned or normalized jobs with their lists renamed, so that they can share a row with a user's."""
-    return jobs.withColumnsRenamed({"locations": "job_locations", "domains": "job_domains"})

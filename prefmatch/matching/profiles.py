@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import first_label, surely
 from prefmatch.functions.json_values import JsonValue, parse_object
+from prefmatch.functions.reuse import built_once
 from prefmatch.operators.layout import spread, with_columns_once
 from prefmatch.vocabulary import COMPLETED
 
@@ -40,26 +41,55 @@ def judge_documents(users_raw: DataFrame) -> DataFrame:
     return _with_bounds(_parsed(users_raw)).select(*users_raw.columns, first_label(problems, OK).alias("verdict"))
 
 
-def rejected_profiles(users_raw: DataFrame) -> DataFrame:
-    """The completed profiles that ``user_preferences`` leaves out because a bound is no whole number."""
-    return judge_documents(users_raw).where(F.col("verdict") == BAD_BOUND)
-
-
 def user_preferences(users_raw: DataFrame) -> DataFrame:
     """The completed profiles as the strict rules read them.
 
     The two bounds on experience are put in order, and if either is missing both are null. Stray double
     quotes around the degree and the management interest are dropped.
     """
-    return repaired_preferences(users_raw).drop("bounds_swapped")
+    return accepted_profiles(screen_profiles(users_raw))
+
+
+def screen_profiles(users_raw: DataFrame) -> DataFrame:
+    """Every completed profile with the columns of ``user_preferences`` and what reading it brought to light.
+
+    ``bounds_swapped`` tells whether the bounds had to be put in order. ``rejected_data`` holds the whole
+    document if a bound is no whole number, and is null otherwise.
+    """
+    return _with_bounds(_parsed(users_raw).where(_is_completed())).select(*_screened_columns())
+
+
+def accepted_profiles(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnull("rejected_data")).drop("bounds_swapped", "rejected_data")
 
 
-def repaired_preferences(users_raw: DataFrame) -> DataFrame:
-    """``user_preferences`` and whether the bounds had to be put in order, as ``bounds_swapped``."""
-    usable = _with_bounds(_parsed(users_raw).where(_is_completed())).where(~_has_bad_bound())
+def rejected_profiles(screened: DataFrame) -> DataFrame:
+    """The screened profiles that can't be matched strictly, as the documents they came from."""
+    rejected = screened.where(F.isnotnull("rejected_data"))
+    return rejected.select("user_id", "rejected_data", F.lit(BAD_BOUND)).toDF("document_id", "data", "verdict")
+
+
+def stated_preferences(users_raw: DataFrame) -> DataFrame:
+    """The completed profiles as the lenient rules read them.
+
+    ``min_years`` and ``max_years`` may be fractions or out of order, and are null where they can't be read.
+    """
+    return _parsed(users_raw).where(_is_completed()).select(*_stated_columns())
+
+
+def _parsed(users_raw: DataFrame) -> DataFrame:
+    return with_columns_once(spread(users_raw, "document_id"), parsed=_parsed_document())
+
+
+def _with_bounds(parsed: DataFrame) -> DataFrame:
+    return with_columns_once(parsed, stated_min=_bound("minExperience"), stated_max=_bound("maxExperience"))
+
+
+@built_once
+def _screened_columns() -> tuple[Column | str, ...]:
     swapped = F.col("stated_min") > F.col("stated_max")
     has_both = F.isnotnull(swapped)
-    return usable.select(
+    return (
         F.col("document_id").alias("user_id"),
         _preference("status").scalar().alias("status"),
         F.when(has_both, F.least("stated_min", "stated_max")).alias("min_experience"),
@@ -68,16 +98,13 @@ def repaired_preferences(users_raw: DataFrame) -> DataFrame:
         _unquoted("managementInterest").alias("management_interest"),
         *_lists(),
         surely(swapped).alias("bounds_swapped"),
+        F.when(_has_bad_bound(), F.col("data")).alias("rejected_data"),
     )
 
 
-def stated_preferences(users_raw: DataFrame) -> DataFrame:
-    """The completed profiles as the lenient rules read them.
-
-    ``min_years`` and ``max_years`` may be fractions or out of order, and are null where they can't be read.
-    """
-    completed = _parsed(users_raw).where(_is_completed())
-    return completed.select(
+@built_once
+def _stated_columns() -> tuple[Column | str, ...]:
+    return (
         F.col("document_id").alias("user_id"),
         _preference("fullName").scalar().alias("full_name"),
         _preference("status").scalar().alias("status"),
@@ -88,16 +115,14 @@ def stated_preferences(users_raw: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(users_raw: DataFrame) -> DataFrame:
-    return with_columns_once(spread(users_raw, "document_id"), parsed=parse_object(F.col("data"), DOCUMENT_FIELDS))
+@built_once
+def _parsed_document() -> Column:
+    return parse_object(F.col("data"), DOCUMENT_FIELDS)
 
 
-def _with_bounds(parsed: DataFrame) -> DataFrame:
-    return with_columns_once(
-        parsed,
-        stated_min=_preference("minExperience").whole_number(),
-        stated_max=_preference("maxExperience").whole_number(),
-    )
+@built_once
+def _bound(key: str) -> Column:
+    return _preference(key).whole_number()
 
 
 def _preference(key: str) -> JsonValue:

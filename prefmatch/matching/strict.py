@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.functions.lists import any_between, holds, is_empty, overlap, value_set
+from prefmatch.functions.reuse import built_once
 from prefmatch.matching.postings import job_side
-from prefmatch.operators.joins import bundle_copies, unbundle_copies
 from prefmatch.operators.overlap_join import overlap_join
 from prefmatch.operators.rules import ListRule, TraitRule
 from prefmatch.vocabulary import (
     BEGINNER,
     EXPERIENCED,
-    MANAGEMENT_AND_INDIVIDUAL,
+    MANAGEMENT_INTERESTS,
     MANAGEMENT_ONLY,
     NO_MANAGEMENT,
     REMOTE,
@@ -33,32 +33,35 @@ def prepare_users(preferences: DataFrame) -> DataFrame:
     - ``takes_individual``, ``takes_own_levels`` and ``takes_any_level`` tell which leadership is acceptable:
       none, one of the user's management levels, or any at all.
     """
+    return preferences.withColumns(_user_traits())
+
+
+def prepare_jobs(jobs_clean: DataFrame) -> DataFrame:
+    """The jobs as the rules read them, with requirements that mean the same written the same."""
+    return job_side(jobs_clean).select("job_id", "job_title", "job_url", "job_locations", "job_domains", *_job_traits())
+
+
+@built_once
+def _user_traits() -> dict[str, Column]:
     status = F.col("status")
     interest = F.when(status != EXPERIENCED, NO_MANAGEMENT).otherwise(F.coalesce("management_interest", F.lit("")))
 
     def years(bound: str, default: int) -> Column:
         return F.when(status == BEGINNER, 0).when(status == EXPERIENCED, F.coalesce(bound, F.lit(default)))
 
-    return preferences.withColumns(
-        {
-            "studies_for": F.when(status == STUDENT, F.col("degree")),
-            "low_years": years("min_experience", OPEN_RANGE[0]),
-            "high_years": years("max_experience", OPEN_RANGE[1]),
-            "takes_individual": interest != MANAGEMENT_ONLY,
-            "takes_own_levels": interest != NO_MANAGEMENT,
-            "takes_any_level": ~interest.isin(NO_MANAGEMENT, MANAGEMENT_ONLY, MANAGEMENT_AND_INDIVIDUAL),
-        }
-    )
+    return {
+        "studies_for": F.when(status == STUDENT, F.col("degree")),
+        "low_years": years("min_experience", OPEN_RANGE[0]),
+        "high_years": years("max_experience", OPEN_RANGE[1]),
+        "takes_individual": interest != MANAGEMENT_ONLY,
+        "takes_own_levels": interest != NO_MANAGEMENT,
+        "takes_any_level": ~interest.isin(*MANAGEMENT_INTERESTS),
+    }
 
 
-def prepare_jobs(jobs_clean: DataFrame) -> DataFrame:
-    """The jobs as the rules read them, with requirements that mean the same written the same."""
-    return job_side(jobs_clean).select(
-        "job_id",
-        "job_title",
-        "job_url",
-        "job_locations",
-        "job_domains",
+@built_once
+def _job_traits() -> tuple[Column, ...]:
+    return (
         value_set(F.when(F.col("is_student_job"), F.col("required_degrees"))).alias("student_degrees"),
         value_set(F.col("experience_levels")).alias("levels"),
         is_empty(F.col("leadership_levels")).alias("is_individual"),
@@ -66,12 +69,14 @@ def prepare_jobs(jobs_clean: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def _experience_fits() -> Column:
     """A student needs a student job for their degree; anyone else a listed level within their years."""
     in_range = any_between(F.col("levels"), F.col("low_years"), F.col("high_years"))
     return in_range | holds(F.col("student_degrees"), F.col("studies_for"))
 
 
+@built_once
 def _leadership_fits() -> Column:
     at_own_level = F.col("takes_own_levels") & overlap(F.col("management_level"), F.col("leads_as"))
     return F.when(F.col("is_individual"), F.col("takes_individual")).otherwise(F.col("takes_any_level") | at_own_level)
@@ -100,8 +105,7 @@ RULES = (EXPERIENCE, LOCATION, DOMAIN, LEADERSHIP)
 
 def strict_matches(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """One row for each user and job row that pass all four rules. Repeated job rows repeat."""
-    pairs = overlap_join(_seekers(preferences), bundle_copies(prepare_jobs(jobs_clean)), RULES)
-    return unbundle_copies(pairs).select(*MATCH_COLUMNS)
+    return overlap_join(_seekers(preferences), prepare_jobs(jobs_clean), RULES).select(*MATCH_COLUMNS)
 
 
 def match_distinct_jobs(preferences: DataFrame, jobs_clean: DataFrame, *also: str) -> DataFrame:
@@ -110,19 +114,20 @@ def match_distinct_jobs(preferences: DataFrame, jobs_clean: DataFrame, *also: st
     A match can still occur twice, through two versions of a job that differ only in their requirements.
     Removing those is left to the caller's next shuffle. ``also`` names further user columns to keep.
     """
-    pairs = overlap_join(_seekers(preferences), prepare_jobs(jobs_clean).distinct(), RULES)
+    pairs = overlap_join(_seekers(preferences), prepare_jobs(jobs_clean), RULES, keep_copies=False)
     return pairs.select(*MATCH_COLUMNS, *also)
 
 
 def candidate_pairs(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """The pairs that pass on location and domain alone, with the number of values that they share."""
-    users = preferences.select("user_id", "locations", "domains")
-    jobs = bundle_copies(job_side(jobs_clean).select("job_id", "job_locations", "job_domains"))
+    sets = (value_set(F.col(name)).alias(f"distinct_{name}") for name in ("locations", "domains"))
+    users = preferences.select("user_id", "locations", "domains", *sets)
+    jobs = job_side(jobs_clean).select("job_id", "job_locations", "job_domains")
 
     def shared(rule: ListRule) -> Column:
-        return F.size(value_set(F.array_intersect(rule.user_list, rule.job_list)))
+        return F.coalesce(F.array_size(F.array_intersect(f"distinct_{rule.user_list}", rule.job_list)), F.lit(0))
 
-    return unbundle_copies(overlap_join(users, jobs, (LOCATION, DOMAIN))).select(
+    return overlap_join(users, jobs, (LOCATION, DOMAIN)).select(
         "user_id", "job_id", shared(LOCATION).alias("shared_locations"), shared(DOMAIN).alias("shared_domains")
     )
 

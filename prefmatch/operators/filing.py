@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.functions.lists import is_empty, value_set
+from prefmatch.functions.reuse import built_once
 from prefmatch.operators.rules import ListRule
 
 # Keys of values start with a digit, so they can't be mistaken for these.
@@ -42,36 +43,57 @@ def value_key(value: Column) -> Column:
 
 def file_users(users: DataFrame, rule: ListRule, *more_keys: str) -> DataFrame:
     """One row per user and key. Every user is also filed under ``more_keys``."""
-    wanted = F.col(rule.user_list)
-    wildcard = rule.user_wildcard(wanted)
-    keys = F.when(wildcard, _texts(ANY_JOB, *more_keys))
-    if rule.job_wildcard is not None:
-        keys = keys.when(~is_empty(wanted), _texts(ANY_USER, *more_keys))
-    return _file(users, rule, "user", F.when(~wildcard, wanted), keys.otherwise(_texts(*more_keys)))
+    return _file(users, rule, "user", *_user_entries(rule, *more_keys))
 
 
 def file_jobs(jobs: DataFrame, rule: ListRule) -> DataFrame:
     """One row per job and key."""
-    offered, keys = F.col(rule.job_list), _texts(ANY_JOB)
-    if rule.job_wildcard is not None:
-        wildcard = rule.job_wildcard(offered)
-        offered, keys = F.when(~wildcard, offered), F.when(wildcard, _texts(ANY_JOB, ANY_USER)).otherwise(keys)
-    return _file(jobs, rule, "job", offered, keys)
+    return _file(jobs, rule, "job", *_job_entries(rule))
 
 
 def _file(frame: DataFrame, rule: ListRule, side: str, values: Column, wildcard_keys: Column) -> DataFrame:
-    is_value, entry = F.expr("_place < size(_values)"), F.col("_entry")
-    filed = {
-        key_of(rule): F.when(is_value, value_key(entry)).otherwise(entry),
-        before_of(rule, side): F.slice("_values", 1, F.when(is_value, F.col("_place")).otherwise(0)),
-    }
     return (
-        frame.withColumn("_values", value_set(values))
+        frame.withColumn("_values", values)
         .select("*", F.posexplode(F.concat("_values", wildcard_keys)).alias("_place", "_entry"))
-        .withColumns(filed)
+        .withColumns({key_of(rule): _entry_key(), before_of(rule, side): _values_before_entry()})
         .drop("_values", "_place", "_entry")
     )
 
 
+@built_once
+def _user_entries(rule: ListRule, *more_keys: str) -> tuple[Column, Column]:
+    """The values and the wildcard keys under which a user is filed."""
+    wanted = F.col(rule.user_list)
+    wildcard = rule.user_wildcard(wanted)
+    keys = F.when(wildcard, _texts(ANY_JOB, *more_keys))
+    if rule.job_wildcard is not None:
+        keys = keys.when(~is_empty(wanted), _texts(ANY_USER, *more_keys))
+    return value_set(F.when(~wildcard, wanted)), keys.otherwise(_texts(*more_keys))
+
+
+@built_once
+def _job_entries(rule: ListRule) -> tuple[Column, Column]:
+    """The values and the wildcard keys under which a job is filed."""
+    offered, keys = F.col(rule.job_list), _texts(ANY_JOB)
+    if rule.job_wildcard is None:
+        return value_set(offered), keys
+    wildcard = rule.job_wildcard(offered)
+    return value_set(F.when(~wildcard, offered)), F.when(wildcard, _texts(ANY_JOB, ANY_USER)).otherwise(keys)
+
+
+@built_once
+def _entry_key() -> Column:
+    return F.when(_entry_is_value(), value_key(F.col("_entry"))).otherwise(F.col("_entry"))
+
+
+@built_once
+def _values_before_entry() -> Column:
+    return F.slice("_values", 1, F.when(_entry_is_value(), F.col("_place")).otherwise(0))
+
+
+def _entry_is_value() -> Column:
+    return F.col("_place") < F.size("_values")
+
+
 def _texts(*keys: str) -> Column:
     return F.array(*map(F.lit, keys))

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField
 
 from prefmatch.functions.conditions import all_of
-from prefmatch.operators.layout import task_count
+from prefmatch.operators.layout import smallest_heap, spread, task_count
+from prefmatch.sources.folders import materialize
 
-# The most that balanced_join sends to every executor, in bytes of uncompressed rows.
+# The most that may be sent to every executor, in bytes of uncompressed rows. Unless this setting says
+# otherwise, it is a small share of the smallest heap, up to a ceiling.
 BROADCAST_LIMIT_SETTING = "spark.prefmatch.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+BROADCAST_HEAP_SHARE = 1 / 32
+BROADCAST_CEILING = 256 * 1024 * 1024
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, so that they even out.
 PIECES_PER_TASK = 8
@@ -36,23 +39,30 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     """An inner join for keys that may have many rows on both sides.
 
     The right side is measured first. Within the broadcast limit it is broadcast, so that no key gathers in
-    one task. Beyond it, the hot keys are salted.
+    one task. Beyond it the hot keys are salted, which reads both sides twice, so they are stored first.
     """
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(keys))
-    return salted_join(left, right, keys)
+        return spread(left).join(F.broadcast(right), list(keys))
+    return salted_join(materialize(left, "left"), materialize(right, "right"), keys)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's rows, measured by a Spark job, are within the broadcast limit."""
-    settings = frame.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = broadcast_limit(frame.sparkSession)
+    if limit <= 0:
         return False
     row_bytes = " + ".join(map(_bytes_sql, frame.schema.fields))
     return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The limit in bytes. It is 0 in a session that has Spark's own broadcasts turned off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    chosen = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    return int(chosen or min(BROADCAST_HEAP_SHARE * smallest_heap(spark), BROADCAST_CEILING))
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffled inner join in which no key yields much more than a task's share of the pairs.
 
@@ -60,19 +70,20 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     key form a grid: a left row takes one of its rows, a right row one of its columns, and they meet in exactly
     one cell. Salts are hashes of the row, so a task that is run again sends its rows to the same places.
     """
-    grids = F.broadcast(hot_key_grids(left, right, keys))
+    grids, salts = F.broadcast(hot_key_grids(left, right, keys)), ["_left_salt", "_right_salt"]
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         own_pieces, other_pieces = (F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (own, other))
-        return side.join(grids, F.xxhash64(*keys) == F.col("_key_hash"), "left").select(
+        in_cells = side.join(grids, F.xxhash64(*keys) == F.col("_key_hash"), "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_pieces).alias(f"_{own}_salt"),
             F.explode(F.sequence(F.lit(0), other_pieces - 1)).alias(f"_{other}_salt"),
         )
+        # With the number of partitions fixed, cells that are small in bytes are not merged again.
+        return in_cells.repartition(task_count(side.sparkSession), *keys, *salts)
 
-    salts = ["_left_salt", "_right_salt"]
-    cells = salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), [*keys, *salts])
-    return cells.drop(*salts)
+    pairs = salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), [*keys, *salts])
+    return pairs.drop(*salts)
 
 
 def hot_key_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

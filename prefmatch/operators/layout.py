@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is meant to have."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of heap that both the application's own JVM and each executor have."""
+    context, own = spark._jsc.sc(), spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return own if context.isLocal() else min(own, context.executorMemory() * 1024 * 1024)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import all_of, any_of
+from prefmatch.functions.reuse import built_once
 from prefmatch.operators.filing import ANY_JOB, before_of, file_jobs, file_users, key_of, value_key
 from prefmatch.operators.joins import fits_broadcast, lookup
 from prefmatch.operators.layout import spread
-from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules
+from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules, verdict_name
 from prefmatch.sources.folders import materialize
 
 HEAD = 4
@@ -67,10 +68,10 @@ def count_pairs(
         # A term that fails a rule leaves the join only if it serves a tally without that rule.
         verdict = rule.verdict()
         still_wanted = (serves[name] for name, tally in tallies.items() if rule not in tally)
-        terms = terms.where(any_of([*still_wanted, verdict])).withColumn(f"_{rule.name}_ok", verdict)
+        terms = terms.where(any_of([*still_wanted, verdict])).withColumn(verdict_name(rule), verdict)
 
     def total(name: str) -> Column:
-        counted = all_of([serves[name], *(F.col(f"_{rule.name}_ok") for rule in trait_rules(tallies[name]))])
+        counted = all_of([serves[name], *(F.col(verdict_name(rule)) for rule in trait_rules(tallies[name]))])
         return F.coalesce(F.sum(F.when(counted, F.expr("_sign * _jobs"))), F.lit(0)).alias(name)
 
     return terms.groupBy(*by).agg(*map(total, tallies))
@@ -96,18 +97,22 @@ def _job_terms(jobs: DataFrame, rule: ListRule) -> DataFrame:
 
 
 def _expand(filed: DataFrame, rule: ListRule, side: str, corrections: Column) -> DataFrame:
-    """One row per term of each filed row. Only corrections keep the values before their key."""
+    """One row per term of each filed row. A list's first value needs no correction."""
     key, before = key_of(rule), before_of(rule, side)
-    term, is_correction = F.col("_term"), F.expr("_term < 0")
     masks = F.expr(f"sequence(0, IF(size({before}) < {HEAD}, shiftleft(1, size({before})) - 1, 0))")
-    combined_with = (
-        F.when(F.expr(f"bit_get(_term, {place}) = 1"), value_key(F.get(before, place))) for place in range(HEAD - 1)
-    )
-    prefix = F.when(is_correction, F.concat(term, F.lit("/"))).otherwise(F.concat_ws("", *combined_with))
     terms = F.when(F.size(before) > 0, F.concat(masks, corrections)).otherwise(masks)
-    return filed.withColumn("_term", F.explode(terms)).withColumns(
-        {key: F.concat(prefix, key), before: F.when(is_correction, F.col(before))}
+    return filed.withColumn("_term", F.explode(terms)).withColumns(_term_columns(key, before))
+
+
+@built_once
+def _term_columns(key: str, before: str) -> dict[str, Column]:
+    """The key with the term written in front of it. Only corrections keep the values before the key."""
+    term = F.col("_term")
+    combined_with = (
+        F.when(F.bit_get(term, F.lit(place)) == 1, value_key(F.get(before, place))) for place in range(HEAD - 1)
     )
+    prefix = F.when(term < 0, F.concat(term, F.lit("/"))).otherwise(F.concat_ws("", *combined_with))
+    return {key: F.concat(prefix, key), before: F.when(term < 0, F.col(before))}
 
 
 def _term_applies(rule: ListRule) -> Column:

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import all_of
 from prefmatch.operators.filing import before_of, file_jobs, file_users, key_of
-from prefmatch.operators.joins import fits_broadcast, salted_join
+from prefmatch.operators.joins import bundle_copies, fits_broadcast, salted_join, unbundle_copies
 from prefmatch.operators.rules import Rule, list_rules, trait_rules
 from prefmatch.sources.folders import materialize
 
 
-def overlap_join(users: DataFrame, jobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def overlap_join(users: DataFrame, jobs: DataFrame, rules: Sequence[Rule], keep_copies: bool = True) -> DataFrame:
     """One row, with the columns of both sides, for each user row and job row that pass all the rules.
 
     Each row is filed under every combination of its keys, one key per list rule, so only pairs that pass all
-    the list rules ever meet. They are kept at their first meeting if they pass the trait rules too.
+    the list rules ever meet. They are kept at their first meeting if they pass the trait rules too. Equal job
+    rows are joined only once; they repeat in the result unless ``keep_copies`` is false.
 
     The filed jobs are measured and, within the broadcast limit, sent to the users, who are then not shuffled
     at all. Beyond the limit the join is salted. That reads both sides twice, so they are stored first.
@@ -29,13 +30,14 @@ def overlap_join(users: DataFrame, jobs: DataFrame, rules: Sequence[Rule]) -> Da
         raise ValueError("A list rule is needed to join on; without one every user would meet every job.")
     keys = [key_of(rule) for rule in keyed]
 
-    filed_jobs = reduce(file_jobs, keyed, jobs)
-    if fits_broadcast(filed_jobs):
-        pairs = reduce(file_users, keyed, users).join(F.broadcast(filed_jobs), keys)
+    unique_jobs = bundle_copies(jobs) if keep_copies else jobs.distinct()
+    # Measuring the jobs with their copies errs on the safe side and needs no shuffle.
+    if fits_broadcast(reduce(file_jobs, keyed, jobs)):
+        pairs = reduce(file_users, keyed, users).join(F.broadcast(reduce(file_jobs, keyed, unique_jobs)), keys)
     else:
-        users, jobs = materialize(users, "users"), materialize(jobs, "jobs")
-        pairs = salted_join(reduce(file_users, keyed, users), reduce(file_jobs, keyed, jobs), keys)
+        users, unique_jobs = materialize(users, "users"), materialize(unique_jobs, "jobs")
+        pairs = salted_join(reduce(file_users, keyed, users), reduce(file_jobs, keyed, unique_jobs), keys)
 
     first_meeting = [~F.arrays_overlap(before_of(rule, "user"), before_of(rule, "job")) for rule in keyed]
-    verdicts = [rule.verdict() for rule in trait_rules(rules)]
-    return pairs.where(all_of([*first_meeting, *verdicts])).select(*users.columns, *jobs.columns)
+    passed = pairs.where(all_of([*first_meeting, *(rule.verdict() for rule in trait_rules(rules))]))
+    return (unbundle_copies(passed) if keep_copies else passed).select(*users.columns, *jobs.columns)

@@ -1,15 +1,15 @@
 """Sums under two inequalities, as an equi-join.
 
 "How many jobs fall within each user's years" is a range join, which Spark would run as a nested loop. Here
-the numbers are read as base-256 digits. One number is below another if they agree up to some digit and it has
-the smaller digit there, and that happens at exactly one digit. So spans are summed per digit and prefix, and
-a range collects the sums beside its own prefixes. The work for a range is bounded whatever the data holds.
+the numbers are read as hexadecimal digits. One number is below another if they agree up to some digit and it
+has the smaller digit there, and that happens at exactly one digit. So spans are summed per digit and prefix,
+and a range collects the sums beside its own prefixes: at most 256 per key, whatever the data holds.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGIT_BITS = 8
+_DIGIT_BITS = 4
 _SHIFTS = range(0, 64, _DIGIT_BITS)
 _KEYS = ["start_shift", "start_prefix", "end_shift", "end_prefix"]
 
@@ -24,12 +24,14 @@ def weight_within(ranges: DataFrame, spans: DataFrame) -> DataFrame:
     distinct_spans = spans.groupBy("start", "end").agg(F.sum("weight").alias("weight"))
     sums = (
         _cut_at_each_digit(distinct_spans, "start", "end")
+        .where(_can_be_larger("start_cut", "start_shift"))
         .groupBy(*_KEYS, "start_cut", "end_cut")
         .agg(F.sum("weight").alias("weight"))
     )
-    asked = _cut_at_each_digit(ranges.select("low", "high").distinct(), "low", "high")
     return (
-        asked.join(sums, _KEYS)
+        _cut_at_each_digit(ranges.select("low", "high").distinct(), "low", "high")
+        .where(_can_be_larger("high_cut", "end_shift"))
+        .join(sums.hint("merge"), _KEYS)
         .where(_at_most("low_cut", "start_cut", "start_shift") & _at_most("end_cut", "high_cut", "end_shift"))
         .groupBy("low", "high")
         .agg(F.sum("weight").alias("weight"))
@@ -38,15 +40,21 @@ def weight_within(ranges: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _cut_at_each_digit(frame: DataFrame, lower: str, upper: str) -> DataFrame:
     """One row per pair of digit positions: each number up to that digit, and its prefix before the digit."""
+    shifts = F.sequence(F.lit(_SHIFTS[0]), F.lit(_SHIFTS[-1]), F.lit(_DIGIT_BITS))
     for end, column in (("start", lower), ("end", upper)):
         shift = F.col(f"{end}_shift")
         cut = F.call_function("shiftright", F.col(column), shift)
         prefix = F.when(shift == _SHIFTS[-1], 0).otherwise(F.shiftright(cut, _DIGIT_BITS))
-        frame = frame.withColumn(f"{end}_shift", F.explode(F.lit(list(_SHIFTS))))
+        frame = frame.withColumn(f"{end}_shift", F.explode(shifts))
         frame = frame.withColumns({f"{column}_cut": cut, f"{end}_prefix": prefix})
     return frame
 
 
+def _can_be_larger(cut: str, shift: str) -> Column:
+    """No digit is below 0, so the leading zeros of small numbers need no rows. The first digit has a sign."""
+    return F.col(shift).isin(_SHIFTS[0], _SHIFTS[-1]) | (F.col(cut) % 2**_DIGIT_BITS != 0)
+
+
 def _at_most(smaller: str, larger: str, shift: str) -> Column:
     """Decided at this digit: it is smaller, or it is the last digit and equal."""
-    return (F.col(smaller) < F.col(larger)) | ((F.col(shift) == 0) & (F.col(smaller) == F.col(larger)))
+    return F.expr(f"{smaller} < {larger} OR ({shift} = 0 AND {smaller} = {larger})")

@@ -4,15 +4,20 @@ A rule is declared once and then serves three purposes: ``overlap_join`` finds t
 ``count_pairs`` counts them without listing them, and ``verdict`` judges a pair that is already on one row.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from prefmatch.functions.conditions import first_label
 from prefmatch.functions.lists import is_empty, overlap
 
 
+def _never(_: Column) -> Column:
+    return F.lit(False)
+
+
 @dataclass(frozen=True)
 class ListRule:
     """A list of the user's and a list of the job's must share a value, unless one is a wildcard.
@@ -23,7 +28,7 @@ class ListRule:
     name: str
     user_list: str
     job_list: str
-    user_wildcard: Callable[[Column], Column]
+    user_wildcard: Callable[[Column], Column] = _never
     job_wildcard: Callable[[Column], Column] | None = None
 
     def verdict(self) -> Column:
@@ -53,3 +58,21 @@ def list_rules(rules: Iterable[Rule]) -> list[ListRule]:
 
 def trait_rules(rules: Iterable[Rule]) -> list[TraitRule]:
     return [rule for rule in dict.fromkeys(rules) if isinstance(rule, TraitRule)]
+
+
+def rules_so_far(rules: Sequence[Rule]) -> dict[str, Sequence[Rule]]:
+    """Under each rule's name, that rule and those before it, from the first list rule on."""
+    return {rule.name: rules[:count] for count, rule in enumerate(rules, start=1) if list_rules(rules[:count])}
+
+
+def verdict_name(rule: Rule) -> str:
+    return f"{rule.name}_ok"
+
+
+def verdict_columns(rules: Iterable[Rule]) -> dict[str, Column]:
+    return {verdict_name(rule): rule.verdict() for rule in rules}
+
+
+def first_failure(rules: Iterable[Rule]) -> Column:
+    """On a row that has the ``verdict_columns``, the name of the first rule that fails, or null."""
+    return first_label({rule.name: ~F.col(verdict_name(rule)) for rule in rules})

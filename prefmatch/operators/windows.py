@@ -55,7 +55,8 @@ def with_row_number(frame: DataFrame, group: Sequence[str], order: Sequence[Colu
     are numbered within their slice and moved up by the group's rows in earlier slices. The slices are stored,
     because their bounds come from a sample and could differ between two reads.
     """
-    sliced = materialize(frame.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    in_ranges = frame.repartitionByRange(*group, *order)
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()), "slices")
     keys = [*group, "_slice"]
     earlier_rows = F.sum("count").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("count")
     offsets = sliced.groupBy(*keys).count().select(*keys, earlier_rows.alias("_offset")).where(F.col("_offset") > 0)

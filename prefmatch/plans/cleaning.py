@@ -1,15 +1,22 @@
 """Typed tables out of raw inputs, and the flaws found on the way."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from prefmatch.delivery.documents import admit_profiles
+from prefmatch.delivery.stores import REJECTED_PROFILES
 from prefmatch.matching import profiles, reposts, taxonomy
 from prefmatch.plans.inputs import Inputs
 from prefmatch.reports import quality
+from prefmatch.sources.folders import working_folder
+from prefmatch.sources.tables import Table
 
 
-def user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completed profiles as a typed table, out of the users' JSON documents."""
-    return Inputs(spark, data_dir).preferences()
+def user_preferences(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The completed profiles as a typed table. Those with invalid bounds are set aside in a quarantine folder."""
+    rejects = Table(spark, quarantine or working_folder(spark, "quarantine"), REJECTED_PROFILES)
+    return admit_profiles(Inputs(spark, data_dir).users_raw, rejects, uuid4().hex)
 
 
 def stated_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +26,7 @@ def stated_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed profiles that a run would quarantine because a bound on experience is no whole number."""
-    return profiles.rejected_profiles(Inputs(spark, data_dir).users_raw)
+    return profiles.rejected_profiles(profiles.screen_profiles(Inputs(spark, data_dir).users_raw))
 
 
 def domain_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +44,22 @@ def parse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.experience_readings(Inputs(spark, data_dir).jobs_raw)
 
 
+def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each distinct locations text is read, and how many postings use it."""
+    return quality.location_readings(Inputs(spark, data_dir).jobs_raw)
+
+
+def resolve_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which domains each distinct scope text stands for, and how many postings use it."""
+    data = Inputs(spark, data_dir)
+    return quality.scope_readings(data.jobs_raw, data.taxonomy())
+
+
+def normalize_leadership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each distinct leadership text is read, which shows up words like "None" that pass for a level."""
+    return quality.leadership_readings(Inputs(spark, data_dir).jobs_raw)
+
+
 def posting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One identity for each posting that was reposted under other addresses, so nobody need hear of it twice."""
     return reposts.posting_groups(Inputs(spark, data_dir).jobs_raw)

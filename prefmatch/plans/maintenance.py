@@ -22,7 +22,8 @@ def apply_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notification log with the older, integer-keyed log merged in, repeating no send that both hold."""
     data, folder = Inputs(spark, data_dir), working_folder(spark, "migration")
-    return upkeep.migrate_legacy_history(data.match_history, data.legacy_history, f"{folder}/history", f"{folder}/quarantine")
+    target, quarantine = f"{folder}/history", f"{folder}/quarantine"
+    return upkeep.migrate_legacy_history(data.match_history, data.legacy_history, target, quarantine)
 
 
 def compact_history(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:

@@ -7,7 +7,8 @@ FROM (
     FROM due_pairs
     LEFT JOIN (
         FROM (SELECT job_id, unnest(domains) AS domain_id FROM jobs_clean)
-        JOIN (SELECT domain_id, arg_min(category, ordinal) AS category FROM domain_taxonomy GROUP BY ALL) USING (domain_id)
+        JOIN (SELECT domain_id, arg_min(category, ordinal) AS category FROM domain_taxonomy GROUP BY ALL)
+            USING (domain_id)
     ) USING (job_id)
 )
 GROUP BY ROLLUP (category, domain_id)

@@ -1,7 +1,6 @@
--- uses: folded_postings, parse_experience, domain_taxonomy
-SELECT source_url AS job_id, title AS job_title, url AS job_url, coalesce(places, []) AS locations,
-       coalesce([ids[list_position(titles, scope)] FOR scope IN scopes IF list_contains(titles, scope)], []) AS domains,
+-- uses: parse_experience, resolve_domains
+SELECT source_url AS job_id, title AS job_title, url AS job_url, coalesce(places, []) AS locations, domains,
        min_exp, max_exp, is_student_job, leads_as AS leadership_level
 FROM folded_postings AS posting
-JOIN parse_experience AS reading ON posting.experience_level IS NOT DISTINCT FROM reading.experience_level,
-     (SELECT list(lower(title) ORDER BY ordinal) AS titles, list(domain_id ORDER BY ordinal) AS ids FROM domain_taxonomy)
+JOIN parse_experience AS years ON posting.experience_level IS NOT DISTINCT FROM years.experience_level
+JOIN resolve_domains AS resolved ON posting.job_scope IS NOT DISTINCT FROM resolved.job_scope

@@ -15,7 +15,8 @@ SELECT user_id, job_id, job_title, job_url, status,
        CASE if(status <> 'experience_position', 'no_management', management_interest)
            WHEN 'no_management' THEN is_individual
            WHEN 'management_only' THEN list_has_any(management_level, leadership_levels) IS TRUE
-           WHEN 'management_and_individual' THEN is_individual OR list_has_any(management_level, leadership_levels) IS TRUE
+           WHEN 'management_and_individual'
+               THEN is_individual OR list_has_any(management_level, leadership_levels) IS TRUE
            ELSE true
        END AS leadership_ok,
        u.locations AS user_locations, j.locations AS job_locations, u.domains AS user_domains, j.domains AS job_domains

@@ -11,7 +11,8 @@ WITH pieces AS (
 ), distances AS (
     -- DuckDB counts edits in bytes, so each character is first replaced by its place in the title.
     SELECT scope, domain_id, ordinal, levenshtein(
-        array_to_string([chr(1 + coalesce(list_position(letters, letter), 0)) FOR letter IN string_split(scope, '')], ''),
+        array_to_string([chr(1 + coalesce(list_position(letters, letter), 0))
+                         FOR letter IN string_split(scope, '')], ''),
         array_to_string([chr(1 + list_position(letters, letter)) FOR letter IN letters IF letter <> ''], '')
     )::INTEGER AS distance
     FROM dropped, (SELECT *, string_split(lower(title), '') AS letters FROM domain_taxonomy)

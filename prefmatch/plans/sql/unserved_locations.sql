@@ -1,6 +1,7 @@
 -- uses: user_preferences
 WITH served AS (
-    SELECT * FROM (SELECT unnest(locations) AS location FROM jobs_clean UNION SELECT 'remote') WHERE location IS NOT NULL
+    SELECT * FROM (SELECT unnest(locations) AS location FROM jobs_clean UNION SELECT 'remote')
+    WHERE location IS NOT NULL
 ), wanted AS (
     SELECT location, count(DISTINCT user_id) AS users,
            replace(lower(trim(regexp_replace(location, '[\t-\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]+', ' ', 'g'))), ' ', '_')

@@ -9,21 +9,21 @@ from prefmatch.matching import lenient, strict
 from prefmatch.matching.postings import job_side
 from prefmatch.matching.profiles import user_preferences
 from prefmatch.operators.joins import balanced_join, bundle_copies, lookup, unbundle_copies
+from prefmatch.operators.rules import first_failure, verdict_columns, verdict_name
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import PAIR
 
-# How far a check can get: no such user or posting, the rule that stops it, or all the way.
-CHECK_OUTCOMES = ("unknown", *(rule.name for rule in lenient.RULES), "matched")
-
 
 def explain_matches(checks: DataFrame, profiles: DataFrame, postings: DataFrame) -> DataFrame:
     """Trace the lenient rules for each check and posting row. Verdicts after the first failure are null."""
-    verdicts = [F.col(f"{rule.name}_ok") for rule in lenient.RULES]
-    traced = (
-        F.when(all_of(verdicts[:place]), verdicts[place]).alias(f"{rule.name}_ok")
-        for place, rule in enumerate(lenient.RULES)
-    )
-    return unbundle_copies(_judge_checks(checks, profiles, postings)).select(
+    asked = checks.dropna(subset=["user_id", "source_url"]).withColumnRenamed("source_url", "job_id")
+    wanted = lookup(job_side(postings), asked.select("job_id").distinct(), ["job_id"], "left_semi")
+    with_users = lookup(asked, profiles, ["user_id"], "inner")
+    pairs = balanced_join(with_users, bundle_copies(wanted), ["job_id"]).withColumns(verdict_columns(lenient.RULES))
+
+    names = list(map(verdict_name, lenient.RULES))
+    traced = (F.when(all_of(map(F.col, names[:place])), F.col(name)).alias(name) for place, name in enumerate(names))
+    return unbundle_copies(pairs).select(
         "check_id",
         *PAIR,
         "full_name",
@@ -33,27 +33,15 @@ def explain_matches(checks: DataFrame, profiles: DataFrame, postings: DataFrame)
         as_text(F.col("job_domains")).alias("job_domains"),
         as_text(F.col("job_locations")).alias("job_locations"),
         *traced,
-        "failed_rule",
-    )
-
-
-def check_outcomes(checks: DataFrame, profiles: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each check with one ``outcome``: the furthest that any row of its posting gets through the lenient rules."""
-    outcomes = F.lit(list(CHECK_OUTCOMES))
-    progress = F.array_position(outcomes, F.coalesce("failed_rule", F.lit(CHECK_OUTCOMES[-1])))
-    judged = _judge_checks(checks, profiles, postings).select(*checks.columns, progress.cast("int").alias("progress"))
-    return (
-        judged.unionByName(checks.withColumn("progress", F.lit(1)))
-        .groupBy(*checks.columns)
-        .agg(F.element_at(outcomes, F.max("progress")).alias("outcome"))
+        first_failure(lenient.RULES).alias("failed_rule"),
     )
 
 
 def explain_strict_matches(stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
-    """Judge each stored match against today's profile and each row of its job, every strict rule on its own."""
-    with_jobs = balanced_join(stored.select(*PAIR), bundle_copies(strict.prepare_jobs(jobs_clean)), ["job_id"])
-    pairs = lookup(with_jobs, strict.prepare_users(preferences), ["user_id"], "inner")
-    verdicts = {f"{rule.name}_ok": rule.verdict() for rule in strict.RULES}
+    """Test each stored match against today's profile and each row of its job, every strict rule on its own."""
+    with_users = lookup(stored.select(*PAIR), strict.prepare_users(preferences), ["user_id"], "inner")
+    pairs = balanced_join(with_users, bundle_copies(strict.prepare_jobs(jobs_clean).drop("job_url")), ["job_id"])
+    verdicts = verdict_columns(strict.RULES)
     return unbundle_copies(pairs.withColumns(verdicts)).select(*PAIR, "job_title", "status", *verdicts)
 
 
@@ -65,16 +53,14 @@ def stale_stored_matches(stored: DataFrame, users_raw: DataFrame, jobs_clean: Da
     active = preferences.select("user_id", F.lit(True).alias("is_active"))
     users = users_raw.select(F.col("document_id").alias("user_id")).join(active, "user_id", "left").fillna(False)
     open_jobs = jobs_clean.select("job_id").distinct().withColumn("is_open", F.lit(True))
-    reasons = {"user_gone": F.isnull("is_active"), "user_inactive": ~F.col("is_active"), "job_closed": F.isnull("is_open")}
+    reasons = {
+        "user_gone": F.isnull("is_active"),
+        "user_inactive": ~F.col("is_active"),
+        "job_closed": F.isnull("is_open"),
+    }
     return lookup(lookup(stale, users, ["user_id"]), open_jobs, ["job_id"]).select(
-        *PAIR, first_label(reasons, "rules").alias("reason"), F.col("status").alias("stored_status"), "matched_timestamp"
+        *PAIR,
+        first_label(reasons, "rules").alias("reason"),
+        F.col("status").alias("stored_status"),
+        "matched_timestamp",
     )
-
-
-def _judge_checks(checks: DataFrame, profiles: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each check with its profile, a bundle of copies of its posting, all verdicts and the ``failed_rule``."""
-    asked = checks.dropna(subset=["user_id", "source_url"]).withColumn("job_id", F.col("source_url"))
-    wanted = lookup(job_side(postings), asked.select("job_id").distinct(), ["job_id"], "left_semi")
-    pairs = lookup(balanced_join(asked, bundle_copies(wanted), ["job_id"]), profiles, ["user_id"], "inner")
-    judged = pairs.withColumns({f"{rule.name}_ok": rule.verdict() for rule in lenient.RULES})
-    return judged.withColumn("failed_rule", first_label({rule.name: ~F.col(f"{rule.name}_ok") for rule in lenient.RULES}))

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import first_label
 from prefmatch.matching import lenient, strict
 from prefmatch.matching.postings import job_side
 from prefmatch.operators.overlap_counts import count_pairs
-from prefmatch.operators.rules import Rule, list_rules
+from prefmatch.operators.rules import rules_so_far
 from prefmatch.operators.totals import add_up, grid, row_count
 from prefmatch.reports.experience import with_experience_fits
 from prefmatch.sources.folders import materialize
@@ -19,7 +19,7 @@ from prefmatch.vocabulary import STATUSES
 
 def match_funnel(profiles: DataFrame, postings: DataFrame) -> DataFrame:
     """Five rows: the pairs that each lenient rule rejects first, and those that pass all four."""
-    survivors = count_pairs(profiles, job_side(postings), [], _rules_so_far(lenient.RULES))
+    survivors = count_pairs(profiles, job_side(postings), [], rules_so_far(lenient.RULES))
     left = [F.col("all_pairs"), *(F.col(rule.name) for rule in lenient.RULES), F.lit(0)]
     outcomes = [*(rule.name for rule in lenient.RULES), "matched"]
     stages = (
@@ -36,7 +36,8 @@ def match_funnel(profiles: DataFrame, postings: DataFrame) -> DataFrame:
 def strict_funnel(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """Per user status, the pairs that each strict rule rejects first, and those that pass all four."""
     left = [F.col("users") * row_count(jobs_clean), *(F.col(rule.name) for rule in strict.RULES)]
-    failures = ((before - after).alias(f"failed_{rule.name}") for rule, (before, after) in zip(strict.RULES, pairwise(left)))
+    steps = zip(strict.RULES, pairwise(left))
+    failures = ((before - after).alias(f"failed_{rule.name}") for rule, (before, after) in steps)
     survivors = _strict_survivors(preferences, jobs_clean, ["status"])
     return survivors.select("status", "users", *failures, left[-1].alias("matched"))
 
@@ -83,9 +84,4 @@ def _strict_survivors(preferences: DataFrame, jobs_clean: DataFrame, by: Sequenc
     first_rule = with_experience_fits(users, jobs).select(
         *by, F.lit(1).alias("users"), F.col("job_rows").alias(strict.EXPERIENCE.name)
     )
-    return add_up(by, first_rule, count_pairs(users, jobs, by, _rules_so_far(strict.RULES)))
-
-
-def _rules_so_far(rules: Sequence[Rule]) -> dict[str, Sequence[Rule]]:
-    """Each rule together with those before it, from the first list rule on."""
-    return {rule.name: rules[:count] for count, rule in enumerate(rules, start=1) if list_rules(rules[:count])}
+    return add_up(by, first_rule, count_pairs(users, jobs, by, rules_so_far(strict.RULES)))

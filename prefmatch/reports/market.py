@@ -28,7 +28,8 @@ def supply_demand(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
 
     keys = ["location", "domain_id"]
     demand = combinations(preferences).select(*keys, F.lit(1).alias("users"))
-    supply = combinations(jobs_clean.dropna(subset="job_id")).groupBy(*keys).agg(F.count_distinct("job_id").alias("jobs"))
+    offers = combinations(jobs_clean.dropna(subset="job_id"))
+    supply = offers.groupBy(*keys).agg(F.count_distinct("job_id").alias("jobs"))
     return add_up(keys, demand, supply).withColumn("users_per_job", F.try_divide("users", "jobs"))
 
 

@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from prefmatch.functions.conditions import all_labels, surely
 from prefmatch.functions.lists import is_empty, value_set
 from prefmatch.functions.text import slug
-from prefmatch.matching.postings import posting_years, scope_pieces
-from prefmatch.matching.profiles import repaired_preferences
+from prefmatch.matching.postings import (
+    normalize_leadership,
+    normalize_locations,
+    posting_years,
+    resolve_domains,
+    scope_pieces,
+)
+from prefmatch.matching.profiles import screen_profiles
 from prefmatch.matching.taxonomy import Taxonomy
 from prefmatch.operators.joins import lookup
 from prefmatch.operators.layout import with_columns_once
@@ -32,7 +38,8 @@ def profile_defects(users_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "no_levels": experienced & (interest == MANAGEMENT_ONLY) & is_empty(F.col("management_level")),
         "unknown_interest": experienced & ~surely(interest.isin(*MANAGEMENT_INTERESTS)),
     }
-    return repaired_preferences(users_raw).select("user_id", F.explode(all_labels(defects)).alias("defect"))
+    usable = screen_profiles(users_raw).where(F.isnull("rejected_data"))
+    return usable.select("user_id", F.explode(all_labels(defects)).alias("defect"))
 
 
 def job_defects(jobs_clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -53,7 +60,8 @@ def job_defects(jobs_clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         F.count("*").alias("listing_rows"), *(F.count_if(shown).alias(name) for name, shown in row_defects.items())
     )
     conflict = F.when(F.isnotnull("job_id") & (F.count("*") > 1), F.sum("listing_rows"))
-    per_id = listings.groupBy("job_id").agg(conflict.alias("conflict"), *(F.sum(name).alias(name) for name in row_defects))
+    totals = (F.sum(name).alias(name) for name in row_defects)
+    per_id = listings.groupBy("job_id").agg(conflict.alias("conflict"), *totals)
     return per_id.unpivot("job_id", None, "defect", "job_rows").where(F.col("job_rows") > 0)
 
 
@@ -62,6 +70,23 @@ def experience_readings(jobs_raw: DataFrame) -> DataFrame:
     return posting_years(_postings_per_text(jobs_raw, "experience_level"))
 
 
+def location_readings(jobs_raw: DataFrame) -> DataFrame:
+    """Each distinct locations text, the number of postings that use it, and its slugs."""
+    return _postings_per_text(jobs_raw, "locations").withColumn("slugs", normalize_locations(F.col("locations")))
+
+
+def scope_readings(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each distinct scope text, the number of postings that use it, and its domains."""
+    domains = resolve_domains(F.col("job_scope"), taxonomy)
+    return _postings_per_text(jobs_raw, "job_scope").withColumn("domains", domains)
+
+
+def leadership_readings(jobs_raw: DataFrame) -> DataFrame:
+    """Each distinct leadership text, the number of postings that use it, and its slug."""
+    level = normalize_leadership(F.col("leadership_level"))
+    return _postings_per_text(jobs_raw, "leadership_level").withColumn("slug", level)
+
+
 def unknown_scopes(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """The scopes that the domain lookup drops, with the postings affected and the nearest known domain.
 

@@ -1,6 +1,6 @@
 """What the notification log says about runs, users and jobs, and whether the stored matches agree with it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import first_label
@@ -47,7 +47,8 @@ def notification_load(history: DataFrame, days: int = PEAK_DAYS) -> DataFrame:
 
     The window runs over daily counts, so its size is bounded by the calendar and not by the user's sends.
     """
-    daily = distinct_sends(history).groupBy("user_id", F.unix_date(utc_date(F.col("sent_timestamp"))).alias("day")).count()
+    day = F.unix_date(utc_date(F.col("sent_timestamp"))).alias("day")
+    daily = distinct_sends(history).groupBy("user_id", day).count()
     by_day = Window.partitionBy("user_id").orderBy("day")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     peak_day = F.min(F.when(F.col("in_stretch") == F.col("peak"), F.col("day")))
@@ -110,9 +111,13 @@ def weekly_audience(history: DataFrame) -> DataFrame:
             *(F.hll_sketch_agg(F.xxhash64(*ids), DISTINCT_SKETCH_BITS).alias(name) for name, ids in counted.items()),
         )
     )
-    estimates = parts.rollup("week_start").agg(
-        F.sum("log_rows").alias("log_rows"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    )
+
+    def estimate(name: str) -> Column:
+        # Merged with itself, a sketch forgets the order of its rows, so equal sets give equal estimates.
+        sketch = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name)
+
+    estimates = parts.rollup("week_start").agg(F.sum("log_rows").alias("log_rows"), *map(estimate, counted))
     overall = history.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("date").alias("week_start"))
     return add_up(["week_start"], estimates, overall)
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,13 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. A missing folder has none, and a file has its own."""
+def children(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> Iterator[str]:
+    """The names in a folder that match a glob, by default all but hidden ones.
+
+    A missing folder has none, and a file has its own.
+    """
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        for status in file_system.listStatus(location, _hadoop_class(spark, "GlobFilter")(pattern)):
+            yield status.getPath().getName()
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,3 +59,7 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="prefmatch-"))
     return context.getCheckpointDir()
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -58,7 +58,8 @@ def _read_json_lines(spark: SparkSession, source: str, schema: StructType) -> Da
     line = F.col("value")
     record = F.from_json(line, _with_unread_text(schema), FORMAT_OPTIONS["json"] | _TOLERANT)
     is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    parsed = with_columns_once(spark.read.text(source).where(line.rlike(r"\S")), record=record, is_one_value=is_one_value)
+    lines = spark.read.text(source).where(line.rlike(r"\S"))
+    parsed = with_columns_once(lines, record=record, is_one_value=is_one_value)
     unread_text = F.when(F.col("is_one_value"), F.col("record.unread_text")).otherwise(line)
     return parsed.select(*(f"record.{name}" for name in schema.names), unread_text.alias("unread_text"))
 
@@ -67,7 +68,8 @@ def _read_csv(spark: SparkSession, source: str, schema: StructType) -> DataFrame
     """The line ending is taken from a header. Left to detect it, Spark would also rewrite it within fields."""
     header = spark.read.text(source, lineSep="\n").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return spark.read.options(**FORMAT_OPTIONS["csv"] | _TOLERANT).csv(source, _with_unread_text(schema), lineSep=line_end)
+    reader = spark.read.options(**FORMAT_OPTIONS["csv"] | _TOLERANT)
+    return reader.csv(source, _with_unread_text(schema), lineSep=line_end)
 
 
 def _with_unread_text(schema: StructType) -> StructType:

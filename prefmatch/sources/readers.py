@@ -98,4 +98,4 @@ class Dataset:
 
 
 def _is_plain_parquet(store: Table) -> bool:
-    return bool(folders.children(store.spark, store.folder)) and not store.was_written_to()
+    return any(folders.children(store.spark, store.folder)) and not store.was_written_to()

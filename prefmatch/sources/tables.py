@@ -110,8 +110,8 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         """Every write, complete or not, oldest first."""
-        names = filter(None, map(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.folder)))
-        writes = (_Write(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names)
+        names = filter(None, map(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.folder, "[0-9]*")))
+        writes = sorted(_Write(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names)
         return list(takewhile(lambda write: write.label not in self.ends_before, writes))
 
     def _is_complete(self, write: _Write) -> bool:

@@ -15,7 +15,11 @@ from prefmatch.sources.readers import FORMAT_OPTIONS
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The files that appear in a folder, as a stream."""
     reader = spark.readStream.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format])

@@ -11,6 +11,7 @@ from prefmatch.delivery.cycle import Run
 from prefmatch.delivery.documents import DocumentSnapshot, existing
 from prefmatch.delivery.stores import Stores, preferred_listing
 from prefmatch.functions.times import utc_hour
+from prefmatch.matching.checks import PairChecker
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns
 from prefmatch.matching.lenient import match_distinct_postings
 from prefmatch.matching.postings import normalize_jobs
@@ -18,7 +19,6 @@ from prefmatch.matching.profiles import stated_preferences, user_preferences
 from prefmatch.matching.strict import match_distinct_jobs
 from prefmatch.matching.taxonomy import Taxonomy
 from prefmatch.operators.joins import lookup
-from prefmatch.reports.explanations import check_outcomes
 from prefmatch.sources import schemas
 from prefmatch.sources.folders import materialize
 from prefmatch.sources.schemas import NUMBER, TEXT, TIME
@@ -45,7 +45,7 @@ class CycleStream(StreamJob):
     ):
         super().__init__(users_raw.sparkSession, folder)
         self.stores, self.clock, self.cooldowns = stores, clock, cooldowns
-        self._preferences = materialize(Run.at(stores, clock()).admit(users_raw), "preferences")
+        self._preferences = Run.at(stores, clock()).admit(users_raw)
 
     def process(self, batch: DataFrame, label: str) -> None:
         run = Run(self.stores, label)
@@ -109,8 +109,7 @@ class CheckFunnelStream(StreamJob):
 
     def __init__(self, users_raw: DataFrame, jobs_raw: DataFrame, taxonomy: Taxonomy, folder: str):
         super().__init__(users_raw.sparkSession, folder)
-        self._profiles = materialize(stated_preferences(users_raw), "profiles")
-        self._postings = materialize(normalize_jobs(jobs_raw, taxonomy).drop("job_title", "job_url").distinct(), "postings")
+        self._checker = PairChecker(stated_preferences(users_raw), normalize_jobs(jobs_raw, taxonomy))
         self.answers = Table(self.spark, f"{folder}/answers", schemas.columns(schemas.PAIR_CHECKS, outcome=TEXT))
         self.hourly = SummaryTable(
             self.spark,
@@ -121,7 +120,7 @@ class CheckFunnelStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.answers.append(check_outcomes(batch, self._profiles, self._postings), label)
+        self.answers.append(self._checker.outcomes(batch), label)
         counted = {"hour_start": utc_hour(F.col("asked_at")), "checks": F.lit(1)}
         self.hourly.merge(self.answers.written(label).withColumns(counted), label)
 

@@ -10,9 +10,9 @@ import pytest
 from prefmatch.plans import audits
 from prefmatch.plans.inputs import Inputs
 from prefmatch.reports.cooldowns import GAP_PERCENTILES
-from prefmatch.reports.sends import heavy_jobs
+from prefmatch.reports.sends import heavy_jobs, weekly_audience
 from prefmatch.vocabulary import STATUSES
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -35,6 +35,12 @@ def test_weekly_audience_is_within_five_percent(data):
             assert estimate == pytest.approx(len(set(values)), rel=0.05, abs=2)
 
 
+def test_weekly_audience_does_not_depend_on_order_or_repeats(data):
+    history = data.match_history
+    doubled = history.union(history).repartition(7, "job_id")
+    assert_same_rows(weekly_audience(doubled).drop("log_rows"), weekly_audience(history).drop("log_rows"))
+
+
 def test_gap_percentiles_are_within_one_point_of_rank(data):
     status_of = dict(data.preferences().select("user_id", "status").collect())
     gaps = defaultdict(list)

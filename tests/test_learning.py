@@ -1,7 +1,7 @@
 """The models, judged on data that they did not learn from."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ def test_every_title_gets_a_domain_that_its_own_held_out_scope_does_not_affect(s
 
 
 def test_without_examples_no_domain_is_predicted(spark):
-    postings = frame(spark, "job_title string, domains array<string>", [("Nurse", ["care"]), ("Cook", []), (None, ["x"])])
+    unusable = [("Nurse", ["care"]), ("Cook", []), (None, ["care"])]
+    postings = frame(spark, "job_title string, domains array<string>", unusable)
     assert rows(predict_job_domains(postings)) == {("Nurse", True, None): 1, ("Cook", False, None): 1}
 
 
@@ -58,7 +59,8 @@ def test_each_recent_match_is_scored_once_without_a_look_at_its_reaction(spark,
         for stored in (data.matched_jobs, all_saved)
     )
     assert_same_rows(rescored, scored)
-    assert_same_rows(scored.where("score BETWEEN 0 AND 1").select(*PAIR), data.matched_jobs.where(is_recent).select(*PAIR))
+    recent = data.matched_jobs.where(is_recent)
+    assert_same_rows(scored.where("score BETWEEN 0 AND 1").select(*PAIR), recent.select(*PAIR))
 
 
 def test_suggestions_find_more_hidden_likes_than_the_most_popular_jobs_do(spark, large_dir):
@@ -78,7 +80,8 @@ def test_reading_only_the_top_of_each_ranking_loses_nothing(spark, monkeypatch):
     dice = random.Random(3)
     likes = {(f"u{user}", f"j{int(dice.paretovariate(0.5)) % 90}") for user in range(60) for _ in range(6)}
     known = likes | {(f"u{user}", f"j{dice.randrange(90)}") for user in range(60) for _ in range(user)}
-    inputs = frame(spark, PAIRS, likes), frame(spark, PAIRS, likes).select("job_id").distinct(), frame(spark, PAIRS, known)
+    liked = frame(spark, PAIRS, likes)
+    inputs = liked, liked.select("job_id").distinct(), frame(spark, PAIRS, known)
     monkeypatch.setattr(recommendations, "PAGE_SIZE", 1)
     from_the_top = recommendations.suggest(*inputs, limit=3)
     monkeypatch.setattr(recommendations, "PAGE_SIZE", 1000)
@@ -109,7 +112,7 @@ def test_segments_recover_kinds_of_user(spark):
         "manager": {"managementInterest": "management_only", "domains": ["sales"], "minExperience": 12},
         "coder": {},
     }
-    users = [(f"{kind}-{years}", profile(**wish, maxExperience=years)) for kind, wish in kinds.items() for years in range(5)]
+    users = [(f"{kind}{top}", profile(**wish, maxExperience=top)) for kind, wish in kinds.items() for top in range(5)]
     segmented = user_segments(user_preferences(frame(spark, schemas.USERS_RAW, users)), segments=3)
     assert rows(describe_segments(segmented).select("users", "status", "management_interest", "domain_id")) == {
         (5, "student_position", "no_management", "art"): 1,

@@ -69,7 +69,8 @@ def test_count_pairs_agrees_with_listing_them(sides):
     tallies = {"all": [COLOUR, SHAPE, SIZE], "lists": [COLOUR, SHAPE], "colour": [COLOUR], "shape": [SHAPE, SIZE]}
     counted = count_pairs(user_frame, job_frame, ["id"], tallies).collect()
     for name, rules in tallies.items():
-        assert Counter({row.id: row[name] for row in counted}) == Counter(user for user, _ in passing(users, jobs, rules))
+        listed = Counter(user for user, _ in passing(users, jobs, rules))
+        assert Counter({row.id: row[name] for row in counted}) == listed
 
 
 def test_pairing_everyone_with_everything_is_refused(spark):
@@ -79,8 +80,7 @@ def test_pairing_everyone_with_everything_is_refused(spark):
         count_pairs(spark.range(1), spark.range(1), [], {"size": [SIZE]})
 
 
-def test_salting_spreads_a_key_that_is_hot_on_both_sides(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_salting_spreads_a_key_that_is_hot_on_both_sides(spark):
     left, right = (spark.range(3000).selectExpr("IF(id < 1000, 0, id) AS key", f"id AS {name}") for name in "ab")
     pairs = joins.salted_join(left, right, ["key"])
     per_task = [row[1] for row in pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
@@ -96,7 +96,8 @@ def test_the_table_of_hot_keys_is_bounded_by_the_number_of_tasks(spark):
 def test_the_broadcast_check_measures_bytes_and_not_rows(spark, configure):
     configure({joins.BROADCAST_LIMIT_SETTING: "10000"})
     assert joins.fits_broadcast(spark.range(100))
-    for wide in ("repeat('x', 10000)", "array(repeat('x', 10000))", "sequence(0L, 2000L)", "struct(repeat('x', 10000))"):
+    text = "repeat('x', 10000)"
+    for wide in (text, f"array({text})", f"struct({text})", "sequence(0L, 2000L)"):
         assert not joins.fits_broadcast(spark.range(1).selectExpr(f"{wide} AS wide"))
 
 
@@ -123,7 +124,8 @@ def test_weight_within_across_all_digits_and_signs(spark):
     numbers += [2**63 - 1, -(2**63), 7, 99]
     spans = [(dice.choice(numbers), dice.choice(numbers), dice.randint(1, 9)) for _ in range(400)]
     ranges = [(dice.choice(numbers), dice.choice(numbers)) for _ in range(400)]
-    found = weight_within(frame(spark, "low long, high long", ranges), frame(spark, "start long, end long, weight long", spans))
+    span_frame = frame(spark, "start long, end long, weight long", spans)
+    found = weight_within(frame(spark, "low long, high long", ranges), span_frame)
     expected = {
         (low, high): sum(weight for start, end, weight in spans if low <= start and end <= high) for low, high in ranges
     }
@@ -157,7 +159,8 @@ def test_top_rows_and_row_numbers_are_those_of_a_plain_window(events, configure)
 
 def test_components_of_a_random_graph_with_a_hub(spark):
     dice = random.Random(11)
-    links = [(dice.randrange(600), dice.randrange(600)) for _ in range(330)] + [(2000, leaf) for leaf in range(1000, 1200)]
+    links = [(dice.randrange(600), dice.randrange(600)) for _ in range(330)]
+    links += [(2000, leaf) for leaf in range(1000, 1200)]
     component: dict[int, set[int]] = {}
     for one, other in links:
         if one != other:

@@ -88,7 +88,8 @@ def test_long_runs_are_read_to_the_end_without_backtracking(normalized):
 
 def test_default_catalog_is_numbered_in_its_own_order(spark):
     ordered = [row.domain_id for row in domain_taxonomy(default_catalog(spark)).orderBy("ordinal").collect()]
-    assert (len(ordered), ordered[0], ordered[12], ordered[-1]) == (34, "software", "research", "visual_creative_design")
+    assert len(ordered) == 34
+    assert (ordered[0], ordered[12], ordered[-1]) == ("software", "research", "visual_creative_design")
 
 
 def test_an_oversized_catalog_is_refused_rather_than_cut(spark, monkeypatch):

@@ -39,7 +39,8 @@ def stream_through(data, tmp_path):
                 table = pq.read_table(data.path(name))
                 Path(tmp_path, name).mkdir(exist_ok=True)
                 pq.write_table(table.take(list(range(part, len(table), 3))), f"{tmp_path}/{name}/{part}.parquet")
-            streams = (file_stream(job.spark, f"{tmp_path}/{name}", schema, 1) for name, schema in zip(tables, job.reads))
+            inboxes = zip(tables, job.reads)
+            streams = (file_stream(job.spark, f"{tmp_path}/{name}", schema, 1) for name, schema in inboxes)
             job.start(*streams).awaitTermination()
             return job
 
