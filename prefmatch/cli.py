@@ -65,6 +65,13 @@ def _repair(options: argparse.Namespace) -> None:
     print(json.dumps({"repaired": repaired.count()}))
 
 
+def _snapshot(options: argparse.Namespace) -> None:
+    """Rewrite each store as one snapshot, so that later runs need not open a folder for every earlier one."""
+    stores = Stores.within(_inputs(options))
+    stores.matches.compact()
+    stores.history.compact("sent_timestamp")
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, plan in PLANS.items():
@@ -140,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cooldown", type=_cooldown, action="append", default=[], metavar="STATUS=DAYS")
 
     command(_repair, "data", "--now")
+    command(_snapshot, "data")
     command(_list)
     command(_query, "data", "--now", "--output").add_argument("name", choices=PLANS, metavar="name")
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import PCA, HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +10,12 @@ from prefmatch.functions.lists import value_set
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import MANAGEMENT_INTERESTS, STATUSES
 
-SEGMENTS = 8
+SEGMENTS = 12
 
-# Domains are hashed to this many dimensions, so the centres have a fixed size.
+# Domains are hashed to a fixed number of dimensions and then reduced to a few themes, in which domains that
+# users list together lie close to each other.
 DOMAIN_DIMENSIONS = 256
+DOMAIN_THEMES = 4
 
 # Years of experience count up to here; a career of this length weighs as much as a different status.
 LONG_CAREER = 15
@@ -28,18 +30,19 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
     """
     profiles = preferences.select("user_id", *_PROFILE).withColumn("domains", value_set(F.col("domains")))
     users = materialize(profiles, "users")
-    if users.isEmpty():
+    measures = _measures()
+    points = materialize(users.withColumns(measures).groupBy(*measures, "domains").count(), "points")
+    if points.count() < 2:
         return users.select("user_id", F.lit(0).alias("segment"), *_PROFILE)
 
-    measures = _measures()
     stages = [
         HashingTF(inputCol="domains", outputCol="domain_counts", numFeatures=DOMAIN_DIMENSIONS),
-        Normalizer(inputCol="domain_counts", outputCol="domain_mix"),
+        PCA(inputCol="domain_counts", outputCol="themes", k=DOMAIN_THEMES),
+        Normalizer(inputCol="themes", outputCol="domain_mix"),
         VectorAssembler(inputCols=[*measures, "domain_mix"], outputCol="features"),
         KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=0),
     ]
-    points = users.withColumns(measures).groupBy(*measures, "domains").count()
-    model = Pipeline(stages=stages).fit(materialize(points, "points"))
+    model = Pipeline(stages=stages).fit(points)
     return model.transform(users.withColumns(measures)).select("user_id", "segment", *_PROFILE)
 
 

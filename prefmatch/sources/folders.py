@@ -3,11 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
@@ -37,9 +41,25 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def releasing_working_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders made inside the block when it ends, so that a long stream does not pile them up."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once, as Parquet in a working folder.
 

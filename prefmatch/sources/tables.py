@@ -85,9 +85,9 @@ class Table:
         """The table as it was before the first write with one of these labels, for reading."""
         return replace(self, ends_before=labels)
 
-    def compact(self) -> None:
-        """Write the table's content as one snapshot."""
-        self._write(self.read(), SNAPSHOT)
+    def compact(self, *order: str) -> None:
+        """Write the table's content as one snapshot. Sorting it lets filters on those columns skip files."""
+        self._write(self.read().sort(*order) if order else self.read(), SNAPSHOT)
 
     def with_stored_columns(self) -> Self:
         """The same table, with any further columns that its files hold added to the schema."""
@@ -168,9 +168,11 @@ class KeyedTable(_FoldedTable):
         """
         keys, kept = list(self.keys), [name for name in self.schema.names if name not in records.columns]
         # The semi-join lets a small set of records be broadcast, so that the table is not shuffled.
-        stored = self.read().join(records, keys, "left_semi").select(*keys, *kept, F.lit(UPDATED).alias(CHANGE))
-        merged = records.join(stored, keys, "left").fillna({CHANGE: INSERTED})
-        self.append(merged.select(*self.schema.names, CHANGE), label)
+        versions = reduce(DataFrame.union, self._layers()).join(records, keys, "left_semi")
+        newest = F.max_by(F.struct(CHANGE, *kept), F.struct("_layer", F.col(CHANGE) != REMOVED))
+        stored = versions.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*").where(F.col(CHANGE) != REMOVED)
+        change = F.when(F.isnull(CHANGE), INSERTED).otherwise(UPDATED)
+        self.append(records.join(stored, keys, "left").select(*self.schema.names, change.alias(CHANGE)), label)
 
     def replace(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Any other key in ``clearing`` loses its rows."""
@@ -181,17 +183,21 @@ class KeyedTable(_FoldedTable):
         self.append(changes, label)
 
     def read(self) -> DataFrame:
-        snapshot, later = self._live_writes()
-        if not later:
-            return self._base(snapshot)
-        base = self._base(snapshot).withColumn(CHANGE, F.lit(INSERTED))
-        parts = [base, *(self._scan([path], self._written_schema()) for path in later)]
-        layers = [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
+        layers = self._layers()
+        if len(layers) == 1:
+            return layers[0].select(*self.schema.names)
         newest = reduce(DataFrame.union, layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         older = lookup(reduce(DataFrame.union, layers[:-1]), newest, self.keys)
         standing = older.where("_newest IS NULL OR _newest = _layer").drop("_newest")
         return standing.union(layers[-1]).where(F.col(CHANGE) != REMOVED).select(*self.schema.names)
 
+    def _layers(self) -> list[DataFrame]:
+        """The base and each later write, numbered in the column ``_layer``."""
+        snapshot, later = self._live_writes()
+        base = self._base(snapshot).withColumn(CHANGE, F.lit(INSERTED))
+        parts = [base, *(self._scan([path], self._written_schema()) for path in later)]
+        return [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
+
     def _written_schema(self) -> StructType:
         return schemas.columns(self.schema, **{CHANGE: schemas.TEXT})
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from prefmatch.sources.folders import releasing_working_folders
 from prefmatch.sources.readers import FORMAT_OPTIONS
 
 
@@ -58,4 +59,5 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts its batches from 0 again, but under a new query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, f"{query_id}-{batch_id}")
+        with releasing_working_folders(self.spark):
+            self.process(batch, f"{query_id}-{batch_id}")

@@ -30,7 +30,8 @@ from prefmatch.vocabulary import PAIR
 class CycleStream(StreamJob):
     """Runs the matching cycle on each batch of cleaned jobs. The growing log keeps later batches from repeating.
 
-    Only arriving jobs are matched; changed profiles and expired cooldowns still need the scheduled cycle.
+    The profiles are read, and the invalid ones quarantined, once when the job is made. Only arriving jobs are
+    matched, so changed profiles and expired cooldowns still need the scheduled cycle.
     """
 
     reads = (schemas.JOBS_CLEAN,)

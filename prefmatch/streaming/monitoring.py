@@ -47,8 +47,11 @@ class DailySendsStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         rows = batch.dropna(subset="sent_timestamp")
-        seen = self.seen.read().where(_within_times_of(rows, "sent_timestamp"))
-        self.seen.append(distinct_sends(rows).join(seen, seen.columns, "left_anti"), label)
+        sends = distinct_sends(rows)
+        # The semi-join lets a small batch be broadcast, so that the sends seen so far are not shuffled.
+        nearby = self.seen.read().where(_within_times_of(rows, "sent_timestamp"))
+        repeats = nearby.join(sends, sends.columns, "left_semi")
+        self.seen.append(sends.join(repeats, sends.columns, "left_anti"), label)
 
         def tally(frame: DataFrame, log_rows: int, sends: int) -> DataFrame:
             counts = F.lit(log_rows).alias("log_rows"), F.lit(sends).alias("sends")

@@ -28,8 +28,8 @@ def rows(result: DataFrame | pa.Table) -> Counter:
     return Counter(zip(*(map(_plain, column.to_pylist()) for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    assert actual.columns == list(expected.schema.names)
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    assert actual.schema.names == expected.schema.names
     found, wanted = rows(actual), rows(expected)
     extra, missing = found - wanted, wanted - found
     assert not extra and not missing, f"extra: {extra.most_common(3)}, missing: {missing.most_common(3)}"

@@ -30,8 +30,9 @@ def test_queries_see_what_a_run_has_written(command, folder):
     assert json.loads(command("run", folder, "--now", "2030-05-01T08:00"))["synced"] == 1
     assert "2030-05-16" in command("query", folder, "held_matches", "--now", "2030-05-02")
     assert "Developer" in command("query", folder, "export_user_matches")
+    command("snapshot", folder)
     sooner = command("run", folder, "--now", "2030-05-03", "--cooldown", "experience_position=1")
-    assert json.loads(sooner)["updated"] == 1
+    assert json.loads(sooner).items() >= {"updated": 1, "stored_rows": 1, "history_rows": 2}.items()
 
 
 def test_a_failed_run_is_reported_with_an_exit_status(command, folder):

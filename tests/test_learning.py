@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from prefmatch.learning import recommendations
 from prefmatch.learning.domains import is_held_out, predict_job_domains
 from prefmatch.learning.interest import predict_match_interest
-from prefmatch.learning.segments import describe_segments, user_segments
+from prefmatch.learning.segments import SEGMENTS, describe_segments, user_segments
 from prefmatch.matching.profiles import user_preferences
 from prefmatch.plans import insights
 from prefmatch.plans.inputs import Inputs
@@ -122,5 +122,5 @@ def test_segments_recover_kinds_of_user(spark):
 
 
 def test_every_usable_profile_gets_one_segment(spark, awkward_dir):
-    segmented = insights.user_segments(spark, awkward_dir).where("segment BETWEEN 0 AND 7")
+    segmented = insights.user_segments(spark, awkward_dir).where(F.col("segment").between(0, SEGMENTS - 1))
     assert_same_rows(segmented.select("user_id"), Inputs(spark, awkward_dir).preferences().select("user_id"))

@@ -1,19 +1,42 @@
 """Every plan with an exact result gives the same rows as its brute-force SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from prefmatch.plans import sql
 from prefmatch.plans.index import PLANS
 from tests.comparing import assert_same_rows, query
 
-pytestmark = pytest.mark.parametrize("name", [name for name in PLANS if name in sql.names()])
+NAMES = [name for name in PLANS if name in sql.names()]
+
+
+def run_all(spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """On inputs this small the time goes into planning on one core, so several plans run side by side."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda plan: plan(spark, data_dir).toArrow(), PLANS[name]) for name in NAMES}
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, medium_dir) -> dict[str, Future]:
+    return run_all(spark, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward_dir) -> dict[str, Future]:
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return run_all(without_broadcasts, awkward_dir)
 
 
-def test_on_the_sample_tables(spark, medium_dir, name):
-    assert_same_rows(PLANS[name](spark, medium_dir), query(medium_dir, sql.statement(name)))
+@pytest.mark.parametrize("name", NAMES)
+def test_on_the_sample_tables(on_samples, medium_dir, name):
+    assert_same_rows(on_samples[name].result(), query(medium_dir, sql.statement(name)))
 
 
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward_dir, without_broadcasts, name):
+@pytest.mark.parametrize("name", NAMES)
+def test_on_awkward_rows_with_shuffled_joins(on_awkward_rows, awkward_dir, name):
     expected = query(awkward_dir, sql.statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(PLANS[name](spark, awkward_dir), expected)
+    assert_same_rows(on_awkward_rows[name].result(), expected)

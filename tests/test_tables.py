@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefmatch.sources import schemas, tables
-from prefmatch.sources.folders import materialize, working_folder
+from prefmatch.sources.folders import exists, materialize, releasing_working_folders, working_folder
 from prefmatch.sources.tables import KeyedTable, SummaryTable, Table
 from tests.builders import frame
 from tests.comparing import rows
@@ -54,6 +54,13 @@ def test_replacing_a_key_drops_all_its_older_rows(spark, tmp_path, records):
     assert content(table) == [("a", 4), ("b", 5), ("c", 1), ("d", 1)]
 
 
+def test_a_merge_keeps_the_newest_values_and_does_not_revive_removed_ones(spark, tmp_path, records):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, records(("a", 1), ("b", 1), ("c", 1)), keys=["key"])
+    table.replace(records(("a", 2)), "first", clearing=records(("a",), ("b",)))
+    table.merge(records(("a",), ("b",), ("c",)).select("key"), "second")
+    assert rows(table.written("second")) == {("a", 2, "updated"): 1, ("b", None, "inserted"): 1, ("c", 1, "updated"): 1}
+
+
 def test_snapshots_bound_the_folders_that_a_read_needs(spark, tmp_path, records, monkeypatch):
     monkeypatch.setattr(tables, "WRITES_PER_SNAPSHOT", 2)
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, keys=["key"])
@@ -76,6 +83,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, records)
     assert all(root in file for file in materialize(records(("a", 1)), "test").inputFiles())
 
 
+def test_only_the_folders_made_inside_a_block_are_released(spark):
+    outside = working_folder(spark, "test")
+    with releasing_working_folders(spark):
+        inside = working_folder(spark, "test")
+    assert (exists(spark, outside), exists(spark, inside)) == (True, False)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
