@@ -37,7 +37,11 @@ def prepare_users(preferences: DataFrame) -> DataFrame:
 
 
 def prepare_jobs(jobs_clean: DataFrame) -> DataFrame:
-    """The jobs as the rules read them, with requirements that mean the same written the same."""
+    """The jobs as the rules read them, with requirements that mean the same written the same.
+
+    ``student_degrees`` is empty unless the job is for students. ``levels`` and ``leads_as`` are the sets of years
+    and of leadership levels, and ``is_individual`` tells that the job lists no leadership at all.
+    """
     return job_side(jobs_clean).select("job_id", "job_title", "job_url", "job_locations", "job_domains", *_job_traits())
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField
 
 from prefmatch.functions.conditions import all_of
-from prefmatch.operators.layout import smallest_heap, spread, task_count
+from prefmatch.operators.layout import smallest_heap, task_count
 from prefmatch.sources.folders import materialize
 
 # The most that may be sent to every executor, in bytes of uncompressed rows. Unless this setting says
 # otherwise, it is a small share of the smallest heap, up to a ceiling.
 BROADCAST_LIMIT_SETTING = "spark.prefmatch.broadcastLimitBytes"
 BROADCAST_HEAP_SHARE = 1 / 32
-BROADCAST_CEILING = 256 * 1024 * 1024
+BROADCAST_CEILING = 128 * 1024 * 1024
 
 # A hot key is cut into pieces this many times smaller than a task's fair share, so that they even out.
 PIECES_PER_TASK = 8
@@ -42,7 +42,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     one task. Beyond it the hot keys are salted, which reads both sides twice, so they are stored first.
     """
     if fits_broadcast(right):
-        return spread(left).join(F.broadcast(right), list(keys))
+        return left.join(F.broadcast(right), list(keys))
     return salted_join(materialize(left, "left"), materialize(right, "right"), keys)
 
 

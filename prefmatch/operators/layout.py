@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Up to this much input per core, a shuffle takes about a second, and files may hold too few row groups to go around.
+SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is meant to have."""
@@ -18,9 +21,10 @@ def smallest_heap(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Use all cores for a table of a few files. One that has a file per core is not shuffled."""
+    """Deal a small table out to all cores. A large one is read by all of them anyway, and is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if 0 < len(frame.inputFiles()) < cores else frame
+    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return frame.repartition(cores, *keys) if estimated_bytes <= cores * SMALL_BYTES_PER_CORE else frame
 
 
 def with_columns_once(frame: DataFrame, **costly: Column) -> DataFrame:

@@ -11,6 +11,7 @@ correction term instead, which takes off the pairs that also share a value befor
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from prefmatch.functions.conditions import all_of, any_of
 from prefmatch.functions.reuse import built_once
 from prefmatch.operators.filing import ANY_JOB, before_of, file_jobs, file_users, key_of, value_key
-from prefmatch.operators.joins import fits_broadcast, lookup
-from prefmatch.operators.layout import spread
-from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules, verdict_name
+from prefmatch.operators.joins import fits_broadcast, salted_join
+from prefmatch.operators.layout import spread, with_columns_once
+from prefmatch.operators.rules import ListRule, Rule, TraitRule, list_rules, trait_rules, verdict_columns, verdict_name
 from prefmatch.sources.folders import materialize
 
 HEAD = 4
@@ -49,35 +50,51 @@ def count_pairs(
     keyed, tested = list_rules(rules), trait_rules(rules)
     waivable = [rule for rule in keyed if any(rule not in tally for tally in tallies.values())]
 
-    asked = users.select(*_unique(by, (rule.user_list for rule in keyed), *(rule.user_traits for rule in tested)))
-    offered = spread(jobs.select(*_unique((rule.job_list for rule in keyed), *(rule.job_traits for rule in tested))))
-    asked = asked.withColumn("_sign", F.lit(1))
-    for rule in keyed:
-        asked, offered = _user_terms(asked, rule, rule in waivable), _job_terms(offered, rule)
-    sums = materialize(offered.groupBy(*offered.columns).agg(F.count("*").alias("_jobs")), "job-sums")
-    sums = F.broadcast(sums) if fits_broadcast(sums) else sums.hint("merge")
-
     # A term serves the tallies that waive exactly the list rules that it waives.
     serves = {
         name: all_of(F.col(f"_{rule.name}_waived") == (rule not in tally) for rule in waivable)
         for name, tally in tallies.items()
     }
-    terms = lookup(asked.where(any_of(serves.values())), sums, [key_of(rule) for rule in keyed], "inner")
+
+    def wanted_terms(asking: DataFrame) -> DataFrame:
+        asking = asking.withColumn("_sign", F.lit(1))
+        for rule in keyed:
+            asking = _user_terms(asking, rule, rule in waivable)
+        # This splits the generated code, which in one piece with the join is too long for the JVM to compile.
+        return with_columns_once(asking.where(any_of(serves.values())), _weight=F.col("_sign"))
+
+    needed = _unique(by, (rule.user_list for rule in keyed), *(rule.user_traits for rule in tested))
+    sums, keys = _job_sums(jobs, keyed, tested), [key_of(rule) for rule in keyed]
+    if fits_broadcast(sums):
+        terms = wanted_terms(users.select(*needed)).join(F.broadcast(sums), keys)
+    else:
+        # Salts are hashes of the row, so users with equal preferences need something that tells them apart.
+        stored = materialize(users.select(*needed, F.xxhash64(*users.columns).alias("_user")), "users")
+        terms = salted_join(wanted_terms(stored), sums, keys)
+
     terms = terms.where(all_of(map(_term_applies, keyed)))
     for rule in tested:
         # A term that fails a rule leaves the join only if it serves a tally without that rule.
-        verdict = rule.verdict()
         still_wanted = (serves[name] for name, tally in tallies.items() if rule not in tally)
-        terms = terms.where(any_of([*still_wanted, verdict])).withColumn(verdict_name(rule), verdict)
+        terms = terms.where(any_of([*still_wanted, rule.verdict()]))
+    terms = terms.withColumns(verdict_columns(tested))
 
     def total(name: str) -> Column:
         counted = all_of([serves[name], *(F.col(verdict_name(rule)) for rule in trait_rules(tallies[name]))])
-        return F.coalesce(F.sum(F.when(counted, F.expr("_sign * _jobs"))), F.lit(0)).alias(name)
+        return F.coalesce(F.sum(F.when(counted, F.expr("_weight * _jobs"))), F.lit(0)).alias(name)
 
     return terms.groupBy(*by).agg(*map(total, tallies))
 
 
+def _job_sums(jobs: DataFrame, keyed: Sequence[ListRule], tested: Sequence[TraitRule]) -> DataFrame:
+    """The number of ``_jobs`` per combination of terms and traits."""
+    needed = jobs.select(*_unique((rule.job_list for rule in keyed), *(rule.job_traits for rule in tested)))
+    terms = reduce(_job_terms, keyed, spread(needed))
+    return materialize(terms.groupBy(*terms.columns).agg(F.count("*").alias("_jobs")), "job-sums")
+
+
 def _user_terms(users: DataFrame, rule: ListRule, waivable: bool) -> DataFrame:
+    """One row per user and term of the rule, with the term's sign multiplied into ``_sign``."""
     key, place = F.col(key_of(rule)), F.size(before_of(rule, "user"))
     if waivable:
         waived = key == _WAIVED
@@ -91,6 +108,7 @@ def _user_terms(users: DataFrame, rule: ListRule, waivable: bool) -> DataFrame:
 
 
 def _job_terms(jobs: DataFrame, rule: ListRule) -> DataFrame:
+    """One row per job and term of the rule. Any of a job's values may be past the head of some user's list."""
     place = F.size(before_of(rule, "job"))
     corrections = F.when(place < HEAD, F.lit([_PAST_USER_HEAD])).otherwise(F.lit([_PAST_USER_HEAD, _PAST_JOB_HEAD]))
     return _expand(file_jobs(jobs, rule).drop(rule.job_list), rule, "job", corrections).drop("_term")

@@ -1,6 +1,6 @@
 """All user and job pairs that pass a set of rules, found by an equi-join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from prefmatch.functions.conditions import all_of
 from prefmatch.operators.filing import before_of, file_jobs, file_users, key_of
 from prefmatch.operators.joins import bundle_copies, fits_broadcast, salted_join, unbundle_copies
-from prefmatch.operators.rules import Rule, list_rules, trait_rules
+from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules
 from prefmatch.sources.folders import materialize
 
 
@@ -20,24 +20,31 @@ def overlap_join(users: DataFrame, jobs: DataFrame, rules: Sequence[Rule], keep_
     the list rules ever meet. They are kept at their first meeting if they pass the trait rules too. Equal job
     rows are joined only once; they repeat in the result unless ``keep_copies`` is false.
 
-    The filed jobs are measured and, within the broadcast limit, sent to the users, who are then not shuffled
-    at all. Beyond the limit the join is salted. That reads both sides twice, so they are stored first.
-
     The two sides must not have a column name in common.
     """
     keyed = list_rules(rules)
     if not keyed:
         raise ValueError("A list rule is needed to join on; without one every user would meet every job.")
-    keys = [key_of(rule) for rule in keyed]
-
-    unique_jobs = bundle_copies(jobs) if keep_copies else jobs.distinct()
-    # Measuring the jobs with their copies errs on the safe side and needs no shuffle.
-    if fits_broadcast(reduce(file_jobs, keyed, jobs)):
-        pairs = reduce(file_users, keyed, users).join(F.broadcast(reduce(file_jobs, keyed, unique_jobs)), keys)
-    else:
-        users, unique_jobs = materialize(users, "users"), materialize(unique_jobs, "jobs")
-        pairs = salted_join(reduce(file_users, keyed, users), reduce(file_jobs, keyed, unique_jobs), keys)
 
+    pairs = _join_on_keys(users, jobs, keyed, bundle_copies if keep_copies else DataFrame.distinct)
     first_meeting = [~F.arrays_overlap(before_of(rule, "user"), before_of(rule, "job")) for rule in keyed]
     passed = pairs.where(all_of([*first_meeting, *(rule.verdict() for rule in trait_rules(rules))]))
     return (unbundle_copies(passed) if keep_copies else passed).select(*users.columns, *jobs.columns)
+
+
+def _join_on_keys(
+    users: DataFrame, jobs: DataFrame, rules: Sequence[ListRule], fold_copies: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Broadcast whichever side is measured to be small enough once filed, and salt the join if neither is.
+
+    A side is stored before it is read a second time, so that its parsing and cleaning are not repeated.
+    """
+    keys = [key_of(rule) for rule in rules]
+    # Measuring the jobs with their copies errs on the safe side and needs no shuffle.
+    if fits_broadcast(reduce(file_jobs, rules, jobs)):
+        return reduce(file_users, rules, users).join(F.broadcast(reduce(file_jobs, rules, fold_copies(jobs))), keys)
+
+    filed_users = reduce(file_users, rules, materialize(users, "users"))
+    if fits_broadcast(filed_users):
+        return F.broadcast(filed_users).join(reduce(file_jobs, rules, fold_copies(jobs)), keys)
+    return salted_join(filed_users, reduce(file_jobs, rules, materialize(fold_copies(jobs), "jobs")), keys)

@@ -9,6 +9,7 @@ from prefmatch.matching import lenient, strict
 from prefmatch.matching.postings import job_side
 from prefmatch.matching.profiles import user_preferences
 from prefmatch.operators.joins import balanced_join, bundle_copies, lookup, unbundle_copies
+from prefmatch.operators.layout import spread
 from prefmatch.operators.rules import first_failure, verdict_columns, verdict_name
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import PAIR
@@ -18,7 +19,7 @@ def explain_matches(checks: DataFrame, profiles: DataFrame, postings: DataFrame)
     """Trace the lenient rules for each check and posting row. Verdicts after the first failure are null."""
     asked = checks.dropna(subset=["user_id", "source_url"]).withColumnRenamed("source_url", "job_id")
     wanted = lookup(job_side(postings), asked.select("job_id").distinct(), ["job_id"], "left_semi")
-    with_users = lookup(asked, profiles, ["user_id"], "inner")
+    with_users = lookup(spread(asked), profiles, ["user_id"], "inner")
     pairs = balanced_join(with_users, bundle_copies(wanted), ["job_id"]).withColumns(verdict_columns(lenient.RULES))
 
     names = list(map(verdict_name, lenient.RULES))
@@ -39,7 +40,7 @@ def explain_matches(checks: DataFrame, profiles: DataFrame, postings: DataFrame)
 
 def explain_strict_matches(stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """Test each stored match against today's profile and each row of its job, every strict rule on its own."""
-    with_users = lookup(stored.select(*PAIR), strict.prepare_users(preferences), ["user_id"], "inner")
+    with_users = lookup(spread(stored.select(*PAIR)), strict.prepare_users(preferences), ["user_id"], "inner")
     pairs = balanced_join(with_users, bundle_copies(strict.prepare_jobs(jobs_clean).drop("job_url")), ["job_id"])
     verdicts = verdict_columns(strict.RULES)
     return unbundle_copies(pairs.withColumns(verdicts)).select(*PAIR, "job_title", "status", *verdicts)

@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> Iterator[str]:
     """The names in a folder that match a glob, by default all but hidden ones.
 

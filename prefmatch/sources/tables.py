@@ -130,19 +130,23 @@ class Table:
         """The rows that the later writes build on."""
         if snapshot:
             return self._scan([snapshot], self.schema)
-        loose = self._scan(self._loose_paths(), self.schema)
-        if self.seed is None:
-            return loose
-        return loose.unionByName(self.seed, allowMissingColumns=True).select(*self.schema.names)
+        parts = [] if self.seed is None else [self.seed]
+        if paths := self._loose_paths():
+            parts.append(self.spark.read.parquet(*paths, recursiveFileLookup=True))
+        if not parts:
+            return self._scan([], self.schema)
+        return reduce(DataFrame.union, (_conformed(part, self.schema) for part in parts))
 
     def _loose_paths(self) -> list[str]:
+        if folders.is_file(self.spark, self.folder):
+            raise ValueError(f"{self.folder} is a single file. Put it into a folder of that name to write to it.")
         names = folders.children(self.spark, self.folder)
         return [f"{self.folder}/{name}" for name in names if not _WRITE_FOLDER.fullmatch(name)]
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        # A scan that is known to be empty is dropped from the plan, with whatever depends on it.
-        return rows if paths else rows.where(F.lit(False))
+        if not paths:
+            return _conformed(self.spark.range(0).limit(0), schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -169,8 +173,8 @@ class KeyedTable(_FoldedTable):
         keys, kept = list(self.keys), [name for name in self.schema.names if name not in records.columns]
         # The semi-join lets a small set of records be broadcast, so that the table is not shuffled.
         versions = reduce(DataFrame.union, self._layers()).join(records, keys, "left_semi")
-        newest = F.max_by(F.struct(CHANGE, *kept), F.struct("_layer", F.col(CHANGE) != REMOVED))
-        stored = versions.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*").where(F.col(CHANGE) != REMOVED)
+        newest = F.max_by(F.struct(CHANGE, *kept), F.struct("_layer", _is_row()))
+        stored = versions.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*").where(_is_row())
         change = F.when(F.isnull(CHANGE), INSERTED).otherwise(UPDATED)
         self.append(records.join(stored, keys, "left").select(*self.schema.names, change.alias(CHANGE)), label)
 
@@ -189,7 +193,7 @@ class KeyedTable(_FoldedTable):
         newest = reduce(DataFrame.union, layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         older = lookup(reduce(DataFrame.union, layers[:-1]), newest, self.keys)
         standing = older.where("_newest IS NULL OR _newest = _layer").drop("_newest")
-        return standing.union(layers[-1]).where(F.col(CHANGE) != REMOVED).select(*self.schema.names)
+        return standing.union(layers[-1]).where(_is_row()).select(*self.schema.names)
 
     def _layers(self) -> list[DataFrame]:
         """The base and each later write, numbered in the column ``_layer``."""
@@ -219,3 +223,14 @@ class SummaryTable(_FoldedTable):
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(combine(name).alias(name) for name, combine in self.combine.items()))
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows from elsewhere, cast to the schema. Columns that they lack are null."""
+    values = [F.col(name) if name in rows.columns else F.lit(None) for name in schema.names]
+    return rows.select([value.cast(field.dataType) for value, field in zip(values, schema)]).toDF(*schema.names)
+
+
+def _is_row() -> Column:
+    """Whether an entry of a write to a KeyedTable is a row, and not the mark of a removed key."""
+    return ~F.equal_null(CHANGE, F.lit(REMOVED))

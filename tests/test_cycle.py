@@ -64,6 +64,19 @@ def test_a_repeat_resets_the_match_but_keeps_what_runs_do_not_write(spark, data)
     }
 
 
+def test_an_existing_log_with_integer_ids_is_adopted(spark, data):
+    write_tables(Path(data.folder), jobs_clean=[job("7"), job("8")])
+    frame(spark, schemas.LEGACY_HISTORY, [("u", 7, at("2024-01-31"))]).write.parquet(data.path("match_history"))
+    run(data)
+    assert rows(data.match_history) == {("u", "7", at("2024-01-31")): 1, ("u", "8", NOW): 1}
+
+
+def test_a_store_that_is_a_single_file_is_refused(data):
+    write_tables(Path(data.folder), matched_jobs=[])
+    with pytest.raises(ValueError, match="single file"):
+        run(data)
+
+
 def test_a_repeated_run_and_an_empty_run_write_to_neither_store(data):
     first, files = run(data), store_files(data)
     assert run(data) == first

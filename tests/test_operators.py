@@ -64,6 +64,15 @@ def test_overlap_join_finds_each_passing_pair_once(sides):
     assert rows(found) == Counter(passing(users, jobs, BY_HAND))
 
 
+def test_a_few_users_are_sent_to_many_jobs(sides, configure, capsys):
+    users, jobs, user_frame, job_frame = sides
+    configure({joins.BROADCAST_LIMIT_SETTING: "200000"})
+    found = overlap_join(user_frame.where("id < 8"), job_frame, list(BY_HAND)).select("id", "job")
+    found.explain()
+    assert "BuildLeft" in capsys.readouterr().out
+    assert rows(found) == Counter(passing(users[:8], jobs, BY_HAND))
+
+
 def test_count_pairs_agrees_with_listing_them(sides):
     users, jobs, user_frame, job_frame = sides
     tallies = {"all": [COLOUR, SHAPE, SIZE], "lists": [COLOUR, SHAPE], "colour": [COLOUR], "shape": [SHAPE, SIZE]}

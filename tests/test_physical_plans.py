@@ -1,5 +1,7 @@
 """The plans that Spark makes are the ones that hold up on a large cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from prefmatch.plans import diagnostics, matches
 
 @pytest.fixture
 def explain(capsys):
-    def plan_of(frame) -> str:
-        frame.explain("formatted")
+    def plan_of(frame, mode: str = "formatted") -> str:
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return plan_of
@@ -33,6 +35,15 @@ def test_users_meet_jobs_only_in_equi_joins_on_the_jvm(spark, small_dir, explain
     assert not [node for node in ("CartesianProduct", "NestedLoop", "Python", "Pandas") if node in text]
 
 
+@pytest.mark.parametrize(
+    "plan", [matches.due_matches, diagnostics.rule_relaxation_gains, diagnostics.explain_strict_matches]
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_dir, explain, configure, plan):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", explain(plan(spark, small_dir), "codegen"))
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_due_matches_reads_only_the_recent_log(spark, small_dir, explain):
     pushed = [line for line in explain(matches.due_matches(spark, small_dir)).splitlines() if "PushedFilters" in line]
     assert any("GreaterThanOrEqual(sent_timestamp" in line for line in pushed)
