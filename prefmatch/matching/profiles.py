@@ -30,7 +30,7 @@ DOCUMENT_FIELDS = """struct<
 >"""
 
 
-def judge_documents(users_raw: DataFrame) -> DataFrame:
+def classify_documents(users_raw: DataFrame) -> DataFrame:
     """Every document, unchanged, with a ``verdict``: why it can't be matched strictly, or ``ok``."""
     problems = {
         NO_DATA: F.isnull("data"),

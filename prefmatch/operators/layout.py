@@ -20,11 +20,15 @@ def smallest_heap(spark: SparkSession) -> int:
     return own if context.isLocal() else min(own, context.executorMemory() * 1024 * 1024)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's guess at a frame's size, from the sizes of its files. It costs no job and proves nothing."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out to all cores. A large one is read by all of them anyway, and is not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return frame.repartition(cores, *keys) if estimated_bytes <= cores * SMALL_BYTES_PER_CORE else frame
+    return frame.repartition(cores, *keys) if estimated_bytes(frame) <= cores * SMALL_BYTES_PER_CORE else frame
 
 
 def with_columns_once(frame: DataFrame, **costly: Column) -> DataFrame:

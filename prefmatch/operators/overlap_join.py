@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import all_of
 from prefmatch.operators.filing import before_of, file_jobs, file_users, key_of
-from prefmatch.operators.joins import bundle_copies, fits_broadcast, salted_join, unbundle_copies
+from prefmatch.operators.joins import broadcast_limit, bundle_copies, fits_broadcast, salted_join, unbundle_copies
+from prefmatch.operators.layout import estimated_bytes
 from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules
 from prefmatch.sources.folders import materialize
 
@@ -41,10 +42,16 @@ def _join_on_keys(
     """
     keys = [key_of(rule) for rule in rules]
     # Measuring the jobs with their copies errs on the safe side and needs no shuffle.
-    if fits_broadcast(reduce(file_jobs, rules, jobs)):
+    if _worth_measuring(jobs) and fits_broadcast(reduce(file_jobs, rules, jobs)):
         return reduce(file_users, rules, users).join(F.broadcast(reduce(file_jobs, rules, fold_copies(jobs))), keys)
 
-    filed_users = reduce(file_users, rules, materialize(users, "users"))
-    if fits_broadcast(filed_users):
+    users = materialize(users, "users")
+    filed_users = reduce(file_users, rules, users)
+    if _worth_measuring(users) and fits_broadcast(filed_users):
         return F.broadcast(filed_users).join(reduce(file_jobs, rules, fold_copies(jobs)), keys)
     return salted_join(filed_users, reduce(file_jobs, rules, materialize(fold_copies(jobs), "jobs")), keys)
+
+
+def _worth_measuring(side: DataFrame) -> bool:
+    """A side whose compressed files are over the limit already is spared the pass that would measure it."""
+    return estimated_bytes(side) <= broadcast_limit(side.sparkSession)

@@ -1,2 +1,2 @@
--- uses: judged_documents
-SELECT document_id, data, verdict FROM judged_documents WHERE verdict = 'bad_bound'
+-- uses: classified_documents
+SELECT document_id, data, verdict FROM classified_documents WHERE verdict = 'bad_bound'

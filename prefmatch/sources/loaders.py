@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prefmatch.functions.conditions import first_label
-from prefmatch.matching.profiles import INCOMPLETE, OK, judge_documents
+from prefmatch.matching.profiles import INCOMPLETE, OK, classify_documents
 from prefmatch.operators.layout import with_columns_once
 from prefmatch.sources import schemas
 from prefmatch.sources.readers import FORMAT_OPTIONS
@@ -32,9 +32,9 @@ class Load:
 
 def load_user_export(spark: SparkSession, source: str, target: str) -> Load:
     """Load user documents from JSON Lines. Unfinished profiles are accepted, since they may yet be completed."""
-    judged = judge_documents(_read_json_lines(spark, source, schemas.USERS_RAW))
+    records = classify_documents(_read_json_lines(spark, source, schemas.USERS_RAW))
     verdict = F.coalesce(_record_problem("document_id"), "verdict")
-    return _sort_out(judged.withColumn("verdict", verdict), target, accept=(OK, INCOMPLETE))
+    return _sort_out(records.withColumn("verdict", verdict), target, accept=(OK, INCOMPLETE))
 
 
 def load_clean_jobs(spark: SparkSession, source: str, target: str) -> Load:
@@ -80,11 +80,11 @@ def _record_problem(id_column: str) -> Column:
     return first_label({UNREADABLE: F.isnotnull("unread_text"), NO_ID: F.isnull(id_column)})
 
 
-def _sort_out(judged: DataFrame, target: str, accept: tuple[str, ...] = (OK,)) -> Load:
+def _sort_out(records: DataFrame, target: str, accept: tuple[str, ...] = (OK,)) -> Load:
     """Write both tables in one pass, as ``table=accepted`` and ``table=quarantine`` in a new folder."""
-    routed = judged.withColumn("table", first_label({"accepted": F.col("verdict").isin(*accept)}, "quarantine"))
+    routed = records.withColumn("table", first_label({"accepted": F.col("verdict").isin(*accept)}, "quarantine"))
     routed.write.partitionBy("table").parquet(target)
-    written = judged.sparkSession.read.schema(routed.schema).parquet(target)
+    written = records.sparkSession.read.schema(routed.schema).parquet(target)
     return Load(
         accepted=written.where(F.col("table") == "accepted").drop("table", "unread_text"),
         quarantined=written.where(F.col("table") == "quarantine").drop("table"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from prefmatch.matching.profiles import judge_documents, stated_preferences, user_preferences
+from prefmatch.matching.profiles import classify_documents, stated_preferences, user_preferences
 from prefmatch.sources import schemas
 from tests.builders import ABSENT, frame, profile
 
@@ -38,7 +38,7 @@ def documents(spark):
     ],
 )
 def test_verdict(documents, data, verdict):
-    assert judge_documents(documents(data)).collect() == [("u", data, verdict)]
+    assert classify_documents(documents(data)).collect() == [("u", data, verdict)]
 
 
 @pytest.mark.parametrize(
