@@ -40,7 +40,8 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
         PCA(inputCol="domain_counts", outputCol="themes", k=DOMAIN_THEMES),
         Normalizer(inputCol="themes", outputCol="domain_mix"),
         VectorAssembler(inputCols=[*measures, "domain_mix"], outputCol="features"),
-        KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=0),
+        # The block solver fails where there are fewer distinct points than segments.
+        KMeans(k=segments, solver="row", weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=0),
     ]
     model = Pipeline(stages=stages).fit(points)
     return model.transform(users.withColumns(measures)).select("user_id", "segment", *_PROFILE)

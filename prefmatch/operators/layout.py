@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Up to this much input per core, a shuffle takes about a second, and files may hold too few row groups to go around.
 SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
+# Less compressed input than this is not worth a task of its own.
+LEAST_BYTES_PER_TASK = 96 * 1024
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is meant to have."""
@@ -26,9 +29,10 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small table out to all cores. A large one is read by all of them anyway, and is not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if estimated_bytes(frame) <= cores * SMALL_BYTES_PER_CORE else frame
+    """Deal a small table out to the cores. A large one is read by all of them anyway, and is not shuffled."""
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    return frame.repartition(tasks, *keys) if tasks > 1 and size <= cores * SMALL_BYTES_PER_CORE else frame
 
 
 def with_columns_once(frame: DataFrame, **costly: Column) -> DataFrame:

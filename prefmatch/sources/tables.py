@@ -30,7 +30,8 @@ WRITES_PER_SNAPSHOT = 32
 CHANGE = "_change"
 INSERTED, UPDATED, REPLACED, REMOVED = "inserted", "updated", "replaced", "removed"
 
-_WRITE_FOLDER = re.compile(r"([0-9]{8})-([\w-]+)")
+_LABEL = r"[\w-]+"
+_WRITE_FOLDER = re.compile(rf"([0-9]{{8}})-({_LABEL})")
 
 
 class _Write(NamedTuple):
@@ -59,6 +60,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a write with this label is complete already."""
+        if label == SNAPSHOT or not re.fullmatch(_LABEL, label):
+            raise ValueError(f"A label is made of letters, digits, '_' and '-', and is not {SNAPSHOT!r}: {label!r}")
         if not self.has(label):
             self._write(rows, label)
 
@@ -102,11 +105,8 @@ class Table:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{label}"
-        if not _WRITE_FOLDER.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}.")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{name}")
+        writer.parquet(f"{self.folder}/{number:08d}-{label}")
 
     def _writes(self) -> list[_Write]:
         """Every write, complete or not, oldest first."""

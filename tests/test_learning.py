@@ -121,6 +121,12 @@ def test_segments_recover_kinds_of_user(spark):
     }
 
 
+def test_users_without_any_domain_are_segmented_by_the_rest(spark):
+    users = [("a", profile(domains=[])), ("b", profile(domains=None, status="student_position"))]
+    segmented = user_segments(user_preferences(frame(spark, schemas.USERS_RAW, users)))
+    assert segmented.select("segment").distinct().count() == 2
+
+
 def test_every_usable_profile_gets_one_segment(spark, awkward_dir):
     segmented = insights.user_segments(spark, awkward_dir).where(F.col("segment").between(0, SEGMENTS - 1))
     assert_same_rows(segmented.select("user_id"), Inputs(spark, awkward_dir).preferences().select("user_id"))

@@ -73,9 +73,10 @@ def test_snapshots_bound_the_folders_that_a_read_needs(spark, tmp_path, records,
     assert (content(keyed), content(summed)) == ([("all", 3), *singles], [("all", 6), *singles])
 
 
-def test_a_label_cannot_lead_out_of_the_folder(spark, tmp_path, records):
+@pytest.mark.parametrize("label", ["../elsewhere", "", tables.SNAPSHOT])
+def test_a_label_cannot_leave_the_folder_or_pass_for_a_snapshot(spark, tmp_path, records, label):
     with pytest.raises(ValueError, match="label"):
-        Table(spark, str(tmp_path), SCHEMA).append(records(), "../elsewhere")
+        Table(spark, str(tmp_path), SCHEMA).append(records(), label)
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, records):
