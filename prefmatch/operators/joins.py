@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructField
 
 from prefmatch.functions.conditions import all_of
 from prefmatch.operators.layout import smallest_heap, task_count
@@ -46,6 +46,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return salted_join(materialize(left, "left"), materialize(right, "right"), keys)
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a frame for broadcast if it is measured to fit. A larger one is joined through a shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's rows, measured by a Spark job, are within the broadcast limit."""
     limit = broadcast_limit(frame.sparkSession)
@@ -135,7 +140,7 @@ def _bytes_sql(field: StructField) -> str:
     """An expression for slightly more than the memory that the field takes in a Spark row."""
     value = f"`{field.name}`"
     match field.dataType:
-        case StringType():
+        case StringType() | BinaryType():
             content = f"octet_length({value})"
         case AtomicType():
             content = "0"

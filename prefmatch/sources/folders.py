@@ -19,6 +19,18 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one of that name."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
