@@ -7,7 +7,8 @@ to each position.
 For a unigram model the best path has the highest total score. The scores of a BPE model are merge ranks, and their
 sum means nothing. But BPE always makes the earliest merge it can, so of all paths its own has the smallest sorted
 list of (rank, position) over the merges that build the pieces. Such lists add by merging and compare like words in
-a dictionary, which is all that Viterbi needs, so the same fold gives exactly the ids that BPE gives.
+a dictionary, which is all that Viterbi needs, so the same fold gives exactly the ids that BPE gives. This rests on
+no piece ranking before the pieces it is merged from, which is how BPE models are learned.
 
 A path is a list of keys: a rank, a position and an id packed in one integer. Each piece has a key for each of its
 merges, and one for its id with a rank after all others. So a sorted path ends with its ids in reading order.

@@ -36,6 +36,9 @@ MAX_ITERATIONS = 60
 # A cell at the ceiling has no curvature. It is given a little, so that a source can always leave the ceiling.
 CEILING_CURVATURE = 0.1
 
+# Rounding looks at about this many documents of a cell one by one, or at the square root of their number.
+STRETCH_DOCUMENTS = 256
+
 _CELL = ["source", "meets"]
 
 # Adds the column ``weight`` to a table with one row per ``source`` and its ``source_size``.
@@ -73,7 +76,7 @@ def cycled_weights(*weights: float) -> Weigher:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. ``cells`` has each cell's ``rate``, and the ``last_ticket`` that wins an extra copy."""
+    """A planned mix. ``cells`` has each cell's ``rate``, and says which of its documents get an extra copy."""
 
     docs: DataFrame
     placement: Sequence[Column]
@@ -92,7 +95,9 @@ class Mix:
         return self._with_copies(placed).select("row", F.explode(counting_to(F.col("copies")))).select("row.*")
 
     def _with_copies(self, placed: DataFrame) -> DataFrame:
-        extra = F.when(F.col("ticket") <= F.col("last_ticket"), 1).otherwise(0)
+        stretch, last = _stretch(), F.col("last_stretch")
+        has_won = (stretch == last) & F.array_contains("winners", F.col("ticket"))
+        extra = F.when((stretch < last) | has_won, 1).otherwise(0)
         in_cells = lookup(placed, broadcast_if_small(self.cells), _CELL)
         return in_cells.withColumn("copies", (F.floor("rate") + extra).cast("int"))
 
@@ -127,7 +132,7 @@ def plan_mix(
     sources = weigh(cells.groupBy("source").agg(F.sum("words").alias("source_size")))
     targets = capped_targets(materialize(sources, "sources"), budget, max_copies)
     rates = balance(lookup(cells, targets, ["source"]), [share.fraction for share in shares], max_copies)
-    return Mix(docs, placement, sizes, materialize(lookup(rates, _last_tickets(sizes, rates), _CELL), "mix"))
+    return Mix(docs, placement, sizes, materialize(lookup(rates, _rounding(sizes, rates), _CELL), "mix"))
 
 
 def capped_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
@@ -202,32 +207,55 @@ def _newton_step(cells: DataFrame, fractions: Sequence[float]) -> tuple[float, D
     return error, moved.withColumn("tilt", F.col("tilt") + F.col("move") + sum(meets[i] * moves[i] for i in conditions))
 
 
-def _last_tickets(sizes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Round the rates: in ticket order, a cell's documents get an extra copy until its fraction of words is used up.
+def _stretch() -> Column:
+    """The stretch of its cell into which a document's ticket falls."""
+    return F.pmod(F.xxhash64("ticket"), F.ceil(F.least(F.sqrt("docs"), F.col("docs") / STRETCH_DOCUMENTS)))
 
-    A cell of n documents is cut into sqrt(n) stretches of tickets. Running totals go over the stretches, and then
-    over the documents of the one stretch in which the words run out, so no task sorts a whole cell.
-    """
-    size, wanted, ticket = F.col("size"), F.col("wanted"), F.col("ticket")
-    quotas = rates.select(*_CELL, "docs", (F.col("words") * (F.col("rate") % 1)).alias("quota"))
-    drawn = lookup(sizes.where(size > 0), broadcast_if_small(quotas), _CELL)
-    drawn = drawn.withColumn("stretch", F.floor(ticket / 2.0**64 * F.sqrt("docs")))
 
-    def words_before(order: str) -> Column:
-        return F.sum(size).over(Window.partitionBy(*_CELL).orderBy(order)) - size
+def _rounding(sizes: DataFrame, rates: DataFrame) -> DataFrame:
+    """Round the rates: per cell, the ``last_stretch`` of documents to get an extra copy, and its ``winners``.
 
+    A cell of n documents is dealt at random into at most sqrt(n) stretches, which get the extra copy one after the
+    other until the fraction of the rate is used up. Only the stretch in which that happens is gathered.
+    """
+    size, wanted = F.col("size"), F.col("wanted")
+    quotas = rates.select(*_CELL, "docs", (F.col("words") * (F.col("rate") % 1)).alias("quota"))
+    dealt = lookup(sizes.where(size > 0), broadcast_if_small(quotas), _CELL).withColumn("last_stretch", _stretch())
+    words_before = F.sum(size).over(Window.partitionBy(*_CELL).orderBy("last_stretch")) - size
     last_stretches = (
-        drawn.groupBy(*_CELL, "quota", "stretch")
+        dealt.groupBy(*_CELL, "quota", "last_stretch")
         .agg(F.sum(size).alias("size"))
-        .withColumn("wanted", F.col("quota") - words_before("stretch"))
+        .withColumn("wanted", F.col("quota") - words_before)
         .where((wanted > 0) & (wanted <= size))
-        .select(*_CELL, "stretch", "wanted")
+        .select(*_CELL, "last_stretch", "wanted")
     )
+    longest_first = F.sort_array(F.collect_list(F.struct(size, "ticket")), asc=False)
     return (
-        lookup(drawn, last_stretches, [*_CELL, "stretch"], "inner")
-        .groupBy(*_CELL, "wanted", "ticket")
+        lookup(dealt, last_stretches, [*_CELL, "last_stretch"], "inner")
+        .groupBy(*last_stretches.columns, "ticket")
         .agg(F.sum(size).alias("size"))
-        .withColumn("wins", words_before("ticket") + size / 2 <= wanted)
-        .groupBy(*_CELL)
-        .agg(F.coalesce(F.max(F.when(F.col("wins"), ticket)), F.min(ticket) - 1).alias("last_ticket"))
+        .groupBy(*last_stretches.columns)
+        .agg(longest_first.alias("entrants"), F.sum(size).alias("size"))
+        .select(*_CELL, "last_stretch", _winners(F.col("entrants"), size, wanted).alias("winners"))
     )
+
+
+def _winners(longest_first: Column, words: Column, wanted: Column) -> Column:
+    """The tickets of documents that come to the ``wanted`` number of all their ``words``.
+
+    Each wins with the share of the remaining words that is still wanted, unless the shorter documents after it could
+    make up for only one of the two outcomes. So the error that is left is that of the shortest documents.
+    """
+
+    def state_of(wanted: Column, words: Column, winners: Column) -> Column:
+        return F.struct(wanted.alias("wanted"), words.alias("words"), winners.alias("winners"))
+
+    def draw(state: Column, entrant: Column) -> Column:
+        after, less = state["words"] - entrant["size"], state["wanted"] - entrant["size"]
+        excess, shortfall = F.greatest(-less, F.lit(0.0)), F.greatest(state["wanted"] - after, F.lit(0.0))
+        is_lucky = (entrant["ticket"] / 2.0**64 + 0.5) * state["words"] < state["wanted"]
+        wins = F.when(excess == shortfall, is_lucky).otherwise(excess < shortfall)
+        won = state_of(less, after, F.concat(state["winners"], F.array(entrant["ticket"])))
+        return F.when(wins, won).otherwise(state_of(state["wanted"], after, state["winners"]))
+
+    return F.aggregate(longest_first, state_of(wanted, words, F.array().cast("array<bigint>")), draw)["winners"]

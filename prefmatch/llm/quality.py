@@ -72,7 +72,8 @@ RULES = (
     Rule("capitals", "n_capitals", "n_letters", good_at=0.1, bad_at=0.4),
     Rule("punctuation_runs", "n_punctuation_runs", "n_words", good_at=0.02, bad_at=0.2),
     Rule("long_words", "word_chars", "n_words", good_at=8, bad_at=14),
-    Rule("variety", "n_stutters", "n_words", good_at=0.05, bad_at=0.3),
+    Rule("stutters", "n_stutters", "n_words", good_at=0.05, bad_at=0.3),
+    Rule("variety", "n_distinct_words", "n_words", good_at=0.3, bad_at=0.15),
     Rule("repeated_lines", "n_dup_lines", "n_lines", good_at=0.1, bad_at=0.5, least=4),
     Rule("repeated_passages", "n_repeat_words", "n_words", good_at=0.1, bad_at=0.3),
 )
@@ -172,6 +173,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "n_punctuation_runs": matches(r"[!?#*$%&=~]{2,}"),
         "n_plain_words": matches(r"""(?<!\S)["'(]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+["')]?[.,;:!?]?(?!\S)"""),
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(*FUNCTION_WORDS))),
+        "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
     }
     counted = (count.cast("bigint").alias(name) for name, count in counts.items())
