@@ -34,9 +34,11 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 MAX_POSTINGS = 2_000_000
 
-# A term tells if its toxic share, less this many standard errors, is still this far from the overall share to 1.
+# A term's lift is how far its toxic share, less this many standard errors, lies from the overall share towards 1.
 STANDARD_ERRORS = 2.0
-LEAST_LIFT = 0.25
+
+# A toxic example nominates its best term from the first lift on, and a few further ones from the second.
+LEAST_LIFT, SURE_LIFT = 0.25, 0.7
 TERMS_PER_EXAMPLE = 4
 
 # A text is presumed clean with the weight of this many identical examples, so a few distant ones count for little.
@@ -149,8 +151,8 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return spread(materialize(distinct, "examples"))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose examples are surely more often toxic than the rest, most telling first."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
+    """Each ``term`` whose examples are surely more often toxic than the rest, by falling ``lift``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -165,30 +167,35 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     n, toxic, z = F.col("n"), F.col("toxic"), STANDARD_ERRORS
     # The lower end of Wilson's interval for the toxic share.
     at_least = (toxic + z * z / 2 - z * F.sqrt(toxic * (n - toxic) / n + z * z / 4)) / (n + z * z)
-    telling = (
+    return (
         examples.mapInArrow(count, "term string, n long, toxic double")
         .groupBy("term")
         .agg(F.sum(n).alias("n"), F.sum(toxic).alias("toxic"))
-        .where(at_least >= overall + LEAST_LIFT * (1 - overall))
-        .orderBy(at_least.desc(), "term")
+        .select("term", F.try_divide(at_least - overall, F.lit(1 - overall)).alias("lift"))
+        .where(F.col("lift") >= LEAST_LIFT)
+        .orderBy(F.desc("lift"), "term")
+        .limit(max_terms)
+        .toArrow()
     )
-    return pa.array([row.term for row in telling.take(max_terms)], pa.string())
 
 
-def _nominated(examples: DataFrame, telling: pa.Array) -> pa.Array:
+def _nominated(examples: DataFrame, telling: pa.Table) -> pa.Array:
     """The terms that are among the most telling of some toxic example.
 
+    A word that is only by chance confined to toxic texts is outshone in them by the words that made them toxic.
     Near copies of one toxic text make all its rare words look telling, but they only ever nominate the same few.
     """
+    terms, is_sure = pa.array(telling["term"].to_pylist(), pa.string()), telling["lift"].to_numpy() >= SURE_LIFT
 
     def nominate(texts: pa.Array) -> dict:
-        found = _term_counts(texts, telling)
-        leading = np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows) < TERMS_PER_EXAMPLE
+        found = _term_counts(texts, terms)
+        places = np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows)
+        leading = places < np.where(is_sure[found.terms], TERMS_PER_EXAMPLE, 1)
         return {"terms": as_lists(found.terms[leading], np.bincount(found.rows[leading], minlength=len(texts)))}
 
     nominations = with_fields(examples.where("toxic >= 0.5"), per_text(nominate, "terms array<long>"))
-    chosen = sorted(term for term, in nominations.select(F.explode("terms")).distinct().collect())
-    return telling.take(pa.array(chosen, pa.int64()))
+    chosen = sorted(row.term for row in nominations.select(F.explode("terms").alias("term")).distinct().collect())
+    return terms.take(pa.array(chosen, pa.int64()))
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
