@@ -24,8 +24,9 @@ from prefmatch.llm.batches import as_lists, offsets_of, ranges
 from prefmatch.operators.layout import task_count
 from prefmatch.sources.folders import materialize
 
-# The pivots are a sample of this many vectors, and a permutation names this share of them.
+# So many pivots are chosen from a sample of so many vectors per pivot, and a permutation names this share of them.
 PIVOTS = 1024
+SAMPLE_PER_PIVOT = 4
 PERMUTATION_SHARE = 1 / 8
 
 SHARD_ROWS = 8192
@@ -41,6 +42,16 @@ _Finder = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], Iterator[tupl
 class Pivots:
     directions: np.ndarray
 
+    @classmethod
+    def spread_over(cls, sample: np.ndarray, count: int) -> "Pivots":
+        """Choose the vector farthest from those chosen, again and again. Pivots that lie together say the same."""
+        directions = sample / np.hypot.reduce(sample, axis=1, keepdims=True, initial=0)
+        nearness, chosen = np.full(len(sample), -np.inf), []
+        for _ in range(min(count, len(sample))):
+            chosen.append(nearness.argmin())
+            nearness = np.maximum(nearness, directions @ directions[chosen[-1]])
+        return cls(directions[chosen])
+
     @property
     def depth(self) -> int:
         return math.ceil(len(self.directions) * PERMUTATION_SHARE)
@@ -149,7 +160,7 @@ class PermutationIndex:
 
 
 def build_index(vectors: DataFrame, n_pivots: int = PIVOTS, shard_rows: int = SHARD_ROWS) -> PermutationIndex:
-    """Index all rows ``(vec_id, embedding)``. The pivots are a sample, by hash, of ``n_pivots`` distinct vectors.
+    """Index all rows ``(vec_id, embedding)``. Only the choice of pivots rests on a sample, drawn by hash.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite component. Of
     rows that share an id, the smallest vector counts. Shorter vectors are padded with zeros. Other columns are
@@ -158,8 +169,8 @@ def build_index(vectors: DataFrame, n_pivots: int = PIVOTS, shard_rows: int = SH
     if not 0 < n_pivots <= np.iinfo(np.int16).max:
         raise ValueError("The number of pivots must be from 1 to 32767.")
     usable = materialize(_usable(vectors), "vectors")
-    sample = _matrix(usable.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(n_pivots).toArrow()[0])
-    pivots = Pivots(sample / np.hypot.reduce(sample, axis=1, keepdims=True, initial=0))
+    sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(SAMPLE_PER_PIVOT * n_pivots)
+    pivots = Pivots.spread_over(_matrix(sample.toArrow()["embedding"]), n_pivots)
 
     @F.arrow_udf("array<short>")
     def permutation(embeddings: pa.Array) -> pa.Array:
