@@ -26,6 +26,11 @@ def value_set(items: Column) -> Column:
     return F.coalesce(F.sort_array(F.array_except(items, F.array(F.lit(None)))), F.array())
 
 
+def fingerprint(items: Column) -> Column:
+    """A short text that stands for the whole list."""
+    return F.sha2(F.to_json(items), 224)
+
+
 def any_between(values: Column, low: Column, high: Column) -> Column:
     """Whether a ``value_set`` has an element from ``low`` to ``high``.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, Str
 
 from prefmatch.functions.conditions import all_of
 from prefmatch.operators.layout import smallest_heap, task_count
-from prefmatch.sources.folders import materialize
+from prefmatch.sources.folders import materialize, shared_root
 
 # The most that may be sent to every executor, in bytes of uncompressed rows. Unless this setting says
 # otherwise, it is a small share of the smallest heap, up to a ceiling.
@@ -51,13 +51,18 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's rows, measured by a Spark job, are within the broadcast limit."""
+def fits_broadcast(frame: DataFrame, unless: str = "false") -> bool:
+    """Whether the frame's rows, measured by a Spark job, are within the broadcast limit and none meets ``unless``.
+
+    The plans for larger data need the shared folder. Its absence is reported now, and not once the data has grown.
+    """
+    shared_root(frame.sparkSession)
     limit = broadcast_limit(frame.sparkSession)
     if limit <= 0:
         return False
     row_bytes = " + ".join(map(_bytes_sql, frame.schema.fields))
-    return (frame.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    size, is_ruled_out = frame.selectExpr(f"sum({row_bytes})", f"bool_or({unless})").first()
+    return (size or 0) <= limit and not is_ruled_out
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,10 +1,13 @@
 """Folders on any file system that Spark can reach, and working space in the shared checkpoint folder."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literally(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, unless there is one of that name."""
     file_system, location = locate(spark, path)
@@ -54,7 +62,7 @@ def children(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> Itera
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that all executors can reach. It is removed when the application ends."""
-    folder = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -87,15 +95,23 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for working space. Raises ``RuntimeError`` on a cluster that names none."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="prefmatch-"))
-    return context.getCheckpointDir()
+    return _local_root(spark)
+
+
+@cache
+def _local_root(spark: SparkSession) -> str:
+    root = Path(tempfile.mkdtemp(prefix="prefmatch-")).as_uri()
+    file_system, location = locate(spark, root)
+    file_system.deleteOnExit(location)
+    return root
 
 
 def _hadoop_class(spark: SparkSession, name: str):

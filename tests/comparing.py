@@ -29,12 +29,23 @@ def rows(result: DataFrame | pa.Table) -> Counter:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    actual, expected = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected))
     assert actual.schema.names == expected.schema.names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     found, wanted = rows(actual), rows(expected)
     extra, missing = found - wanted, wanted - found
     assert not extra and not missing, f"extra: {extra.most_common(3)}, missing: {missing.most_common(3)}"
 
 
+def _kind(type_: pa.DataType) -> object:
+    """A type without what Spark and DuckDB merely spell differently: time zones, nullability and names of elements."""
+    if pa.types.is_list(type_):
+        return [_kind(type_.value_type)]
+    if pa.types.is_struct(type_):
+        return {field.name: _kind(field.type) for field in type_}
+    return "timestamp" if pa.types.is_timestamp(type_) else str(type_)
+
+
 def _plain(value):
     match value:
         case list():
