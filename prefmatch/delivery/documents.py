@@ -14,7 +14,7 @@ VERSIONED_DOCUMENTS = schemas.columns(schemas.USERS_RAW, changed_at=TIME, change
 
 
 def admit_profiles(users_raw: DataFrame, quarantine: Table, label: str) -> DataFrame:
-    """Quarantine the completed profiles whose bounds are invalid, and return the preferences of the others.
+    """Quarantine unreadable documents and profiles with invalid bounds, and return the other users' preferences.
 
     The documents are parsed once for both, and for however many reads of the result follow.
     """

@@ -1,32 +1,70 @@
 """Typed reads of JSON documents that may hold anything.
 
 Documents are parsed to Spark's variant type, which remembers what each value was. That tells an absent key
-from a JSON null and the list ``["a"]`` from the text ``'["a"]'``; ``from_json`` can do neither.
+from a JSON null and the list ``["a"]`` from the text ``'["a"]'``.
+
+The variant parser refuses valid documents that repeat a key or exceed its limits on strings, numbers, keys and
+nesting. Whatever it refuses is read again by ``from_json`` without those limits, to the same effect.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
+
+from prefmatch.functions.conditions import surely
+
+# Standard JSON and nothing else, of any size.
+JSON_OPTIONS = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
 
+# No option lifts the limit on the length of a key. This matches a long key, or else captures a whole string.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_KEY_OR_STRING = rf'"(?:{_CHARACTER}{{10000,}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))"'
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether the text is one valid JSON object and nothing more.
+
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as the first
+    element of a list whose second element is its checksum, which only turns up there if nothing was left over.
+    """
+    checksum = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
+    elements = F.from_json(listed, "array<struct<_checksum: bigint>>", JSON_OPTIONS)
+    return surely(text.rlike(r"\A\s*\{") & (F.get(elements, 1)["_checksum"] == checksum))
+
+
+def without_long_keys(text: Column) -> Column:
+    """JSON in which keys far longer than any that is looked for are the empty key."""
+    return F.regexp_replace(text, _LONG_KEY_OR_STRING, '"$1"')
+
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse a JSON object into a struct of the wanted ``fields`` and the ``variant`` they came from.
+    """Parse a JSON object into a struct of the wanted ``fields`` and the variants they came from.
 
     ``fields`` is a struct type of strings, string lists and further structs. A value of another shape is
     null, or its JSON where a string is wanted. All of ``fields`` is null unless the whole text is one object.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of a list whose second element is its checksum, which only turns up there if nothing was
-    left over.
+    Of a repeated key, the last value counts.
     """
     checksum = F.xxhash64(text)
     variant = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get(variant, "$[1]", "bigint") == checksum
-    return F.struct(
-        F.when(is_whole, F.try_variant_get(variant, "$[0]", fields)).alias("fields"), variant.alias("variant")
-    )
+    refused = without_long_keys(text)
+    schema = _with_variant_leaves(DataType.fromDDL(fields))
+    leaves = F.when(variant.isNull() & is_one_object(refused), F.from_json(refused, schema, JSON_OPTIONS))
+    typed = F.when(is_whole, F.try_variant_get(variant, "$[0]", fields)).otherwise(leaves.try_cast(fields))
+    return F.struct(typed.alias("fields"), variant.alias("variant"), leaves.alias("leaves"))
+
+
+def _with_variant_leaves(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return VariantType()
+    return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in kind])
 
 
 class JsonValue:
@@ -34,7 +72,8 @@ class JsonValue:
 
     def __init__(self, parsed: str, path: str):
         self.text = F.col(f"{parsed}.fields.{path}")
-        self._kind = F.schema_of_variant(F.try_variant_get(f"{parsed}.variant", f"$[0].{path}", "variant"))
+        value = F.try_variant_get(f"{parsed}.variant", f"$[0].{path}", "variant")
+        self._kind = F.schema_of_variant(F.coalesce(value, f"{parsed}.leaves.{path}"))
 
     def scalar(self) -> Column:
         """A string, number or boolean as text. Null for anything else."""

@@ -51,22 +51,23 @@ def user_preferences(users_raw: DataFrame) -> DataFrame:
 
 
 def screen_profiles(users_raw: DataFrame) -> DataFrame:
-    """Every completed profile with the columns of ``user_preferences`` and what reading it brought to light.
+    """Every completed or unreadable document, with the columns of ``user_preferences`` and what came to light.
 
-    ``bounds_swapped`` tells whether the bounds had to be put in order. ``rejected_data`` holds the whole
-    document if a bound is no whole number, and is null otherwise.
+    ``bounds_swapped`` tells whether the bounds had to be put in order. If the document is no JSON object or a bound
+    is no whole number, ``rejection`` says which and ``rejected_data`` holds the whole document; else both are null.
     """
-    return _with_bounds(_parsed(users_raw).where(_is_completed())).select(*_screened_columns())
+    is_unreadable = F.isnotnull("data") & F.isnull("parsed.fields")
+    return _with_bounds(_parsed(users_raw).where(_is_completed() | is_unreadable)).select(*_screened_columns())
 
 
 def accepted_profiles(screened: DataFrame) -> DataFrame:
-    return screened.where(F.isnull("rejected_data")).drop("bounds_swapped", "rejected_data")
+    return screened.where(F.isnull("rejection")).drop("bounds_swapped", "rejection", "rejected_data")
 
 
 def rejected_profiles(screened: DataFrame) -> DataFrame:
     """The screened profiles that can't be matched strictly, as the documents they came from."""
-    rejected = screened.where(F.isnotnull("rejected_data"))
-    return rejected.select("user_id", "rejected_data", F.lit(BAD_BOUND)).toDF("document_id", "data", "verdict")
+    rejected = screened.where(F.isnotnull("rejection"))
+    return rejected.select("user_id", "rejected_data", "rejection").toDF("document_id", "data", "verdict")
 
 
 def stated_preferences(users_raw: DataFrame) -> DataFrame:
@@ -89,6 +90,7 @@ def _with_bounds(parsed: DataFrame) -> DataFrame:
 def _screened_columns() -> tuple[Column | str, ...]:
     swapped = F.col("stated_min") > F.col("stated_max")
     has_both = F.isnotnull(swapped)
+    rejection = first_label({BAD_JSON: F.isnull("parsed.fields"), BAD_BOUND: _has_bad_bound()})
     return (
         F.col("document_id").alias("user_id"),
         _preference("status").scalar().alias("status"),
@@ -98,7 +100,8 @@ def _screened_columns() -> tuple[Column | str, ...]:
         _unquoted("managementInterest").alias("management_interest"),
         *_lists(),
         surely(swapped).alias("bounds_swapped"),
-        F.when(_has_bad_bound(), F.col("data")).alias("rejected_data"),
+        rejection.alias("rejection"),
+        F.when(rejection.isNotNull(), F.col("data")).alias("rejected_data"),
     )
 
 

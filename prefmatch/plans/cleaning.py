@@ -25,7 +25,7 @@ def stated_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completed profiles that a run would quarantine because a bound on experience is no whole number."""
+    """The documents that a run would quarantine: unreadable ones, and profiles with a bound that is not whole."""
     return profiles.rejected_profiles(profiles.screen_profiles(Inputs(spark, data_dir).users_raw))
 
 

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark's default, INT96, has no column statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A profile that repeats a key is read with the key's last value instead of being refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One run generates more classes than the default 100, so each batch of a stream would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.

@@ -1,15 +1,18 @@
 """Loading exported files into Parquet, with the records that can't be used set aside."""
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prefmatch.functions.conditions import first_label
+from prefmatch.functions.json_values import is_one_object, without_long_keys
 from prefmatch.matching.profiles import INCOMPLETE, OK, classify_documents
 from prefmatch.operators.layout import with_columns_once
-from prefmatch.sources import schemas
+from prefmatch.sources import folders, schemas
 from prefmatch.sources.readers import FORMAT_OPTIONS
 
 # Verdicts on a record as a whole: it could not be parsed, or it lacks its id.
@@ -47,7 +50,7 @@ def load_raw_jobs_csv(spark: SparkSession, source: str, target: str) -> Load:
     """Load free-text postings from CSV files with a header. Every text is kept as it is, but empty means null.
 
     A quoted field may hold line breaks, so a file can't be split among tasks: deliver many files, not one.
-    All must end their lines the same way.
+    Each may end its lines with LF or with CRLF.
     """
     postings = _read_csv(spark, source, schemas.JOBS_RAW)
     return _sort_out(postings.withColumn("verdict", first_label({UNREADABLE: F.isnotnull("unread_text")}, OK)), target)
@@ -55,21 +58,28 @@ def load_raw_jobs_csv(spark: SparkSession, source: str, target: str) -> Load:
 
 def _read_json_lines(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """One row per line that is not blank. Spark's JSON reader would drop whatever follows a line's first object."""
-    line = F.col("value")
-    record = F.from_json(line, _with_unread_text(schema), FORMAT_OPTIONS["json"] | _TOLERANT)
-    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    lines = spark.read.text(source).where(line.rlike(r"\S"))
-    parsed = with_columns_once(lines, record=record, is_one_value=is_one_value)
-    unread_text = F.when(F.col("is_one_value"), F.col("record.unread_text")).otherwise(line)
+    line, text = F.col("value"), F.col("text")
+    lines = with_columns_once(spark.read.text(source).where(line.rlike(r"\S")), text=without_long_keys(line))
+    record = F.from_json(text, _with_unread_text(schema), FORMAT_OPTIONS["json"] | _TOLERANT)
+    parsed = with_columns_once(lines, record=record, is_one_object=is_one_object(text))
+    unread_text = F.when(~F.col("is_one_object") | F.isnotnull("record.unread_text"), line)
     return parsed.select(*(f"record.{name}" for name in schema.names), unread_text.alias("unread_text"))
 
 
 def _read_csv(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """The line ending is taken from a header. Left to detect it, Spark would also rewrite it within fields."""
-    header = spark.read.text(source, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    reader = spark.read.options(**FORMAT_OPTIONS["csv"] | _TOLERANT)
-    return reader.csv(source, _with_unread_text(schema), lineSep=line_end)
+    """Each file's line ending is taken from its header. Left to detect it, Spark would also rewrite it in fields."""
+    lines = spark.read.text(source, lineSep="\n").where("_metadata.file_block_start = 0")
+    line_end = F.when(F.col("value").endswith("\r"), "\r\n").otherwise("\n")
+    files = (
+        lines.select("_metadata.file_path", line_end.alias("line_end"), F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(F.min_by("line_end", "line"))
+    )
+    paths: dict[str, list[str]] = {"\n": []}
+    for address, line_end in files.toLocalIterator():
+        paths.setdefault(line_end, []).append(folders.literally(unquote(address)))
+    reader = spark.read.options(**FORMAT_OPTIONS["csv"] | _TOLERANT).schema(_with_unread_text(schema))
+    return reduce(DataFrame.union, (reader.csv(alike, lineSep=line_end) for line_end, alike in paths.items()))
 
 
 def _with_unread_text(schema: StructType) -> StructType:

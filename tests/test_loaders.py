@@ -63,3 +63,21 @@ def test_csv_text_survives(spark, tmp_path, quoting, line_end):
     load = loaders.load_raw_jobs_csv(spark, f"{tmp_path}/postings.csv", f"{tmp_path}/loaded")
     assert_same_rows(load.accepted.drop("verdict"), frame(spark, schemas.JOBS_RAW, postings))
     assert load.quarantined.select("source_url", "verdict").collect() == [("too", "unreadable")]
+
+
+def test_csv_files_may_differ_in_their_line_endings(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    postings = [posting(title="a\r\nb"), posting(leadership_level="c\nd")]
+    for name, line_end in (("a.csv", "\n"), ("b [1] 100%.csv", "\r\n"), ("c.csv", "\n")):
+        with open(tmp_path / "in" / name, "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, schemas.JOBS_RAW.names, lineterminator=line_end)
+            writer.writeheader()
+            writer.writerows(postings)
+    load = loaders.load_raw_jobs_csv(spark, f"{tmp_path}/in", f"{tmp_path}/loaded")
+    assert_same_rows(load.accepted.drop("verdict"), frame(spark, schemas.JOBS_RAW, postings * 3))
+
+
+def test_a_huge_document_is_loaded_unchanged(load_lines):
+    huge = json.dumps(json.loads(profile()) | {"bio": "x" * 21_000_000})
+    load = load_lines(loaders.load_user_export, {"document_id": "u", "data": huge})
+    assert rows(load.accepted) == {("u", huge, "ok"): 1}

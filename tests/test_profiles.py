@@ -1,10 +1,13 @@
 """Reading user documents. The corrupted ones are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from prefmatch.matching.profiles import classify_documents, stated_preferences, user_preferences
 from prefmatch.sources import schemas
+from prefmatch.sources.readers import Dataset
 from tests.builders import ABSENT, frame, profile
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -71,3 +74,30 @@ def test_text_that_looks_like_a_list_is_not_one(documents):
     mixed_up = profile(status='["a"]', degree=["a"], domains='["a"]', locations=["b", None, "b", 7])
     user = user_preferences(documents(mixed_up)).first()
     assert (user.status, user.degree, user.domains, user.locations) == ('["a"]', None, None, ["b", None, "b", "7"])
+
+
+BEYOND_THE_USUAL_LIMITS = {
+    "long_string": '"bio": "' + "x" * 21_000_000 + '"',
+    "long_number": '"visits": ' + "9" * 1001,
+    "deep_nesting": '"tree": ' + "[" * 1001 + "]" * 1001,
+    "long_key": '"' + "k\\n" * 50_001 + '" : "value"',
+    "repeated_key": '"device": {"id": 1, "id": 2}',
+}
+
+
+@pytest.mark.parametrize("field", BEYOND_THE_USUAL_LIMITS)
+def test_an_unrelated_field_of_any_size_or_shape_changes_nothing(documents, field):
+    padded = documents(f"{{{BEYOND_THE_USUAL_LIMITS[field]}, {profile()[1:]}")
+    assert user_preferences(padded).collect() == user_preferences(documents(profile())).collect()
+
+
+def test_a_bound_of_a_thousand_digits_is_a_bad_bound(documents):
+    assert classify_documents(documents(profile(maxExperience=10**1001))).first().verdict == "bad_bound"
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+def test_the_second_parser_reads_every_document_like_the_first(spark, request, folder):
+    users = Dataset(spark, request.getfixturevalue(folder)).users_raw
+    refused = users.withColumn("data", F.regexp_replace("data", r'\A\s*\{(?=\s*")', '{"twice": 1, "twice": 2,'))
+    for read in (user_preferences, stated_preferences, classify_documents):
+        assert_same_rows(read(refused).drop("data"), read(users).drop("data"))
