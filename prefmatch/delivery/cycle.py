@@ -61,7 +61,8 @@ class Run:
         if previous not in (None, self.label) and not self.stores.history.has(previous):
             Run(self.stores, previous).deliver()
         with self.step("find the due matches"):
-            due = due_matches(matches, self.stores.history.read(), in_utc(run_time).date(), cooldowns)
+            sends = self.stores.read_sends(self.stores.history)
+            due = due_matches(matches, sends, in_utc(run_time).date(), cooldowns)
             self.stores.outbox.append(due.withColumn("run_time", instant(run_time)), self.label)
 
     def deliver(self) -> None:
@@ -91,7 +92,7 @@ class Run:
         sizes = add_up(
             [],
             changes.select(*((F.col(CHANGE) == kind).cast("int").alias(kind) for kind in (INSERTED, UPDATED))),
-            self.stores.matches.read().select(F.lit(1).alias("stored_rows")),
+            self.stores.matches.stored_keys().select(F.lit(1).alias("stored_rows")),
             self.stores.history.read().select(F.lit(1).alias("history_rows")),
         )
         counts = (F.lit(self._counts[name]).cast("bigint").alias(name) for name in ("synced", "rejected"))

@@ -1,5 +1,6 @@
 """The tables that a matching cycle writes, and the rows that it puts in them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from prefmatch.sources import schemas
 from prefmatch.sources.folders import working_folder
-from prefmatch.sources.readers import Dataset
+from prefmatch.sources.readers import Dataset, history_store, match_store
 from prefmatch.sources.schemas import TEXT, TIME
 from prefmatch.sources.tables import KeyedTable, Table
 from prefmatch.vocabulary import PAIR, UNREAD
@@ -18,13 +19,17 @@ REJECTED_PROFILES = schemas.columns(schemas.USERS_RAW, verdict=TEXT)
 
 @dataclass(frozen=True)
 class Stores:
-    """The two stores, and what each run leaves behind: its due rows and the input that it had to reject."""
+    """The two stores, and what each run leaves behind: its due rows and the input that it had to reject.
+
+    ``read_sends`` is how runs read the log. It may leave out any row but each pair's latest.
+    """
 
     matches: KeyedTable
     history: Table
     outbox: Table
     rejected_matches: Table
     rejected_profiles: Table
+    read_sends: Callable[[Table], DataFrame] = Table.read
 
     @classmethod
     def at(
@@ -37,10 +42,9 @@ class Stores:
         history_seed: DataFrame | None = None,
     ) -> "Stores":
         """Open the stores in these folders. A folder that does not exist yet is an empty store."""
-        matches = KeyedTable(spark, matches_folder, schemas.MATCHED_JOBS, matches_seed, keys=PAIR)
         return cls(
-            matches=matches.with_stored_columns(),
-            history=Table(spark, history_folder, schemas.MATCH_HISTORY, history_seed),
+            matches=match_store(spark, matches_folder, matches_seed).with_stored_columns(),
+            history=history_store(spark, history_folder, history_seed),
             outbox=Table(spark, f"{runs_folder}/outbox", DUE_ROWS),
             rejected_matches=Table(spark, f"{runs_folder}/rejected_matches", DUE_ROWS),
             rejected_profiles=Table(spark, f"{runs_folder}/rejected_profiles", REJECTED_PROFILES),

@@ -9,6 +9,7 @@ from prefmatch.delivery.stores import preferred_listing
 from prefmatch.functions.times import instant, utc_date
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, last_sent, sends_since
 from prefmatch.operators.joins import lookup
+from prefmatch.sources.folders import materialize
 from prefmatch.sources.tables import CHANGE, KeyedTable
 from prefmatch.vocabulary import PAIR, UNREAD
 
@@ -73,5 +74,5 @@ def repair_stored_matches(
     matches: KeyedTable, history: DataFrame, jobs_clean: DataFrame, now: datetime, label: str
 ) -> DataFrame:
     """Merge the ``lost_writes`` into the store under a label not used before, and return them as written."""
-    matches.replace(lost_writes(matches.read(), history, jobs_clean, now), label)
+    matches.merge(materialize(lost_writes(matches.read(), history, jobs_clean, now), "repairs"), label)
     return matches.written(label).drop(CHANGE)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from prefmatch.functions.json_values import JSON_OPTIONS
 from prefmatch.sources import folders, schemas
 from prefmatch.sources.default_catalog import default_catalog
-from prefmatch.sources.tables import KeyedTable, Table
+from prefmatch.sources.tables import KeyedTable, Table, require_columns
 from prefmatch.vocabulary import PAIR
 
 # Read options by file format. The CSV ones follow RFC 4180 and leave the text between the quotes alone.
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"mode": "FAILFAST", "allowSingleQuotes": "false"},
+    "json": {"mode": "FAILFAST", **JSON_OPTIONS},
     "csv": {
         "mode": "FAILFAST",
         "header": "true",
@@ -34,11 +35,25 @@ def scan(spark: SparkSession, path: str, schema: StructType, file_format: str =
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet notification log. Job ids come back as text even if they were stored as integers."""
-    numeric_ids = isinstance(spark.read.parquet(path).schema["job_id"].dataType, IntegralType)
+    in_files = spark.read.parquet(path, recursiveFileLookup=True).schema
+    require_columns(scan(spark, path, in_files), schemas.MATCH_HISTORY.names, path)
+    # Ids that only name partitions are text, however much they look like numbers.
+    numeric_ids = "job_id" in in_files.names and isinstance(in_files["job_id"].dataType, IntegralType)
     log = scan(spark, path, schemas.LEGACY_HISTORY if numeric_ids else schemas.MATCH_HISTORY)
     return log.select("user_id", F.col("job_id").cast("string"), "sent_timestamp")
 
 
+def history_store(spark: SparkSession, folder: str, seed: DataFrame | None = None) -> Table:
+    """The notification log in a folder."""
+    schema = schemas.MATCH_HISTORY
+    return Table(spark, folder, schema, seed, required=schema.names, order=["sent_timestamp"])
+
+
+def match_store(spark: SparkSession, folder: str, seed: DataFrame | None = None) -> KeyedTable:
+    """The stored matches in a folder."""
+    return KeyedTable(spark, folder, schemas.MATCHED_JOBS, seed, required=[*PAIR, "matched_timestamp"], keys=PAIR)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A folder that holds the tables, each as a Parquet file or folder named ``<table>.parquet``.
@@ -68,7 +83,7 @@ class Dataset:
 
     @property
     def match_history(self) -> DataFrame:
-        store = Table(self.spark, self.path("match_history"), schemas.MATCH_HISTORY)
+        store = history_store(self.spark, self.path("match_history"))
         return scan_history(self.spark, store.folder) if _is_plain_parquet(store) else store.read()
 
     @property
@@ -77,7 +92,7 @@ class Dataset:
 
     @property
     def matched_jobs(self) -> DataFrame:
-        store = KeyedTable(self.spark, self.path("matched_jobs"), schemas.MATCHED_JOBS, keys=PAIR)
+        store = match_store(self.spark, self.path("matched_jobs"))
         return self._table("matched_jobs", store.schema) if _is_plain_parquet(store) else store.read()
 
     @property

@@ -7,7 +7,7 @@ is overwritten or deleted, and a write costs as much as its own rows. A table ta
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import takewhile
@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prefmatch.operators.joins import lookup
+from prefmatch.operators.joins import fits_broadcast, lookup
+from prefmatch.operators.layout import task_count
 from prefmatch.sources import folders, schemas
+from prefmatch.sources.buckets import read_bucketed, write_bucketed
 
 # The label of a write that holds the whole table. The folders before it are no longer read.
 SNAPSHOT = "snapshot"
 
-# Keyed tables take a snapshot after this many writes, which bounds the work of reading them.
+# A read opens fewer writes than this: keyed tables then take a snapshot, and ordered ones bundle their newest writes.
 WRITES_PER_SNAPSHOT = 32
 
 # The column in which a write to a KeyedTable says what it did to each row, and its values.
@@ -33,19 +35,36 @@ INSERTED, UPDATED, REPLACED, REMOVED = "inserted", "updated", "replaced", "remov
 _LABEL = r"[\w-]+"
 _WRITE_FOLDER = re.compile(rf"([0-9]{{8}})-({_LABEL})")
 
+# A write with this label and a number repeats the rows of all writes from that number on, and is read in their place.
+_BUNDLE = f"{SNAPSHOT}-since-"
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class _Write(NamedTuple):
     number: int
     label: str
     path: str
 
+    @property
+    def repeats_others(self) -> bool:
+        return self.label.startswith(SNAPSHOT)
+
+    @property
+    def since(self) -> int:
+        """The number of the first write whose rows a bundle holds. Any other write stands for itself."""
+        return int(self.label.removeprefix(_BUNDLE)) if self.label.startswith(_BUNDLE) else self.number
+
 
 @dataclass(frozen=True)
 class Table:
     """An append-only table. A missing folder is an empty table.
 
-    Parquet data that lay in the folder beforehand is the table's first content. So are the rows of ``seed``,
-    whose files are only ever read: a seeded table is a working copy that costs nothing to make.
+    Parquet data that lay in the folder beforehand, partitioned or not, is the table's first content, and must have
+    the ``required`` columns. So are the rows of ``seed``, whose files are only ever read: a seeded table is a working
+    copy that costs nothing to make.
+
+    A table with an ``order`` bundles its writes by itself, sorted so that filters on those columns can skip files.
     """
 
     spark: SparkSession
@@ -53,6 +72,8 @@ class Table:
     schema: StructType
     seed: DataFrame | None = None
     ends_before: tuple[str, ...] = ()
+    required: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         snapshot, later = self._live_writes()
@@ -60,10 +81,11 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a write with this label is complete already."""
-        if label == SNAPSHOT or not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label is made of letters, digits, '_' and '-', and is not {SNAPSHOT!r}: {label!r}")
+        if label.startswith(SNAPSHOT) or not re.fullmatch(_LABEL, label):
+            raise ValueError(f"A label is made of letters, digits, '_' and '-', and is no {SNAPSHOT!r}: {label!r}")
         if not self.has(label):
             self._write(rows, label)
+            self._bound_reads()
 
     def has(self, label: str) -> bool:
         return any(self._is_complete(write) for write in self._writes() if write.label == label)
@@ -73,40 +95,71 @@ class Table:
         return bool(self._writes())
 
     def last_label(self) -> str | None:
-        return next((write.label for write in reversed(self._writes()) if self._is_complete(write)), None)
+        own = (write for write in reversed(self._writes()) if not write.repeats_others)
+        return next((write.label for write in own if self._is_complete(write)), None)
 
     def written(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
-        paths = [write.path for write in self._writes() if write.label in labels and self._is_complete(write)]
-        return self._scan(paths, self._written_schema())
+        writes = [write for write in self._writes() if write.label in labels and self._is_complete(write)]
+        return self._scan(writes, self._written_schema())
 
     def appended(self) -> DataFrame:
         """The rows of all writes, without the table's first content."""
-        return self.written(*{write.label for write in self._writes()} - {SNAPSHOT})
+        return self.written(*{write.label for write in self._writes() if not write.repeats_others})
 
     def before(self, *labels: str) -> Self:
         """The table as it was before the first write with one of these labels, for reading."""
         return replace(self, ends_before=labels)
 
+    def snapshot_number(self) -> int:
+        """The number of the newest snapshot, or 0 for the table's first content."""
+        snapshot, _ = self._live_writes()
+        return snapshot.number if snapshot else 0
+
+    def snapshot(self, number: int) -> DataFrame:
+        """The rows of the snapshot with a ``snapshot_number``."""
+        return self._base(_Write(number, SNAPSHOT, self._path(number, SNAPSHOT)) if number else None)
+
+    def writes_after(self, number: int) -> Iterator[tuple[int, DataFrame]]:
+        """The number and rows of each later write, oldest first, leaving out snapshots and failed writes."""
+        for write in self._writes():
+            if write.number > number and not write.repeats_others and self._is_complete(write):
+                yield write.number, self._scan([write], self.schema)
+
     def compact(self, *order: str) -> None:
         """Write the table's content as one snapshot. Sorting it lets filters on those columns skip files."""
+        order = order or self.order
         self._write(self.read().sort(*order) if order else self.read(), SNAPSHOT)
 
     def with_stored_columns(self) -> Self:
         """The same table, with any further columns that its files hold added to the schema."""
         snapshot, later = self._live_writes()
-        newest = later[-1:] or ([snapshot] if snapshot else self._loose_paths())
-        stored = self.spark.read.parquet(*newest, recursiveFileLookup=True).schema if newest else []
+        newest = later[-1] if later else snapshot
+        parts = [self.spark.read.parquet(newest.path)] if newest else self._adopted()
+        stored = (field for part in parts for field in part.schema)
         further = {field.name: field.dataType for field in stored if field.name not in self._written_schema().names}
         return replace(self, schema=schemas.columns(self.schema, **further))
 
     def _written_schema(self) -> StructType:
         return self.schema
 
+    def _bound_reads(self) -> None:
+        """Bundle the newest writes, as far back as they outweigh the one before. So a row is seldom rewritten."""
+        if not self.order or len(later := self._live_writes()[1]) < WRITES_PER_SNAPSHOT:
+            return
+        bundled = [later.pop(), later.pop()]
+        while later and later[-1].number - later[-1].since <= bundled[0].number - bundled[-1].since:
+            bundled.append(later.pop())
+        self._write(self._scan(bundled, self.schema).sort(*self.order), f"{_BUNDLE}{bundled[-1].since}")
+
+    def _path(self, number: int, label: str) -> str:
+        return f"{self.folder}/{number:08d}-{label}"
+
+    def _next_path(self, label: str) -> str:
+        return self._path(max((write.number for write in self._writes()), default=0) + 1, label)
+
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{number:08d}-{label}")
+        rows.write.options(**_MARK_SUCCESS).parquet(self._next_path(label))
 
     def _writes(self) -> list[_Write]:
         """Every write, complete or not, oldest first."""
@@ -117,66 +170,104 @@ class Table:
     def _is_complete(self, write: _Write) -> bool:
         return folders.exists(self.spark, f"{write.path}/_SUCCESS")
 
-    def _live_writes(self) -> tuple[str | None, list[str]]:
-        """The path of the last snapshot, if there is one, and those of the complete writes after it."""
-        later: list[str] = []
-        for write in filter(self._is_complete, reversed(self._writes())):
+    def _live_writes(self) -> tuple[_Write | None, list[_Write]]:
+        """The last snapshot, if there is one, and the complete writes after it that no bundle holds."""
+        later: list[_Write] = []
+        for write in reversed(self._writes()):
+            if (later and write.number >= later[0].since) or not self._is_complete(write):
+                continue
             if write.label == SNAPSHOT:
-                return write.path, later
-            later.insert(0, write.path)
+                return write, later
+            later.insert(0, write)
         return None, later
 
-    def _base(self, snapshot: str | None) -> DataFrame:
+    def _base(self, snapshot: _Write | None) -> DataFrame:
         """The rows that the later writes build on."""
         if snapshot:
             return self._scan([snapshot], self.schema)
-        parts = [] if self.seed is None else [self.seed]
-        if paths := self._loose_paths():
-            parts.append(self.spark.read.parquet(*paths, recursiveFileLookup=True))
+        parts = [*([] if self.seed is None else [self.seed]), *self._adopted()]
         if not parts:
             return self._scan([], self.schema)
         return reduce(DataFrame.union, (_conformed(part, self.schema) for part in parts))
 
-    def _loose_paths(self) -> list[str]:
+    def _adopted(self) -> list[DataFrame]:
+        """The data that lay in the folder beforehand. Partition values are read as text, so that 007 stays 007."""
         if folders.is_file(self.spark, self.folder):
             raise ValueError(f"{self.folder} is a single file. Put it into a folder of that name to write to it.")
-        names = folders.children(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if not _WRITE_FOLDER.fullmatch(name)]
-
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
+        names = [name for name in folders.children(self.spark, self.folder) if not _WRITE_FOLDER.fullmatch(name)]
+        partitions = [name for name in names if "=" in name]
+        parts = []
+        for alike, options in ((partitions, {"basePath": self.folder}), (sorted({*names} - {*partitions}), {})):
+            if paths := [f"{self.folder}/{folders.literally(name)}" for name in alike]:
+                parts.append(self._read_adopted(paths, options))
+                require_columns(parts[-1], self.required, self.folder)
+        return parts
+
+    def _read_adopted(self, paths: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+        files = self.spark.read.parquet(*paths, recursiveFileLookup=True)
+        discovered = self.spark.read.options(**options).schema(files.schema).parquet(*paths).columns
+        in_paths = dict.fromkeys((name for name in discovered if name not in files.columns), schemas.TEXT)
+        if not in_paths:
+            return files
+        return self.spark.read.options(**options).schema(schemas.columns(files.schema, **in_paths)).parquet(*paths)
+
+    def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
+        if not writes:
             return _conformed(self.spark.range(0).limit(0), schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(write.path for write in writes))
 
 
 @dataclass(frozen=True, kw_only=True)
 class _FoldedTable(Table):
-    """A table whose writes are folded together by key when it is read."""
+    """A table whose writes are folded together by key when it is read.
+
+    Its snapshots are bucketed by key, so that only the later writes have to move to meet them. That needs
+    ``one_row_per_key``, since a key with very many rows would make its bucket slow.
+    """
 
     keys: Sequence[str]
+    one_row_per_key: bool = True
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        super().append(rows, label)
-        _, since_snapshot = self._live_writes()
-        if len(since_snapshot) >= WRITES_PER_SNAPSHOT:
+    def compact(self, *order: str) -> None:
+        if not self.one_row_per_key:
+            return super().compact(*order)
+        buckets = task_count(self.spark)
+        rows = self.read().repartition(buckets, *self.keys)
+        write_bucketed(rows, self._next_path(SNAPSHOT), self.keys, buckets, **_MARK_SUCCESS)
+
+    def _bound_reads(self) -> None:
+        if len(self._live_writes()[1]) >= WRITES_PER_SNAPSHOT:
             self.compact()
 
+    def _base(self, snapshot: _Write | None) -> DataFrame:
+        return read_bucketed(self.spark, snapshot.path, self.schema, self.keys) if snapshot else super()._base(None)
+
 
 class KeyedTable(_FoldedTable):
-    """A table in which the newest write that mentions a key decides that key's rows."""
+    """A table in which the newest write that mentions a key decides that key's rows. Keys are never null."""
 
     def merge(self, records: DataFrame, label: str) -> None:
         """Insert or update one row per record. Columns that the records lack keep their stored values.
 
-        A column that the records do have is overwritten even with null. Keys must be distinct and not null.
+        A column that the records do have is overwritten even with null. Keys must be distinct. Adopted data is
+        shuffled into a snapshot once, by the first merge whose records are too many to be sent to it.
         """
+        if self.has(label):
+            return
+        if not self.snapshot_number() and self._adopted() and not fits_broadcast(records.select(*self.keys)):
+            self.compact()
         keys, kept = list(self.keys), [name for name in self.schema.names if name not in records.columns]
-        # The semi-join lets a small set of records be broadcast, so that the table is not shuffled.
-        versions = reduce(DataFrame.union, self._layers()).join(records, keys, "left_semi")
-        newest = F.max_by(F.struct(CHANGE, *kept), F.struct("_layer", _is_row()))
-        stored = versions.groupBy(*keys).agg(newest.alias("row")).select(*keys, "row.*").where(_is_row())
-        change = F.when(F.isnull(CHANGE), INSERTED).otherwise(UPDATED)
-        self.append(records.join(stored, keys, "left").select(*self.schema.names, change.alias(CHANGE)), label)
+        base, *writes = self._layers()
+        merged = records.withColumn("_stored", F.lit(None))
+        for versions in [base, reduce(DataFrame.union, writes)] if writes else [base]:
+            # The semi-join lets a small set of records be broadcast, so that the table is not shuffled.
+            newest = F.max_by(F.struct(CHANGE, *kept), F.struct("_layer", _is_row())).alias("_newer")
+            found = versions.join(records, keys, "left_semi").groupBy(*keys).agg(newest)
+            merged = merged.join(found, keys, "left").withColumn("_stored", F.coalesce("_newer", "_stored"))
+            merged = merged.drop("_newer")
+        change = F.when(F.col(f"_stored.{CHANGE}") != REMOVED, UPDATED).otherwise(INSERTED)
+        rows = merged.withColumns({name: F.col("_stored")[name] for name in kept})
+        self.append(rows.select(*self.schema.names, change.alias(CHANGE)), label)
 
     def replace(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Any other key in ``clearing`` loses its rows."""
@@ -187,19 +278,33 @@ class KeyedTable(_FoldedTable):
         self.append(changes, label)
 
     def read(self) -> DataFrame:
-        layers = self._layers()
-        if len(layers) == 1:
-            return layers[0].select(*self.schema.names)
-        newest = reduce(DataFrame.union, layers[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        older = lookup(reduce(DataFrame.union, layers[:-1]), newest, self.keys)
-        standing = older.where("_newest IS NULL OR _newest = _layer").drop("_newest")
-        return standing.union(layers[-1]).where(_is_row()).select(*self.schema.names)
+        base, *writes = self._layers()
+        if not writes:
+            return base.select(*self.schema.names)
+        keys, changes = list(self.keys), reduce(DataFrame.union, writes)
+        newest = changes.groupBy(*keys).agg(F.max("_layer").alias("_newest"))
+        if self.one_row_per_key:
+            standing = [base.join(changes, keys, "left_anti"), writes[-1]]
+        else:
+            standing = [lookup(base, newest, keys, "left_anti"), writes[-1]]
+        if older := writes[:-1]:
+            standing.append(lookup(reduce(DataFrame.union, older), newest, keys).where("_newest = _layer"))
+        return reduce(DataFrame.union, (part.where(_is_row()).select(*self.schema.names) for part in standing))
+
+    def stored_keys(self) -> DataFrame:
+        """The key of each row. Merges say which of their keys are new, so after only merges this needs no join."""
+        snapshot, later = self._live_writes()
+        changes = self._scan(later, self._written_schema())
+        if not changes.where(F.col(CHANGE).isin(REPLACED, REMOVED)).isEmpty():
+            return self.read().select(*self.keys)
+        inserted = changes.where(F.col(CHANGE) == INSERTED)
+        return self._base(snapshot).select(*self.keys).union(inserted.select(*self.keys))
 
     def _layers(self) -> list[DataFrame]:
         """The base and each later write, numbered in the column ``_layer``."""
         snapshot, later = self._live_writes()
         base = self._base(snapshot).withColumn(CHANGE, F.lit(INSERTED))
-        parts = [base, *(self._scan([path], self._written_schema()) for path in later)]
+        parts = [base, *(self._scan([write], self._written_schema()) for write in later)]
         return [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
 
     def _written_schema(self) -> StructType:
@@ -219,12 +324,22 @@ class SummaryTable(_FoldedTable):
         self.append(self._combined(rows), label)
 
     def read(self) -> DataFrame:
-        return self._combined(super().read())
+        return self._combined(self.unfolded())
+
+    def unfolded(self) -> DataFrame:
+        """The partial rows as they are stored, for readers that filter them and then combine them anyway."""
+        return super().read()
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(combine(name).alias(name) for name, combine in self.combine.items()))
 
 
+def require_columns(rows: DataFrame, required: Sequence[str], path: str) -> None:
+    """Refuse stored data that lacks a column, which a declared schema would silently fill with nulls."""
+    if missing := [name for name in required if name not in rows.columns]:
+        raise ValueError(f"The data in {path} lacks the columns {', '.join(missing)}.")
+
+
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows from elsewhere, cast to the schema. Columns that they lack are null."""
     values = [F.col(name) if name in rows.columns else F.lit(None) for name in schema.names]

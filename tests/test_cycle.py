@@ -1,17 +1,21 @@
 """The matching cycle and what it leaves in the stores, also when it fails on the way."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from prefmatch.delivery.cycle import CycleFailed, run_cycle, run_schedule
 from prefmatch.delivery.stores import Stores
+from prefmatch.delivery.upkeep import repair_stored_matches
 from prefmatch.sources import schemas
 from prefmatch.sources.readers import Dataset
+from prefmatch.sources.tables import KeyedTable
 from tests.builders import at, frame, job, profile, write_tables
 from tests.comparing import assert_same_rows, rows
 from tests.failures import failing_writes
+from tests.plans import shuffled_folders
 
 NOW = at("2024-02-01 12:00")
 
@@ -122,3 +126,52 @@ def test_the_next_run_finishes_a_failed_one_instead_of_sending_again(data):
 def test_a_missing_input_fails_the_run(spark, tmp_path):
     with pytest.raises(CycleFailed, match="open the inputs"):
         run(Dataset(spark, write_tables(tmp_path, jobs_clean=[job()])))
+
+
+def test_an_unreadable_document_is_quarantined_with_its_id(data):
+    write_tables(Path(data.folder), users_raw=[("cut", profile()[:-1]), ("none", None)])
+    run(data)
+    assert Stores.within(data).rejected_profiles.read().collect() == [("cut", profile()[:-1], "bad_json")]
+
+
+@pytest.mark.parametrize("partitions", [["status"], ["job_id"], ["office", "matched_timestamp"]])
+def test_a_partitioned_store_keeps_its_values_through_a_run_a_repair_and_a_snapshot(spark, data, partitions):
+    old = [("v", job_id, "viewed", "Old", "old", at("2023-12-01"), "mine") for job_id in ("007", "8")]
+    adopted = frame(spark, schemas.MATCHED_JOBS, [*old, ("v", "9")]).withColumn("office", F.lit("01"))
+    adopted.write.partitionBy(*partitions).parquet(data.path("matched_jobs"))
+    frame(spark, schemas.MATCH_HISTORY, [("lost", "a", at("2024-01-01"))]).write.parquet(data.path("match_history"))
+
+    assert run(data)["stored_rows"] == 5
+    stores = Stores.within(data)
+    assert repair_stored_matches(stores.matches, data.match_history, data.jobs_clean, NOW, "repair").count() == 1
+    assert_same_rows(stores.matches.read().where("user_id = 'v'"), adopted)
+    stores.matches.compact()
+    assert_same_rows(Stores.within(data).matches.read().where("user_id = 'v'"), adopted)
+
+
+def test_a_log_partitioned_by_job_keeps_its_leading_zeros(spark, data):
+    log = frame(spark, schemas.MATCH_HISTORY, [("u", "007", NOW)])
+    log.write.partitionBy("job_id").parquet(data.path("match_history"))
+    assert_same_rows(data.match_history, log)
+    assert_same_rows(Stores.within(data).history.read(), log)
+
+
+def test_a_log_without_send_times_is_refused(spark, data):
+    frame(spark, "user_id string, job_id string", [("u", "a")]).write.parquet(data.path("match_history"))
+    with pytest.raises(ValueError, match="lacks the columns sent_timestamp"):
+        data.match_history.count()
+    with pytest.raises(CycleFailed, match="find the due matches"):
+        run(data)
+
+
+def test_a_large_run_shuffles_its_own_rows_but_not_the_snapshot(spark, data, without_broadcasts):
+    old = [("u", job_id, "viewed", "Old", "old", at("2023-12-01"), "mine") for job_id in ("b", "closed")]
+    frame(spark, schemas.MATCHED_JOBS, old).write.parquet(data.path("matched_jobs"))
+    run(data)
+    with patch.object(KeyedTable, "append", autospec=True, side_effect=KeyedTable.append) as append:
+        assert tuple(run(data, at("2024-03-01")).values()) == ("synced", 3, 1, 0, 2, 3, 6)
+    matches = Stores.within(data).matches
+    for planned in (append.call_args.args[1], matches.read(), matches.stored_keys()):
+        assert any("snapshot" in file for file in planned.inputFiles())
+        assert not any("snapshot" in folder for folder in shuffled_folders(planned))
+    assert rows(matches.read().select("job_id", "note")) == {("a", None): 1, ("b", "mine"): 1, ("closed", "mine"): 1}

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from prefmatch.operators.joins import fits_broadcast
 from prefmatch.sources import schemas, tables
 from prefmatch.sources.folders import exists, materialize, releasing_working_folders, working_folder
 from prefmatch.sources.tables import KeyedTable, SummaryTable, Table
@@ -73,6 +74,17 @@ def test_snapshots_bound_the_folders_that_a_read_needs(spark, tmp_path, records,
     assert (content(keyed), content(summed)) == ([("all", 3), *singles], [("all", 6), *singles])
 
 
+def test_an_ordered_table_bundles_its_writes_and_seldom_rewrites_a_row(spark, tmp_path, records, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_SNAPSHOT", 4)
+    table = Table(spark, str(tmp_path), SCHEMA, order=["value"])
+    for number in range(16):
+        table.append(records(("a", number)), f"write{number}")
+        assert len({Path(file).parent for file in table.read().inputFiles()}) < 4
+    assert content(table) == sorted(rows(table.appended()).elements()) == [("a", number) for number in range(16)]
+    assert table.last_label() == "write15"
+    assert spark.read.parquet(f"{tmp_path}/*").count() <= 4 * 16
+
+
 @pytest.mark.parametrize("label", ["../elsewhere", "", tables.SNAPSHOT])
 def test_a_label_cannot_leave_the_folder_or_pass_for_a_snapshot(spark, tmp_path, records, label):
     with pytest.raises(ValueError, match="label"):
@@ -95,3 +107,5 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         working_folder(cluster, "test")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        fits_broadcast(SimpleNamespace(sparkSession=cluster))
