@@ -25,9 +25,10 @@ def scope_pieces(text: Column) -> Column:
     return F.transform(comma_pieces(text), fold)
 
 
-def resolve_domains(text: Column, taxonomy: Taxonomy) -> Column:
-    """The domain id of each scope, with order and repeats kept. Scopes that are no known title drop out."""
-    return F.array_compact(F.transform(scope_pieces(text), taxonomy.domain_of))
+def resolve_domains(postings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Add ``domains``: the id of each scope, with order and repeats kept. Scopes that are no known title drop out."""
+    looked_up = taxonomy.with_domains(postings.withColumn("domains", _scopes()), "domains", "domains")
+    return looked_up.withColumn("domains", F.array_compact("domains"))
 
 
 def posting_years(jobs_raw: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def posting_years(jobs_raw: DataFrame) -> DataFrame:
 
 def normalize_jobs(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """One typed row per posting. The page on the job board serves as the job's id."""
-    return posting_years(spread(jobs_raw)).select(*_normalized_columns(taxonomy))
+    return posting_years(resolve_domains(spread(jobs_raw), taxonomy)).select(*_normalized_columns())
 
 
 def job_side(jobs: DataFrame) -> DataFrame:
@@ -45,6 +46,11 @@ def job_side(jobs: DataFrame) -> DataFrame:
     return jobs.withColumnsRenamed({"locations": "job_locations", "domains": "job_domains"})
 
 
+@built_once
+def _scopes() -> Column:
+    return scope_pieces(F.col("job_scope"))
+
+
 @built_once
 def _years_columns() -> tuple[Column, ...]:
     text = F.col("experience_level")
@@ -52,13 +58,13 @@ def _years_columns() -> tuple[Column, ...]:
 
 
 @built_once
-def _normalized_columns(taxonomy: Taxonomy) -> tuple[Column | str, ...]:
+def _normalized_columns() -> tuple[Column | str, ...]:
     return (
         F.col("source_url").alias("job_id"),
         F.col("title").alias("job_title"),
         F.col("url").alias("job_url"),
         normalize_locations(F.col("locations")).alias("locations"),
-        resolve_domains(F.col("job_scope"), taxonomy).alias("domains"),
+        "domains",
         "min_exp",
         "max_exp",
         "is_student_job",

@@ -6,8 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-# The catalog is kept by hand and does not grow with the data. A table beyond this size is not a catalog.
-MAX_DOMAINS = 5000
+from prefmatch.functions.lists import fingerprint
+from prefmatch.functions.reuse import built_once
+from prefmatch.operators.joins import balanced_join, lookup
+
+# A catalog of up to this many entries is written into queries as constants. A larger one is joined.
+INLINED_ENTRIES = 500
 
 
 def domain_taxonomy(catalog: DataFrame) -> DataFrame:
@@ -18,44 +22,61 @@ def domain_taxonomy(catalog: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Taxonomy:
-    """The catalog as constants in a query, so that lookups in it need neither a join nor a shuffle.
+    """Lookups in the catalog. Wherever a title or an id occurs twice, its first entry counts.
 
-    Wherever a title or an id occurs twice, its first entry counts.
+    ``inlined`` holds the entries of a small catalog, in which lookups need neither a join nor a shuffle.
     """
 
-    entries: tuple[Row, ...]
+    entries: DataFrame
+    inlined: tuple[Row, ...] | None
 
     @classmethod
     def load(cls, catalog: DataFrame) -> "Taxonomy":
-        ordered = _entries(catalog).withColumn("scope", F.lower("title")).orderBy("category_no", "place")
-        entries = ordered.take(MAX_DOMAINS + 1)
-        if len(entries) > MAX_DOMAINS:
-            raise ValueError(f"The domain catalog has more than {MAX_DOMAINS} entries.")
-        return cls(tuple(entries))
-
-    def domain_of(self, scope: Column) -> Column:
-        """The id of the domain with this lower-case title, or null."""
-        return _translate(scope, ((entry.scope, entry.domain_id) for entry in self.entries))
-
-    def category_of(self, domain_id: Column) -> Column:
-        """The category of the domain, or null if the catalog lacks it."""
-        return _translate(domain_id, ((entry.domain_id, entry.category) for entry in self.entries))
-
-    def lacks_any(self, domain_ids: Column) -> Column:
-        """Whether some non-null element of the list is no domain of the catalog."""
-        known = [entry.domain_id for entry in self.entries]
-        return F.exists(domain_ids, lambda domain_id: domain_id.isNotNull() & ~domain_id.isin(known))
-
-    def nearest(self, scope: Column, max_distance: int) -> Column:
-        """The ``distance`` in edits to the closest lower-case title and its ``domain_id``; null if too far."""
-        scopes = _texts(entry.scope for entry in self.entries)
-        domain_ids = _texts(entry.domain_id for entry in self.entries)
-
-        def compare(title: Column, ordinal: Column) -> Column:
-            distance = F.levenshtein(scope, title, max_distance).alias("distance")
-            return F.struct(distance, ordinal.alias("ordinal"), F.get(domain_ids, ordinal).alias("domain_id"))
-
-        return F.array_min(F.filter(F.transform(scopes, compare), lambda title: title["distance"] >= 0))
+        derived = {"scope": F.lower("title"), "position": F.struct("category_no", "place")}
+        entries = _entries(catalog).withColumns(derived)
+        first = entries.orderBy("position").take(INLINED_ENTRIES + 1)
+        return cls(entries, tuple(first) if len(first) <= INLINED_ENTRIES else None)
+
+    def with_domains(self, frame: DataFrame, scopes: str, name: str) -> DataFrame:
+        """Add a list with the domain id, or null, for each lower-case title in the list ``scopes``."""
+        return self._translated(frame, scopes, name, "scope", "domain_id")
+
+    def with_categories(self, frame: DataFrame, domain_ids: str, name: str) -> DataFrame:
+        """Add a list with the category of each domain in the list ``domain_ids``, or null if the catalog lacks it."""
+        return self._translated(frame, domain_ids, name, "domain_id", "category")
+
+    def with_nearest(self, scopes: DataFrame, max_distance: int) -> DataFrame:
+        """Add to each distinct ``scope`` the ``nearest`` title's ``distance`` in edits and ``domain_id``, or null."""
+
+        def compared(title: Column, position: Column, domain_id: Column) -> Column:
+            distance = F.levenshtein("scope", title, max_distance).alias("distance")
+            return F.struct(distance, position.alias("position"), domain_id.alias("domain_id"))
+
+        if self.inlined is not None:
+            titles, ids = (_texts(entry[name] for entry in self.inlined) for name in ("scope", "domain_id"))
+            each = F.transform(titles, lambda title, place: compared(title, place, F.get(ids, place)))
+            return scopes.withColumn("nearest", F.array_min(F.filter(each, lambda title: title["distance"] >= 0)))
+
+        titles = self.entries.select(F.col("scope").alias("title"), "position", "domain_id")
+        nearest = (
+            _sharing_a_part(scopes.select("scope"), titles, max_distance)
+            .select("scope", compared(*map(F.col, titles.columns)).alias("nearest"))
+            .where("nearest.distance >= 0")
+            .groupBy("scope")
+            .agg(F.min("nearest").alias("nearest"))
+        )
+        return scopes.join(nearest, "scope", "left")
+
+    def _translated(self, frame: DataFrame, items: str, name: str, source: str, target: str) -> DataFrame:
+        if self.inlined is not None:
+            return frame.withColumn(name, _translation(self.inlined, items, source, target))
+
+        table = self.entries.groupBy(F.col(source).alias("item")).agg(F.min_by(target, "position").alias("found"))
+        named = frame.withColumn("_list", fingerprint(F.col(items)))
+        each = named.select("_list", items).distinct().select("_list", F.posexplode(items).alias("place", "item"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "found")))["found"]
+        lists = lookup(each, table, ["item"]).groupBy("_list").agg(in_order.alias("_found"))
+        return lookup(named, lists, ["_list"]).withColumn(name, F.coalesce("_found", items)).drop("_list", "_found")
 
 
 def _entries(catalog: DataFrame) -> DataFrame:
@@ -70,8 +91,27 @@ def _texts(values: Iterable[str]) -> Column:
     return F.lit(list(values)).cast("array<string>")
 
 
-def _translate(key: Column, pairs: Iterable[tuple[str, str]]) -> Column:
-    first: dict[str, str] = {}
-    for source, target in pairs:
-        first.setdefault(source, target)
-    return F.try_element_at(F.map_from_arrays(_texts(first), _texts(first.values())), key)
+@built_once
+def _translation(entries: tuple[Row, ...], items: str, source: str, target: str) -> Column:
+    first = {entry[source]: entry[target] for entry in reversed(entries)}
+    table = F.map_from_arrays(_texts(first), _texts(first.values()))
+    return F.transform(items, lambda item: F.try_element_at(table, item))
+
+
+def _sharing_a_part(scopes: DataFrame, titles: DataFrame, edits: int) -> DataFrame:
+    """The pairs of a ``scope`` and a ``title`` that may be within so many edits, found by an equi-join.
+
+    Of a title cut into one part more than there are edits, some part is untouched and has moved by at most that many.
+    """
+    parts, nearby = F.explode(F.sequence(F.lit(0), F.lit(edits))), F.explode(F.sequence(F.lit(-edits), F.lit(edits)))
+    start, end = (F.floor(F.col("length") * (F.col("part") + step) / (edits + 1)).cast("int") for step in (0, 1))
+    cut = titles.withColumn("length", F.length("title")).withColumn("part", parts)
+    tried = (
+        scopes.withColumn("longer", nearby)
+        .withColumn("part", parts)
+        .withColumn("moved", nearby)
+        .withColumn("length", F.length("scope") + F.col("longer"))
+        .withColumn("text", F.substring("scope", start + F.col("moved") + 1, end - start))
+    )
+    keys = ["length", "part", "text"]
+    return balanced_join(tried, cut.withColumn("text", F.substring("title", start + 1, end - start)), keys)

@@ -75,12 +75,12 @@ def _job_headings(jobs_clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         return F.struct(F.lit(grain).alias("grain"), category.alias("category"), domain_id.alias("domain_id"))
 
     blank, none = F.lit(None).cast("string"), F.lit(NO_DOMAIN)
-    listed = jobs_clean.select("job_id", F.explode_outer("domains").alias("domain_id"))
+    listed = taxonomy.with_categories(jobs_clean, "domains", "categories")
     known = F.when(F.isnotnull("category"), heading("domain", F.col("category"), F.col("domain_id")))
     domains = F.when(F.size("known") > 0, F.col("known")).otherwise(F.array(heading("domain", none, none)))
     categories = F.array_distinct(F.transform(domains, lambda domain: heading("category", domain["category"], blank)))
     return (
-        listed.withColumn("category", taxonomy.category_of(F.col("domain_id")))
+        listed.select("job_id", F.inline_outer(F.arrays_zip("domains", "categories")).alias("domain_id", "category"))
         .groupBy("job_id")
         .agg(F.collect_set(known).alias("known"))
         .select("job_id", F.concat(domains, categories, F.array(heading("total", blank, blank))).alias("headings"))

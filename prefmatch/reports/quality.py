@@ -34,11 +34,11 @@ def profile_defects(users_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "open_bounds": experienced & F.isnull("min_experience"),
         "swapped_bounds": F.col("bounds_swapped"),
         "no_locations": is_empty(F.col("locations")),
-        "unknown_domain": taxonomy.lacks_any(F.col("domains")),
+        "unknown_domain": _has_unknown_domain(),
         "no_levels": experienced & (interest == MANAGEMENT_ONLY) & is_empty(F.col("management_level")),
         "unknown_interest": experienced & ~surely(interest.isin(*MANAGEMENT_INTERESTS)),
     }
-    usable = screen_profiles(users_raw).where(F.isnull("rejected_data"))
+    usable = taxonomy.with_categories(screen_profiles(users_raw).where(F.isnull("rejection")), "domains", "categories")
     return usable.select("user_id", F.explode(all_labels(defects)).alias("defect"))
 
 
@@ -54,9 +54,10 @@ def job_defects(jobs_clean: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         "no_locations": has_no_value("locations"),
         "no_domains": has_no_value("domains"),
         "no_degrees": F.col("is_student_job") & has_no_value("required_degrees"),
-        "unknown_domain": taxonomy.lacks_any(F.col("domains")),
+        "unknown_domain": _has_unknown_domain(),
     }
-    listings = jobs_clean.groupBy("job_id", "job_title", "job_url").agg(
+    jobs = taxonomy.with_categories(jobs_clean, "domains", "categories")
+    listings = jobs.groupBy("job_id", "job_title", "job_url").agg(
         F.count("*").alias("listing_rows"), *(F.count_if(shown).alias(name) for name, shown in row_defects.items())
     )
     conflict = F.when(F.isnotnull("job_id") & (F.count("*") > 1), F.sum("listing_rows"))
@@ -77,8 +78,7 @@ def location_readings(jobs_raw: DataFrame) -> DataFrame:
 
 def scope_readings(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Each distinct scope text, the number of postings that use it, and its domains."""
-    domains = resolve_domains(F.col("job_scope"), taxonomy)
-    return _postings_per_text(jobs_raw, "job_scope").withColumn("domains", domains)
+    return resolve_domains(_postings_per_text(jobs_raw, "job_scope"), taxonomy)
 
 
 def leadership_readings(jobs_raw: DataFrame) -> DataFrame:
@@ -95,17 +95,15 @@ def unknown_scopes(jobs_raw: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     texts = with_columns_once(
         _postings_per_text(jobs_raw, "job_scope"), pieces=F.array_distinct(scope_pieces(F.col("job_scope")))
     )
-    texts = with_columns_once(texts, unknown=F.filter("pieces", lambda piece: taxonomy.domain_of(piece).isNull()))
+    unknown = F.filter(F.arrays_zip("pieces", "domains"), lambda piece: piece["domains"].isNull())["pieces"]
+    texts = with_columns_once(taxonomy.with_domains(texts, "pieces", "domains"), unknown=unknown)
     unrestricted = F.when(F.size("unknown") == F.size("pieces"), F.col("postings")).otherwise(0)
     scopes = (
         texts.select(F.explode("unknown").alias("scope"), "postings", unrestricted.alias("unrestricted_postings"))
         .where(F.col("scope") != "")
     )
-    return (
-        add_up(["scope"], scopes)
-        .withColumn("nearest", taxonomy.nearest(F.col("scope"), MAX_SUGGESTION_DISTANCE))
-        .select(*scopes.columns, F.col("nearest.domain_id").alias("suggested_id"), "nearest.distance")
-    )
+    suggested = taxonomy.with_nearest(add_up(["scope"], scopes), MAX_SUGGESTION_DISTANCE)
+    return suggested.select(*scopes.columns, F.col("nearest.domain_id").alias("suggested_id"), "nearest.distance")
 
 
 def unserved_locations(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
@@ -154,6 +152,10 @@ def _claims(jobs: DataFrame, counter: str) -> DataFrame:
     )
 
 
+def _has_unknown_domain() -> Column:
+    return F.array_size(F.array_compact("domains")) > F.array_size(F.array_compact("categories"))
+
+
 def _postings_per_text(jobs_raw: DataFrame, column: str) -> DataFrame:
     return jobs_raw.groupBy(column).agg(F.count("*").alias("postings"))
 

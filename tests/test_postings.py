@@ -7,9 +7,13 @@ from prefmatch.matching import taxonomy as taxonomy_module
 from prefmatch.matching.postings import normalize_jobs
 from prefmatch.matching.reposts import posting_groups
 from prefmatch.matching.taxonomy import Taxonomy, domain_taxonomy
+from prefmatch.plans import sql
+from prefmatch.plans.index import PLANS
+from prefmatch.reports.quality import unknown_scopes
 from prefmatch.sources import schemas
 from prefmatch.sources.default_catalog import default_catalog
 from tests.builders import frame, posting
+from tests.comparing import assert_same_rows, query
 
 
 @pytest.fixture(scope="module")
@@ -92,10 +96,20 @@ def test_default_catalog_is_numbered_in_its_own_order(spark):
     assert (ordered[0], ordered[12], ordered[-1]) == ("software", "research", "visual_creative_design")
 
 
-def test_an_oversized_catalog_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(taxonomy_module, "MAX_DOMAINS", 33)
-    with pytest.raises(ValueError, match="more than 33"):
-        Taxonomy.load(default_catalog(spark))
+def test_a_catalog_may_be_of_any_size(spark):
+    entries = [{"id": f"d{number}", "title": f"Trade {number % 5999}"} for number in range(6000)]
+    taxonomy = Taxonomy.load(frame(spark, schemas.DOMAIN_CATALOG, [(1, "All", entries)]))
+    postings = frame(spark, schemas.JOBS_RAW, [posting(job_scope="trade 5998, Trades 777x, TRADE 0, Trade 5998")])
+    assert normalize_jobs(postings, taxonomy).first().domains == ["d5998", "d0", "d5998"]
+    assert unknown_scopes(postings, taxonomy).collect() == [("trades 777x", 1, 0, "d777", 2)]
+
+
+@pytest.mark.parametrize(
+    "name", ["normalize_jobs", "resolve_domains", "unknown_scopes", "profile_defects", "job_defects", "due_by_category"]
+)
+def test_a_joined_catalog_gives_what_an_inlined_one_does(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(taxonomy_module, "INLINED_ENTRIES", 0)
+    assert_same_rows(PLANS[name](spark, awkward_dir), query(awkward_dir, sql.statement(name)))
 
 
 def test_a_long_chain_of_reposts_is_one_group(spark):
