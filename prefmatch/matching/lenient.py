@@ -55,6 +55,14 @@ LEADERSHIP = TraitRule(
 RULES = (DOMAIN, EXPERIENCE, LOCATION, LEADERSHIP)
 
 
+def essentials(profiles: DataFrame) -> DataFrame:
+    """The profiles with only what the rules read of each, so that users whom they treat alike have equal traits."""
+    is_student = F.equal_null("status", F.lit(STUDENT))
+    years = (F.when(~is_student, F.col(bound)).alias(bound) for bound in ("min_years", "max_years"))
+    lists = (rule.user_list for rule in (DOMAIN, LOCATION))
+    return profiles.select(F.when(is_student, STUDENT).alias("status"), *years, *lists, *LEADERSHIP.user_traits)
+
+
 def lenient_matches(profiles: DataFrame, postings: DataFrame) -> DataFrame:
     """One row for each user and posting that pass all four rules. Repeated postings repeat."""
     return overlap_join(profiles, job_side(postings), RULES).select(*MATCH_COLUMNS)

@@ -1,7 +1,9 @@
 """Filing users and jobs under join keys, so that those who pass a list rule have a key in common.
 
+For each rule a row has two kinds of entries: its values, and tags. A pair shares either values or one tag.
+
 ==============  ==================================
-Row             Keys
+Row             Entries
 ==============  ==================================
 wildcard user   ``ANY_JOB``
 other user      its values and ``ANY_USER``
@@ -9,90 +11,172 @@ wildcard job    ``ANY_JOB`` and ``ANY_USER``
 other job       its values and ``ANY_JOB``
 ==============  ==================================
 
-A pair with a wildcard shares exactly one key. Any other pair shares one key per common value, and each filed
-row carries the values that sort before its key. The pair's first common value is the only one at which these
-two lists are disjoint, so repeats can be told without a shuffle.
+A pair that shares several values meets several times, and telling those repeats costs more than linear work in the
+length of the lists. So a long list can be exchanged for a tag of its own, which is given to all rows that overlap it.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from prefmatch.functions.lists import is_empty, value_set
+from prefmatch.functions.json_values import JSON_OPTIONS
+from prefmatch.functions.lists import fingerprint, is_empty, value_set
 from prefmatch.functions.reuse import built_once
+from prefmatch.operators.joins import balanced_join
 from prefmatch.operators.rules import ListRule
+from prefmatch.sources.folders import materialize
+
+USER, JOB = "user", "job"
 
-# Keys of values start with a digit, so they can't be mistaken for these.
+# Keys of values start with a digit, so they can't be mistaken for tags.
 ANY_JOB = "*job"
 ANY_USER = "*user"
 
+# Up to this length, each filed row of a list has its own copy of the values before its key.
+LONGEST_COPIED = 64
 
-def key_of(rule: ListRule) -> str:
-    """The name of the column that holds the rule's join key."""
-    return f"_{rule.name}"
+# Long lists with up to this many values between them are written into the query as constants. More are joined.
+FEW_LONG_VALUES = 500
 
 
-def before_of(rule: ListRule, side: str) -> str:
-    """The name of the column that holds the values before the key, for the side ``user`` or ``job``."""
-    return f"_{rule.name}_{side}_before"
+def values_of(rule: ListRule, side: str) -> str:
+    """The name of the column that holds the side's values as a sorted set."""
+    return f"_{rule.name}_{side}_values"
 
 
-def value_key(value: Column) -> Column:
-    """A value as a key. The length in front keeps several keys apart when they are concatenated."""
-    return F.concat(F.length(value), F.lit(":"), value)
+def tags_of(rule: ListRule, side: str) -> str:
+    return f"_{rule.name}_{side}_tags"
 
 
-def file_users(users: DataFrame, rule: ListRule, *more_keys: str) -> DataFrame:
-    """One row per user and key. Every user is also filed under ``more_keys``."""
-    return _file(users, rule, "user", *_user_entries(rule, *more_keys))
+def key_of(rule: ListRule) -> str:
+    """The name of the column that holds the rule's join key."""
+    return f"_{rule.name}"
 
 
-def file_jobs(jobs: DataFrame, rule: ListRule) -> DataFrame:
-    """One row per job and key."""
-    return _file(jobs, rule, "job", *_job_entries(rule))
+def value_key(value: Column) -> Column:
+    """A value as a key. The length in front keeps several keys apart when they are concatenated."""
+    return F.concat(F.length(value), F.lit(":"), value)
 
 
-def _file(frame: DataFrame, rule: ListRule, side: str, values: Column, wildcard_keys: Column) -> DataFrame:
-    return (
-        frame.withColumn("_values", values)
-        .select("*", F.posexplode(F.concat("_values", wildcard_keys)).alias("_place", "_entry"))
-        .withColumns({key_of(rule): _entry_key(), before_of(rule, side): _values_before_entry()})
-        .drop("_values", "_place", "_entry")
-    )
+def with_entries(frame: DataFrame, rules: Sequence[ListRule], side: str) -> DataFrame:
+    """Add each rule's values and tags."""
+    entries = _user_entries if side == USER else _job_entries
+    named = (zip((values_of(rule, side), tags_of(rule, side)), entries(rule)) for rule in rules)
+    return frame.withColumns({name: column for each in named for name, column in each})
+
+
+def filed(entries: DataFrame, rules: Sequence[ListRule], side: str) -> DataFrame:
+    """One row per combination of keys, one key for each rule. The values are reduced to those before the key.
+
+    A pair's first common value is the only key at which the two sides' remaining values are disjoint, so repeats can
+    be told without a shuffle. That still holds if one of the sides keeps all its values, which a long list does, so
+    as not to be copied. Such a side must not be shuffled, and the other must have no long list.
+    """
+    for rule in rules:
+        values, tags = values_of(rule, side), tags_of(rule, side)
+        entries = (
+            entries.select("*", F.posexplode(F.concat(values, tags)).alias("_place", "_entry"))
+            .withColumns(_filed_columns(key_of(rule), values))
+            .drop(tags, "_place", "_entry")
+        )
+    return entries
+
+
+def without_long_lists(
+    users: DataFrame, jobs: DataFrame, rules: Sequence[ListRule], longest: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides' entries, with every list of more than ``longest`` values exchanged for a tag.
+
+    The work is linear in the length of the lists. Both sides are read several times, so they should be stored.
+    """
+    sides = {USER: users, JOB: jobs}
+    lists = [(rule, own, other) for own, other in ((JOB, USER), (USER, JOB)) for rule in rules]
+    long_values = {(rule, own): _long_values(sides[own], rule, own, longest) for rule, own, _ in lists}
+    first_values = reduce(DataFrame.union, long_values.values()).orderBy("_tag").take(FEW_LONG_VALUES + 1)
+    for rule, own, other in lists:
+        if len(first_values) > FEW_LONG_VALUES:
+            if long_values[rule, own].isEmpty():
+                continue
+            sides[other] = _tagged_by_join(sides[other], rule, other, long_values[rule, own].drop("_column").distinct())
+        elif found := [row for row in first_values if row["_column"] == values_of(rule, own)]:
+            sides[other] = _tagged_in_place(sides[other], rule, other, found)
+        else:
+            continue
+        values, tags = F.col(values_of(rule, own)), F.col(tags_of(rule, own))
+        is_long = F.size(values) > longest
+        sides[own] = sides[own].withColumns(
+            {
+                values_of(rule, own): F.when(is_long, F.array()).otherwise(values),
+                tags_of(rule, own): F.when(is_long, F.array_append(tags, _list_tag(rule, own))).otherwise(tags),
+            }
+        )
+    return sides[USER], sides[JOB]
+
+
+def _list_tag(rule: ListRule, side: str) -> Column:
+    return F.concat(F.lit(f"*{side}:"), fingerprint(F.col(values_of(rule, side))))
+
+
+def _long_values(entries: DataFrame, rule: ListRule, side: str, longest: int) -> DataFrame:
+    """Each ``_value`` of a long list, with the list's ``_tag`` and the ``_column`` that it stands in."""
+    values = values_of(rule, side)
+    long_lists = entries.where(f"size({values}) > {longest}").select(_list_tag(rule, side).alias("_tag"), values)
+    return long_lists.selectExpr(f"'{values}' AS _column", "_tag", f"explode({values}) AS _value")
+
+
+def _tagged_in_place(entries: DataFrame, rule: ListRule, side: str, long_values: Sequence[Row]) -> DataFrame:
+    """Add to each row the tags of the few long lists that it overlaps."""
+    lists = defaultdict(list)
+    for row in long_values:
+        lists[row["_tag"]].append(row["_value"])
+    by_tag = F.from_json(F.lit(json.dumps(lists)), "map<string, array<string>>", JSON_OPTIONS)
+    overlapped = F.map_filter(by_tag, lambda _, items: F.arrays_overlap(values_of(rule, side), items))
+    return entries.withColumn(tags_of(rule, side), F.concat(tags_of(rule, side), F.map_keys(overlapped)))
+
+
+def _tagged_by_join(entries: DataFrame, rule: ListRule, side: str, long_values: DataFrame) -> DataFrame:
+    """Add one further row per row and long list that it overlaps, with that list's tag as its only entry."""
+    values = values_of(rule, side)
+    named = entries.withColumn("_list", fingerprint(F.col(values)))
+    lists_by_value = named.select("_list", values).distinct().select("_list", F.explode(values).alias("_value"))
+    links = materialize(balanced_join(lists_by_value, long_values, ["_value"]).drop("_value").distinct(), "links")
+    only_tag = {values: _texts().cast("array<string>"), tags_of(rule, side): F.array("_tag")}
+    tagged = balanced_join(named, links, ["_list"]).withColumns(only_tag).select(*entries.columns)
+    return entries.union(materialize(tagged, "tagged"))
 
 
 @built_once
-def _user_entries(rule: ListRule, *more_keys: str) -> tuple[Column, Column]:
-    """The values and the wildcard keys under which a user is filed."""
+def _user_entries(rule: ListRule) -> tuple[Column, Column]:
     wanted = F.col(rule.user_list)
     wildcard = rule.user_wildcard(wanted)
-    keys = F.when(wildcard, _texts(ANY_JOB, *more_keys))
+    tags = F.when(wildcard, _texts(ANY_JOB))
     if rule.job_wildcard is not None:
-        keys = keys.when(~is_empty(wanted), _texts(ANY_USER, *more_keys))
-    return value_set(F.when(~wildcard, wanted)), keys.otherwise(_texts(*more_keys))
+        tags = tags.when(~is_empty(wanted), _texts(ANY_USER))
+    return value_set(F.when(~wildcard, wanted)), tags.otherwise(_texts())
 
 
 @built_once
 def _job_entries(rule: ListRule) -> tuple[Column, Column]:
-    """The values and the wildcard keys under which a job is filed."""
-    offered, keys = F.col(rule.job_list), _texts(ANY_JOB)
+    offered, tags = F.col(rule.job_list), _texts(ANY_JOB)
     if rule.job_wildcard is None:
-        return value_set(offered), keys
+        return value_set(offered), tags
     wildcard = rule.job_wildcard(offered)
-    return value_set(F.when(~wildcard, offered)), F.when(wildcard, _texts(ANY_JOB, ANY_USER)).otherwise(keys)
+    return value_set(F.when(~wildcard, offered)), F.when(wildcard, _texts(ANY_JOB, ANY_USER)).otherwise(tags)
 
 
 @built_once
-def _entry_key() -> Column:
-    return F.when(_entry_is_value(), value_key(F.col("_entry"))).otherwise(F.col("_entry"))
-
-
-@built_once
-def _values_before_entry() -> Column:
-    return F.slice("_values", 1, F.when(_entry_is_value(), F.col("_place")).otherwise(0))
-
-
-def _entry_is_value() -> Column:
-    return F.col("_place") < F.size("_values")
+def _filed_columns(key: str, values: str) -> dict[str, Column]:
+    entry, place = F.col("_entry"), F.col("_place")
+    is_value = place < F.size(values)
+    before = F.slice(values, 1, F.when(is_value, place).otherwise(0))
+    return {
+        key: F.when(is_value, value_key(entry)).otherwise(entry),
+        values: F.when(is_value & (F.size(values) > LONGEST_COPIED), F.col(values)).otherwise(before),
+    }
 
 
 def _texts(*keys: str) -> Column:

@@ -2,16 +2,17 @@
 
 With a rule or two waived, a fixed share of all pairs passes, and that grows with the square of the data. So
 jobs are counted first and users look the counts up. By inclusion and exclusion, the jobs that share a value
-with the list ``[a, b]`` number ``N(a) + N(b) - N(a and b)``. Each such term is a join key: jobs are summed
-per key and combination of traits, and a user adds up its own keys with their signs. A town that holds a
-third of all jobs shrinks to a few sums before anything is shuffled.
+with the list ``[a, b]`` number ``N(a) + N(b) - N(a and b)``. Each such term is a join key, and both sides are
+folded by key and traits before they meet, so a town that holds a third of all rows shrinks to a few sums.
 
-A list has exponentially many subsets, so only its first ``HEAD`` values are combined. A later value gets one
-correction term instead, which takes off the pairs that also share a value before it.
+The trait rules are settled one after the other, each between the distinct traits that it reads and no others. So the
+work of several rules adds up instead of multiplying, and in the end each term of a user meets one row of sums.
+
+A list has exponentially many subsets, so one of more than ``LONGEST_COMBINED`` values is a single term instead,
+which each row that overlaps it gets too. That part of the work grows with those rows times the distinct long lists.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +20,20 @@ from pyspark.sql import functions as F
 
 from prefmatch.functions.conditions import all_of, any_of
 from prefmatch.functions.reuse import built_once
-from prefmatch.operators.filing import ANY_JOB, before_of, file_jobs, file_users, key_of, value_key
-from prefmatch.operators.joins import fits_broadcast, salted_join
-from prefmatch.operators.layout import spread, with_columns_once
-from prefmatch.operators.rules import ListRule, Rule, TraitRule, list_rules, trait_rules, verdict_columns, verdict_name
+from prefmatch.operators import filing
+from prefmatch.operators.filing import ANY_JOB, JOB, USER, key_of, tags_of, values_of
+from prefmatch.operators.joins import broadcast_if_small, lookup
+from prefmatch.operators.layout import spread
+from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules
 from prefmatch.sources.folders import materialize
 
-HEAD = 4
+LONGEST_COMBINED = 8
 
-# The key under which a user asks for all jobs, whatever the rule says.
-_WAIVED = "*waived"
+# With more combinations of terms than this per row, it pays to find out first which terms both sides have.
+MANY_TERMS = 100
 
-# A term from 0 upwards is a bit mask over the values before the key. These two are the corrections, for a
-# value that is past the user's head, or else past the job's.
-_PAST_USER_HEAD = -1
-_PAST_JOB_HEAD = -2
+# The tag under which a user asks for all jobs, whatever the rule says.
+_WAIVED = "*waived"
 
 
 def count_pairs(
@@ -41,102 +41,101 @@ def count_pairs(
 ) -> DataFrame:
     """For each group of users, count the pairs that pass each named combination of rules.
 
-    ``by`` names user columns, such as the id or the status. The result has those and one column per tally,
-    all from a single join. A group whose counts are all 0 may have no row.
+    ``by`` names user columns, such as the id or the status. The result has those and one column per tally. A group
+    whose counts are all 0 may have no row. The users are read several times, so they should be stored.
     """
     if not all(map(list_rules, tallies.values())):
         raise ValueError("Each tally needs a list rule; without one every user would meet every job.")
     rules = list(chain.from_iterable(tallies.values()))
     keyed, tested = list_rules(rules), trait_rules(rules)
     waivable = [rule for rule in keyed if any(rule not in tally for tally in tallies.values())]
+    keys, flags = [key_of(rule) for rule in keyed], [f"_{rule.name}_waived" for rule in waivable]
+    user_traits = _unique(*(rule.user_traits for rule in tested))
+
+    users = _entries(users, keyed, USER, _unique(by, user_traits))
+    jobs = materialize(_entries(jobs, keyed, JOB, _unique(*(rule.job_traits for rule in tested))), "jobs")
+    users = users.withColumns({tags_of(rule, USER): F.array_append(tags_of(rule, USER), _WAIVED) for rule in waivable})
+    asks, offers = _terms(*filing.without_long_lists(users, jobs, keyed, LONGEST_COMBINED), keyed)
 
     # A term serves the tallies that waive exactly the list rules that it waives.
     serves = {
-        name: all_of(F.col(f"_{rule.name}_waived") == (rule not in tally) for rule in waivable)
+        name: all_of(F.col(flag) == (rule not in tally) for rule, flag in zip(waivable, flags))
         for name, tally in tallies.items()
     }
+    asks = (
+        asks.withColumns({flag: F.col(key_of(rule)) == _WAIVED for rule, flag in zip(waivable, flags)})
+        .where(any_of(serves.values()))
+        .replace(_WAIVED, ANY_JOB, keys)
+    )
 
-    def wanted_terms(asking: DataFrame) -> DataFrame:
-        asking = asking.withColumn("_sign", F.lit(1))
-        for rule in keyed:
-            asking = _user_terms(asking, rule, rule in waivable)
-        # This splits the generated code, which in one piece with the join is too long for the JVM to compile.
-        return with_columns_once(asking.where(any_of(serves.values())), _weight=F.col("_sign"))
-
-    needed = _unique(by, (rule.user_list for rule in keyed), *(rule.user_traits for rule in tested))
-    sums, keys = _job_sums(jobs, keyed, tested), [key_of(rule) for rule in keyed]
-    if fits_broadcast(sums):
-        terms = wanted_terms(users.select(*needed)).join(F.broadcast(sums), keys)
-    else:
-        # Salts are hashes of the row, so users with equal preferences need something that tells them apart.
-        stored = materialize(users.select(*needed, F.xxhash64(*users.columns).alias("_user")), "users")
-        terms = salted_join(wanted_terms(stored), sums, keys)
-
-    terms = terms.where(all_of(map(_term_applies, keyed)))
-    for rule in tested:
-        # A term that fails a rule leaves the join only if it serves a tally without that rule.
-        still_wanted = (serves[name] for name, tally in tallies.items() if rule not in tally)
-        terms = terms.where(any_of([*still_wanted, rule.verdict()]))
-    terms = terms.withColumns(verdict_columns(tested))
-
-    def total(name: str) -> Column:
-        counted = all_of([serves[name], *(F.col(verdict_name(rule)) for rule in trait_rules(tallies[name]))])
-        return F.coalesce(F.sum(F.when(counted, F.expr("_weight * _jobs"))), F.lit(0)).alias(name)
-
-    return terms.groupBy(*by).agg(*map(total, tallies))
-
-
-def _job_sums(jobs: DataFrame, keyed: Sequence[ListRule], tested: Sequence[TraitRule]) -> DataFrame:
-    """The number of ``_jobs`` per combination of terms and traits."""
-    needed = jobs.select(*_unique((rule.job_list for rule in keyed), *(rule.job_traits for rule in tested)))
-    terms = reduce(_job_terms, keyed, spread(needed))
-    return materialize(terms.groupBy(*terms.columns).agg(F.count("*").alias("_jobs")), "job-sums")
-
-
-def _user_terms(users: DataFrame, rule: ListRule, waivable: bool) -> DataFrame:
-    """One row per user and term of the rule, with the term's sign multiplied into ``_sign``."""
-    key, place = F.col(key_of(rule)), F.size(before_of(rule, "user"))
-    if waivable:
-        waived = key == _WAIVED
-        asking_for_all = {f"_{rule.name}_waived": waived, key_of(rule): F.when(waived, ANY_JOB).otherwise(key)}
-        filed = file_users(users, rule, _WAIVED).withColumns(asking_for_all)
-    else:
-        filed = file_users(users, rule)
-    corrections = F.array(F.when(place < HEAD, _PAST_JOB_HEAD).otherwise(_PAST_USER_HEAD))
-    terms = _expand(filed.drop(rule.user_list), rule, "user", corrections)
-    return terms.withColumn("_sign", F.expr("IF(_term < 0 OR bit_count(_term) % 2 = 1, -_sign, _sign)")).drop("_term")
-
-
-def _job_terms(jobs: DataFrame, rule: ListRule) -> DataFrame:
-    """One row per job and term of the rule. Any of a job's values may be past the head of some user's list."""
-    place = F.size(before_of(rule, "job"))
-    corrections = F.when(place < HEAD, F.lit([_PAST_USER_HEAD])).otherwise(F.lit([_PAST_USER_HEAD, _PAST_JOB_HEAD]))
-    return _expand(file_jobs(jobs, rule).drop(rule.job_list), rule, "job", corrections).drop("_term")
-
-
-def _expand(filed: DataFrame, rule: ListRule, side: str, corrections: Column) -> DataFrame:
-    """One row per term of each filed row. A list's first value needs no correction."""
-    key, before = key_of(rule), before_of(rule, side)
-    masks = F.expr(f"sequence(0, IF(size({before}) < {HEAD}, shiftleft(1, size({before})) - 1, 0))")
-    terms = F.when(F.size(before) > 0, F.concat(masks, corrections)).otherwise(masks)
-    return filed.withColumn("_term", F.explode(terms)).withColumns(_term_columns(key, before))
+    # From here on, each tally's column holds the number of jobs that pass those of its rules that are settled.
+    sums = offers.groupBy(*offers.drop("_sign").columns).agg(*(F.count("*").alias(name) for name in tallies))
+    for settled, rule in enumerate(tested, start=1):
+        asked = _unique(keys, *(each.user_traits for each in tested[:settled]))
+        unsettled = _unique(*(each.job_traits for each in tested[settled:]))
+        judged = _met(asks.select(*asked).distinct(), sums).withColumn("_passes", rule.verdict())
+        passing = {name: F.when(F.col("_passes") | (rule not in tally), F.col(name)) for name, tally in tallies.items()}
+        sums = judged.groupBy(*asked, *unsettled).agg(*(F.sum(jobs).alias(name) for name, jobs in passing.items()))
+
+    totals = (F.zeroifnull(F.sum(F.when(serves[name], F.col("_sign") * F.col(name)))).alias(name) for name in tallies)
+    return _met(asks, sums).groupBy(*by).agg(*totals)
+
+
+def _entries(frame: DataFrame, rules: Sequence[ListRule], side: str, kept: Sequence[str]) -> DataFrame:
+    names = (name(rule, side) for rule in rules for name in (values_of, tags_of))
+    return filing.with_entries(frame, rules, side).select(*kept, *names)
+
+
+def _terms(users: DataFrame, jobs: DataFrame, rules: Sequence[ListRule]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with one row per combination of terms, one term for each rule, and the combination's ``_sign``."""
+    entries = {USER: users, JOB: jobs}
+    subsets = (each.select(2 ** sum(F.size(values_of(rule, side)) for rule in rules)) for side, each in entries.items())
+    worth_pruning = (DataFrame.union(*subsets).toDF("n").agg(F.avg("n")).first()[0] or 0) > MANY_TERMS
+    terms = {side: spread(each).withColumn("_sign", F.lit(1)) for side, each in entries.items()}
+    for rule in rules:
+        terms = {side: _expanded(each, rule, side) for side, each in terms.items()}
+        if worth_pruning:
+            shared = broadcast_if_small(_shared_terms(entries, rule))
+            terms = {side: each.join(shared, key_of(rule), "left_semi") for side, each in terms.items()}
+    return terms[USER], terms[JOB]
+
+
+def _shared_terms(entries: Mapping[str, DataFrame], rule: ListRule) -> DataFrame:
+    key = F.col(key_of(rule))
+    of_users, of_jobs = (
+        _expanded(each.withColumn("_sign", F.lit(1)), rule, side).select(key, F.lit(side == USER).alias("is_user"))
+        for side, each in entries.items()
+    )
+    sides = of_users.union(of_jobs).groupBy(key).agg((F.min("is_user") < F.max("is_user")).alias("on_both"))
+    return materialize(sides.where(F.col("on_both") | (key == _WAIVED)).select(key), "terms")
+
+
+def _expanded(entries: DataFrame, rule: ListRule, side: str) -> DataFrame:
+    """One row per term. A positive ``_term`` is a bit mask over the values, and any other counts down the tags."""
+    values, tags = values_of(rule, side), tags_of(rule, side)
+    count = F.expr(f"shiftleft(1, size({values})) - 1")
+    terms = F.when(count + F.size(tags) > 0, F.sequence(1 - F.size(tags), count))
+    return (
+        entries.withColumn(values, F.transform(values, filing.value_key))
+        .withColumn("_term", F.explode(terms))
+        .withColumns(_term_columns(key_of(rule), values, tags))
+        .drop(values, tags, "_term")
+    )
 
 
 @built_once
-def _term_columns(key: str, before: str) -> dict[str, Column]:
-    """The key with the term written in front of it. Only corrections keep the values before the key."""
-    term = F.col("_term")
-    combined_with = (
-        F.when(F.bit_get(term, F.lit(place)) == 1, value_key(F.get(before, place))) for place in range(HEAD - 1)
-    )
-    prefix = F.when(term < 0, F.concat(term, F.lit("/"))).otherwise(F.concat_ws("", *combined_with))
-    return {key: F.concat(prefix, key), before: F.when(term < 0, F.col(before))}
+def _term_columns(key: str, values: str, tags: str) -> dict[str, Column]:
+    term, sign = F.col("_term"), F.col("_sign")
+    members = (F.when(F.bit_get(term, F.lit(place)) == 1, F.get(values, place)) for place in range(LONGEST_COMBINED))
+    return {
+        key: F.when(term > 0, F.concat_ws("", *members)).otherwise(F.get(tags, -term)),
+        "_sign": F.when((term > 0) & (F.bit_count(term) % 2 == 0), -sign).otherwise(sign),
+    }
 
 
-def _term_applies(rule: ListRule) -> Column:
-    """A correction applies only to pairs that share an earlier value too; any other term always applies."""
-    user_before, job_before = before_of(rule, "user"), before_of(rule, "job")
-    return F.isnull(user_before) | F.arrays_overlap(user_before, job_before)
+def _met(asks: DataFrame, sums: DataFrame) -> DataFrame:
+    """Join on the keys and on the user traits that the sums have been worked out for. Traits may be null."""
+    return lookup(asks, sums, [name for name in asks.columns if name in sums.columns], "inner")
 
 
 def _unique(*names: Iterable[str]) -> list[str]:

@@ -1,13 +1,13 @@
 """All user and job pairs that pass a set of rules, found by an equi-join."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prefmatch.functions.conditions import all_of
-from prefmatch.operators.filing import before_of, file_jobs, file_users, key_of
+from prefmatch.functions.conditions import all_of, any_of
+from prefmatch.operators import filing
+from prefmatch.operators.filing import JOB, USER, filed, key_of, values_of, with_entries
 from prefmatch.operators.joins import broadcast_limit, bundle_copies, fits_broadcast, salted_join, unbundle_copies
 from prefmatch.operators.layout import estimated_bytes
 from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules
@@ -28,7 +28,7 @@ def overlap_join(users: DataFrame, jobs: DataFrame, rules: Sequence[Rule], keep_
         raise ValueError("A list rule is needed to join on; without one every user would meet every job.")
 
     pairs = _join_on_keys(users, jobs, keyed, bundle_copies if keep_copies else DataFrame.distinct)
-    first_meeting = [~F.arrays_overlap(before_of(rule, "user"), before_of(rule, "job")) for rule in keyed]
+    first_meeting = [~F.arrays_overlap(values_of(rule, USER), values_of(rule, JOB)) for rule in keyed]
     passed = pairs.where(all_of([*first_meeting, *(rule.verdict() for rule in trait_rules(rules))]))
     return (unbundle_copies(passed) if keep_copies else passed).select(*users.columns, *jobs.columns)
 
@@ -41,17 +41,30 @@ def _join_on_keys(
     A side is stored before it is read a second time, so that its parsing and cleaning are not repeated.
     """
     keys = [key_of(rule) for rule in rules]
+
+    def as_filed(frame: DataFrame, side: str) -> DataFrame:
+        return filed(with_entries(frame, rules, side), rules, side)
+
     # Measuring the jobs with their copies errs on the safe side and needs no shuffle.
-    if _worth_measuring(jobs) and fits_broadcast(reduce(file_jobs, rules, jobs)):
-        return reduce(file_users, rules, users).join(F.broadcast(reduce(file_jobs, rules, fold_copies(jobs))), keys)
+    if _fits_when_filed(jobs, rules, JOB):
+        return as_filed(users, USER).join(F.broadcast(as_filed(fold_copies(jobs), JOB)), keys)
 
     users = materialize(users, "users")
-    filed_users = reduce(file_users, rules, users)
-    if _worth_measuring(users) and fits_broadcast(filed_users):
-        return F.broadcast(filed_users).join(reduce(file_jobs, rules, fold_copies(jobs)), keys)
-    return salted_join(filed_users, reduce(file_jobs, rules, materialize(fold_copies(jobs), "jobs")), keys)
+    if _fits_when_filed(users, rules, USER):
+        return F.broadcast(as_filed(users, USER)).join(as_filed(fold_copies(jobs), JOB), keys)
+
+    entries = with_entries(users, rules, USER), with_entries(materialize(fold_copies(jobs), "jobs"), rules, JOB)
+    users, jobs = filing.without_long_lists(*entries, rules, filing.LONGEST_COPIED)
+    return salted_join(filed(users, rules, USER), filed(jobs, rules, JOB), keys)
 
 
-def _worth_measuring(side: DataFrame) -> bool:
-    """A side whose compressed files are over the limit already is spared the pass that would measure it."""
-    return estimated_bytes(side) <= broadcast_limit(side.sparkSession)
+def _fits_when_filed(frame: DataFrame, rules: Sequence[ListRule], side: str) -> bool:
+    """A side with a long list never fits. One whose files are over the limit already is not even measured."""
+    if estimated_bytes(frame) > broadcast_limit(frame.sparkSession):
+        return False
+    lists = [values_of(rule, side) for rule in rules]
+    is_long = any_of(F.size(values) > filing.LONGEST_COPIED for values in lists)
+    # One value is enough for a long list to leave its mark among the filed rows.
+    shortened = {values: F.when(is_long, F.slice(values, 1, 1)).otherwise(F.col(values)) for values in lists}
+    marked = with_entries(frame, rules, side).withColumns({"_is_long": is_long, **shortened})
+    return fits_broadcast(filed(marked, rules, side), unless="_is_long")

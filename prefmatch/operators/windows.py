@@ -29,6 +29,21 @@ def with_previous_time(frame: DataFrame, group: Sequence[str], time: str, name:
     )
 
 
+def successive_times(frame: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
+    """Each group's distinct times, each with the one before it, where times are those of a few runs an hour.
+
+    Repeats vanish before the shuffle that gathers each hour, and only one row per hour goes on to the group's window.
+    """
+    hours = frame.dropna(subset=time).groupBy(*group, utc_hour(F.col(time)).alias("_hour"))
+    before_hour = F.lag(F.array_max("_times")).over(Window.partitionBy(*group).orderBy("_hour"))
+    return (
+        hours.agg(F.sort_array(F.collect_set(time)).alias("_times"))
+        .withColumn("_before_hour", before_hour)
+        .select("*", F.posexplode("_times").alias("_place", time))
+        .select(*group, time, F.coalesce(F.get("_times", F.col("_place") - 1), "_before_hour").alias(name))
+    )
+
+
 def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], tie_break: str, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``slot`` from 1 and the whole ``group_size``.
 

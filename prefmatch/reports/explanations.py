@@ -9,7 +9,7 @@ from prefmatch.matching import lenient, strict
 from prefmatch.matching.postings import job_side
 from prefmatch.matching.profiles import user_preferences
 from prefmatch.operators.joins import balanced_join, bundle_copies, lookup, unbundle_copies
-from prefmatch.operators.layout import spread
+from prefmatch.operators.layout import spread, with_columns_once
 from prefmatch.operators.rules import first_failure, verdict_columns, verdict_name
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import PAIR
@@ -40,7 +40,9 @@ def explain_matches(checks: DataFrame, profiles: DataFrame, postings: DataFrame)
 
 def explain_strict_matches(stored: DataFrame, preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """Test each stored match against today's profile and each row of its job, every strict rule on its own."""
-    with_users = lookup(spread(stored.select(*PAIR)), strict.prepare_users(preferences), ["user_id"], "inner")
+    # This splits the generated code, which in one piece with the joins is too long for the JVM to compile.
+    users = with_columns_once(strict.prepare_users(preferences), _split=F.lit(True))
+    with_users = lookup(spread(stored.select(*PAIR)), users, ["user_id"], "inner")
     pairs = balanced_join(with_users, bundle_copies(strict.prepare_jobs(jobs_clean).drop("job_url")), ["job_id"])
     verdicts = verdict_columns(strict.RULES)
     return unbundle_copies(pairs.withColumns(verdicts)).select(*PAIR, "job_title", "status", *verdicts)

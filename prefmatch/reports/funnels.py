@@ -1,4 +1,4 @@
-"""Where the rules lose their candidates. Every count covers all pairs exactly, and no pair is ever listed."""
+"""Where the rules lose their candidates. Every count covers all pairs exactly, and comes from sums of jobs."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -19,6 +19,7 @@ from prefmatch.vocabulary import STATUSES
 
 def match_funnel(profiles: DataFrame, postings: DataFrame) -> DataFrame:
     """Five rows: the pairs that each lenient rule rejects first, and those that pass all four."""
+    profiles = materialize(lenient.essentials(profiles), "profiles")
     survivors = count_pairs(profiles, job_side(postings), [], rules_so_far(lenient.RULES))
     left = [F.col("all_pairs"), *(F.col(rule.name) for rule in lenient.RULES), F.lit(0)]
     outcomes = [*(rule.name for rule in lenient.RULES), "matched"]
@@ -66,10 +67,10 @@ def rule_relaxation_gains(preferences: DataFrame, jobs_clean: DataFrame) -> Data
 def match_volume(preferences: DataFrame, jobs_clean: DataFrame) -> DataFrame:
     """Per status, the users and the strict matches that a run would find.
 
-    The figure is exact, and its cost grows with the inputs and not with the matches. So it is safe to ask for
-    just when it matters: before a run that might turn out far too large.
+    The figure is exact and needs no list of the matches. So it is safe to ask for just when it matters: before a
+    run that might turn out far too large.
     """
-    users = strict.prepare_users(preferences.where(F.col("status").isin(*STATUSES)))
+    users = materialize(strict.prepare_users(preferences.where(F.col("status").isin(*STATUSES))), "users")
     return add_up(
         ["status"],
         users.select("status", F.lit(1).alias("users")),

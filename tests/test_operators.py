@@ -17,9 +17,13 @@ from prefmatch.operators.overlap_counts import count_pairs
 from prefmatch.operators.overlap_join import overlap_join
 from prefmatch.operators.range_sums import weight_within
 from prefmatch.operators.rules import ListRule, TraitRule
-from prefmatch.operators.windows import top_rows, with_previous_time, with_row_number
+from prefmatch.operators.windows import successive_times, top_rows, with_previous_time, with_row_number
 from tests.builders import at, frame
 from tests.comparing import assert_same_rows, rows
+from tests.plans import joined_rows
+
+USERS = "id int, colours array<string>, shapes array<string>, size int"
+JOBS = "job int, job_colours array<string>, job_shapes array<string>, job_size int"
 
 COLOUR = ListRule("colour", "colours", "job_colours", is_empty, lambda colours: holds(colours, "any"))
 SHAPE = ListRule("shape", "shapes", "job_shapes", lambda shapes: holds(shapes, "any"))
@@ -49,9 +53,7 @@ def sides(request, spark, configure):
         return dice.choice([None, *(dice.choices(values, k=count) for count in (0, 1, 2, 3, 4, 5, 6, 9, 20))])
 
     users, jobs = ([(number, some(), some(), dice.randrange(3)) for number in range(80)] for _ in range(2))
-    user_frame = frame(spark, "id int, colours array<string>, shapes array<string>, size int", users)
-    job_frame = frame(spark, "job int, job_colours array<string>, job_shapes array<string>, job_size int", jobs)
-    return users, jobs, user_frame, job_frame
+    return users, jobs, frame(spark, USERS, users), frame(spark, JOBS, jobs)
 
 
 def passing(users, jobs, rules) -> list[tuple[int, int]]:
@@ -82,6 +84,26 @@ def test_count_pairs_agrees_with_listing_them(sides):
         assert Counter({row.id: row[name] for row in counted}) == listed
 
 
+def test_counting_lists_of_eight_values_takes_bounded_work_per_row(spark):
+    dice = random.Random(8)
+    users, jobs = ([(n, [f"c{each}" for each in dice.sample(range(49), 8)]) for n in range(2000)] for _ in range(2))
+    counted = count_pairs(frame(spark, USERS, users), frame(spark, JOBS, jobs), [], {"pairs": [COLOUR]})
+    assert joined_rows(counted) < 3 * 2**8 * len(users)
+    assert counted.first().pairs == len(passing(users, jobs, [COLOUR]))
+
+
+def test_lists_of_twenty_thousand_values_are_matched_and_counted(spark):
+    def side(first: int) -> list[tuple]:
+        long_lists = [[f"c{each}" for each in range(start, start + 20_000)] for start in (first, 3 * first + 50_000)]
+        lists = [*long_lists, *([f"c{each}", f"c{each + 997}"] for each in range(0, 100_000, 997)), ["any"], []]
+        return [(n, colours, ["a", "b", f"s{n % 3}"][n % 3 :], 0) for n, colours in enumerate(lists)]
+
+    users, jobs = side(0), side(15_000)
+    expected, frames = passing(users, jobs, BY_HAND), (frame(spark, USERS, users), frame(spark, JOBS, jobs))
+    assert rows(overlap_join(*frames, list(BY_HAND)).select("id", "job")) == Counter(expected)
+    assert count_pairs(*frames, [], {"pairs": list(BY_HAND)}).first().pairs == len(expected)
+
+
 def test_pairing_everyone_with_everything_is_refused(spark):
     with pytest.raises(ValueError, match="list rule"):
         overlap_join(spark.range(1), spark.range(1), [SIZE])
@@ -155,6 +177,8 @@ def events(spark):
 def test_previous_time_is_a_plain_lag(events, group):
     expected = events.withColumn("previous", F.lag("time").over(Window.partitionBy(*group).orderBy("time")))
     assert_same_rows(with_previous_time(events, group, "time", "previous"), expected)
+    repeated = successive_times(events.union(events), group, "time", "previous")
+    assert_same_rows(repeated, expected.select(*repeated.columns))
 
 
 def test_top_rows_and_row_numbers_are_those_of_a_plain_window(events, configure):
