@@ -9,8 +9,7 @@ from prefmatch.functions.times import hours_between, utc_date
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, cooldown_days, matches_with_history, sends_since
 from prefmatch.operators.joins import lookup
 from prefmatch.operators.totals import add_up, grid
-from prefmatch.operators.windows import with_previous_time
-from prefmatch.reports.sends import distinct_sends
+from prefmatch.operators.windows import successive_times
 from prefmatch.vocabulary import PAIR, STATUSES
 
 LONGEST_TRIED_COOLDOWN = 30
@@ -92,7 +91,7 @@ def resend_gap_percentiles(history: DataFrame, preferences: DataFrame) -> DataFr
 
 def _repeats(history: DataFrame) -> DataFrame:
     """Every send but a pair's first, with the time of the one before it."""
-    return with_previous_time(distinct_sends(history), PAIR, "sent_timestamp", "previous_sent").dropna()
+    return successive_times(history, PAIR, "sent_timestamp", "previous_sent").dropna()
 
 
 def _user_cooldowns(preferences: DataFrame, cooldowns: Cooldowns) -> DataFrame:

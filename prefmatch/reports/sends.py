@@ -29,15 +29,28 @@ def distinct_sends(history: DataFrame) -> DataFrame:
 
 
 def run_log(history: DataFrame) -> DataFrame:
-    """One row per past run, known by its timestamp: its size, its first-time pairs and the run before it."""
-    rows = history.where(F.isnotnull("sent_timestamp")).withColumnRenamed("sent_timestamp", "run_time")
-    one = F.lit(1)
-    runs = add_up(
-        ["run_time"],
-        rows.groupBy("run_time", *PAIR).agg(F.count("*").alias("log_rows"), one.alias("pairs")).drop(*PAIR),
-        rows.select("run_time", "user_id").distinct().select("run_time", one.alias("users")),
-        rows.select("run_time", "job_id").distinct().select("run_time", one.alias("jobs")),
-        rows.groupBy(*PAIR).agg(F.min("run_time").alias("run_time"), one.alias("first_time_pairs")).drop(*PAIR),
+    """One row per past run, known by its timestamp: its size, its first-time pairs and the run before it.
+
+    The log is read once and reduced to its sends. One aggregation over four groupings of those yields every count.
+    """
+    sends = history.dropna(subset="sent_timestamp").groupBy(*PAIR, "sent_timestamp").count()
+    groupings = [["sent_timestamp"], ["sent_timestamp", "user_id"], ["sent_timestamp", "job_id"], list(PAIR)]
+    groups = (
+        sends.withColumn("run_time", F.col("sent_timestamp"))
+        .groupingSets(groupings, "sent_timestamp", *PAIR)
+        .agg(
+            F.min("run_time").alias("run_time"),
+            F.sum("count").alias("log_rows"),
+            F.count("*").alias("pairs"),
+            *((F.grouping(name) == 0).alias(f"by_{name}") for name in PAIR),
+        )
+    )
+    by_user, by_job = (F.col(f"by_{name}") for name in PAIR)
+    runs = groups.groupBy("run_time").agg(
+        *(F.sum(F.when(~by_user & ~by_job, F.col(name))).alias(name) for name in ("log_rows", "pairs")),
+        F.count_if(by_user & ~by_job).alias("users"),
+        F.count_if(~by_user & by_job).alias("jobs"),
+        F.count_if(by_user & by_job).alias("first_time_pairs"),
     )
     return with_previous_time(runs, [], "run_time", "previous_run")
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefmatch.operators import joins
-from prefmatch.plans import diagnostics, matches
+from prefmatch.plans import audits, diagnostics, matches
+from tests.plans import joined_rows, named
 
 
 @pytest.fixture
@@ -72,3 +73,20 @@ def test_a_lookup_in_a_grouped_table_gets_its_hot_partition_split(spark, explain
     joined = joins.lookup(many, spark.range(100_000).groupBy(F.col("id").alias("key")).count(), ["key"])
     assert joined.toArrow().num_rows == 100_000
     assert "skew=true" in explain(joined)
+
+
+@pytest.mark.parametrize("plan", [diagnostics.match_funnel, diagnostics.rule_relaxation_gains])
+def test_the_joins_that_count_pairs_grow_like_their_inputs(spark, medium_dir, large_dir, plan):
+    assert joined_rows(plan(spark, large_dir)) <= 12 * joined_rows(plan(spark, medium_dir))
+
+
+def test_the_run_log_scans_the_history_once_and_splits_a_hot_pair_by_time(spark, small_dir):
+    runs = audits.run_log(spark, small_dir)
+    assert len(named(runs, "Scan")) == 1
+    assert re.search("user_id.*job_id.*sent_timestamp", named(runs, "Exchange")[-1].simpleString(9))
+
+
+def test_repeats_take_two_shuffles_of_which_the_first_splits_a_hot_pair_by_hour(spark, small_dir):
+    exchanges = (each.simpleString(9) for each in named(audits.cooldown_violations(spark, small_dir), "Exchange"))
+    keys_per_shuffle = [exchange.count("#") for exchange in exchanges if "job_id" in exchange]
+    assert keys_per_shuffle[::-1] == [3, 2]
