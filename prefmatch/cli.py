@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from prefmatch.matching.cooldown import COOLDOWNS
 from prefmatch.plans.index import PLANS
 from prefmatch.plans.inputs import Inputs
 from prefmatch.session import build_session
-from prefmatch.sources import loaders
+from prefmatch.sources import loaders, schemas
+from prefmatch.sources.tables import Table
 from prefmatch.streaming.job import StreamJob, file_stream
 from prefmatch.streaming.matching import CheckFunnelStream, CycleStream, LenientMatchStream, ProfileMatchStream
 from prefmatch.streaming.monitoring import DailySendsStream, LastSentStream, UnloggedMatchStream
@@ -53,7 +55,10 @@ def _run(options: argparse.Namespace) -> None:
     data = _inputs(options)
     users, jobs = options.users or data.path("users_raw"), options.jobs or data.path("jobs_clean")
     cooldowns = {**COOLDOWNS, **dict(options.cooldown)}
-    report = run_cycle(data.spark, users, jobs, Stores.within(data), options.now, cooldowns, options.format)
+    stores = Stores.within(data)
+    if options.last_sent:
+        stores = replace(stores, read_sends=LastSentStream(data.spark, options.last_sent).read_sends)
+    report = run_cycle(data.spark, users, jobs, stores, options.now, cooldowns, options.format)
     print(json.dumps(report.first().asDict()))
 
 
@@ -69,7 +74,7 @@ def _snapshot(options: argparse.Namespace) -> None:
     """Rewrite each store as one snapshot, so that later runs need not open a folder for every earlier one."""
     stores = Stores.within(_inputs(options))
     stores.matches.compact()
-    stores.history.compact("sent_timestamp")
+    stores.history.compact()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -93,14 +98,28 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = STREAMS[options.name](_inputs(options), options.state)
-    inboxes = zip(options.inbox, job.reads, strict=True)
-    streams = (file_stream(job.spark, inbox, schema, options.files_per_batch) for inbox, schema in inboxes)
-    job.start(*streams, every=options.every).awaitTermination()
+    """Run a streaming job on the Parquet files that arrive in a folder, or on the data folder's own stores."""
+    data = _inputs(options)
+    job = STREAMS[options.name](data, options.state)
+    if options.inbox:
+        inboxes = zip(options.inbox, job.reads, strict=True)
+        streams = (file_stream(job.spark, inbox, schema, options.files_per_batch) for inbox, schema in inboxes)
+        job.start(*streams, every=options.every).awaitTermination()
+    elif options.every:
+        job.follow(*_stores_for(job, data), every=options.every).awaitTermination()
+    else:
+        job.catch_up(*_stores_for(job, data))
     _deliver(job.result(), options.output)
 
 
+def _stores_for(job: StreamJob, data: Inputs) -> list[Table]:
+    stores = Stores.within(data)
+    by_schema = {schemas.MATCHED_JOBS.json(): stores.matches, schemas.MATCH_HISTORY.json(): stores.history}
+    if not all(schema.json() in by_schema for schema in job.reads):
+        raise SystemExit("This stream does not read the stores, so it needs an --inbox.")
+    return [by_schema[schema.json()] for schema in job.reads]
+
+
 def _inputs(options: argparse.Namespace) -> Inputs:
     return Inputs(build_session(options.master), options.data)
 
@@ -145,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", help="the cleaned jobs, if they are not in the data folder")
     run.add_argument("--format", choices=["parquet", "json"], default="parquet", help="the format of users and jobs")
     run.add_argument("--cooldown", type=_cooldown, action="append", default=[], metavar="STATUS=DAYS")
+    run.add_argument("--last-sent", metavar="STATE", help="read the last_sent stream's table instead of the whole log")
 
     command(_repair, "data", "--now")
     command(_snapshot, "data")
@@ -158,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream, "data", "--output")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", action="append", required=True, help="where files arrive; once per input stream")
+    stream.add_argument("--inbox", action="append", help="where files arrive, once per input; else the stores")
     stream.add_argument("--state", required=True, help="the shared folder for the job's checkpoint and tables")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute', instead of catching up once")
     stream.add_argument("--files-per-batch", type=int)

@@ -5,14 +5,17 @@ keep their state in tables instead, which also lets each batch use the same skew
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from prefmatch.sources.folders import releasing_working_folders
+from prefmatch.sources import folders
 from prefmatch.sources.readers import FORMAT_OPTIONS
+from prefmatch.sources.tables import Table
 
 
 def file_stream(
@@ -22,11 +25,39 @@ def file_stream(
     files_per_batch: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that appear in a folder, as a stream."""
+    """The files that appear in a folder, as a stream. A store is no such folder: use ``StreamJob.follow`` for it."""
+    if Table(spark, folder, schema).was_written_to():
+        raise ValueError(f"{folder} is a store, whose writes are subfolders. Follow it instead of streaming its files.")
     reader = spark.readStream.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
 
 
+@dataclass(frozen=True)
+class Bookmark:
+    """How far a job has read a table, kept as empty files in a folder of the job's."""
+
+    table: Table
+    folder: str
+
+    def unread(self) -> Iterator[tuple[int, DataFrame]]:
+        """The number and rows of each write not yet taken. A new reader starts with the newest snapshot.
+
+        That choice is recorded at once, so that a first batch which fails comes again with the same rows.
+        """
+        if not self._marks("start"):
+            folders.touch(self.table.spark, f"{self.folder}/start-{self.table.snapshot_number()}")
+        start, taken = min(self._marks("start")), self._marks("taken")
+        if not taken:
+            yield start, self.table.snapshot(start)
+        yield from self.table.writes_after(max(taken, default=start))
+
+    def take(self, number: int) -> None:
+        folders.touch(self.table.spark, f"{self.folder}/taken-{number}")
+
+    def _marks(self, kind: str) -> list[int]:
+        return [int(name.partition("-")[2]) for name in folders.children(self.table.spark, self.folder, f"{kind}-*")]
+
+
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in one shared folder. Starting it there again resumes it."""
 
@@ -56,8 +87,31 @@ class StreamJob(ABC):
         writer = self.combine(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
+    def catch_up(self, *stores: Table) -> None:
+        """Take the job's inputs from stores: each complete write is one batch, processed exactly once.
+
+        Spark's file source can't do this, as it would also take the files of snapshots and of failed writes.
+        """
+        nothing = [self.spark.createDataFrame([], schema).limit(0) for schema in self.reads]
+        for place, (store, schema) in enumerate(zip(stores, self.reads, strict=True)):
+            bookmark = self.bookmark(store, place)
+            for number, rows in bookmark.unread():
+                batch = self.combine(*nothing[:place], rows.select(*schema.names), *nothing[place + 1 :])
+                with folders.releasing_working_folders(self.spark):
+                    self.process(batch, f"store{place}-{number}")
+                bookmark.take(number)
+
+    def follow(self, *stores: Table, every: str) -> StreamingQuery:
+        """Catch up with the stores at an interval such as ``"1 minute"``, until the query is stopped."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.catch_up(*stores)).trigger(processingTime=every)
+        return writer.option("checkpointLocation", f"{self.folder}/ticks").start()
+
+    def bookmark(self, store: Table, place: int = 0) -> Bookmark:
+        return Bookmark(store, f"{self.folder}/bookmarks/{place}")
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts its batches from 0 again, but under a new query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with releasing_working_folders(self.spark):
+        with folders.releasing_working_folders(self.spark):
             self.process(batch, f"{query_id}-{batch_id}")

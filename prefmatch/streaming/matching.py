@@ -26,6 +26,9 @@ from prefmatch.sources.tables import KeyedTable, SummaryTable, Table
 from prefmatch.streaming.job import StreamJob
 from prefmatch.vocabulary import PAIR
 
+# Up to this many ids are looked up by a filter, which lets a scan of a sorted table skip nearly all of it.
+FEW_POSTINGS = 1000
+
 
 class CycleStream(StreamJob):
     """Runs the matching cycle on each batch of cleaned jobs. The growing log keeps later batches from repeating.
@@ -68,14 +71,24 @@ class LenientMatchStream(StreamJob):
         self._profiles = materialize(stated_preferences(users_raw), "profiles")
         self._taxonomy = taxonomy
         schema = schemas.columns(user_id=TEXT, job_id=TEXT, job_title=TEXT, job_url=TEXT)
-        self.matches = Table(self.spark, f"{folder}/matches", schema)
+        self.matches = Table(self.spark, f"{folder}/matches", schema, order=["job_id"])
+        self.matched_postings = Table(self.spark, f"{folder}/postings", schemas.columns(job_id=TEXT), order=["job_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
         postings = normalize_jobs(batch.dropna(subset="source_url"), self._taxonomy)
-        # Only postings that were seen before can repeat a pair, so the rest of the output is not shuffled.
-        emitted = lookup(self.matches.read(), postings.select("job_id").distinct(), ["job_id"], "left_semi")
         pairs = match_distinct_postings(self._profiles, postings).groupBy(*PAIR).agg(preferred_listing())
-        self.matches.append(pairs.join(emitted, list(PAIR), "left_anti").select(*PAIR, "listing.*"), label)
+        new_pairs = pairs.join(self._emitted_before(batch), list(PAIR), "left_anti")
+        self.matches.append(new_pairs.select(*PAIR, "listing.*"), label)
+        self.matched_postings.append(self.matches.written(label).select("job_id").distinct(), label)
+
+    def _emitted_before(self, batch: DataFrame) -> DataFrame:
+        """Only postings that have matched before can repeat a pair, and only their part of the output is read."""
+        arrived = batch.select(F.col("source_url").alias("job_id"))
+        repeated = self.matched_postings.read().join(arrived, "job_id", "left_semi").distinct()
+        ids = [row.job_id for row in repeated.take(FEW_POSTINGS + 1)]
+        if len(ids) > FEW_POSTINGS:
+            return lookup(self.matches.read(), repeated, ["job_id"], "left_semi")
+        return self.matches.read().where(F.col("job_id").isin(ids))
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -91,7 +104,7 @@ class ProfileMatchStream(StreamJob):
         self._jobs = jobs_clean.dropna(subset="job_id")
         self.documents = DocumentSnapshot(self.spark, f"{folder}/documents")
         schema = schemas.columns(user_id=TEXT, job_id=TEXT, status=TEXT)
-        self.matches = KeyedTable(self.spark, f"{folder}/matches", schema, keys=["user_id"])
+        self.matches = KeyedTable(self.spark, f"{folder}/matches", schema, keys=["user_id"], one_row_per_key=False)
 
     def process(self, batch: DataFrame, label: str) -> None:
         changed = self.documents.apply(batch, label)
@@ -111,7 +124,8 @@ class CheckFunnelStream(StreamJob):
     def __init__(self, users_raw: DataFrame, jobs_raw: DataFrame, taxonomy: Taxonomy, folder: str):
         super().__init__(users_raw.sparkSession, folder)
         self._checker = PairChecker(stated_preferences(users_raw), normalize_jobs(jobs_raw, taxonomy))
-        self.answers = Table(self.spark, f"{folder}/answers", schemas.columns(schemas.PAIR_CHECKS, outcome=TEXT))
+        answer = schemas.columns(schemas.PAIR_CHECKS, outcome=TEXT)
+        self.answers = Table(self.spark, f"{folder}/answers", answer, order=["asked_at"])
         self.hourly = SummaryTable(
             self.spark,
             f"{folder}/hourly",

@@ -1,5 +1,7 @@
 """Tables that follow the notification log as it is written."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ class LastSentStream(StreamJob):
     def result(self) -> DataFrame:
         return self.last_sent.read()
 
+    def read_sends(self, history: Table) -> DataFrame:
+        """For ``Stores.read_sends``: the latest sends kept here, and the log's writes that are yet to be taken in."""
+        unread = [rows for _, rows in self.bookmark(history).unread()]
+        kept = self.last_sent.unfolded().withColumnRenamed("last_sent", "sent_timestamp")
+        return reduce(DataFrame.unionByName, unread, kept)
+
 
 class DailySendsStream(StreamJob):
     """Counts log rows and real sends per day and job. A row logged again is no new send, whenever it arrives."""
@@ -36,7 +44,7 @@ class DailySendsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = Table(spark, f"{folder}/seen", schemas.MATCH_HISTORY)
+        self.seen = Table(spark, f"{folder}/seen", schemas.MATCH_HISTORY, order=["sent_timestamp"])
         self.daily = SummaryTable(
             spark,
             f"{folder}/daily",
@@ -68,38 +76,34 @@ class UnloggedMatchStream(StreamJob):
     """Keeps the stored matches that no log row of the same pair and time has confirmed so far.
 
     Either write may arrive first and with any delay, so a match is listed at once and taken off when its log
-    row comes.
+    row comes. When a pair is stored again, the later write stands for it.
     """
 
     reads = (schemas.MATCHED_JOBS, schemas.MATCH_HISTORY)
-    _KEYS = (*PAIR, "matched_timestamp")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = schemas.columns(user_id=TEXT, job_id=TEXT, matched_timestamp=TIME)
-        self.writes = Table(spark, f"{folder}/writes", schemas.columns(schema, is_stored=FLAG, is_logged=FLAG))
-        self.unconfirmed = KeyedTable(spark, f"{folder}/unconfirmed", schema, keys=self._KEYS)
+        self.logged = Table(spark, f"{folder}/logged", schema, order=["matched_timestamp"])
+        self.unconfirmed = KeyedTable(spark, f"{folder}/unconfirmed", schema, keys=PAIR)
 
     def combine(self, *streams: DataFrame) -> DataFrame:
         stored, history = streams
-        stored_rows = stored.select(*self._KEYS, F.lit(True), F.lit(False))
-        log_rows = history.select(*PAIR, "sent_timestamp", F.lit(False), F.lit(True))
-        return stored_rows.union(log_rows).toDF(*self._KEYS, "is_stored", "is_logged")
+        stored_rows = stored.select(*PAIR, "matched_timestamp", F.lit(True).alias("is_stored"))
+        return stored_rows.union(history.select(*PAIR, "sent_timestamp", F.lit(False)))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.writes.append(self._per_match(batch.dropna(subset="matched_timestamp")), label)
-        arrived = self.writes.written(label)
-        earlier = self.writes.before(label).read().where(_within_times_of(arrived, "matched_timestamp"))
-        known = self._per_match(earlier.join(arrived, list(self._KEYS), "left_semi").unionByName(arrived))
-        stored, is_logged = known.where("is_stored"), F.col("is_logged")
-        self.unconfirmed.replace(stored.where(~is_logged), label, clearing=stored.where(is_logged))
+        time, columns = "matched_timestamp", self.logged.schema.names
+        self.logged.append(batch.where("NOT is_stored").dropna(subset=time).select(*columns).distinct(), label)
+        stored = batch.where("is_stored").groupBy(*PAIR).agg(F.max(time).alias(time))
+        found = self.logged.read().where(_within_times_of(stored, time)).join(stored, columns, "left_semi")
+        confirmed = self.unconfirmed.read().join(self.logged.written(label), columns, "left_semi")
+        missing = stored.dropna(subset=time).join(found, columns, "left_anti")
+        self.unconfirmed.replace(missing, label, clearing=stored.unionByName(confirmed))
 
     def result(self) -> DataFrame:
         return self.unconfirmed.read()
 
-    def _per_match(self, writes: DataFrame) -> DataFrame:
-        return writes.groupBy(*self._KEYS).agg(*(F.bool_or(flag).alias(flag) for flag in ("is_stored", "is_logged")))
-
 
 def _within_times_of(batch: DataFrame, column: str) -> Column:
     """A filter on the batch's span of time. As constants, the bounds let a scan skip the rest of a long log."""

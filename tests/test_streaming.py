@@ -1,6 +1,8 @@
 """Each streaming job ends like its batch counterpart, although one batch fails halfway and is processed again."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,17 +10,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from prefmatch.delivery.cycle import CycleFailed, Run, run_cycle
 from prefmatch.delivery.stores import Stores
 from prefmatch.functions.times import utc_date, utc_hour
 from prefmatch.matching.changes import deciding_changes
+from prefmatch.matching.cooldown import due_matches, last_sent
 from prefmatch.matching.profiles import user_preferences
 from prefmatch.matching.strict import strict_matches
+from prefmatch.matching.taxonomy import Taxonomy
 from prefmatch.plans import audits, diagnostics, matches
 from prefmatch.plans.inputs import DEFAULT_TIME, Inputs
+from prefmatch.sources import schemas, tables
+from prefmatch.sources.default_catalog import default_catalog
 from prefmatch.streaming.job import StreamJob, file_stream
 from prefmatch.streaming.matching import CheckFunnelStream, CycleStream, LenientMatchStream, ProfileMatchStream
 from prefmatch.streaming.monitoring import DailySendsStream, LastSentStream, UnloggedMatchStream
 from prefmatch.vocabulary import PAIR
+from tests.builders import frame, posting, profile
 from tests.comparing import assert_same_rows
 from tests.failures import failing_writes
 
@@ -32,14 +40,14 @@ def data(spark, awkward_dir) -> Inputs:
 def stream_through(data, tmp_path):
     """Deliver tables in three parts. The second fails while one table is written, and a new job takes over."""
 
-    def run(make_job: Callable[[str], StreamJob], *tables: str, failing: str) -> StreamJob:
+    def run(make_job: Callable[[str], StreamJob], *names: str, failing: str) -> StreamJob:
         def deliver_and_catch_up(part: int) -> StreamJob:
             job = make_job(f"{tmp_path}/job")
-            for name in tables:
+            for name in names:
                 table = pq.read_table(data.path(name))
                 Path(tmp_path, name).mkdir(exist_ok=True)
                 pq.write_table(table.take(list(range(part, len(table), 3))), f"{tmp_path}/{name}/{part}.parquet")
-            inboxes = zip(tables, job.reads)
+            inboxes = zip(names, job.reads)
             streams = (file_stream(job.spark, f"{tmp_path}/{name}", schema, 1) for name, schema in inboxes)
             job.start(*streams).awaitTermination()
             return job
@@ -56,6 +64,11 @@ def distinct_pairs(found):
     return found.select(*PAIR).dropna().distinct()
 
 
+def daily_sends(log):
+    days = log.groupBy(utc_date(F.col("sent_timestamp")).alias("sent_date"), "job_id")
+    return days.agg(F.count("*").alias("log_rows"), F.count_distinct("user_id", "sent_timestamp").alias("sends"))
+
+
 def test_cycles(data, stream_through):
     stores = Stores.working_copy(data)
 
@@ -109,9 +122,7 @@ def test_last_sent(data, stream_through):
 @pytest.mark.parametrize("failing", ["seen", "daily"])
 def test_daily_sends(data, stream_through, failing):
     job = stream_through(lambda folder: DailySendsStream(data.spark, folder), "match_history", failing=failing)
-    daily = data.match_history.dropna().groupBy(utc_date(F.col("sent_timestamp")).alias("sent_date"), "job_id")
-    expected = daily.agg(F.count("*").alias("log_rows"), F.count_distinct("user_id", "sent_timestamp").alias("sends"))
-    assert_same_rows(job.result(), expected)
+    assert_same_rows(job.result(), daily_sends(data.match_history.dropna()))
 
 
 def test_unlogged_matches(data, stream_through):
@@ -120,3 +131,56 @@ def test_unlogged_matches(data, stream_through):
     )
     stored = data.matched_jobs.select(*PAIR, "matched_timestamp").dropna()
     assert_same_rows(job.result(), stored.subtract(data.match_history))
+
+
+def test_the_monitors_follow_the_stores_through_runs_a_failed_write_and_snapshots(spark, data, tmp_path):
+    stores = Stores.working_copy(data)
+    latest, daily = LastSentStream(spark, f"{tmp_path}/latest"), DailySendsStream(spark, f"{tmp_path}/daily")
+    unlogged = UnloggedMatchStream(spark, f"{tmp_path}/unlogged")
+
+    def run(days: int) -> None:
+        run_cycle(spark, data.path("users_raw"), data.path("jobs_clean"), stores, DEFAULT_TIME + timedelta(days))
+
+    def catch_up_and_compare() -> None:
+        latest.catch_up(stores.history)
+        daily.catch_up(stores.history)
+        unlogged.catch_up(stores.matches, stores.history)
+        log, stored = stores.history.read().dropna(), stores.matches.read().select(*PAIR, "matched_timestamp")
+        assert_same_rows(latest.result(), last_sent(log).drop("log_rows"))
+        assert_same_rows(daily.result(), daily_sends(log))
+        assert_same_rows(unlogged.result(), stored.dropna().subtract(log))
+
+    run(0)
+    with failing_writes("match_history"), pytest.raises(CycleFailed):
+        run(20)
+    catch_up_and_compare()
+    run(20)
+    stores.history.compact()
+    stores.matches.compact()
+
+    # The stream is one write behind, and stands in for the log all the same.
+    later, as_of = replace(stores, read_sends=latest.read_sends), DEFAULT_TIME + timedelta(25)
+    Run(later, "later").stage(data.matches(), as_of)
+    expected = due_matches(data.matches(), stores.history.read(), as_of.date())
+    assert_same_rows(stores.outbox.written("later").drop("run_time"), expected)
+    catch_up_and_compare()
+
+    with pytest.raises(ValueError, match="is a store"):
+        file_stream(spark, stores.history.folder, *latest.reads)
+    newcomer = DailySendsStream(spark, f"{tmp_path}/newcomer")
+    following = newcomer.follow(stores.history, every="1 second")
+    while not following.lastProgress:
+        following.awaitTermination(1)
+    following.stop()
+    assert_same_rows(newcomer.result(), daily.result())
+
+
+def test_many_small_batches_read_few_folders_and_end_with_the_same_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_SNAPSHOT", 3)
+    users = frame(spark, schemas.USERS_RAW, [("u", profile())])
+    job = LenientMatchStream(users, Taxonomy.load(default_catalog(spark)), str(tmp_path))
+    for number in range(7):
+        job.process(frame(spark, schemas.JOBS_RAW, [posting(f"p{number}"), posting(f"p{number // 2}")]), f"b{number}")
+        for table in (job.matches, job.matched_postings):
+            assert len({Path(file).parent for file in table.read().inputFiles()}) < 3
+    assert sorted(job.result().select(*PAIR).collect()) == [("u", f"p{number}") for number in range(7)]
