@@ -2,13 +2,14 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import PCA, HashingTF, Normalizer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.functions.lists import value_set
+from prefmatch.matching.strict import OPEN_RANGE
 from prefmatch.sources.folders import materialize
-from prefmatch.vocabulary import MANAGEMENT_INTERESTS, STATUSES
+from prefmatch.vocabulary import EXPERIENCED, MANAGEMENT_INTERESTS, STATUSES
 
 SEGMENTS = 12
 
@@ -17,10 +18,11 @@ SEGMENTS = 12
 DOMAIN_DIMENSIONS = 256
 DOMAIN_THEMES = 4
 
-# Years of experience count up to here; a career of this length weighs as much as a different status.
-LONG_CAREER = 15
+# Years are compared as years / (years + this), so that a year matters less the longer the career, at any length.
+HALF_CAREER = 10
 
-_PROFILE = ("status", "min_experience", "max_experience", "management_interest", "domains")
+_BOUNDS = ("min_experience", "max_experience")
+_PROFILE = ("status", *_BOUNDS, "management_interest", "domains")
 
 
 def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -30,7 +32,8 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
     """
     profiles = preferences.select("user_id", *_PROFILE).withColumn("domains", value_set(F.col("domains")))
     users = materialize(profiles, "users")
-    measures = _measures()
+    choices, years = _choices(), _years()
+    measures = choices | years
     points = materialize(users.withColumns(measures).groupBy(*measures, "domains").count(), "points")
     if points.count() < 2:
         return users.select("user_id", F.lit(0).alias("segment"), *_PROFILE)
@@ -39,7 +42,9 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
         HashingTF(inputCol="domains", outputCol="domain_counts", numFeatures=DOMAIN_DIMENSIONS),
         PCA(inputCol="domain_counts", outputCol="themes", k=DOMAIN_THEMES),
         Normalizer(inputCol="themes", outputCol="domain_mix"),
-        VectorAssembler(inputCols=[*measures, "domain_mix"], outputCol="features"),
+        VectorAssembler(inputCols=list(years), outputCol="years"),
+        StandardScaler(inputCol="years", outputCol="standard_years"),
+        VectorAssembler(inputCols=[*choices, "standard_years", "domain_mix"], outputCol="features"),
         # The block solver fails where there are fewer distinct points than segments.
         KMeans(k=segments, solver="row", weightCol="count", predictionCol="segment", maxIter=15, tol=0.01, seed=0),
     ]
@@ -48,10 +53,12 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
-    """One row per segment: its size, its average years, and its commonest status, interest and domain."""
-    bounds = ("min_experience", "max_experience")
-    years = (F.avg(F.when(F.isnotnull(bound), _years(bound))).alias(bound) for bound in bounds)
-    summary = segmented.groupBy("segment").agg(F.count("*").alias("users"), *years)
+    """One row per segment: its size, its median years, and its commonest status, interest and domain."""
+    summary = segmented.groupBy("segment").agg(F.count("*").alias("users"))
+    for bound in _BOUNDS:
+        counts = segmented.groupBy("segment", bound).count()
+        medians = counts.groupBy("segment").agg(F.percentile(bound, 0.5, F.col("count")).alias(bound))
+        summary = summary.join(medians, "segment")
     traits = {name: F.col(name) for name in ("status", "management_interest")} | {"domain_id": F.explode("domains")}
     for name, trait in traits.items():
         counts = segmented.select("segment", trait.alias(name)).dropna().groupBy("segment", name).count()
@@ -60,15 +67,20 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     return summary
 
 
-def _years(bound: str) -> Column:
-    """The bound within a plausible career. A missing one is 0."""
-    return F.least(F.greatest(bound, F.lit(0)), F.lit(LONG_CAREER))
+def _years() -> dict[str, Column]:
+    """An experienced user without bounds accepts the open range, as in the rules. Anyone else without has 0 years."""
+    measures = {}
+    for bound, default in zip(_BOUNDS, OPEN_RANGE):
+        years = F.when(_has_open_bounds(), default).otherwise(F.zeroifnull(bound)).cast("double")
+        measures[f"scaled_{bound}"] = years / (F.abs(years) + HALF_CAREER)
+    return measures
 
 
-def _measures() -> dict[str, Column]:
-    choices = {"status": STATUSES, "management_interest": MANAGEMENT_INTERESTS}
-    return {
-        **{f"is_{value}": F.equal_null(name, F.lit(value)) for name, values in choices.items() for value in values},
-        "career_start": _years("min_experience") / LONG_CAREER,
-        "career_end": _years("max_experience") / LONG_CAREER,
-    }
+def _choices() -> dict[str, Column]:
+    options = {"status": STATUSES, "management_interest": MANAGEMENT_INTERESTS}
+    chosen = {f"is_{value}": F.equal_null(name, F.lit(value)) for name, values in options.items() for value in values}
+    return chosen | {"has_open_bounds": _has_open_bounds()}
+
+
+def _has_open_bounds() -> Column:
+    return F.equal_null("status", F.lit(EXPERIENCED)) & F.isnull("min_experience")

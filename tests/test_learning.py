@@ -63,17 +63,25 @@ def test_each_recent_match_is_scored_once_without_a_look_at_its_reaction(spark,
     assert_same_rows(scored.where("score BETWEEN 0 AND 1").select(*PAIR), recent.select(*PAIR))
 
 
-def test_suggestions_find_more_hidden_likes_than_the_most_popular_jobs_do(spark, large_dir):
+def test_recommendations_find_more_hidden_likes_than_the_most_popular_jobs_do(spark, large_dir):
     data = Inputs(spark, large_dir)
-    open_jobs = data.jobs_clean.select("job_id").dropna().distinct()
-    likes = data.matched_jobs.where(F.col("status").isin(*LIKED)).select(*PAIR)
-    is_hidden = F.pmod(F.xxhash64(*PAIR), F.lit(5)) == 0
-    shown, hidden = likes.where(~is_hidden), likes.where(is_hidden).join(open_jobs, "job_id")
-    hidden = hidden.join(shown, "user_id", "left_semi")
+    open_jobs, is_liked = data.jobs_clean.select("job_id").dropna().distinct(), F.col("status").isin(*LIKED)
+    is_hidden = F.equal_null(is_liked & (F.pmod(F.xxhash64(*PAIR), F.lit(5)) == 0), F.lit(True))
+    shown = data.matched_jobs.where(~is_hidden)
+    # Only an open job that the rules miss can be recommended, and only to an active user with other likes.
+    eligible = (
+        data.matched_jobs.where(is_hidden)
+        .join(open_jobs, "job_id")
+        .join(shown.where(is_liked), "user_id", "left_semi")
+        .join(data.preferences(), "user_id", "left_semi")
+        .join(data.matches(), list(PAIR), "left_anti")
+    )
+    hidden = rows(eligible.select(*PAIR))
 
-    suggested = recommendations.suggest(shown, open_jobs, known=shown)
-    popular = shown.join(open_jobs, "job_id").groupBy("job_id").count().orderBy(F.desc("count"), "job_id").limit(10)
-    assert hidden.join(suggested, list(PAIR)).count() > 1.5 * hidden.join(popular, "job_id").count()
+    recommended = rows(recommendations.recommend_jobs(shown, data.preferences(), data.jobs_clean).select(*PAIR))
+    fans = shown.where(is_liked).join(open_jobs, "job_id").groupBy("job_id").count()
+    popular = {row.job_id for row in fans.orderBy(F.desc("count"), "job_id").take(10)}
+    assert len(hidden & recommended) > max(0.1 * len(hidden), 3 * sum(job_id in popular for _, job_id in hidden))
 
 
 def test_reading_only_the_top_of_each_ranking_loses_nothing(spark, monkeypatch):
@@ -121,6 +129,18 @@ def test_segments_recover_kinds_of_user(spark):
     }
 
 
+def test_users_who_differ_only_in_their_years_are_told_apart_and_reported_as_they_are(spark):
+    careers = [(0, 1), (5, 8), (20, 30), (None, None)]
+    users = [
+        (f"{low}-{more}", profile(minExperience=low, maxExperience=high and high + more))
+        for low, high in careers
+        for more in (-1, 0, 1)
+    ]
+    segmented = user_segments(user_preferences(frame(spark, schemas.USERS_RAW, users)), segments=4)
+    summary = describe_segments(segmented).select("users", "min_experience", "max_experience")
+    assert rows(summary) == {(3, *career): 1 for career in careers}
+
+
 def test_users_without_any_domain_are_segmented_by_the_rest(spark):
     users = [("a", profile(domains=[])), ("b", profile(domains=None, status="student_position"))]
     segmented = user_segments(user_preferences(frame(spark, schemas.USERS_RAW, users)))
