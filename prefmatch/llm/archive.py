@@ -71,8 +71,8 @@ class Archive:
         is_popular = address.isin(popular)
         joined = addressed.where(~is_popular).join(payloads, "address", "left")
         if popular:
-            spread_out = lookup(addressed.where(is_popular), broadcast_if_small(payloads.where(is_popular)), ["address"])
-            joined = joined.unionByName(spread_out)
+            their_payloads = broadcast_if_small(payloads.where(is_popular))
+            joined = joined.unionByName(lookup(addressed.where(is_popular), their_payloads, ["address"]))
 
         damage = F.raise_error(F.concat(F.lit("The archive lacks an intact payload for address "), F.hex(address)))
         verified = F.when(_address(F.col("payload")) == address, F.col("payload")).otherwise(damage)

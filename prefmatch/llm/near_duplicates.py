@@ -193,11 +193,12 @@ def _unsettled(members: DataFrame) -> DataFrame:
     Leaders have been compared with their whole buckets already.
     """
     followers = members.where(F.col("doc_id") != F.col("leader"))
+    is_open = (F.count("*") > 1) & (F.min("first") < F.max("last"))
     buckets = (
         followers.groupBy("bucket", "group")
         .agg(F.count("*").alias("n"), F.min("block").alias("first"), F.max("block").alias("last"))
         .groupBy("bucket")
-        .agg(F.max_by("group", "n").alias("main"), ((F.count("*") > 1) & (F.min("first") < F.max("last"))).alias("open"))
+        .agg(F.max_by("group", "n").alias("main"), is_open.alias("open"))
         .where("open")
     )
     in_open = lookup(followers, buckets, ["bucket"], "inner").withColumn("is_stray", F.col("group") != F.col("main"))

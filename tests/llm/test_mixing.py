@@ -51,7 +51,8 @@ def test_further_shares_are_met_by_an_exponential_tilt(docs):
     cells = mix.cells.toPandas()
     taken, meets = cells.words * cells.rate, np.stack(cells.meets)
     assert taken @ meets / taken.sum() == pytest.approx([0.45, 0.5], abs=1e-5)
-    assert taken.groupby(cells.source, dropna=False).transform("sum").tolist() == pytest.approx(list(cells.target), 1e-5)
+    taken_by_source = taken.groupby(cells.source, dropna=False).transform("sum")
+    assert taken_by_source.tolist() == pytest.approx(cells.target.tolist(), rel=1e-5)
 
     # These are the conditions for the optimum: one set of multipliers explains all rates, also those at the ceiling.
     design = np.column_stack([meets, *(cells.source.fillna("") == name for name in ("hot", "mid", "tiny", ""))])

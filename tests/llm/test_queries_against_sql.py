@@ -48,7 +48,8 @@ def test_query_agrees_with_its_sql(spark, request, plan, data):
 
 
 def test_neighbours_have_exact_scores_and_high_recall(spark, large_dir):
-    truth = {(row["query_id"], row["vec_id"]): row["score"] for row in query(large_dir, sql.NEAREST_VECTORS).to_pylist()}
+    nearest = query(large_dir, sql.NEAREST_VECTORS).to_pylist()
+    truth = {(row["query_id"], row["vec_id"]): row["score"] for row in nearest}
     found = {(row.query_id, row.vec_id): row.score for row in queries.search_neighbours(spark, large_dir).collect()}
     hits = found.keys() & truth.keys()
     assert len(found) == len(truth)

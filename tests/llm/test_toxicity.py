@@ -93,6 +93,7 @@ def test_the_index_keeps_to_its_bound(spark, texts):
 
 def test_held_out_sample_documents_get_accurate_and_calibrated_scores(spark, large_dir):
     labels = queries.read_table(spark, large_dir, "labels")
-    scored = queries.score_toxicity(spark, large_dir).where("held_out").drop("evidence").join(labels, "doc_id").toPandas()
+    held_out = queries.score_toxicity(spark, large_dir).where("held_out").drop("evidence")
+    scored = held_out.join(labels, "doc_id").toPandas()
     assert (scored.predicted == scored.toxic).mean() > 0.95
     assert scored.score.mean() == pytest.approx(scored.toxic.mean(), abs=0.02)
