@@ -34,13 +34,13 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
-def per_text(compute: Callable[[pa.Array], dict], fields: str) -> Column:
+def per_text(compute: Callable[[pa.Array], dict], fields: str, limit: int = SLICE_BYTES) -> Column:
     """A struct computed from the column ``text``. ``compute`` gets a slice of texts and returns an array per field."""
 
     @F.arrow_udf(f"struct<{fields}>")
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, limit):
                 yield pa.record_batch(compute(texts[rows])).to_struct_array()
 
     return computed(whole_text())

@@ -117,7 +117,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is ``und`` with a score of 0, as is any text if the model has learned nothing. Ties go to the language that is
     first by code point. Other columns are kept unless they have one of the three names.
     """
-    return with_fields(spread(docs), per_text(model.identify, _FIELDS))
+    # A slice needs a likelihood per word and language, so with many languages the slices shrink.
+    slice_bytes = max(1, SLICE_BYTES // (1 + len(model.languages) // 8))
+    return with_fields(spread(docs), per_text(model.identify, _FIELDS, slice_bytes))
 
 
 def keep_languages(

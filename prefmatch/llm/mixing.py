@@ -56,9 +56,8 @@ def given_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     """Weights by the name of the source. The key None stands for a null source."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        listed = [(source, float(weight)) for source, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(listed, "source string, weight double")
-        return lookup(sources, table, ["source"]).fillna({"weight": others})
+        listed = (F.when(F.equal_null("source", F.lit(source)), float(weight)) for source, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*listed, F.lit(float(others))))
 
     return weigh
 
