@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prefmatch.llm.batches import as_lists, letter_words, per_text, ranges, run_sums, scramble, slices, string_bytes
+from prefmatch.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    letter_words,
+    per_text,
+    ranges,
+    run_sums,
+    scramble,
+    slices,
+    string_bytes,
+)
 from prefmatch.llm.columns import all_columns, whole_text, with_fields
 from prefmatch.operators.layout import spread
 
