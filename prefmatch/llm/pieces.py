@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +36,6 @@ class PieceModel:
     surfaces: pa.Array
     opening_surfaces: pa.Array
 
-    def __reduce__(self) -> tuple[type[Self], tuple]:
-        return type(self), tuple(getattr(self, name) for name in self.__dataclass_fields__)
-
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of the normalised texts, and how many each text has.
 
@@ -58,6 +54,15 @@ class PieceModel:
     def encode_word(self, word: str) -> list[int]:
         return self._word_processor.encode(word)
 
+    def join_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
+        """The lists with each run of unknown characters as one unknown piece."""
+        if self.byte_ids:
+            return ids
+        flat, rows = ids.flatten().to_numpy(), pc.list_parent_indices(ids).to_numpy()
+        stays = np.ones(len(flat), bool)
+        stays[1:] = (flat[1:] != self.unknown_id) | (flat[:-1] != self.unknown_id) | (rows[1:] != rows[:-1])
+        return as_lists(flat[stays], np.bincount(rows[stays], minlength=len(ids)))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control ids give no text, and bytes that are not UTF-8 give U+FFFD each."""
         flat, rows = ids.flatten(), pc.list_parent_indices(ids)
@@ -69,8 +74,8 @@ class PieceModel:
         try:
             texts = joined.cast(pa.string())
         except pa.ArrowInvalid:
-            stray_bytes = dict.fromkeys(range(0xDC80, 0xDD00), "�")
-            texts = pa.array([each.decode(errors="surrogateescape").translate(stray_bytes) for each in joined.to_pylist()])
+            escaped = (each.decode(errors="surrogateescape") for each in joined.to_pylist())
+            texts = pa.array([each.translate(dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)) for each in escaped])
         return pc.if_else(ids.is_valid(), texts, None)
 
     @cached_property

@@ -13,7 +13,7 @@ from prefmatch.llm import languages, licenses, mixing, near_duplicates, neighbou
 from prefmatch.llm.archive import Archive
 from prefmatch.llm.columns import whole_text
 from prefmatch.llm.pieces import load_model
-from prefmatch.llm.tokenizing import decode, encode
+from prefmatch.llm.tokenizing import encode
 from prefmatch.operators.joins import lookup
 from prefmatch.sources.folders import materialize, working_folder
 
@@ -47,10 +47,7 @@ def source_mix(docs: DataFrame) -> mixing.Mix:
 
 def with_piece_ids(docs: DataFrame) -> DataFrame:
     """The rows with ``ids`` in place of the text, their number, and whether they decode to the text again."""
-    model = load_model()
-    round_trip = F.xxhash64(decode(F.col("ids"), model)) == F.col("text_hash")
-    checks = {"n_pieces": F.size("ids").cast("bigint"), "round_trip": round_trip}
-    return encode(docs, model).withColumns(checks).drop("text_hash")
+    return encode(docs, load_model()).withColumn("n_pieces", F.size("ids").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,17 +10,20 @@ texts nor their single words are ever shuffled:
 A bounded number of blocks share a set of buckets, so no bucket grows with the corpus, however common its words are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from prefmatch.llm.batches import ROW_BYTES, as_lists, hash_strings, offsets_of, slices
+from prefmatch.llm import packing
+from prefmatch.llm.batches import ROW_BYTES, as_lists, hash_strings, slices
 from prefmatch.llm.columns import all_columns, whole_text
 from prefmatch.llm.lattice import LONGEST_WORD, segment_words
 from prefmatch.llm.pieces import PieceModel
@@ -28,7 +31,9 @@ from prefmatch.operators.layout import spread, task_count
 from prefmatch.sources.buckets import read_bucketed, write_bucketed
 from prefmatch.sources.folders import working_folder
 
+# A block holds this much text, and is worked on in this many parts.
 BLOCK_BYTES = 16 * 1024 * 1024
+PARTS_PER_BLOCK = 16
 
 # This many tasks, with this many blocks each, share this many buckets.
 SHARING_TASKS, SHARING_BLOCKS, BUCKETS = 64, 4, 256
@@ -37,29 +42,36 @@ SHARING_TASKS, SHARING_BLOCKS, BUCKETS = 64, 4, 256
 _STORAGE = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(BLOCK_BYTES), "compression": "none"}
 
 _IDS = pa.list_(pa.int32())
-_REQUESTS = pa.list_(pa.struct({"bucket": pa.int64(), "words": pa.binary()}))
 _BLOCK = pa.schema(
-    {"block": pa.int64(), "rows": pa.binary(), "words": pa.binary(), "places": pa.binary(), "requests": _REQUESTS}
+    {
+        "block": pa.int64(),
+        "parts": pa.list_(pa.struct({"rows": pa.binary(), "words": pa.binary()})),
+        "word_buckets": pa.binary(),
+        "requests": pa.list_(pa.struct({"bucket": pa.int64(), "words": pa.binary()})),
+    }
 )
 
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Every row with its ``text`` replaced by the piece ``ids`` and a ``text_hash`` to check a round trip against.
+    """Every row with its ``text`` replaced by ``n_bytes``, the piece ``ids`` and ``round_trip``.
 
-    A null or empty text has no ids. Repeated rows are all encoded, other columns are kept unless they have one of
-    the two names, and an empty table gives an empty result. A run of more than ``LONGEST_WORD`` characters that has
-    no safe cut, such as a long ruler, gets the same ids from the library's own linear encoder.
+    ``round_trip`` tells whether the ids decode to the very text. A null text is empty, and has no ids. Repeated rows
+    are all encoded, other columns are kept unless they have one of the three names, and an empty table gives an
+    empty result. A run of more than ``LONGEST_WORD`` characters that has no safe cut, such as a long ruler, gets
+    the same ids from the library's own encoder.
     """
     spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
-    others = F.struct(*all_columns(docs.drop("text", "ids", "text_hash")), F.xxhash64(whole_text()).alias("text_hash"))
+    kept = all_columns(docs.drop("text", "n_bytes", "ids", "round_trip"))
+    others = F.struct(*kept, F.octet_length(whole_text()).cast("bigint").alias("n_bytes"))
     rows = spread(docs.select(others.alias("others"), whole_text().alias("text")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, parts in enumerate(_in_blocks(batches, block_bytes)):
-            yield pa.RecordBatch.from_pylist([_block(parts, model, TaskContext.get().partitionId(), number)], _BLOCK)
+        for number, parts in groupby(_numbered_parts(batches, block_bytes), key=lambda numbered: numbered[0]):
+            block = _block((part for _, part in parts), model, TaskContext.get().partitionId(), number)
+            yield pa.RecordBatch.from_pylist([block], _BLOCK)
+            pa.default_memory_pool().release_unused()
 
-    packed = rows.mapInArrow(pack, from_arrow_schema(_BLOCK))
-    folder = f"{working_folder(spark, 'blocks')}/rows"
+    packed, folder = rows.mapInArrow(pack, from_arrow_schema(_BLOCK)), f"{working_folder(spark, 'blocks')}/rows"
     write_bucketed(packed, folder, ["block"], tasks, **_STORAGE)
     blocks = read_bucketed(spark, folder, packed.schema, ["block"])
 
@@ -68,9 +80,10 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     answers = requests.cogroup(segment_words(words, model, ["bucket"]).groupBy("bucket")).applyInArrow(
         lambda asked, segmented: _answers(asked, segmented, model), "block long, bucket long, ids binary"
     )
+    schema = rows.select("others", F.lit(None).cast("array<int>").alias("ids"), F.lit(True).alias("round_trip")).schema
     reunited = blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("block"))
-    schema = rows.select("others", F.lit(None).cast("array<int>").alias("ids")).schema
-    return reunited.applyInArrow(lambda block, ids: _unpacked(block, ids, model), schema).select("others.*", "ids")
+    encoded = reunited.applyInArrow(lambda block, answered: _encoded_rows(block, answered, model), schema)
+    return encoded.select("others.*", "ids", "round_trip")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -88,44 +101,41 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return decoded(ids.cast("array<int>"))
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    parts, size = [], 0
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], max(1, block_bytes // 8))):
-        parts.append(part)
-        size += part.nbytes + ROW_BYTES * len(part)
-        if size >= block_bytes:
-            yield parts
-            parts, size = [], 0
-    if parts:
-        yield parts
-
+def _numbered_parts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's rows in small parts, each with the number of its block."""
+    size = 0
+    for batch in batches:
+        for part in (batch[rows] for rows in slices(batch["text"], max(1, block_bytes // PARTS_PER_BLOCK))):
+            yield size // block_bytes, part
+            size += part.nbytes + ROW_BYTES * len(part)
 
-def _block(parts: Sequence[pa.RecordBatch], model: PieceModel, task: int, number: int) -> dict:
-    """Words are numbered by frequency and stored a byte of each number at a time, which compresses best.
 
-    ``places`` says where each numbered word stands in the block's requests, taken end to end.
-    """
-    encoded, lengths = [], []
+def _block(parts: Iterable[pa.RecordBatch], model: PieceModel, task: int, number: int) -> dict:
+    """Words are numbered by falling frequency, which keeps most numbers small, and are asked for in that order."""
+    rows, lengths, encoded = [], [], []
     for part in parts:
         words, counts = model.split(part["text"])
-        encoded.append(words.dictionary_encode())
+        rows.append(packing.pack_rows(pa.record_batch({"others": part["others"], "hash": _hashes(part["text"])})))
         lengths.append(counts)
-    unified = pa.chunked_array(encoded).unify_dictionaries().combine_chunks()
-    vocabulary, words = unified.dictionary, unified.indices.to_numpy()
-
-    by_frequency = np.argsort(-np.bincount(words, minlength=len(vocabulary)), kind="stable")
-    numbers = np.argsort(by_frequency).astype("<u4")[words]
-    buckets = (hash_strings(vocabulary) % BUCKETS).astype(np.int16)
-    by_bucket = by_frequency[np.argsort(buckets[by_frequency], kind="stable")]
-    asked = as_lists(vocabulary.take(by_bucket).cast(pa.string()), np.bincount(buckets))
+        encoded.append(words.dictionary_encode())
+    encoded = pa.chunked_array(encoded).unify_dictionaries().chunks
+    vocabulary, each_part = encoded[0].dictionary, [words.indices.to_numpy() for words in encoded]
+
+    by_frequency = np.argsort(-sum(np.bincount(words, minlength=len(vocabulary)) for words in each_part), kind="stable")
+    numbers, vocabulary = np.argsort(by_frequency).astype(np.int32), vocabulary.take(by_frequency)
+    buckets = np.concatenate([hash_strings(vocabulary[some]) % BUCKETS for some in slices(vocabulary)] or [[]])
+    buckets = buckets.astype(np.uint8)
+    asked = as_lists(vocabulary.take(np.argsort(buckets, kind="stable")), np.bincount(buckets))
     first_bucket = (task // SHARING_TASKS << 24 | number // SHARING_BLOCKS) * BUCKETS
     return {
         "block": task << 24 | number,
-        "rows": _packed(others=pa.concat_arrays([part["others"] for part in parts]), length=np.concatenate(lengths)),
-        "words": _packed(byte=numbers.view(np.uint8).reshape(-1, 4).T.ravel()),
-        "places": _packed(place=np.argsort(by_bucket).astype(np.int32)[by_frequency]),
+        "parts": [
+            {"rows": packed, "words": packing.pack_lists(as_lists(numbers[words], counts))}
+            for packed, words, counts in zip(rows, each_part, lengths)
+        ],
+        "word_buckets": buckets.tobytes(),
         "requests": [
-            {"bucket": first_bucket + bucket, "words": _packed(word=request.values)}
+            {"bucket": first_bucket + bucket, "words": packing.pack_strings(request.values)}
             for bucket, request in enumerate(asked)
             if len(request)
         ],
@@ -133,45 +143,38 @@ def _block(parts: Sequence[pa.RecordBatch], model: PieceModel, task: int, number
 
 
 def _distinct_words(requests: pa.Table) -> pa.Table:
-    words = pa.chunked_array(_unpack(each)["word"] for each in requests["words"]).unique()
+    words = pa.chunked_array(map(packing.unpack_strings, requests["words"])).unique()
     words = words.filter(pc.less_equal(pc.utf8_length(words), LONGEST_WORD)).sort()
     return pa.table({"bucket": pa.repeat(requests["bucket"][0], len(words)), "word": words})
 
 
 def _answers(requests: pa.Table, segmented: pa.Table, model: PieceModel) -> pa.Table:
     """For each request, the ids of its words in its own order."""
-    each_asked = [_unpack(each)["word"] for each in requests["words"]]
+    each_asked = list(map(packing.unpack_strings, requests["words"]))
     asked = pa.concat_arrays(each_asked)
     overlong = asked.filter(pc.greater(pc.utf8_length(asked), LONGEST_WORD)).unique()
     words = pa.concat_arrays([*segmented["word"].cast(pa.string()).chunks, overlong])
     overlong_ids = pa.array([model.encode_word(word) for word in overlong.to_pylist()], _IDS)
     ids = pa.concat_arrays([*segmented["ids"].cast(_IDS).chunks, overlong_ids]).take(pc.index_in(asked, words))
-    answers = as_lists(ids, np.array([len(each) for each in each_asked]))
-    return requests.select(["block", "bucket"]).append_column("ids", [[_packed(ids=each.values) for each in answers]])
-
-
-def _unpacked(block: pa.Table, answers: pa.Table, model: PieceModel) -> pa.Table:
-    rows, places = _unpack(block["rows"][0]), _unpack(block["places"][0])["place"]
-    numbers = _unpack(block["words"][0])["byte"].to_numpy().reshape(4, -1).T.copy().view("<u4").ravel()
-    answered = pa.chunked_array([_unpack(each)["ids"] for each in answers.sort_by("bucket")["ids"]], _IDS)
-    by_word = answered.combine_chunks().take(places).take(numbers)
-    ids, bounds = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[offsets_of(rows["length"].to_numpy())]
-    if not model.byte_ids:
-        # A run of unknown characters is one unknown piece.
-        repeats = np.setdiff1d(1 + np.flatnonzero((ids[1:] == model.unknown_id) & (ids[:-1] == ids[1:])), bounds)
-        ids, bounds = np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
-    whole = pa.table({"others": rows["others"], "ids": as_lists(ids, np.diff(bounds))})
-    return pa.concat_tables(whole[part] for part in slices(whole["ids"].chunk(0)))
-
-
-def _packed(**columns: pa.Array | np.ndarray) -> bytes:
-    """Columns as one compressed Arrow stream, which takes a fraction of the room of Spark's arrays in a shuffle."""
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    answers = [packing.pack_lists(each.values) for each in as_lists(ids, np.array(list(map(len, each_asked))))]
+    return requests.select(["block", "bucket"]).append_column("ids", [answers])
+
+
+def _encoded_rows(block: pa.Table, answers: pa.Table, model: PieceModel) -> pa.Table:
+    pa.default_memory_pool().release_unused()
+    answered = pa.chunked_array(map(packing.unpack_lists, answers.sort_by("bucket")["ids"]), _IDS).combine_chunks()
+    as_asked = np.argsort(np.frombuffer(block["word_buckets"][0].as_py(), np.uint8), kind="stable")
+    ids_by_number = answered.take(np.argsort(as_asked))
+
+    def encoded(part: pa.StructScalar) -> pa.RecordBatch:
+        rows, words = packing.unpack_rows(part["rows"]), packing.unpack_lists(part["words"])
+        by_word = ids_by_number.take(words.flatten())
+        ids = model.join_unknowns(pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values))
+        round_trip = pc.equal(_hashes(model.decode(ids)), rows["hash"])
+        return pa.record_batch({"others": rows["others"], "ids": ids, "round_trip": round_trip})
+
+    return pa.Table.from_batches(map(encoded, block["parts"][0]))
+
+
+def _hashes(texts: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_64_intdigest, texts.cast(pa.large_binary()).to_pylist()), pa.uint64())
