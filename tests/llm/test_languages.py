@@ -57,7 +57,9 @@ def test_a_result_does_not_depend_on_the_rest_of_its_batch(odd_docs, model):
 def test_kept_rows_are_unchanged(odd_docs, model):
     in_prose = odd_docs.where("text IS NOT NULL AND (doc_id IS NULL OR doc_id NOT IN (2, 3, 7, 8, 9))")
     assert_same_rows(keep_languages(odd_docs, model), in_prose)
-    assert keep_languages(odd_docs, model, wanted=["zh"]).isEmpty()
+    in_ka = in_prose.where("length(text) > 100")
+    assert_same_rows(keep_languages(in_ka, model, wanted=["ka"]), in_ka)
+    assert keep_languages(in_ka, model, wanted=["zh"]).isEmpty()
 
 
 def test_a_model_of_an_empty_table_knows_no_language(no_docs, odd_docs):
