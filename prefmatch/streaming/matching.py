@@ -11,14 +11,14 @@ from prefmatch.delivery.cycle import Run
 from prefmatch.delivery.documents import DocumentSnapshot, existing
 from prefmatch.delivery.stores import Stores, preferred_listing
 from prefmatch.functions.times import utc_hour
+from prefmatch.matching import lenient, strict
 from prefmatch.matching.checks import PairChecker
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns
-from prefmatch.matching.lenient import match_distinct_postings
-from prefmatch.matching.postings import normalize_jobs
+from prefmatch.matching.postings import job_side, normalize_jobs
 from prefmatch.matching.profiles import stated_preferences, user_preferences
-from prefmatch.matching.strict import match_distinct_jobs
 from prefmatch.matching.taxonomy import Taxonomy
 from prefmatch.operators.joins import lookup
+from prefmatch.operators.user_index import UserIndex
 from prefmatch.sources import schemas
 from prefmatch.sources.folders import materialize
 from prefmatch.sources.schemas import NUMBER, TEXT, TIME
@@ -49,12 +49,13 @@ class CycleStream(StreamJob):
     ):
         super().__init__(users_raw.sparkSession, folder)
         self.stores, self.clock, self.cooldowns = stores, clock, cooldowns
-        self._preferences = Run.at(stores, clock()).admit(users_raw)
+        self._users = UserIndex(Run.at(stores, clock()).admit(users_raw), strict.LOCATION)
 
     def process(self, batch: DataFrame, label: str) -> None:
         run = Run(self.stores, label)
         if not run.is_staged():
-            run.stage(match_distinct_jobs(self._preferences, batch), self.clock(), self.cooldowns)
+            preferences = self._users.candidates(job_side(batch))
+            run.stage(strict.match_distinct_jobs(preferences, batch), self.clock(), self.cooldowns)
         run.deliver()
 
     def result(self) -> DataFrame:
@@ -68,7 +69,7 @@ class LenientMatchStream(StreamJob):
 
     def __init__(self, users_raw: DataFrame, taxonomy: Taxonomy, folder: str):
         super().__init__(users_raw.sparkSession, folder)
-        self._profiles = materialize(stated_preferences(users_raw), "profiles")
+        self._users = UserIndex(materialize(stated_preferences(users_raw), "profiles"), lenient.LOCATION)
         self._taxonomy = taxonomy
         schema = schemas.columns(user_id=TEXT, job_id=TEXT, job_title=TEXT, job_url=TEXT)
         self.matches = Table(self.spark, f"{folder}/matches", schema, order=["job_id"])
@@ -76,7 +77,8 @@ class LenientMatchStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         postings = normalize_jobs(batch.dropna(subset="source_url"), self._taxonomy)
-        pairs = match_distinct_postings(self._profiles, postings).groupBy(*PAIR).agg(preferred_listing())
+        profiles = self._users.candidates(job_side(postings))
+        pairs = lenient.match_distinct_postings(profiles, postings).groupBy(*PAIR).agg(preferred_listing())
         new_pairs = pairs.join(self._emitted_before(batch), list(PAIR), "left_anti")
         self.matches.append(new_pairs.select(*PAIR, "listing.*"), label)
         self.matched_postings.append(self.matches.written(label).select("job_id").distinct(), label)
@@ -108,7 +110,7 @@ class ProfileMatchStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         changed = self.documents.apply(batch, label)
-        matches = match_distinct_jobs(user_preferences(existing(changed)), self._jobs)
+        matches = strict.match_distinct_jobs(user_preferences(existing(changed)), self._jobs)
         changed_users = changed.select(F.col("document_id").alias("user_id"))
         self.matches.replace(matches.select(*PAIR, "status").distinct(), label, clearing=changed_users)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prefmatch.functions.times import utc_date
 from prefmatch.reports.sends import distinct_sends
 from prefmatch.sources import schemas
-from prefmatch.sources.schemas import DATE, FLAG, NUMBER, TEXT, TIME
+from prefmatch.sources.schemas import DATE, NUMBER, TEXT, TIME
 from prefmatch.sources.tables import KeyedTable, SummaryTable, Table
 from prefmatch.streaming.job import StreamJob
 from prefmatch.vocabulary import PAIR

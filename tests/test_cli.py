@@ -59,6 +59,13 @@ def test_loaded_jobs_can_be_streamed_through_the_cycle(command, folder, tmp_path
     assert "fresh" in command("stream", folder, "cycles", "--inbox", inbox, "--state", tmp_path / "state")
 
 
+def test_a_stream_follows_the_log_and_a_run_reads_its_table(command, folder, tmp_path):
+    command("run", folder, "--now", "2030-05-01")
+    assert "2030-05-01" in command("stream", folder, "last_sent", "--state", tmp_path / "state")
+    report = command("run", folder, "--now", "2030-05-02", "--last-sent", tmp_path / "state")
+    assert json.loads(report)["outcome"] == "empty"
+
+
 def test_every_query_is_listed_with_its_purpose(command):
     lines = command("list").splitlines()
     assert [line.split()[0] for line in lines] == list(PLANS)

@@ -17,6 +17,7 @@ from prefmatch.operators.overlap_counts import count_pairs
 from prefmatch.operators.overlap_join import overlap_join
 from prefmatch.operators.range_sums import weight_within
 from prefmatch.operators.rules import ListRule, TraitRule
+from prefmatch.operators.user_index import UserIndex
 from prefmatch.operators.windows import successive_times, top_rows, with_previous_time, with_row_number
 from tests.builders import at, frame
 from tests.comparing import assert_same_rows, rows
@@ -104,6 +105,13 @@ def test_lists_of_twenty_thousand_values_are_matched_and_counted(spark):
     assert count_pairs(*frames, [], {"pairs": list(BY_HAND)}).first().pairs == len(expected)
 
 
+def test_a_small_batch_of_jobs_reads_only_the_users_that_it_could_match(spark):
+    colours = [["a", "b"], ["b"], ["c"], [], [f"c{number}" for number in range(100)]]
+    index = UserIndex(frame(spark, USERS, enumerate(colours)), COLOUR)
+    for offered, expected in ((["a", "b"], [0, 1, 3, 4]), (["any"], [0, 1, 2, 3, 4])):
+        assert sorted(row.id for row in index.candidates(frame(spark, JOBS, [(0, offered)])).collect()) == expected
+
+
 def test_pairing_everyone_with_everything_is_refused(spark):
     with pytest.raises(ValueError, match="list rule"):
         overlap_join(spark.range(1), spark.range(1), [SIZE])
