@@ -53,12 +53,16 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
-    """One row per segment: its size, its median years, and its commonest status, interest and domain."""
+    """One row per segment: its size, its median years, and its commonest status, interest and domain.
+
+    A bound that most of the segment's users leave open is null.
+    """
     summary = segmented.groupBy("segment").agg(F.count("*").alias("users"))
     for bound in _BOUNDS:
         counts = segmented.groupBy("segment", bound).count()
-        medians = counts.groupBy("segment").agg(F.percentile(bound, 0.5, F.col("count")).alias(bound))
-        summary = summary.join(medians, "segment")
+        is_usual = 2 * F.sum(F.when(F.isnotnull(bound), F.col("count"))) >= F.sum("count")
+        median = F.when(is_usual, F.percentile(bound, 0.5, F.col("count")))
+        summary = summary.join(counts.groupBy("segment").agg(median.alias(bound)), "segment")
     traits = {name: F.col(name) for name in ("status", "management_interest")} | {"domain_id": F.explode("domains")}
     for name, trait in traits.items():
         counts = segmented.select("segment", trait.alias(name)).dropna().groupBy("segment", name).count()
