@@ -23,8 +23,9 @@ _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
 
 # No option lifts the limit on the length of a key. This matches a long key, or else captures a whole string.
+_LONG_KEY = 10_000
 _CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_LONG_KEY_OR_STRING = rf'"(?:{_CHARACTER}{{10000,}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))"'
+_LONG_KEY_OR_STRING = rf'"(?:{_CHARACTER}{{{_LONG_KEY},}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))"'
 
 
 def is_one_object(text: Column) -> Column:
@@ -41,7 +42,7 @@ def is_one_object(text: Column) -> Column:
 
 def without_long_keys(text: Column) -> Column:
     """JSON in which keys far longer than any that is looked for are the empty key."""
-    return F.regexp_replace(text, _LONG_KEY_OR_STRING, '"$1"')
+    return F.when(F.octet_length(text) > _LONG_KEY, F.regexp_replace(text, _LONG_KEY_OR_STRING, '"$1"')).otherwise(text)
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -56,7 +57,8 @@ def parse_object(text: Column, fields: str) -> Column:
     is_whole = F.try_variant_get(variant, "$[1]", "bigint") == checksum
     refused = without_long_keys(text)
     schema = _with_variant_leaves(DataType.fromDDL(fields))
-    leaves = F.when(variant.isNull() & is_one_object(refused), F.from_json(refused, schema, JSON_OPTIONS))
+    # In one condition, Spark would work out the parts that repeat for every row, and not just for the refused ones.
+    leaves = F.when(variant.isNull(), F.when(is_one_object(refused), F.from_json(refused, schema, JSON_OPTIONS)))
     typed = F.when(is_whole, F.try_variant_get(variant, "$[0]", fields)).otherwise(leaves.try_cast(fields))
     return F.struct(typed.alias("fields"), variant.alias("variant"), leaves.alias("leaves"))
 
