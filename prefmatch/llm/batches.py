@@ -7,15 +7,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.llm.columns import whole_text
+from prefmatch.operators.layout import spread
 
 # A slice holds about this much text. Each row counts a little extra, which bounds slices of very short texts.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 ROW_BYTES = 256
 
+# Spark's default is eight times as much, and each task holds several copies of a batch outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * SLICE_BYTES
+
 
 class Words(NamedTuple):
     """The words of several texts in reading order: which distinct word each is, and in which text it stands."""
@@ -25,13 +30,22 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Texts ready for Python tasks: dealt out to all cores, and sent in small batches unless the session has a size."""
+    if texts.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return spread(texts)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts, or lists of ids, into runs of rows with at most ``limit`` bytes plus one row. No row is ever cut."""
     is_list = pa.types.is_list(texts.type)
     lengths = pc.multiply(texts.value_lengths().cast(pa.int64()), 4) if is_list else pc.binary_length(texts)
     sizes = lengths.fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     starts = run_starts((np.cumsum(sizes) - sizes) // limit)
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
+    for start, stop in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], dict], fields: str, limit: int = SLICE_BYTES) -> Column:

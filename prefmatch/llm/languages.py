@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from prefmatch.llm.batches import (
     SLICE_BYTES,
     as_lists,
+    in_small_batches,
     letter_words,
     per_text,
     ranges,
@@ -29,7 +30,6 @@ from prefmatch.llm.batches import (
     string_bytes,
 )
 from prefmatch.llm.columns import all_columns, whole_text, with_fields
-from prefmatch.operators.layout import spread
 
 UNDETERMINED = "und"
 NGRAM_ORDERS = (1, 2, 3, 4)
@@ -108,7 +108,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
             seen = np.flatnonzero(count)
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "count": count[seen]})
 
-    counted = spread(labelled).mapInArrow(count_ngrams, "lang string, bucket long, count double")
+    counted = in_small_batches(labelled).mapInArrow(count_ngrams, "lang string, bucket long, count double")
     cells = counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages = sorted(cells["lang"].unique().to_pylist())
     counts = np.zeros((len(languages) + 1, buckets))
@@ -129,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     # A slice needs a likelihood per word and language, so with many languages the slices shrink.
     slice_bytes = max(1, SLICE_BYTES // (1 + len(model.languages) // 8))
-    return with_fields(spread(docs), per_text(model.identify, _FIELDS, slice_bytes))
+    return with_fields(in_small_batches(docs), per_text(model.identify, _FIELDS, slice_bytes))
 
 
 def keep_languages(

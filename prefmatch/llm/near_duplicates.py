@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prefmatch.llm.batches import as_lists, offsets_of, per_text, ranges, run_sums, scramble
+from prefmatch.llm.batches import as_lists, in_small_batches, offsets_of, per_text, ranges, run_sums, scramble
 from prefmatch.llm.columns import all_columns, whole_text
 from prefmatch.llm.sketches import band_keys, shingle_sets, similarity_sketches
 from prefmatch.operators.components import connected_components
 from prefmatch.operators.joins import balanced_join, broadcast_if_small, lookup
-from prefmatch.operators.layout import spread, task_count
+from prefmatch.operators.layout import task_count
 from prefmatch.sources.folders import materialize
 
 # A block holds about this many shingles. Each document counts for some more, which bounds blocks of tiny documents.
@@ -105,7 +105,7 @@ def find_near_duplicates(
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     sketch = per_text(similarity.sketch, "n_shingles long, digest array<long>, buckets array<long>")
-    sketches = materialize(spread(docs).select("doc_id", F.inline(F.array(sketch))), "sketches")
+    sketches = materialize(in_small_batches(docs).select("doc_id", F.inline(F.array(sketch))), "sketches")
 
     linkable = sketches.where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
     alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from prefmatch.llm import packing
-from prefmatch.llm.batches import ROW_BYTES, as_lists, hash_strings, slices
+from prefmatch.llm.batches import ROW_BYTES, as_lists, hash_strings, in_small_batches, slices
 from prefmatch.llm.columns import all_columns, whole_text
 from prefmatch.llm.lattice import LONGEST_WORD, segment_words
 from prefmatch.llm.pieces import PieceModel
-from prefmatch.operators.layout import spread, task_count
+from prefmatch.operators.layout import task_count
 from prefmatch.sources.buckets import read_bucketed, write_bucketed
 from prefmatch.sources.folders import working_folder
 
@@ -63,7 +63,7 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     spark, tasks = docs.sparkSession, task_count(docs.sparkSession)
     kept = all_columns(docs.drop("text", "n_bytes", "ids", "round_trip"))
     others = F.struct(*kept, F.octet_length(whole_text()).cast("bigint").alias("n_bytes"))
-    rows = spread(docs.select(others.alias("others"), whole_text().alias("text")))
+    rows = in_small_batches(docs.select(others.alias("others"), whole_text().alias("text")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, parts in groupby(_numbered_parts(batches, block_bytes), key=lambda numbered: numbered[0]):

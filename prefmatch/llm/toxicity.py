@@ -18,10 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prefmatch.llm.batches import as_lists, letter_words, per_text, run_starts, slices
+from prefmatch.llm.batches import as_lists, in_small_batches, letter_words, per_text, run_starts, slices
 from prefmatch.llm.block_max import BlockMaxIndex, SparseVectors
 from prefmatch.llm.columns import all_columns, whole_text, with_fields
-from prefmatch.operators.layout import spread
 from prefmatch.sources.folders import materialize
 
 THRESHOLD = 0.3
@@ -134,7 +133,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     every score is 0. Ties go to the example with the smaller id. Other columns are kept unless they have one of
     the two names.
     """
-    return with_fields(spread(docs), per_text(model.score, _FIELDS))
+    return with_fields(in_small_batches(docs), per_text(model.score, _FIELDS))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -148,7 +147,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     drawn = known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("toxic"))
-    return spread(materialize(distinct, "examples"))
+    return in_small_batches(materialize(distinct, "examples"))
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
@@ -205,7 +204,7 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
             frequencies += np.bincount(_term_counts(texts, terms).terms, minlength=len(terms))
         yield pa.record_batch({"term": np.arange(len(terms)), "docs": frequencies})
 
-    counted = spread(docs.select(whole_text().alias("text"))).mapInArrow(count, "term long, docs long")
+    counted = in_small_batches(docs.select(whole_text().alias("text"))).mapInArrow(count, "term long, docs long")
     frequencies = np.array([total for _, total in sorted(counted.groupBy("term").sum("docs").collect())])
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
 
