@@ -47,7 +47,7 @@ EM_ITERATIONS = 12
 # A further language must raise the log-likelihood by this much, plus this much per word of the document.
 PENALTY, PENALTY_PER_WORD = 12.0, 0.05
 
-MIN_SCORE = 0.5
+MIN_SHARE = 0.5
 
 _FIELDS = "lang_pred string, score double, languages array<struct<lang string, share double>>"
 
@@ -133,12 +133,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of the wanted languages (by default any learned one) with that score."""
+    """The rows, unchanged, in which the wanted languages (by default all learned ones) together have that share.
+
+    So a text in three wanted languages stays, though none has half of it. A text without letters has no language.
+    """
     identified = identify_languages(docs.select(F.struct(*all_columns(docs)).alias("row"), "text"), model)
-    is_wanted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
-    return identified.where(is_wanted & (F.col("score") >= min_score)).select("row.*")
+    found = F.filter("languages", lambda each: each["lang"].isin(list(model.languages if wanted is None else wanted)))
+    share = F.aggregate(found, F.lit(0.0), lambda total, each: total + each["share"])
+    return identified.where(share >= min_share).select("row.*")
 
 
 def _ngram_buckets(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -62,6 +62,12 @@ def test_kept_rows_are_unchanged(odd_docs, model):
     assert keep_languages(in_ka, model, wanted=["zh"]).isEmpty()
 
 
+def test_the_wanted_languages_of_a_text_count_together(spark, model):
+    dice = random.Random(4)
+    docs = documents(spark, [(1, " ".join(prose(dice, 100, syllables) for syllables in SYLLABLES.values()))])
+    assert [keep_languages(docs, model, wanted).count() for wanted in (None, ["ka", "zh"], ["ka"], [])] == [1, 1, 0, 0]
+
+
 def test_a_model_of_an_empty_table_knows_no_language(no_docs, odd_docs):
     nothing = fit_languages(no_docs)
     assert identify_languages(no_docs, nothing).collect() == []
