@@ -11,7 +11,7 @@ from prefmatch.sources.folders import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not mostly in one learned language, among them null texts and those without letters."""
+    """Drop documents that are not mostly in learned languages, among them null texts and those without letters."""
     return languages.keep_languages(docs, queries.language_model(docs))
 
 
