@@ -44,13 +44,19 @@ class BlockMaxIndex:
         self._maxima = np.zeros((n_terms, self._n_blocks))
         np.maximum.at(self._maxima, (vectors.terms, blocks), vectors.weights)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the ``k`` best vectors that share a term with the query. Ties go to the first row."""
-        bounds = weights @ self._maxima[terms]
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, qualifying: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and scores of the ``k`` best vectors that share a term with the query. Ties go to the first row.
+
+        If ``qualifying`` marks some of the terms, a vector must share one of those. The others still add to its score.
+        """
+        qualifying = np.ones(len(terms), bool) if qualifying is None else qualifying
+        bounds = weights @ self._maxima[terms] * self._maxima[terms[qualifying]].any(axis=0)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         rows, scores, at_once = np.empty(0, np.int64), np.empty(0), 2
         while len(waiting):
-            new_rows, new_scores = self._score_blocks(terms, weights, waiting[:at_once])
+            new_rows, new_scores = self._score_blocks(terms, weights, waiting[:at_once], qualifying)
             if len(rows) == k:
                 contending = new_scores >= scores[-1]
                 new_rows, new_scores = new_rows[contending], new_scores[contending]
@@ -61,12 +67,14 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= scores[-1] - 10.0**-DECIMALS]
         return rows, scores
 
-    def _score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _score_blocks(
+        self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, qualifying: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         cells = (blocks[:, None] + terms * self._n_blocks).ravel()
         lengths = self._starts[cells + 1] - self._starts[cells]
         postings = ranges(self._starts[cells], lengths)
         products = self._weights[postings] * np.repeat(np.tile(weights, len(blocks)), lengths)
-        block_offsets = np.repeat(np.arange(len(cells)) // len(terms) * BLOCK_SIZE, lengths)
-        scores = np.bincount(block_offsets + self._places[postings], products)
-        hits = np.flatnonzero(scores)
+        places = np.repeat(np.arange(len(cells)) // len(terms) * BLOCK_SIZE, lengths) + self._places[postings]
+        scores = np.bincount(places, products)
+        hits = np.flatnonzero(np.bincount(places[np.repeat(np.tile(qualifying, len(blocks)), lengths)]))
         return self._row_at[blocks[hits // BLOCK_SIZE] * BLOCK_SIZE + hits % BLOCK_SIZE], scores[hits].round(DECIMALS)

@@ -2,20 +2,22 @@
 
 Nearness is the exact cosine of TF-IDF vectors. A few words make a long text toxic, and a cosine over all words
 would measure its topic instead. So the vectors use only the terms that the labels show to matter: those that are
-among the most telling of some toxic example. A term is a word, or its first letters as a crude stem.
+among the most telling of toxic examples. A term is the beginning of a word, up to the whole word with its closing
+space, so the labels also decide how long each stem is. The empty beginning, which every word has, is one more term.
+Through it the cosine tells a single hit in a long text from many hits in a short one.
 
 Each neighbour votes for its label with a weight that falls with its distance. A logistic curve, fitted to the
 votes that each example gets from the others, turns the votes into a probability (Platt, 1999).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from prefmatch.llm.batches import as_lists, in_small_batches, letter_words, per_text, run_starts, slices
@@ -26,7 +28,7 @@ from prefmatch.sources.folders import materialize
 THRESHOLD = 0.3
 NEIGHBOURS = 15
 EVIDENCE = 3
-STEM_LETTERS = 4
+TERM_LENGTHS = range(3, 11)
 
 # The bounds of the model: labelled documents sampled, terms kept, and entries in the index.
 MAX_EXAMPLES = 50_000
@@ -40,6 +42,10 @@ STANDARD_ERRORS = 2.0
 LEAST_LIFT, SURE_LIFT = 0.25, 0.7
 TERMS_PER_EXAMPLE = 4
 
+# A further term needs this share of the best one's log-likelihood ratio, and any term needs this many nominations.
+LEAST_STRENGTH_SHARE = 0.25
+LEAST_NOMINATIONS = 2
+
 # A text is presumed clean with the weight of this many identical examples, so a few distant ones count for little.
 PRESUMPTION = 1.0
 
@@ -48,7 +54,10 @@ _FIELDS = "score double, evidence array<struct<doc_id long, toxic double, cosine
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms with their IDF, the indexed examples in the order of their ids, and the calibration curve."""
+    """The terms with their IDF, the indexed examples in the order of their ids, and the calibration curve.
+
+    The empty term is not listed. It has the number after the last of the ``terms``, and an IDF of 1.
+    """
 
     terms: pa.Array
     idf: np.ndarray
@@ -60,10 +69,11 @@ class ToxicityModel:
     slope: float = 0.0
 
     def nearest(self, texts: pa.Array, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each text that has any term: its place in the batch, its nearest examples and their cosines."""
+        """For each text with a telling term: its place in the batch, the nearest examples that share one, cosines."""
         vectors = _tf_idf(_term_counts(texts, self.terms), self.idf)
         for start, stop in pairwise([*run_starts(vectors.rows), len(vectors.rows)]):
-            yield vectors.rows[start], *self.index.search(vectors.terms[start:stop], vectors.weights[start:stop], k)
+            terms, weights = vectors.terms[start:stop], vectors.weights[start:stop]
+            yield vectors.rows[start], *self.index.search(terms, weights, k, qualifying=terms < len(self.terms))
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         weights = cosines**2
@@ -120,7 +130,7 @@ def fit_toxicity(
     )
     entries = (pc.list_flatten(indexed[name]).to_numpy() for name in ("terms", "counts"))
     rows = np.repeat(np.arange(len(indexed)), pc.list_value_length(indexed["terms"]).to_numpy())
-    index = BlockMaxIndex(_tf_idf(SparseVectors(rows, *entries), idf), len(indexed), len(terms))
+    index = BlockMaxIndex(_tf_idf(SparseVectors(rows, *entries), idf), len(indexed), len(idf))
     model = ToxicityModel(terms, idf, indexed["doc_id"].to_numpy(), indexed["toxic"].to_numpy(), index, neighbours)
     return _calibrated(model, examples)
 
@@ -150,46 +160,68 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return in_small_batches(materialize(distinct, "examples"))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """Each ``term`` whose examples are surely more often toxic than the rest, by falling ``lift``."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> list[Row]:
+    """Each ``term`` with enough ``lift``, by falling ``strength``: the log-likelihood ratio of its toxic share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             words = letter_words(part["text"])
-            spellings = _words_and_stems(words.vocabulary).dictionary_encode()
-            terms = spellings.dictionary
-            found = _tally(words.rows, words.ids, spellings.indices, len(terms))
-            toxic = np.bincount(found.terms, part["toxic"].to_numpy()[found.rows], len(terms)).astype(np.float64)
-            yield pa.record_batch({"term": terms, "n": np.bincount(found.terms, minlength=len(terms)), "toxic": toxic})
+            beginnings = _beginnings(words.vocabulary, TERM_LENGTHS).dictionary_encode()
+            terms, numbers = beginnings.dictionary, beginnings.indices.fill_null(-1).to_numpy()
+            found = _tally(words.rows, numbers.reshape(len(TERM_LENGTHS), -1)[:, words.ids], len(terms))
+            frequencies = _damped(found.weights)
+            weights = {"n": frequencies, "toxic": frequencies * part["toxic"].to_numpy()[found.rows]}
+            sums = {name: np.bincount(found.terms, each, len(terms)).astype(float) for name, each in weights.items()}
+            yield pa.record_batch({"term": terms, **sums})
 
     overall = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < overall < 1:
+        return []
     n, toxic, z = F.col("n"), F.col("toxic"), STANDARD_ERRORS
     # The lower end of Wilson's interval for the toxic share.
     at_least = (toxic + z * z / 2 - z * F.sqrt(toxic * (n - toxic) / n + z * z / 4)) / (n + z * z)
-    return (
-        examples.mapInArrow(count, "term string, n long, toxic double")
+    outcomes = ((toxic, overall), (n - toxic, 1 - overall))
+    log_ratio = sum(F.zeroifnull(seen * F.log(seen / (n * share))) for seen, share in outcomes)
+    strongest_first = (
+        examples.mapInArrow(count, "term string, n double, toxic double")
         .groupBy("term")
         .agg(F.sum(n).alias("n"), F.sum(toxic).alias("toxic"))
-        .select("term", F.try_divide(at_least - overall, F.lit(1 - overall)).alias("lift"))
+        .select("term", ((at_least - overall) / (1 - overall)).alias("lift"), F.round(log_ratio, 6).alias("strength"))
         .where(F.col("lift") >= LEAST_LIFT)
-        .orderBy(F.desc("lift"), "term")
-        .limit(max_terms)
-        .toArrow()
+        .orderBy(F.desc("strength"), F.length("term").desc(), "term")
+        .limit(max_terms * len(TERM_LENGTHS))
+        .collect()
     )
+    return list(islice(_without_nested(strongest_first), max_terms))
 
 
-def _nominated(examples: DataFrame, telling: pa.Table) -> pa.Array:
-    """The terms that are among the most telling of some toxic example.
+def _without_nested(telling: Iterable[Row]) -> Iterator[Row]:
+    """Leave out each term that begins an earlier one or begins with one. So a word has at most one of the rest."""
+    kept, their_beginnings = set(), set()
+    for each in telling:
+        beginnings = {each.term[:length] for length in TERM_LENGTHS}
+        if each.term not in their_beginnings and kept.isdisjoint(beginnings):
+            kept.add(each.term)
+            their_beginnings |= beginnings
+            yield each
+
+
+def _nominated(examples: DataFrame, telling: list[Row]) -> pa.Array:
+    """The terms that are among the most telling of several toxic examples.
 
     A word that is only by chance confined to toxic texts is outshone in them by the words that made them toxic.
     Near copies of one toxic text make all its rare words look telling, but they only ever nominate the same few.
     """
-    terms, is_sure = pa.array(telling["term"].to_pylist(), pa.string()), telling["lift"].to_numpy() >= SURE_LIFT
+    terms = pa.array([each.term for each in telling], pa.string())
+    # The last entries are those of the empty term, which is never nominated.
+    places_allowed = np.array([*(TERMS_PER_EXAMPLE if each.lift >= SURE_LIFT else 1 for each in telling), 0])
+    strengths = np.array([*(each.strength for each in telling), 0])
 
     def nominate(texts: pa.Array) -> dict:
         found = _term_counts(texts, terms)
-        places = np.arange(len(found.rows)) - np.searchsorted(found.rows, found.rows)
-        leading = places < np.where(is_sure[found.terms], TERMS_PER_EXAMPLE, 1)
+        best, strength = np.searchsorted(found.rows, found.rows), strengths[found.terms]
+        leading = np.arange(len(found.rows)) - best < places_allowed[found.terms]
+        leading &= strength >= LEAST_STRENGTH_SHARE * strength[best]
         return {"terms": as_lists(found.terms[leading], np.bincount(found.rows[leading], minlength=len(texts)))}
 
     nominations = with_fields(examples.where("toxic >= 0.5"), per_text(nominate, "terms array<long>"))
@@ -201,12 +233,12 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(len(terms), np.int64)
         for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-            frequencies += np.bincount(_term_counts(texts, terms).terms, minlength=len(terms))
+            frequencies += np.bincount(_term_counts(texts, terms).terms, minlength=len(terms))[: len(terms)]
         yield pa.record_batch({"term": np.arange(len(terms)), "docs": frequencies})
 
     counted = in_small_batches(docs.select(whole_text().alias("text"))).mapInArrow(count, "term long, docs long")
     frequencies = np.array([total for _, total in sorted(counted.groupBy("term").sum("docs").collect())])
-    return 1 + np.log((1 + docs.count()) / (1 + frequencies))
+    return np.append(1 + np.log((1 + docs.count()) / (1 + frequencies)), 1.0)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -237,28 +269,35 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     return replace(model, intercept=curve[0], slope=max(curve[1], 0.0))
 
 
-def _words_and_stems(vocabulary: pa.Array) -> pa.Array:
-    """Each word, and after them each word's stem, which is null unless it is shorter than the word."""
-    words = vocabulary.cast(pa.string())
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "*", "")
-    return pa.concat_arrays([words, pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), stems, None)])
+def _beginnings(vocabulary: pa.Array, lengths: Iterable[int]) -> pa.Array:
+    """For each length in turn, so many characters of each word and its closing space, or null if it has fewer."""
+    closed = pc.binary_join_element_wise(vocabulary.cast(pa.string()), " ", "")
+    sizes = pc.utf8_length(closed).to_numpy()
+    return pa.concat_arrays([pc.if_else(sizes >= n, pc.utf8_slice_codeunits(closed, 0, n), None) for n in lengths])
 
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> SparseVectors:
-    words = letter_words(texts)
-    return _tally(words.rows, words.ids, pc.index_in(_words_and_stems(words.vocabulary), terms), len(terms))
+    """The counts of the terms, and last that of the empty term, in the texts that have any of the others."""
+    words, lengths = letter_words(texts), pc.utf8_length(terms).unique().to_pylist() or [1]
+    numbers = pc.index_in(_beginnings(words.vocabulary, lengths), terms).fill_null(-1).to_numpy()
+    found = numbers.reshape(len(lengths), -1).max(axis=0)[words.ids]
+    has_any = np.bincount(words.rows[found >= 0], minlength=len(texts)) > 0
+    return _tally(words.rows, np.stack([found, np.where(has_any[words.rows], len(terms), -1)]), len(terms) + 1)
 
 
-def _tally(rows: np.ndarray, word_ids: np.ndarray, term_of_spelling: pa.Array, n_terms: int) -> SparseVectors:
-    """Count the terms per row, given the term or null for each entry of ``_words_and_stems``."""
-    terms = term_of_spelling.fill_null(-1).to_numpy().reshape(2, -1).take(word_ids, axis=1)
+def _tally(rows: np.ndarray, terms: np.ndarray, n_terms: int) -> SparseVectors:
+    """Count the terms per row. Each word has its row and a column of terms, in which -1 stands for none."""
     entries, counts = np.unique((rows * n_terms + terms)[terms >= 0], return_counts=True)
     return SparseVectors(*np.divmod(entries, max(n_terms, 1)), counts)
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
-    """Vectors of length 1, with the logarithm of each count."""
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
+    """Vectors of length 1."""
+    weights = _damped(counts.weights) * idf[counts.terms]
     return counts._replace(weights=weights / np.sqrt(np.bincount(counts.rows, weights**2))[counts.rows])
 
 

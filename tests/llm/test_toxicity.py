@@ -46,18 +46,27 @@ def test_the_index_is_exact_with_ties_and_skips_blocks():
     assert sum(len(call.args[2]) for call in scoring.call_args_list) < 0.7 * 200 * 40
 
 
+def test_only_vectors_with_a_qualifying_term_are_found_and_all_terms_score():
+    dice = np.random.default_rng(4)
+    dense = dice.random((5 * BLOCK_SIZE, 12)) * (dice.random((5 * BLOCK_SIZE, 12)) < [0.01] * 11 + [1])
+    index = BlockMaxIndex(SparseVectors(*dense.nonzero(), dense[dense > 0]), *dense.shape)
+    for query in dense:
+        terms, scores, shares_one = np.flatnonzero(query), dense @ query, dense[:, :-1] @ query[:-1] > 0
+        expected = [row for row in np.argsort(-scores) if shares_one[row]][:5]
+        assert index.search(terms, query[terms], 5, qualifying=terms < 11)[0].tolist() == expected
+
+
 def test_evidence_is_the_exact_tf_idf_cosine_and_unlabelled_texts_are_told_apart(spark, texts, model):
     terms = set(model.terms.to_pylist())
-    spellings = ([*text.split(), *(f"{word[:4]}*" for word in text.split() if len(word) > 4)] for text in texts)
-    counts = [Counter(term for term in each if term in terms) for each in spellings]
-    idf = {term: 1 + math.log((1 + len(texts)) / (1 + sum(term in each for each in counts))) for term in terms}
+    counts = [Counter(t for word in text.split() for t in (*terms, "") if f"{word} ".startswith(t)) for text in texts]
+    idf = {t: 1 + math.log((1 + len(texts)) / (1 + sum(t in each for each in counts))) for t in (*terms, "")}
     weights = [{term: (1 + math.log(count)) * idf[term] for term, count in each.items()} for each in counts]
 
     def cosine(one: dict, other: dict) -> float:
-        product = sum(one[term] * other.get(term, 0) for term in one)
+        product = sum(one[term] * other.get(term, 0) for term in one) * any(one.keys() & other.keys())
         return product and product / math.hypot(*one.values()) / math.hypot(*other.values())
 
-    assert terms >= set(INSULTS)
+    assert terms >= {f"{insult} " for insult in INSULTS}
     for row in score_toxicity(documents(spark, list(enumerate(texts))[400:]), model).collect():
         nearest = sorted((-round(cosine(weights[row.doc_id], weights[n]), 10), n) for n in range(400))[:3]
         assert [(-round(each.cosine, 10), each.doc_id) for each in row.evidence] == [
@@ -66,6 +75,22 @@ def test_evidence_is_the_exact_tf_idf_cosine_and_unlabelled_texts_are_told_apart
         assert (row.score >= 0.3) == (row.doc_id % 5 == 0)
 
 
+def test_a_long_stem_is_learned_and_one_chance_hit_in_a_long_text_is_not_toxic(spark):
+    dice = random.Random(5)
+
+    def text(n: int) -> str:
+        """All have harmless words that begin like the insults. No insult is spelled the same way twice."""
+        insults = dice.randint(4, 8) if n % 8 == 0 else n % 8 == 1
+        words = (f"{stem}{''.join(dice.choices('bcdfghjk', k=8))}" for stem in ["graxul"] * insults + ["graxu"] * 3)
+        return " ".join([prose(dice, dice.randint(100, 300)), *words])
+
+    docs = documents(spark, [(n, text(n)) for n in range(800)])
+    model = fit_toxicity(docs, frame(spark, LABELS, [(n, int(n % 8 == 0)) for n in range(600)]))
+    kept = drop_toxic(docs.where("doc_id >= 600"), model)
+    assert model.terms.to_pylist() == ["graxul"]
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600, 800) if n % 8]
+
+
 def test_insults_at_the_end_of_a_very_long_text_are_found(spark, model):
     text = f"{prose(random.Random(3), 400_000)} GRAX, zonk!"
     assert drop_toxic(documents(spark, [(1, text)]), model).isEmpty()
