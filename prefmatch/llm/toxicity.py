@@ -225,8 +225,9 @@ def _nominated(examples: DataFrame, telling: list[Row]) -> pa.Array:
         return {"terms": as_lists(found.terms[leading], np.bincount(found.rows[leading], minlength=len(texts)))}
 
     nominations = with_fields(examples.where("toxic >= 0.5"), per_text(nominate, "terms array<long>"))
-    chosen = sorted(row.term for row in nominations.select(F.explode("terms").alias("term")).distinct().collect())
-    return terms.take(pa.array(chosen, pa.int64()))
+    tallies = nominations.select(F.explode("terms").alias("term")).groupBy("term").count()
+    chosen = tallies.where(F.col("count") >= LEAST_NOMINATIONS)
+    return terms.take(pa.array(sorted(row.term for row in chosen.collect()), pa.int64()))
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
