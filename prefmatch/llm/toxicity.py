@@ -157,7 +157,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     drawn = known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn.limit(max_examples)), "doc_id")
     distinct = texts.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("toxic"))
-    return in_small_batches(materialize(distinct, "examples"))
+    return materialize(in_small_batches(distinct), "examples")
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[Row]:
@@ -279,11 +279,20 @@ def _beginnings(vocabulary: pa.Array, lengths: Iterable[int]) -> pa.Array:
 
 def _term_counts(texts: pa.Array, terms: pa.Array) -> SparseVectors:
     """The counts of the terms, and last that of the empty term, in the texts that have any of the others."""
-    words, lengths = letter_words(texts), pc.utf8_length(terms).unique().to_pylist() or [1]
-    numbers = pc.index_in(_beginnings(words.vocabulary, lengths), terms).fill_null(-1).to_numpy()
-    found = numbers.reshape(len(lengths), -1).max(axis=0)[words.ids]
-    has_any = np.bincount(words.rows[found >= 0], minlength=len(texts)) > 0
-    return _tally(words.rows, np.stack([found, np.where(has_any[words.rows], len(terms), -1)]), len(terms) + 1)
+    words = letter_words(texts)
+    found = _term_numbers(words.vocabulary, terms)[words.ids]
+    has_any = np.bincount(words.rows[found >= 0], minlength=len(texts)).astype(bool)[words.rows]
+    found = found[has_any]
+    return _tally(words.rows[has_any], np.stack([found, np.full_like(found, len(terms))]), len(terms) + 1)
+
+
+def _term_numbers(vocabulary: pa.Array, terms: pa.Array) -> np.ndarray:
+    """The term that each word begins with, or -1. The shortest beginning rules out nearly all words."""
+    hopeful = pc.indices_nonzero(pc.is_in(*(_beginnings(each, TERM_LENGTHS[:1]) for each in (vocabulary, terms))))
+    found = pc.index_in(_beginnings(vocabulary.take(hopeful), TERM_LENGTHS), terms).fill_null(-1).to_numpy()
+    numbers = np.full(len(vocabulary), -1)
+    numbers[hopeful.to_numpy()] = found.reshape(len(TERM_LENGTHS), -1).max(axis=0)
+    return numbers
 
 
 def _tally(rows: np.ndarray, terms: np.ndarray, n_terms: int) -> SparseVectors:
