@@ -43,7 +43,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int = SHARD_BYTES, key: str = "d
     )
     directory = build_directory(materialize(hashed.drop("row"), "sizes"), limit_bytes)
     placed = _in_buckets(hashed, directory)
-    name = F.concat(F.lit("h"), F.substr(F.bin("bucket"), F.lit(2)))
+    name = _name_of(F.col("bucket"))
     if directory.where(F.isnotnull("rows_per_shard")).isEmpty():
         return placed.select("row.*", name.alias("shard"))
 
@@ -62,6 +62,13 @@ def write_shards(docs: DataFrame, folder: str, limit_bytes: int = SHARD_BYTES, k
     return spark.read.schema(sharded.schema).parquet(folder)
 
 
+def rows_with_key(shards: DataFrame, value: object, key: str = "doc_id") -> DataFrame:
+    """The rows of written shards that have this key, or a null one for None. Only its own bucket's files are read."""
+    wanted = F.lit(value).cast(shards.schema[key].dataType)
+    is_its_bucket = _name_of(key_hash(wanted)).startswith(F.substring_index("shard", "-", 1))
+    return shards.where(is_its_bucket & F.equal_null(key, wanted))
+
+
 def key_hash(key: Column) -> Column:
     """The deepest bucket that a key could be in."""
     return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS) + (1 << HASH_BITS)
@@ -134,5 +141,9 @@ def _in_buckets(hashed: DataFrame, directory: DataFrame) -> DataFrame:
     return candidates.where(_ancestor("hash", f"{HASH_BITS} - depth") == F.col("bucket"))
 
 
+def _name_of(bucket: Column) -> Column:
+    return F.concat(F.lit("h"), F.substr(F.bin(bucket), F.lit(2)))
+
+
 def _ancestor(bucket: str, levels: int | str) -> Column:
     return F.expr(f"shiftright({bucket}, {levels})")

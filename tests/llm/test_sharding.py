@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefmatch.llm import queries
-from prefmatch.llm.sharding import assign_shards, key_hash, write_shards
+from prefmatch.llm.sharding import assign_shards, key_hash, rows_with_key, write_shards
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents
+from tests.plans import named
 
 LIMIT = 1000
 
@@ -65,3 +66,12 @@ def test_sample_documents_are_all_read_back(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents")
     expected = docs.select("doc_id", F.octet_length("text").cast("long").alias("bytes"))
     assert_same_rows(queries.shard_documents(spark, small_dir).select("doc_id", "bytes"), expected)
+
+
+def test_a_key_leads_to_its_own_files_only(spark, tmp_path):
+    docs = documents(spark, [(n, "ten bytes.") for n in [*range(100), *[None] * 25]])
+    shards = write_shards(docs, f"{tmp_path}/shards", limit_bytes=100)
+    for value, n_rows, n_files in ((7, 1, 1), (None, 25, 3)):
+        found = rows_with_key(shards, value)
+        assert [row.doc_id for row in found.collect()] == [value] * n_rows
+        assert [scan.selectedPartitions().totalNumberOfFiles() for scan in named(found, "Scan")] == [n_files]
