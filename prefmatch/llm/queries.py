@@ -50,6 +50,18 @@ def with_piece_ids(docs: DataFrame) -> DataFrame:
     return encode(docs, load_model()).withColumn("n_pieces", F.size("ids").cast("bigint"))
 
 
+def write_document_shards(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write the documents as shards of bounded size."""
+    return sharding.write_shards(read_table(spark, folder, "documents"), output)
+
+
+def write_page_archive(spark: SparkSession, folder: str, output: str) -> Archive:
+    """Write the pages to a content-addressed WARC archive."""
+    archive = Archive(spark, output)
+    archive.write_pages(read_table(spark, folder, "pages"), CRAWL_TIME)
+    return archive
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words and copies of each document the mix takes."""
     return source_mix(read_table(spark, folder, "documents")).decisions()
@@ -65,7 +77,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards, and read back each one's bytes, its shard and that shard's bytes."""
-    written = sharding.write_shards(read_table(spark, folder, "documents"), f"{working_folder(spark, 'shards')}/rows")
+    written = write_document_shards(spark, folder, f"{working_folder(spark, 'shards')}/rows")
     size = F.octet_length(whole_text()).cast("bigint").alias("bytes")
     placed = materialize(written.select("doc_id", size, "shard"), "placed")
     return lookup(placed, placed.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")), ["shard"])
@@ -81,9 +93,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages to a content-addressed WARC archive, and list them from its rebuilt records."""
-    archive = Archive(spark, working_folder(spark, "archive"))
-    archive.write_pages(read_table(spark, folder, "pages"), CRAWL_TIME)
-    return archive.page_index()
+    return write_page_archive(spark, folder, working_folder(spark, "archive")).page_index()
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
