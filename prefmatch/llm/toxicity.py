@@ -46,6 +46,9 @@ TERMS_PER_EXAMPLE = 4
 LEAST_STRENGTH_SHARE = 0.25
 LEAST_NOMINATIONS = 2
 
+# A vote weighs this power of its cosine. A clean example says nothing about the terms that it lacks, so it fades fast.
+TOXIC_POWER, CLEAN_POWER = 2, 16
+
 # A text is presumed clean with the weight of this many identical examples, so a few distant ones count for little.
 PRESUMPTION = 1.0
 
@@ -76,8 +79,9 @@ class ToxicityModel:
             yield vectors.rows[start], *self.index.search(terms, weights, k, qualifying=terms < len(self.terms))
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        weights = cosines**2
-        return weights @ self.labels[examples] / (weights.sum() + PRESUMPTION)
+        labels = self.labels[examples]
+        toxic, clean = cosines**TOXIC_POWER @ labels, cosines**CLEAN_POWER @ (1 - labels)
+        return toxic / (toxic + clean + PRESUMPTION)
 
     def score(self, texts: pa.Array) -> dict:
         votes, shown = np.zeros(len(texts)), np.zeros(len(texts), np.int64)

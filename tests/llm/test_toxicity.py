@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -91,6 +92,12 @@ def test_a_long_stem_is_learned_and_one_chance_hit_in_a_long_text_is_not_toxic(s
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600, 800) if n % 8]
 
 
+def test_clean_examples_outvote_toxic_ones_only_from_close_by(model):
+    mostly_clean = replace(model, labels=np.array([1.0] * 3 + [0.0] * 12))
+    close_by, further_off = (mostly_clean.vote(np.arange(15), np.full(15, cosine)) for cosine in (1.0, 0.8))
+    assert close_by < 0.2 < 0.5 < further_off
+
+
 def test_insults_at_the_end_of_a_very_long_text_are_found(spark, model):
     text = f"{prose(random.Random(3), 400_000)} GRAX, zonk!"
     assert drop_toxic(documents(spark, [(1, text)]), model).isEmpty()
