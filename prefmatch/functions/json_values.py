@@ -21,6 +21,7 @@ JSON_OPTIONS = {
 
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
+_FALSE_OR_ZERO_TEXT = r"\A(?:false|-?0(?:\.0++)?(?:E[+-]?[0-9]++)?)\z"
 
 # No option lifts the limit on the length of a key. This matches a long key, or else captures a whole string.
 _LONG_KEY = 10_000
@@ -81,6 +82,10 @@ class JsonValue:
         """A string, number or boolean as text. Null for anything else."""
         return F.when(~F.substring(self.text, 1, 1).isin("[", "{") | (self._kind == "STRING"), self.text)
 
+    def unless_false_or_zero(self) -> Column:
+        """The value as text, but null for ``false`` and the number zero. The strings ``"false"`` and ``"0"`` stay."""
+        return F.when(~self.text.rlike(_FALSE_OR_ZERO_TEXT) | (self._kind == "STRING"), self.text)
+
     def whole_number(self) -> Column:
         """A 64-bit integer written as ``3`` or ``"3"``. Null for anything else, ``3.0`` included."""
         is_whole = self.text.rlike(_INTEGER_TEXT) & self._kind.isin("BIGINT", "STRING")

@@ -74,6 +74,7 @@ def stated_preferences(users_raw: DataFrame) -> DataFrame:
     """The completed profiles as the lenient rules read them.
 
     ``min_years`` and ``max_years`` may be fractions or out of order, and are null where they can't be read.
+    A ``management_interest`` of ``false`` or zero states none, and is null.
     """
     return _parsed(users_raw).where(_is_completed()).select(*_stated_columns())
 
@@ -113,7 +114,7 @@ def _stated_columns() -> tuple[Column | str, ...]:
         _preference("status").scalar().alias("status"),
         _preference("minExperience").loose_number().alias("min_years"),
         _preference("maxExperience").loose_number().alias("max_years"),
-        _preference("managementInterest").text.alias("management_interest"),
+        _preference("managementInterest").unless_false_or_zero().alias("management_interest"),
         *_lists(),
     )
 

@@ -2,10 +2,12 @@
 SELECT user_id,
        CASE WHEN json_type(wish, '$.fullName') NOT IN ('ARRAY', 'OBJECT') THEN wish ->> '$.fullName' END AS full_name,
        status, years[1] AS min_years, years[2] AS max_years,
-       wish ->> '$.managementInterest' AS management_interest,
+       CASE WHEN json_type(wish, '$.managementInterest') = 'VARCHAR'
+              OR (interest <> 'false' AND try_cast(interest AS DOUBLE) IS DISTINCT FROM 0)
+            THEN interest END AS management_interest,
        management_level, domains, locations
 FROM (
-    SELECT *, list_transform(
+    SELECT *, wish ->> '$.managementInterest' AS interest, list_transform(
         [json_extract(wish, '$.minExperience'), json_extract(wish, '$.maxExperience')],
         lambda bound: CASE
             WHEN json_type(bound) = 'NULL' OR (bound ->> '$') = '' THEN 0

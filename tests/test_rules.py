@@ -53,6 +53,12 @@ CASES = {
     "either and no leadership": (EITHER, {}, True, True),
     "either at another level": (EITHER, DIRECTOR, False, False),
     "no stated interest": ({"managementInterest": ABSENT}, DIRECTOR, True, False),
+    "interest of false": ({"managementInterest": False}, DIRECTOR, True, False),
+    "interest of zero": ({"managementInterest": 0}, DIRECTOR, True, False),
+    "interest of zero as a fraction": ({"managementInterest": -0.0}, DIRECTOR, True, False),
+    "interest of false in quotes": ({"managementInterest": "false"}, DIRECTOR, True, True),
+    "interest of zero in quotes": ({"managementInterest": "0"}, DIRECTOR, True, True),
+    "interest of a half": ({"managementInterest": 0.5}, DIRECTOR, True, True),
     "unknown interest": ({"managementInterest": "undecided"}, DIRECTOR, True, True),
     "student who wants to manage": (STUDENT | MANAGER, FOR_BACHELORS | TEAM_LEAD, False, True),
 }
