@@ -68,9 +68,11 @@ def lenient_matches(profiles: DataFrame, postings: DataFrame) -> DataFrame:
     return overlap_join(profiles, job_side(postings), RULES).select(*MATCH_COLUMNS)
 
 
-def match_distinct_postings(profiles: DataFrame, postings: DataFrame) -> DataFrame:
+def match_distinct_postings(profiles: DataFrame, postings: DataFrame, *also: str) -> DataFrame:
     """``lenient_matches`` and the user's status, with copies of a posting left out.
 
     A match can still occur twice, through two versions of a posting that differ only in their requirements.
+    ``also`` names further columns of either side to keep.
     """
-    return overlap_join(profiles, job_side(postings), RULES, keep_copies=False).select(*MATCH_COLUMNS, "status")
+    pairs = overlap_join(profiles, job_side(postings), RULES, keep_copies=False)
+    return pairs.select(*MATCH_COLUMNS, "status", *also)

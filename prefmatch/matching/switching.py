@@ -22,25 +22,39 @@ FEW_ADDRESSES = 8
 def lenient_due_matches(
     matches: DataFrame, jobs_clean: DataFrame, history: DataFrame, as_of: date, cooldowns: Cooldowns = COOLDOWNS
 ) -> DataFrame:
-    """The distinct lenient matches that are due, counting the sends of every cleaned job at the same address.
+    """The distinct lenient matches that are due, counting the sends of every cleaned job at the same address."""
+    dated = _join_sends_by("job_url", matches, jobs_clean, history)
+    return dated.where(is_due(as_of, cooldowns)).select(*matches.columns).distinct()
 
-    Each link between a job id and an address is followed from its less crowded end. Usually the id's sends
-    are copied to the address. For an id with very many addresses that would multiply the log, so there the
-    matches at the address look the id's sends up instead.
-    """
-    links = materialize(_address_links(jobs_clean), "address-links")
-    plain_links, crowded_links = (links.where(F.col("crowded") == flag).drop("crowded") for flag in (False, True))
-    sends = history.where(F.isnotnull("sent_timestamp"))
-    sends_by_address = lookup(sends, plain_links, ["job_id"], "inner")
-    if not crowded_links.isEmpty():
-        matches = materialize(matches, "lenient-matches")
-        asked = balanced_join(matches.select("user_id", "job_url").distinct(), crowded_links, ["job_url"])
-        latest = sends.groupBy(*PAIR).agg(F.max("sent_timestamp").alias("sent_timestamp"))
-        sends_by_address = sends_by_address.unionByName(asked.join(latest, list(PAIR)))
 
-    last_sent = sends_by_address.groupBy("user_id", "job_url").agg(F.max("sent_timestamp").alias("last_sent"))
-    dated = matches.join(last_sent, ["user_id", "job_url"], "left")
-    return dated.where(is_due(as_of, cooldowns)).select(*matches.columns).distinct()
+def due_once_per_group(
+    profiles: DataFrame,
+    postings: DataFrame,
+    groups: DataFrame,
+    jobs_clean: DataFrame,
+    history: DataFrame,
+    as_of: date,
+    cooldowns: Cooldowns = COOLDOWNS,
+) -> DataFrame:
+    """The due lenient matches with reposts folded: one row per user and group of ``posting_groups``.
+
+    A send under any address of a group holds all of it back, whether or not that posting matches the user.
+    ``postings`` counts the group's pages that do match, and the smallest of them is shown. A posting without a page
+    is in no group and is left out. Groups are attached before matching, while there is only one row per posting.
+    """
+    pages = groups.select(F.col("source_url").alias("job_id"), "group_id")
+    grouped = materialize(lookup(postings, pages, ["job_id"], "inner"), "grouped-postings")
+    # Pages that share an address share their group, so this has one row per address.
+    addresses = grouped.where(F.col("job_url") != "").select("job_url", "group_id").distinct()
+    shown = ("job_id", "job_title", "job_url", "status")
+    folded = (
+        match_distinct_postings(profiles, grouped, "group_id")
+        .groupBy("user_id", "group_id")
+        .agg(F.min(F.struct(*shown)).alias("shown"), F.count_distinct("job_id").alias("postings"))
+        .select("user_id", "group_id", "shown.*", "postings")
+    )
+    listed = lookup(jobs_clean, addresses, ["job_url"], "inner")
+    return _join_sends_by("group_id", folded, listed, history).where(is_due(as_of, cooldowns))
 
 
 def rule_set_disagreement(
@@ -61,11 +75,32 @@ def rule_set_disagreement(
     )
 
 
-def _address_links(jobs_clean: DataFrame) -> DataFrame:
+def _join_sends_by(address: str, matches: DataFrame, jobs: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``last_sent``: the user's latest send of any of the jobs that share the match's ``address`` column.
+
+    Each link between a job id and an address is followed from its less crowded end. Usually the id's sends
+    are copied to the address. For an id with very many addresses that would multiply the log, so there the
+    matches at the address look the id's sends up instead.
+    """
+    links = materialize(_address_links(jobs, address), "address-links")
+    plain_links, crowded_links = (links.where(F.col("crowded") == flag).drop("crowded") for flag in (False, True))
+    sends = history.where(F.isnotnull("sent_timestamp"))
+    sends_by_address = lookup(sends, plain_links, ["job_id"], "inner")
+    if not crowded_links.isEmpty():
+        matches = materialize(matches, "lenient-matches")
+        asked = balanced_join(matches.select("user_id", address).distinct(), crowded_links, [address])
+        latest = sends.groupBy(*PAIR).agg(F.max("sent_timestamp").alias("sent_timestamp"))
+        sends_by_address = sends_by_address.unionByName(asked.join(latest, list(PAIR)))
+
+    last_sent = sends_by_address.groupBy("user_id", address).agg(F.max("sent_timestamp").alias("last_sent"))
+    return matches.join(last_sent, ["user_id", address], "left")
+
+
+def _address_links(jobs: DataFrame, address: str) -> DataFrame:
     """The distinct ids and addresses of the jobs. A link is ``crowded`` if its id is the busier end."""
-    links = jobs_clean.where(F.isnotnull("job_id") & (F.col("job_url") != "")).select("job_id", "job_url").distinct()
+    links = jobs.where(F.isnotnull("job_id") & (F.col(address) != "")).select("job_id", address).distinct()
     counted = links
-    for end, others in (("job_id", "addresses"), ("job_url", "ids")):
+    for end, others in (("job_id", "addresses"), (address, "ids")):
         busy = links.groupBy(end).agg(F.count("*").alias(others)).where(F.col(others) > FEW_ADDRESSES)
         counted = lookup(counted, busy, [end]).fillna({others: 0})
-    return counted.select("job_id", "job_url", (F.col("addresses") > F.col("ids")).alias("crowded"))
+    return counted.select("job_id", address, (F.col("addresses") > F.col("ids")).alias("crowded"))

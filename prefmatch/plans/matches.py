@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prefmatch.matching import changes, cooldown, lenient, strict, switching
+from prefmatch.matching import changes, cooldown, lenient, reposts, strict, switching
 from prefmatch.plans.inputs import DEFAULT_DATE, Inputs
 
 
@@ -63,6 +63,13 @@ def lenient_due_matches(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     return switching.lenient_due_matches(matches, data.jobs_clean, data.match_history, as_of)
 
 
+def due_once_per_group(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
+    """The due lenient matches with reposts folded, so that a user hears of a job once under all its addresses."""
+    data = Inputs(spark, data_dir)
+    profiles, postings, groups = data.profiles(), data.postings(), reposts.posting_groups(data.jobs_raw)
+    return switching.due_once_per_group(profiles, postings, groups, data.jobs_clean, data.match_history, as_of)
+
+
 def rule_set_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and jobs that only one of the two rule sets pairs."""
     data = Inputs(spark, data_dir)
