@@ -47,6 +47,12 @@ class Run:
         """The run that is known by its time."""
         return cls(stores, f"{in_utc(run_time):%Y%m%dT%H%M%S-%f}")
 
+    @classmethod
+    def unlogged(cls, stores: Stores) -> "Run | None":
+        """The latest staged run, if the log has no sends of it: it stopped early, or had nothing to send."""
+        label = stores.outbox.last_label()
+        return cls(stores, label) if label and not stores.history.has(label) else None
+
     def is_staged(self) -> bool:
         return self.stores.outbox.has(self.label)
 
@@ -57,9 +63,8 @@ class Run:
 
     def stage(self, matches: DataFrame, run_time: datetime, cooldowns: Cooldowns = COOLDOWNS) -> None:
         """Save the matches that are due. The run before is finished first, so that its sends count."""
-        previous = self.stores.outbox.last_label()
-        if previous not in (None, self.label) and not self.stores.history.has(previous):
-            Run(self.stores, previous).deliver()
+        if (previous := Run.unlogged(self.stores)) and previous.label != self.label:
+            previous.deliver()
         with self.step("find the due matches"):
             sends = self.stores.read_sends(self.stores.history)
             due = due_matches(matches, sends, in_utc(run_time).date(), cooldowns)
@@ -79,12 +84,12 @@ class Run:
     def store_matches(self) -> None:
         with self.step("store the matches"):
             if self._counts.synced:
-                self.stores.matches.merge(matched_job_records(self._sendable), self.label)
+                self.stores.matches.merge(matched_job_records(self.sendable), self.label)
 
     def log_sends(self) -> None:
         with self.step("log the sends"):
             if self._counts.synced:
-                self.stores.history.append(history_records(self._sendable), self.label)
+                self.stores.history.append(history_records(self.sendable), self.label)
 
     def report(self) -> DataFrame:
         """One row: what the run wrote, and the sizes of both stores as read back."""
@@ -107,12 +112,13 @@ class Run:
             raise CycleFailed(self.label, name) from error
 
     @property
-    def _due(self) -> DataFrame:
-        return self.stores.outbox.written(self.label)
+    def sendable(self) -> DataFrame:
+        """The staged rows that have a job id, and so go to both stores."""
+        return self._due.where(F.isnotnull("job_id"))
 
     @property
-    def _sendable(self) -> DataFrame:
-        return self._due.where(F.isnotnull("job_id"))
+    def _due(self) -> DataFrame:
+        return self.stores.outbox.written(self.label)
 
     @cached_property
     def _counts(self) -> Row:

@@ -9,10 +9,15 @@ from prefmatch.delivery import cycle
 from prefmatch.delivery.stores import Stores
 from prefmatch.matching import cooldown
 from prefmatch.plans.inputs import DEFAULT_DATE, DEFAULT_TIME, Inputs
+from prefmatch.sources.folders import working_folder
+from prefmatch.streaming.incremental import IncrementalCycles
 
 # A run now, one later the same day, and one as each of the two cooldowns ends.
 SCHEDULE = (timedelta(0), timedelta(hours=6), timedelta(days=4), timedelta(days=15))
 
+# A week in operation, with a run every two or three days.
+WEEK = (timedelta(0), timedelta(days=2), timedelta(days=4), timedelta(days=7))
+
 
 def run_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_DATE) -> DataFrame:
     """How many rows a run would sync and how many it would reject, without writing anything."""
@@ -35,6 +40,17 @@ def scheduled_cycles(
     return cycle.run_schedule(data.users_raw, data.jobs_clean, Stores.working_copy(data), run_times)
 
 
+def incremental_cycles(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_TIME, schedule: Sequence[timedelta] = WEEK
+) -> DataFrame:
+    """What a week of runs sends when they follow the profile changes and keep a table of last sends."""
+    data = Inputs(spark, data_dir)
+    job = IncrementalCycles(data.users_raw, Stores.working_copy(data), working_folder(spark, "incremental"))
+    for delay in sorted(schedule):
+        job.run(data.profile_changes, data.jobs_clean, run_time + delay)
+    return job.sends()
+
+
 def upsert_matched_jobs(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_TIME) -> DataFrame:
     """The stored matches after a run's due pairs are merged in. Users' notes and all other rows stay."""
     run = _staged_run(Inputs(spark, data_dir), run_time)
