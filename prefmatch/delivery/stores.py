@@ -29,6 +29,7 @@ class Stores:
     outbox: Table
     rejected_matches: Table
     rejected_profiles: Table
+    rejected_sends: Table
     read_sends: Callable[[Table], DataFrame] = Table.read
 
     @classmethod
@@ -48,6 +49,7 @@ class Stores:
             outbox=Table(spark, f"{runs_folder}/outbox", DUE_ROWS),
             rejected_matches=Table(spark, f"{runs_folder}/rejected_matches", DUE_ROWS),
             rejected_profiles=Table(spark, f"{runs_folder}/rejected_profiles", REJECTED_PROFILES),
+            rejected_sends=Table(spark, f"{runs_folder}/rejected_sends", schemas.LEGACY_HISTORY),
         )
 
     @classmethod

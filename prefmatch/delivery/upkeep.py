@@ -29,24 +29,30 @@ def compact_history(history: DataFrame, as_of: date, target: str, cooldowns: Coo
     return history.sparkSession.read.schema(compact.schema).parquet(target)
 
 
-def migrate_legacy_history(history: DataFrame, legacy: DataFrame, target: str, quarantine: str) -> DataFrame:
-    """Write the history and the legacy sends that it lacks to a new folder, each row with its ``origin``.
-
-    Legacy rows without a job id go to the new folder ``quarantine``. Current rows all stay, repeats included.
-    """
-    legacy.where(F.isnull("job_id")).write.parquet(quarantine)
+def missing_legacy_sends(history: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Each distinct legacy send that has a job id and that the history lacks. Null times equal each other."""
     older = legacy.where(F.isnotnull("job_id")).withColumn("job_id", F.col("job_id").cast("string"))
 
     # The two logs can only agree on sends from the time when the old one was still written.
     legacy_end = legacy.agg(F.max("sent_timestamp")).scalar()
     overlap = history.where(F.isnull("sent_timestamp") | (F.col("sent_timestamp") <= legacy_end))
-    missing = (
+    return (
         older.select(*SEND, F.lit(False).alias("is_current"))
         .union(overlap.select(*SEND, F.lit(True)))
         .groupBy(*SEND)
         .agg(F.bool_or("is_current").alias("is_current"))
         .where(~F.col("is_current"))
+        .select(*SEND)
     )
+
+
+def migrate_legacy_history(history: DataFrame, legacy: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Write the history and the legacy sends that it lacks to a new folder, each row with its ``origin``.
+
+    Legacy rows without a job id go to the new folder ``quarantine``. Current rows all stay, repeats included.
+    """
+    legacy.where(F.isnull("job_id")).write.parquet(quarantine)
+    missing = missing_legacy_sends(history, legacy)
     merged = history.select(*SEND, F.lit("current").alias("origin")).union(missing.select(*SEND, F.lit("legacy")))
     merged.write.parquet(target)
     return history.sparkSession.read.schema(merged.schema).parquet(target)

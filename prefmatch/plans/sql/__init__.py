@@ -25,7 +25,8 @@ def statement(name: str) -> str:
 def standalone(query: str) -> str:
     """A query with all the files that it builds on put in front of it."""
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in _needed_by(query).items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
+    whole = f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
+    return _INCLUDE.sub(lambda line: statement(line[1]), whole)
 
 
 def _needed_by(query: str) -> dict[str, str]:
@@ -38,5 +39,4 @@ def _needed_by(query: str) -> dict[str, str]:
 
 
 def _text(name: str) -> str:
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda line: statement(line[1]), text)
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
