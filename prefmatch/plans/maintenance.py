@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prefmatch.delivery import exports, upkeep
+from prefmatch.delivery import erasure, exports, upkeep
 from prefmatch.delivery.documents import DocumentSnapshot
 from prefmatch.delivery.stores import Stores
 from prefmatch.plans.inputs import DEFAULT_DATE, DEFAULT_TIME, Inputs
@@ -39,6 +39,11 @@ def repair_stored_matches(spark: SparkSession, data_dir: str, run_time: datetime
     return upkeep.repair_stored_matches(store, data.match_history, data.jobs_clean, run_time, "repair")
 
 
+def erase_removed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for each user without an account whose stored matches and logged sends were erased."""
+    return erasure.erase_removed_users(Inputs(spark, data_dir), working_folder(spark, "erasure"))
+
+
 def export_user_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches as one nested JSON document per user, newest match first."""
     target = f"{working_folder(spark, 'export')}/users"

@@ -134,8 +134,8 @@ class Table:
     def with_stored_columns(self) -> Self:
         """The same table, with any further columns that its files hold added to the schema."""
         snapshot, later = self._live_writes()
-        newest = later[-1] if later else snapshot
-        parts = [self.spark.read.parquet(newest.path)] if newest else self._adopted()
+        parts = [self.spark.read.parquet(snapshot.path)] if snapshot else self._adopted()
+        parts += [self.spark.read.parquet(write.path) for write in later[-1:]]
         stored = (field for part in parts for field in part.schema)
         further = {field.name: field.dataType for field in stored if field.name not in self._written_schema().names}
         return replace(self, schema=schemas.columns(self.schema, **further))
