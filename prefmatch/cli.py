@@ -11,15 +11,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from prefmatch.delivery.cycle import CycleFailed, run_cycle
+from prefmatch.delivery.erasure import erase_removed_users
 from prefmatch.delivery.stores import Stores
+from prefmatch.delivery.takeover import take_over
 from prefmatch.delivery.upkeep import repair_stored_matches
 from prefmatch.functions.times import in_utc
-from prefmatch.matching.cooldown import COOLDOWNS
+from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns
 from prefmatch.plans.index import PLANS
 from prefmatch.plans.inputs import Inputs
 from prefmatch.session import build_session
 from prefmatch.sources import loaders, schemas
 from prefmatch.sources.tables import Table
+from prefmatch.streaming.incremental import IncrementalCycles
 from prefmatch.streaming.job import StreamJob, file_stream
 from prefmatch.streaming.matching import CheckFunnelStream, CycleStream, LenientMatchStream, ProfileMatchStream
 from prefmatch.streaming.monitoring import DailySendsStream, LastSentStream, UnloggedMatchStream
@@ -54,14 +57,33 @@ def _run(options: argparse.Namespace) -> None:
     """Run the matching cycle once, writing to the data folder's stores, and print its report."""
     data = _inputs(options)
     users, jobs = options.users or data.path("users_raw"), options.jobs or data.path("jobs_clean")
-    cooldowns = {**COOLDOWNS, **dict(options.cooldown)}
     stores = Stores.within(data)
     if options.last_sent:
         stores = replace(stores, read_sends=LastSentStream(data.spark, options.last_sent).read_sends)
-    report = run_cycle(data.spark, users, jobs, stores, options.now, cooldowns, options.format)
+    report = run_cycle(data.spark, users, jobs, stores, options.now, _cooldowns(options), options.format)
     print(json.dumps(report.first().asDict()))
 
 
+def _advance(options: argparse.Namespace) -> None:
+    """Run the cycle once on the profiles as changed so far, keeping them and the last sends for the next run."""
+    data = _inputs(options)
+    job = IncrementalCycles(data.users_raw, Stores.within(data), options.state, _cooldowns(options))
+    report = job.run(data.profile_changes, data.jobs_clean, options.now).report()
+    print(json.dumps(report.first().asDict()))
+
+
+def _takeover(options: argparse.Namespace) -> None:
+    """Adopt the data folder's stores: merge the older log, redo lost writes, run the cycle and print its report."""
+    data = _inputs(options)
+    report = take_over(data, Stores.within(data), options.now, _cooldowns(options))
+    print(json.dumps(report.first().asDict()))
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Write the stored matches and both logs anew without the users whose account is gone, and give receipts."""
+    _deliver(erase_removed_users(_inputs(options), options.target), options.output)
+
+
 def _repair(options: argparse.Namespace) -> None:
     """Write the stored matches that the log has as sent but the store lacks."""
     data = _inputs(options)
@@ -124,6 +146,10 @@ def _inputs(options: argparse.Namespace) -> Inputs:
     return Inputs(build_session(options.master), options.data)
 
 
+def _cooldowns(options: argparse.Namespace) -> Cooldowns:
+    return {**COOLDOWNS, **dict(options.cooldown)}
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -150,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"help": "the folder that holds the tables"},
         "--now": {"type": _time, "default": datetime.now(UTC), "help": "an ISO time to use instead of the clock"},
         "--output": {"help": "a new folder to write the result to, as Parquet"},
+        "--cooldown": {"type": _cooldown, "action": "append", "default": [], "metavar": "STATUS=DAYS"},
+        "--state": {"required": True, "help": "the shared folder for the job's checkpoint and tables"},
     }
 
     def command(action: Callable[[argparse.Namespace], None], *names: str) -> argparse.ArgumentParser:
@@ -159,13 +187,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(name, **shared[name])
         return subparser
 
-    run = command(_run, "data", "--now")
+    run = command(_run, "data", "--now", "--cooldown")
     run.add_argument("--users", help="the user documents, if they are not in the data folder")
     run.add_argument("--jobs", help="the cleaned jobs, if they are not in the data folder")
     run.add_argument("--format", choices=["parquet", "json"], default="parquet", help="the format of users and jobs")
-    run.add_argument("--cooldown", type=_cooldown, action="append", default=[], metavar="STATUS=DAYS")
     run.add_argument("--last-sent", metavar="STATE", help="read the last_sent stream's table instead of the whole log")
 
+    command(_advance, "data", "--state", "--now", "--cooldown")
+    command(_takeover, "data", "--now", "--cooldown")
+    command(_erase, "data", "--output").add_argument("target", help="a new folder for the three tables")
     command(_repair, "data", "--now")
     command(_snapshot, "data")
     command(_list)
@@ -176,10 +206,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="the exported files")
     load.add_argument("target", help="a new folder for the accepted and the quarantined records")
 
-    stream = command(_stream, "data", "--output")
+    stream = command(_stream, "data", "--state", "--output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", action="append", help="where files arrive, once per input; else the stores")
-    stream.add_argument("--state", required=True, help="the shared folder for the job's checkpoint and tables")
     stream.add_argument("--every", help="keep running at an interval such as '1 minute', instead of catching up once")
     stream.add_argument("--files-per-batch", type=int)
     return parser

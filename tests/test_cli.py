@@ -66,6 +66,16 @@ def test_a_stream_follows_the_log_and_a_run_reads_its_table(command, folder, tmp
     assert json.loads(report)["outcome"] == "empty"
 
 
+def test_a_deployment_is_taken_over_advanced_and_erased_from(spark, command, folder, tmp_path):
+    changes = [(1, "u", "delete", at("2030-05-02"), None), (2, "v", "create", at("2030-05-02"), profile())]
+    write_tables(tmp_path, legacy_history=[("u", 7, at("2023-10-01"))], profile_changes=changes)
+    assert json.loads(command("takeover", folder, "--now", "2030-05-01"))["history_rows"] == 2
+    report = json.loads(command("advance", folder, "--state", tmp_path / "state", "--now", "2030-06-01"))
+    assert report.items() >= {"synced": 1, "inserted": 1, "history_rows": 3}.items()
+    command("erase", folder, tmp_path / "erased", "--output", tmp_path / "receipts")
+    assert spark.read.parquet(f"{folder}/receipts").collect() == [("u", "deleted", 1, 2, 1)]
+
+
 def test_every_query_is_listed_with_its_purpose(command):
     lines = command("list").splitlines()
     assert [line.split()[0] for line in lines] == list(PLANS)
