@@ -8,6 +8,9 @@ Through it the cosine tells a single hit in a long text from many hits in a shor
 
 Each neighbour votes for its label with a weight that falls with its distance. A logistic curve, fitted to the
 votes that each example gets from the others, turns the votes into a probability (Platt, 1999).
+
+Near copies of one text are no independent proof that its words matter. So a group of them counts as one example in
+choosing the terms and in fitting the curve. Its members share that count, and each can still be a neighbour.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from prefmatch.llm.batches import as_lists, in_small_batches, letter_words, per_text, run_starts, slices
 from prefmatch.llm.block_max import BlockMaxIndex, SparseVectors
 from prefmatch.llm.columns import all_columns, whole_text, with_fields
+from prefmatch.llm.near_duplicates import Similarity, find_near_duplicates
 from prefmatch.sources.folders import materialize
 
 THRESHOLD = 0.3
@@ -35,6 +39,10 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 MAX_POSTINGS = 2_000_000
 
+# Examples are compared by pairs of words, since a few edits change most of the longer shingles of a short text.
+# The original may have no label, and two copies that are 80 percent like it may be only 60 percent like each other.
+NEAR_COPIES = Similarity(shingle_words=2, percent=60)
+
 # A term's lift is how far its toxic share, less this many standard errors, lies from the overall share towards 1.
 STANDARD_ERRORS = 2.0
 
@@ -113,8 +121,9 @@ def fit_toxicity(
     The examples are a sample, by hash, of at most ``max_examples`` labelled documents with at most ``max_postings``
     terms between them. Document frequencies are counted over all documents, labelled or not. Null ids and null
     labels teach nothing. Equal texts are one example, under the smallest id, and labels that disagree are averaged.
+    Near copies stay separate examples, and those with the same label share the weight of one.
     """
-    examples = _sample_examples(docs, labels, max_examples)
+    examples = _weighted(_sample_examples(docs, labels, max_examples))
     terms = _nominated(examples, _telling_terms(examples, max_terms))
     idf = _inverse_frequencies(docs, terms)
 
@@ -164,6 +173,20 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return materialize(in_small_batches(distinct), "examples")
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add whether each example ``is_toxic``, its ``group`` of near copies, and its ``weight``.
+
+    The toxic members of a group weigh 1 together, and so do the clean ones. An insult added to a much copied clean
+    text is thus not drowned by the copies.
+    """
+    examples = examples.withColumn("is_toxic", F.col("toxic") >= 0.5)
+    groups = find_near_duplicates(examples, NEAR_COPIES).select("doc_id", F.col("component_id").alias("group"))
+    members = examples.select("doc_id", "is_toxic").join(groups.distinct(), "doc_id")
+    shares = members.groupBy("group", "is_toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = materialize(members.join(F.broadcast(shares), ["group", "is_toxic"]).distinct(), "weights")
+    return examples.join(F.broadcast(weights), ["doc_id", "is_toxic"])
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[Row]:
     """Each ``term`` with enough ``lift``, by falling ``strength``: the log-likelihood ratio of its toxic share."""
 
@@ -173,12 +196,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[Row]:
             beginnings = _beginnings(words.vocabulary, TERM_LENGTHS).dictionary_encode()
             terms, numbers = beginnings.dictionary, beginnings.indices.fill_null(-1).to_numpy()
             found = _tally(words.rows, numbers.reshape(len(TERM_LENGTHS), -1)[:, words.ids], len(terms))
-            frequencies = _damped(found.weights)
+            frequencies = _damped(found.weights) * part["weight"].to_numpy()[found.rows]
             weights = {"n": frequencies, "toxic": frequencies * part["toxic"].to_numpy()[found.rows]}
             sums = {name: np.bincount(found.terms, each, len(terms)).astype(float) for name, each in weights.items()}
             yield pa.record_batch({"term": terms, **sums})
 
-    overall = examples.agg(F.avg("toxic")).first()[0] or 0.0
+    overall = examples.agg(F.sum(F.col("weight") * F.col("toxic")) / F.sum("weight")).first()[0] or 0.0
     if not 0 < overall < 1:
         return []
     n, toxic, z = F.col("n"), F.col("toxic"), STANDARD_ERRORS
@@ -214,7 +237,7 @@ def _nominated(examples: DataFrame, telling: list[Row]) -> pa.Array:
     """The terms that are among the most telling of several toxic examples.
 
     A word that is only by chance confined to toxic texts is outshone in them by the words that made them toxic.
-    Near copies of one toxic text make all its rare words look telling, but they only ever nominate the same few.
+    A group of near copies nominates a term once, however many of its members do.
     """
     terms = pa.array([each.term for each in telling], pa.string())
     # The last entries are those of the empty term, which is never nominated.
@@ -228,8 +251,8 @@ def _nominated(examples: DataFrame, telling: list[Row]) -> pa.Array:
         leading &= strength >= LEAST_STRENGTH_SHARE * strength[best]
         return {"terms": as_lists(found.terms[leading], np.bincount(found.rows[leading], minlength=len(texts)))}
 
-    nominations = with_fields(examples.where("toxic >= 0.5"), per_text(nominate, "terms array<long>"))
-    tallies = nominations.select(F.explode("terms").alias("term")).groupBy("term").count()
+    nominations = with_fields(examples.where("is_toxic"), per_text(nominate, "terms array<long>"))
+    tallies = nominations.select("group", F.explode("terms").alias("term")).distinct().groupBy("term").count()
     chosen = tallies.where(F.col("count") >= LEAST_NOMINATIONS)
     return terms.take(pa.array(sorted(row.term for row in chosen.collect()), pa.int64()))
 
@@ -255,10 +278,11 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
             for row, found, cosines in model.nearest(part["text"], model.neighbours + 1):
                 others = np.flatnonzero(model.example_ids[found] != ids[row])[: model.neighbours]
                 votes[row] = model.vote(found[others], cosines[others])
-            yield pa.record_batch({"vote": votes.round(2), "toxic": part["toxic"]})
+            yield pa.record_batch({"vote": votes.round(2), "toxic": part["toxic"], "weight": part["weight"]})
 
-    voted = examples.mapInArrow(vote_without_self, "vote double, toxic double")
-    histogram = sorted(voted.groupBy("vote").agg(F.count("*"), F.sum("toxic")).collect())
+    voted = examples.mapInArrow(vote_without_self, "vote double, toxic double, weight double")
+    totals = (F.round(F.sum(each), 6) for each in (F.col("weight"), F.col("weight") * F.col("toxic")))
+    histogram = sorted(voted.groupBy("vote").agg(*totals).collect())
     votes, n, toxic = np.array(histogram, float).reshape(-1, 3).T
     if not toxic.any():
         return replace(model, intercept=-np.inf)

@@ -92,6 +92,30 @@ def test_a_long_stem_is_learned_and_one_chance_hit_in_a_long_text_is_not_toxic(s
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600, 800) if n % 8]
 
 
+@pytest.mark.parametrize("insults", [INSULTS[:2], ()], ids=["with known insults", "without"])
+def test_toxic_near_copies_with_a_third_of_the_labels_count_once(spark, insults):
+    dice = random.Random(6)
+    ordinary = [prose(dice, 1, ("dela", "wino", "pesh", "lurt", "hamo")) for _ in range(100)]
+
+    def text(n: int) -> str:
+        """All have some ordinary words of the copied text, and every tenth has one of the made-up insults."""
+        insult = [INSULTS[n // 10 % len(INSULTS)]] * 3 * (n % 10 == 0)
+        return " ".join([prose(dice, 60), *dice.sample(ordinary, 8), *insult])
+
+    def near_copy(n: int) -> str:
+        """Five words differ from the original, which is not among the documents."""
+        edited = dice.sample(range(len(ordinary)), 5)
+        return " ".join([*(str(n) if place in edited else word for place, word in enumerate(ordinary)), *insults])
+
+    copies = [(n, near_copy(n)) for n in range(600, 800)]
+    docs = documents(spark, [*((n, text(n)) for n in range(600)), *copies])
+    labels = [(n, int(n % 10 == 0)) for n in range(400)] + [(n, 1) for n, _ in copies]
+    model = fit_toxicity(docs, frame(spark, LABELS, labels))
+    kept = drop_toxic(docs.where("doc_id between 400 and 599"), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(400, 600) if n % 10]
+    assert set(model.terms.to_pylist()) == {f"{insult} " for insult in INSULTS}
+
+
 def test_clean_examples_outvote_toxic_ones_only_from_close_by(model):
     mostly_clean = replace(model, labels=np.array([1.0] * 3 + [0.0] * 12))
     close_by, further_off = (mostly_clean.vote(np.arange(15), np.full(15, cosine)) for cosine in (1.0, 0.8))
