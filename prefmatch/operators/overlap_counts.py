@@ -134,8 +134,11 @@ def _term_columns(key: str, values: str, tags: str) -> dict[str, Column]:
 
 
 def _met(asks: DataFrame, sums: DataFrame) -> DataFrame:
-    """Join on the keys and on the user traits that the sums have been worked out for. Traits may be null."""
-    return lookup(asks, sums, [name for name in asks.columns if name in sums.columns], "inner")
+    """Join on the keys and on the user traits that the sums have been worked out for. Traits may be null.
+
+    Spark would judge either side by the small files that its many terms come from, and broadcast it.
+    """
+    return lookup(asks, sums.hint("merge"), [name for name in asks.columns if name in sums.columns], "inner")
 
 
 def _unique(*names: Iterable[str]) -> list[str]:
