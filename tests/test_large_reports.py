@@ -19,6 +19,7 @@ def data_dir(tmp_path) -> str:
         diagnostics.match_funnel,
         diagnostics.rule_relaxation_gains,
         diagnostics.strict_funnel,
+        diagnostics.unmatched_users,
     ],
 )
 def test_the_terms_of_small_files_are_not_broadcast_unmeasured(spark, data_dir, plan):
