@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from prefmatch.functions.lists import value_set
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, is_due, last_sent
 from prefmatch.matching.taxonomy import Taxonomy
-from prefmatch.operators.joins import lookup
+from prefmatch.operators.joins import balanced_join
 from prefmatch.operators.totals import add_up, grid
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import BEGINNER, EXPERIENCED, PAIR, STUDENT
@@ -53,19 +53,17 @@ def due_by_category(due: DataFrame, jobs_clean: DataFrame, taxonomy: Taxonomy) -
     """The distinct due pairs, users and jobs per domain, per category and in all.
 
     A job can be in several domains, so the subtotals are not sums. Each job is given the set of headings that
-    it falls under, which the size of the catalog bounds, and counts once under each.
+    it falls under, which the size of the catalog bounds, and counts once under each. That multiplies a job's pairs
+    after the join, where adaptive execution does not see it, so those of a popular job are spread over the tasks.
     """
     pairs = materialize(due.select(*PAIR).dropna().distinct(), "due-pairs")
-    headings = _job_headings(jobs_clean, taxonomy)
-
-    def under_headings(rows: DataFrame) -> DataFrame:
-        return lookup(rows, headings, ["job_id"], "inner").select(*rows.columns, F.inline("headings"))
-
-    per_job = pairs.groupBy("job_id").agg(F.count("*").alias("pairs"))
+    headings = materialize(_job_headings(jobs_clean, taxonomy), "headings")
+    per_job = pairs.groupBy("job_id").agg(F.count("*").alias("pairs")).join(headings.hint("merge"), "job_id")
+    per_user = balanced_join(pairs, headings, ["job_id"]).select("user_id", F.inline("headings"))
     return add_up(
         _HEADING,
-        under_headings(per_job).select(*_HEADING, "pairs", F.lit(1).alias("jobs")),
-        under_headings(pairs).groupBy(*_HEADING).agg(F.count_distinct("user_id").alias("users")),
+        per_job.select(F.inline("headings"), "pairs", F.lit(1).alias("jobs")),
+        per_user.groupBy(*_HEADING).agg(F.count_distinct("user_id").alias("users")),
         grid(due.sparkSession, grain=["total"]),
     ).select(*_HEADING, "pairs", "users", "jobs")
 

@@ -2,8 +2,12 @@
 
 import pytest
 
+from prefmatch.matching.taxonomy import Taxonomy
 from prefmatch.plans import diagnostics
-from tests.builders import job, posting, profile, write_tables
+from prefmatch.reports.market import due_by_category
+from prefmatch.sources import schemas
+from tests.builders import frame, job, posting, profile, write_tables
+from tests.comparing import rows
 from tests.plans import named, nodes
 
 
@@ -25,3 +29,18 @@ def data_dir(tmp_path) -> str:
 def test_the_terms_of_small_files_are_not_broadcast_unmeasured(spark, data_dir, plan):
     sent = (node for exchange in named(plan(spark, data_dir), "BroadcastExchange") for node in nodes(exchange))
     assert not any("_term#" in node.output().toString() for node in sent)
+
+
+def test_the_pairs_of_a_popular_job_are_spread_before_they_are_put_under_its_headings(spark, without_broadcasts):
+    catalog = {"category_no": 1, "category": "c", "entries": [{"id": name, "title": name} for name in "ab"]}
+    jobs = frame(spark, schemas.JOBS_CLEAN, [job("popular", domains=["a", "b"]), job("rare", domains=["a"])])
+    due = spark.range(1002).selectExpr("string(id % 1001) AS user_id", "IF(id < 1000, 'popular', 'rare') AS job_id")
+    report = due_by_category(due, jobs, Taxonomy.load(frame(spark, schemas.DOMAIN_CATALOG, [catalog])))
+    of_users = [join for join in named(report, "Join") if "user_id" in join.output().toString()]
+    assert of_users and all("_left_salt" in join.simpleString(9) for join in of_users)
+    assert rows(report) == {
+        ("domain", "c", "a", 1002, 1001, 2): 1,
+        ("domain", "c", "b", 1000, 1000, 1): 1,
+        ("category", "c", None, 1002, 1001, 2): 1,
+        ("total", None, None, 1002, 1001, 2): 1,
+    }
