@@ -18,6 +18,8 @@ from prefmatch.delivery.stores import Stores, history_records, matched_job_recor
 from prefmatch.functions.times import in_utc, instant
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, due_matches, join_history
 from prefmatch.matching.strict import match_distinct_jobs
+from prefmatch.operators.joins import looks_small
+from prefmatch.operators.layout import task_count
 from prefmatch.operators.totals import add_up, grid
 from prefmatch.sources import schemas
 from prefmatch.sources.folders import materialize
@@ -62,13 +64,18 @@ class Run:
             return admit_profiles(users_raw, self.stores.rejected_profiles, self.label)
 
     def stage(self, matches: DataFrame, run_time: datetime, cooldowns: Cooldowns = COOLDOWNS) -> None:
-        """Save the matches that are due. The run before is finished first, so that its sends count."""
+        """Save the matches that are due. The run before is finished first, so that its sends count.
+
+        The matches meet a large log through a shuffle by pair. They are saved that way, so no later step moves them.
+        """
         if (previous := Run.unlogged(self.stores)) and previous.label != self.label:
             previous.deliver()
         with self.step("find the due matches"):
             sends = self.stores.read_sends(self.stores.history)
-            due = due_matches(matches, sends, in_utc(run_time).date(), cooldowns)
-            self.stores.outbox.append(due.withColumn("run_time", instant(run_time)), self.label)
+            buckets = 0 if looks_small(sends) else task_count(sends.sparkSession)
+            by_pair = matches.repartition(buckets, *PAIR) if buckets else matches
+            due = due_matches(by_pair, sends, in_utc(run_time).date(), cooldowns)
+            self.stores.outbox.append(due.withColumn("run_time", instant(run_time)), self.label, buckets)
 
     def deliver(self) -> None:
         """Write the staged rows out. The log comes last: a run that is in the log is finished."""

@@ -46,7 +46,7 @@ class Stores:
         return cls(
             matches=match_store(spark, matches_folder, matches_seed).with_stored_columns(),
             history=history_store(spark, history_folder, history_seed),
-            outbox=Table(spark, f"{runs_folder}/outbox", DUE_ROWS),
+            outbox=Table(spark, f"{runs_folder}/outbox", DUE_ROWS, bucket_keys=PAIR),
             rejected_matches=Table(spark, f"{runs_folder}/rejected_matches", DUE_ROWS),
             rejected_profiles=Table(spark, f"{runs_folder}/rejected_profiles", REJECTED_PROFILES),
             rejected_sends=Table(spark, f"{runs_folder}/rejected_sends", schemas.LEGACY_HISTORY),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructField
 
 from prefmatch.functions.conditions import all_of
-from prefmatch.operators.layout import smallest_heap, task_count
+from prefmatch.operators.layout import estimated_bytes, smallest_heap, task_count
 from prefmatch.sources.folders import materialize, shared_root
 
 # The most that may be sent to every executor, in bytes of uncompressed rows. Unless this setting says
@@ -16,6 +16,9 @@ BROADCAST_LIMIT_SETTING = "spark.prefmatch.broadcastLimitBytes"
 BROADCAST_HEAP_SHARE = 1 / 32
 BROADCAST_CEILING = 128 * 1024 * 1024
 
+# Rows are assumed to take up to this many times more room in memory than in their files.
+UNPACKING = 16
+
 # A hot key is cut into pieces this many times smaller than a task's fair share, so that they even out.
 PIECES_PER_TASK = 8
 
@@ -51,6 +54,19 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have a wanted key, and perhaps others, ahead of a join on those keys.
+
+    Few keys can be broadcast, which spares the rows their shuffle. Many would only add a shuffle of their own.
+    """
+    return rows.join(wanted, list(keys), "left_semi") if looks_small(wanted) else rows
+
+
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the frame's files suggest that it could be broadcast. It costs no job, and is only a guess."""
+    return estimated_bytes(frame) * UNPACKING <= broadcast_limit(frame.sparkSession)
+
+
 def fits_broadcast(frame: DataFrame, unless: str = "false") -> bool:
     """Whether the frame's rows, measured by a Spark job, are within the broadcast limit and none meets ``unless``.
 

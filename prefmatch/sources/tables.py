@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prefmatch.operators.joins import fits_broadcast, lookup
+from prefmatch.operators.joins import fits_broadcast, looks_small, lookup, narrowed
 from prefmatch.operators.layout import task_count
 from prefmatch.sources import folders, schemas
 from prefmatch.sources.buckets import read_bucketed, write_bucketed
@@ -65,6 +65,7 @@ class Table:
     copy that costs nothing to make.
 
     A table with an ``order`` bundles its writes by itself, sorted so that filters on those columns can skip files.
+    One with ``bucket_keys`` can take a write in buckets, which ``written`` gives back ready to be joined on those keys.
     """
 
     spark: SparkSession
@@ -74,18 +75,26 @@ class Table:
     ends_before: tuple[str, ...] = ()
     required: Sequence[str] = ()
     order: Sequence[str] = ()
+    bucket_keys: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         snapshot, later = self._live_writes()
         return self._base(snapshot).union(self._scan(later, self.schema))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add the rows, unless a write with this label is complete already."""
+    def append(self, rows: DataFrame, label: str, buckets: int = 0) -> None:
+        """Add the rows, unless a write with this label is complete already.
+
+        Rows that are partitioned by the ``bucket_keys`` stay so if ``buckets`` gives the number of their partitions.
+        """
         if label.startswith(SNAPSHOT) or not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label is made of letters, digits, '_' and '-', and is no {SNAPSHOT!r}: {label!r}")
-        if not self.has(label):
+        if self.has(label):
+            return
+        if buckets:
+            write_bucketed(rows, self._next_path(label), self.bucket_keys, buckets, **_MARK_SUCCESS)
+        else:
             self._write(rows, label)
-            self._bound_reads()
+        self._bound_reads()
 
     def has(self, label: str) -> bool:
         return any(self._is_complete(write) for write in self._writes() if write.label == label)
@@ -101,6 +110,8 @@ class Table:
     def written(self, *labels: str) -> DataFrame:
         """The rows of the writes with these labels."""
         writes = [write for write in self._writes() if write.label in labels and self._is_complete(write)]
+        if self.bucket_keys and len(writes) == 1:
+            return read_bucketed(self.spark, writes[0].path, self._written_schema(), self.bucket_keys)
         return self._scan(writes, self._written_schema())
 
     def appended(self) -> DataFrame:
@@ -256,15 +267,8 @@ class KeyedTable(_FoldedTable):
             return
         if not self.snapshot_number() and self._adopted() and not fits_broadcast(records.select(*self.keys)):
             self.compact()
-        keys, kept = list(self.keys), [name for name in self.schema.names if name not in records.columns]
-        base, *writes = self._layers()
-        merged = records.withColumn("_stored", F.lit(None))
-        for versions in [base, reduce(DataFrame.union, writes)] if writes else [base]:
-            # The semi-join lets a small set of records be broadcast, so that the table is not shuffled.
-            newest = F.max_by(F.struct(CHANGE, *kept), F.struct("_layer", _is_row())).alias("_newer")
-            found = versions.join(records, keys, "left_semi").groupBy(*keys).agg(newest)
-            merged = merged.join(found, keys, "left").withColumn("_stored", F.coalesce("_newer", "_stored"))
-            merged = merged.drop("_newer")
+        kept = [name for name in self.schema.names if name not in records.columns]
+        merged = self._with_stored(records, kept)
         change = F.when(F.col(f"_stored.{CHANGE}") != REMOVED, UPDATED).otherwise(INSERTED)
         rows = merged.withColumns({name: F.col("_stored")[name] for name in kept})
         self.append(rows.select(*self.schema.names, change.alias(CHANGE)), label)
@@ -300,6 +304,22 @@ class KeyedTable(_FoldedTable):
         inserted = changes.where(F.col(CHANGE) == INSERTED)
         return self._base(snapshot).select(*self.keys).union(inserted.select(*self.keys))
 
+    def _with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``_stored``: the newest entry of each row's key with these columns, or null if there is none."""
+        keys, are_few = list(self.keys), looks_small(rows)
+        base, *writes = self._layers()
+        parts = [(base, self.one_row_per_key and self.snapshot_number() > 0)]
+        parts += [(reduce(DataFrame.union, writes), False)] if writes else []
+        newest = F.max_by(F.struct(CHANGE, *columns), F.struct("_layer", _is_row())).alias("_newer")
+        joined = rows.withColumn("_stored", F.lit(None))
+        for part, is_bucketed in parts:
+            versions = narrowed(part, rows, keys)
+            # Keys hardly repeat within a file, so sorting its rows to combine them before the shuffle would not pay.
+            found = (versions if is_bucketed else versions.repartition(*keys)).groupBy(*keys).agg(newest)
+            joined = joined.join(found if are_few else found.hint("merge"), keys, "left")
+            joined = joined.withColumn("_stored", F.coalesce("_newer", "_stored")).drop("_newer")
+        return joined
+
     def _layers(self) -> list[DataFrame]:
         """The base and each later write, numbered in the column ``_layer``."""
         snapshot, later = self._live_writes()

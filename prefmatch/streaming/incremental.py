@@ -16,6 +16,7 @@ from prefmatch.delivery.stores import Stores
 from prefmatch.functions.times import instant
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, join_history
 from prefmatch.matching.strict import match_distinct_jobs
+from prefmatch.operators.joins import narrowed
 from prefmatch.sources import schemas
 from prefmatch.sources.folders import releasing_working_folders
 from prefmatch.sources.schemas import TEXT, TIME
@@ -74,8 +75,7 @@ class IncrementalCycles:
         """Record why each pair was due while the last-sent table still tells, and only then deliver."""
         with run.step("record the previous sends"):
             pairs = run.sendable.select("run_time", *PAIR, "status").distinct()
-            # The semi-join lets few pairs be broadcast, so that the last-sent table is not shuffled.
-            earlier = self.stores.read_sends(self.stores.history).join(pairs, list(PAIR), "left_semi")
+            earlier = narrowed(self.stores.read_sends(self.stores.history), pairs, PAIR)
             self.grounds.append(join_history(pairs, earlier).toDF(*GROUNDS.names), run.label)
         run.deliver()
         self._follow_log(run)
