@@ -8,7 +8,7 @@ and started again, each store gets exactly those rows, exactly once.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from prefmatch.delivery.documents import admit_profiles
 from prefmatch.delivery.stores import Stores, history_records, matched_job_records
 from prefmatch.functions.times import in_utc, instant
-from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, due_matches, join_history
+from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, due_matches
 from prefmatch.matching.strict import match_distinct_jobs
 from prefmatch.operators.joins import looks_small
 from prefmatch.operators.layout import task_count
 from prefmatch.operators.totals import add_up, grid
 from prefmatch.sources import schemas
+from prefmatch.sources.buckets import materialize_bucketed
 from prefmatch.sources.folders import materialize
 from prefmatch.sources.readers import scan
 from prefmatch.sources.tables import CHANGE, INSERTED, UPDATED
@@ -179,14 +180,21 @@ def run_schedule(
     run_times = sorted(set(map(in_utc, run_times)))
     runs = [Run.at(stores, run_time) for run_time in run_times]
     history_before = stores.history.before(*(run.label for run in runs)).read()
-    matches = materialize(match_distinct_jobs(runs[0].admit(users_raw), jobs_clean), "matches")
+    spark, matches = users_raw.sparkSession, match_distinct_jobs(runs[0].admit(users_raw), jobs_clean)
+    if looks_small(history_before):
+        matches = materialize(matches, "matches")
+    else:
+        matches = materialize_bucketed(matches, "matches", PAIR, task_count(spark))
     for run, run_time in zip(runs, run_times):
         run.stage(matches, run_time, cooldowns)
         run.deliver()
 
-    sent = stores.outbox.written(*(run.label for run in runs)).where(F.isnotnull("job_id"))
-    is_first = F.isnull("last_sent") & (F.col("run_time") == F.min("run_time").over(Window.partitionBy(*PAIR)))
-    counted = join_history(sent, history_before).select(
-        "run_time", "status", F.lit(1).alias("synced"), is_first.cast("int").alias("first_time")
+    keys, sent = ["run_time", "status"], reduce(DataFrame.union, (run.sendable for run in runs))
+    told = history_before.dropna(subset="sent_timestamp").select(*PAIR).distinct()
+    is_first = F.col("run_time") == F.min("run_time").over(Window.partitionBy(*PAIR))
+    return add_up(
+        keys,
+        sent.select(*keys, F.lit(1).alias("synced")),
+        sent.join(told, list(PAIR), "left_anti").select(*keys, is_first.cast("int").alias("first_time")),
+        grid(spark, run_time=run_times, status=STATUSES),
     )
-    return add_up(["run_time", "status"], counted, grid(sent.sparkSession, run_time=run_times, status=STATUSES))

@@ -38,6 +38,13 @@ def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequ
         return spark.table(name)
 
 
+def materialize_bucketed(frame: DataFrame, purpose: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``folders.materialize``, with one shuffle that serves all later joins on the keys."""
+    path = f"{folders.working_folder(frame.sparkSession, purpose)}/rows"
+    write_bucketed(frame.repartition(buckets, *keys), path, keys, buckets)
+    return read_bucketed(frame.sparkSession, path, frame.schema.toNullable(), keys)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """A fresh table name, which is dropped afterwards. Dropping an external table leaves its files alone."""

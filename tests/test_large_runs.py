@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from prefmatch.delivery.cycle import CycleFailed
+from prefmatch.delivery.cycle import CycleFailed, run_schedule
 from prefmatch.delivery.stores import Stores
 from prefmatch.sources import schemas
 from prefmatch.sources.readers import Dataset
@@ -66,3 +66,11 @@ def test_staged_rows_are_not_shuffled_again_even_after_a_restart(data, shuffled_
     assert rows(sends) == {("new", None, 2): 1, ("again", LONG_AGO, 1): 1}
     stored = data.matched_jobs.select("job_id", "title", "note")
     assert rows(stored) == {("new", "Developer", None): 1, ("again", "Developer", "mine"): 1}
+
+
+def test_a_schedule_shuffles_its_matches_once_for_all_runs(data, shuffled_for):
+    times = [NOW, at("2024-02-01 18:00"), at("2024-02-16")]
+    runs = run_schedule(data.users_raw, data.jobs_clean, Stores.within(data), times)
+    assert "match_history" in shuffled_for["outbox"] and "matches" not in shuffled_for["outbox"]
+    experienced = runs.where("status = 'experience_position'").orderBy("run_time")
+    assert experienced.select("synced", "first_time").collect() == [(3, 2), (0, 0), (4, 0)]
