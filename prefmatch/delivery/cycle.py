@@ -18,7 +18,7 @@ from prefmatch.delivery.stores import Stores, history_records, matched_job_recor
 from prefmatch.functions.times import in_utc, instant
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns, due_matches
 from prefmatch.matching.strict import match_distinct_jobs
-from prefmatch.operators.joins import looks_small
+from prefmatch.operators.joins import among, fits_broadcast, looks_small
 from prefmatch.operators.layout import task_count
 from prefmatch.operators.totals import add_up, grid
 from prefmatch.sources import schemas
@@ -44,6 +44,7 @@ class Run:
     def __init__(self, stores: Stores, label: str):
         self.stores = stores
         self.label = label
+        self._job_ids: DataFrame | None = None
 
     @classmethod
     def at(cls, stores: Stores, run_time: datetime) -> "Run":
@@ -64,6 +65,11 @@ class Run:
         with self.step("read the profiles"):
             return admit_profiles(users_raw, self.stores.rejected_profiles, self.label)
 
+    def confine_to(self, jobs: DataFrame) -> None:
+        """Declare that the run matches only these jobs, so that both stores' rows of other jobs need not move."""
+        job_ids = jobs.select("job_id").distinct()
+        self._job_ids = job_ids if fits_broadcast(job_ids) else None
+
     def stage(self, matches: DataFrame, run_time: datetime, cooldowns: Cooldowns = COOLDOWNS) -> None:
         """Save the matches that are due. The run before is finished first, so that its sends count.
 
@@ -75,7 +81,7 @@ class Run:
             sends = self.stores.read_sends(self.stores.history)
             buckets = 0 if looks_small(sends) else task_count(sends.sparkSession)
             by_pair = matches.repartition(buckets, *PAIR) if buckets else matches
-            due = due_matches(by_pair, sends, in_utc(run_time).date(), cooldowns)
+            due = due_matches(by_pair, among(sends, self._job_ids), in_utc(run_time).date(), cooldowns)
             self.stores.outbox.append(due.withColumn("run_time", instant(run_time)), self.label, buckets)
 
     def deliver(self) -> None:
@@ -92,7 +98,7 @@ class Run:
     def store_matches(self) -> None:
         with self.step("store the matches"):
             if self._counts.synced:
-                self.stores.matches.merge(matched_job_records(self.sendable), self.label)
+                self.stores.matches.merge(matched_job_records(self.sendable), self.label, self._job_ids)
 
     def log_sends(self) -> None:
         with self.step("log the sends"):

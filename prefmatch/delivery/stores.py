@@ -67,8 +67,8 @@ class Stores:
     def delivered(self) -> DataFrame:
         """Each pair that runs have sent, read back from both stores: as stored, and how many log rows they added."""
         added = self.history.appended().groupBy(*PAIR).agg(F.count("*").alias("history_added"))
-        stored = self.matches.read().withColumnRenamed("status", "stored_status")
-        return stored.join(added, list(PAIR)).select(
+        stored = self.matches.look_up(added, ["status", "matched_timestamp", "title", "url"])
+        return stored.withColumnRenamed("status", "stored_status").select(
             *PAIR, "stored_status", "matched_timestamp", "title", "url", "history_added"
         )
 

@@ -62,6 +62,11 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(wanted, list(keys), "left_semi") if looks_small(wanted) else rows
 
 
+def among(rows: DataFrame, values: DataFrame | None) -> DataFrame:
+    """The rows that have one of the values, which must fit a broadcast. Without any, all rows."""
+    return rows if values is None else rows.join(F.broadcast(values), values.columns, "left_semi")
+
+
 def looks_small(frame: DataFrame) -> bool:
     """Whether the frame's files suggest that it could be broadcast. It costs no job, and is only a guess."""
     return estimated_bytes(frame) * UNPACKING <= broadcast_limit(frame.sparkSession)

@@ -1,11 +1,14 @@
 """Users who meet batch after batch of jobs, filed once so that a batch reads only those whom it could match."""
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefmatch.operators.filing import ANY_JOB, ANY_USER, JOB, LONGEST_COPIED, USER, tags_of, values_of, with_entries
 from prefmatch.operators.rules import ListRule
-from prefmatch.sources.folders import materialize
+from prefmatch.sources.folders import working_folder
 
 # A batch with more entries than this would touch most of the index, and reads the plain users instead.
 FEW_ENTRIES = 200
@@ -16,12 +19,21 @@ class UserIndex:
 
     def __init__(self, users: DataFrame, rule: ListRule):
         self._users, self._rule = users, rule
+        # The folder is made now, because one that is made during a batch is released with it.
+        self._folder = working_folder(users.sparkSession, "user-index")
+
+    @cached_property
+    def _by_entry(self) -> DataFrame:
+        """The sorted copy, written for the first batch that is small enough to use it."""
+        users, rule = self._users, self._rule
         values = values_of(rule, USER)
         # Every job has the tag ANY_JOB, so a user with a long list is filed only there and is always read.
         entries = F.when(F.size(values) > LONGEST_COPIED, F.lit([ANY_JOB]))
         entries = entries.otherwise(F.concat(values, tags_of(rule, USER)))
         filed = with_entries(users, [rule], USER).select(*users.columns, F.explode(entries).alias("_entry"))
-        self._by_entry = materialize(filed.sort("_entry"), "user-index")
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        filed.sort("_entry").write.parquet(path)
+        return users.sparkSession.read.schema(filed.schema).parquet(path)
 
     def candidates(self, jobs: DataFrame) -> DataFrame:
         """Each user once who passes the rule with any of the jobs, and perhaps others."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prefmatch.operators.joins import fits_broadcast, looks_small, lookup, narrowed
+from prefmatch.operators.joins import among, fits_broadcast, looks_small, lookup, narrowed
 from prefmatch.operators.layout import task_count
 from prefmatch.sources import folders, schemas
 from prefmatch.sources.buckets import read_bucketed, write_bucketed
@@ -257,18 +257,21 @@ class _FoldedTable(Table):
 class KeyedTable(_FoldedTable):
     """A table in which the newest write that mentions a key decides that key's rows. Keys are never null."""
 
-    def merge(self, records: DataFrame, label: str) -> None:
+    def merge(self, records: DataFrame, label: str, scope: DataFrame | None = None) -> None:
         """Insert or update one row per record. Columns that the records lack keep their stored values.
 
         A column that the records do have is overwritten even with null. Keys must be distinct. Adopted data is
         shuffled into a snapshot once, by the first merge whose records are too many to be sent to it.
+
+        ``scope`` is a small frame with all values that the records have in one of the key columns. Only the stored
+        rows that have those values are moved.
         """
         if self.has(label):
             return
         if not self.snapshot_number() and self._adopted() and not fits_broadcast(records.select(*self.keys)):
             self.compact()
         kept = [name for name in self.schema.names if name not in records.columns]
-        merged = self._with_stored(records, kept)
+        merged = self._with_stored(records, kept, scope)
         change = F.when(F.col(f"_stored.{CHANGE}") != REMOVED, UPDATED).otherwise(INSERTED)
         rows = merged.withColumns({name: F.col("_stored")[name] for name in kept})
         self.append(rows.select(*self.schema.names, change.alias(CHANGE)), label)
@@ -295,6 +298,11 @@ class KeyedTable(_FoldedTable):
             standing.append(lookup(reduce(DataFrame.union, older), newest, keys).where("_newest = _layer"))
         return reduce(DataFrame.union, (part.where(_is_row()).select(*self.schema.names) for part in standing))
 
+    def look_up(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows whose key is stored, each with these columns of the key's row. The table moves at most once."""
+        found = self._with_stored(rows, columns).where(F.col(f"_stored.{CHANGE}") != REMOVED)
+        return found.withColumns({name: F.col("_stored")[name] for name in columns}).drop("_stored")
+
     def stored_keys(self) -> DataFrame:
         """The key of each row. Merges say which of their keys are new, so after only merges this needs no join."""
         snapshot, later = self._live_writes()
@@ -304,7 +312,7 @@ class KeyedTable(_FoldedTable):
         inserted = changes.where(F.col(CHANGE) == INSERTED)
         return self._base(snapshot).select(*self.keys).union(inserted.select(*self.keys))
 
-    def _with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _with_stored(self, rows: DataFrame, columns: Sequence[str], scope: DataFrame | None = None) -> DataFrame:
         """Add ``_stored``: the newest entry of each row's key with these columns, or null if there is none."""
         keys, are_few = list(self.keys), looks_small(rows)
         base, *writes = self._layers()
@@ -313,7 +321,7 @@ class KeyedTable(_FoldedTable):
         newest = F.max_by(F.struct(CHANGE, *columns), F.struct("_layer", _is_row())).alias("_newer")
         joined = rows.withColumn("_stored", F.lit(None))
         for part, is_bucketed in parts:
-            versions = narrowed(part, rows, keys)
+            versions = narrowed(among(part, scope), rows, keys)
             # Keys hardly repeat within a file, so sorting its rows to combine them before the shuffle would not pay.
             found = (versions if is_bucketed else versions.repartition(*keys)).groupBy(*keys).agg(newest)
             joined = joined.join(found if are_few else found.hint("merge"), keys, "left")

@@ -54,6 +54,7 @@ class CycleStream(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         run = Run(self.stores, label)
         if not run.is_staged():
+            run.confine_to(batch)
             preferences = self._users.candidates(job_side(batch))
             run.stage(strict.match_distinct_jobs(preferences, batch), self.clock(), self.cooldowns)
         run.deliver()

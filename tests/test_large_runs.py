@@ -2,16 +2,21 @@
 
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from prefmatch.delivery import cycle
 from prefmatch.delivery.cycle import CycleFailed, run_schedule
 from prefmatch.delivery.stores import Stores
+from prefmatch.operators.joins import BROADCAST_LIMIT_SETTING
 from prefmatch.sources import schemas
+from prefmatch.sources.folders import releasing_working_folders
 from prefmatch.sources.readers import Dataset
 from prefmatch.sources.tables import Table
 from prefmatch.streaming.incremental import IncrementalCycles
+from prefmatch.streaming.matching import CycleStream
 from tests.builders import at, frame, job, profile, write_tables
 from tests.comparing import rows
 from tests.failures import failing_writes
@@ -74,3 +79,15 @@ def test_a_schedule_shuffles_its_matches_once_for_all_runs(data, shuffled_for):
     assert "match_history" in shuffled_for["outbox"] and "matches" not in shuffled_for["outbox"]
     experienced = runs.where("status = 'experience_position'").orderBy("run_time")
     assert experienced.select("synced", "first_time").collect() == [(3, 2), (0, 0), (4, 0)]
+
+
+def test_a_batch_meets_only_the_sends_of_its_own_jobs(spark, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_LIMIT_SETTING: "5000"})
+    stream = CycleStream(data.users_raw, Stores.within(data), f"{data.folder}/stream", lambda: NOW)
+    for label, job_ids in (("first", {"again", "held"}), ("second", {"again", "new"})):
+        with releasing_working_folders(spark), patch.object(cycle, "due_matches", wraps=cycle.due_matches) as due:
+            stream.process(data.jobs_clean.where(f"job_id IN {tuple(job_ids)}"), label)
+            assert {row.job_id for row in due.call_args.args[1].collect()} == job_ids
+    written = stream.result().select("job_id", "stored_status", "matched_timestamp", "history_added")
+    assert rows(written) == {("again", "new", NOW, 1): 1, ("new", "new", NOW, 2): 1}
+    assert rows(data.matched_jobs.select("job_id", "note")) == {("again", "mine"): 1, ("new", None): 1}
