@@ -9,6 +9,12 @@ SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 # Less compressed input than this is not worth a task of its own.
 LEAST_BYTES_PER_TASK = 96 * 1024
 
+# With this much compressed input, a task can hold each of its rows in memory several times over.
+PORTION_BYTES = 2 * 1024 * 1024
+
+# A size that asks for more portions than this is the optimizer's way of saying that it does not know.
+MOST_PORTIONS = 100_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffled stage is meant to have."""
@@ -35,6 +41,16 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks > 1 and size <= cores * SMALL_BYTES_PER_CORE else frame
 
 
+def in_portions(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a table into small partitions, whose number grows with its files, for a step that multiplies its rows.
+
+    Adaptive execution would size the partitions by the bytes that go into that step.
+    """
+    spark, portions = frame.sparkSession, estimated_bytes(frame) // PORTION_BYTES
+    tasks = max(portions, spark.sparkContext.defaultParallelism) if portions <= MOST_PORTIONS else task_count(spark)
+    return frame.repartition(tasks, *keys)
+
+
 def with_columns_once(frame: DataFrame, **costly: Column) -> DataFrame:
     """Add columns that are computed once per row.
 

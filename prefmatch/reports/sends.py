@@ -7,6 +7,7 @@ from prefmatch.functions.conditions import first_label
 from prefmatch.functions.times import utc_date, utc_monday
 from prefmatch.matching.cooldown import last_sent
 from prefmatch.operators.joins import lookup
+from prefmatch.operators.layout import in_portions
 from prefmatch.operators.totals import add_up, row_count
 from prefmatch.operators.windows import with_previous_time
 from prefmatch.vocabulary import PAIR, UNREAD
@@ -32,8 +33,10 @@ def run_log(history: DataFrame) -> DataFrame:
     """One row per past run, known by its timestamp: its size, its first-time pairs and the run before it.
 
     The log is read once and reduced to its sends. One aggregation over four groupings of those yields every count.
+    It holds several entries per send, so each task gets only a small portion of them.
     """
-    sends = history.dropna(subset="sent_timestamp").groupBy(*PAIR, "sent_timestamp").count()
+    send = [*PAIR, "sent_timestamp"]
+    sends = in_portions(history.dropna(subset="sent_timestamp"), *send).groupBy(*send).count()
     groupings = [["sent_timestamp"], ["sent_timestamp", "user_id"], ["sent_timestamp", "job_id"], list(PAIR)]
     groups = (
         sends.withColumn("run_time", F.col("sent_timestamp"))

@@ -3,10 +3,11 @@
 import pytest
 
 from prefmatch.matching.taxonomy import Taxonomy
-from prefmatch.plans import diagnostics
+from prefmatch.operators import layout
+from prefmatch.plans import audits, diagnostics
 from prefmatch.reports.market import due_by_category
 from prefmatch.sources import schemas
-from tests.builders import frame, job, posting, profile, write_tables
+from tests.builders import at, frame, job, posting, profile, write_tables
 from tests.comparing import rows
 from tests.plans import named, nodes
 
@@ -44,3 +45,15 @@ def test_the_pairs_of_a_popular_job_are_spread_before_they_are_put_under_its_hea
         ("category", "c", None, 1002, 1001, 2): 1,
         ("total", None, None, 1002, 1001, 2): 1,
     }
+
+
+def test_a_longer_log_is_counted_by_more_tasks(spark, tmp_path, monkeypatch):
+    first, second = at("2024-01-01"), at("2024-01-02")
+    log = [(f"u{number}", f"j{number % 7}", time) for number in range(2000) for time in (first, second, second)]
+    folder = write_tables(tmp_path, match_history=log)
+    portions = 3 * layout.task_count(spark)
+    size = (tmp_path / "match_history.parquet").stat().st_size
+    monkeypatch.setattr(layout, "PORTION_BYTES", size // portions, raising=False)
+    runs = audits.run_log(spark, folder)
+    assert named(runs, "Exchange")[-1].numPartitions() >= portions
+    assert rows(runs) == {(first, 2000, 2000, 2000, 7, 2000, None): 1, (second, 4000, 2000, 2000, 7, 0, first): 1}
