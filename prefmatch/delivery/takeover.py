@@ -9,6 +9,7 @@ from prefmatch.delivery.cycle import Run, run_cycle
 from prefmatch.delivery.stores import Stores
 from prefmatch.delivery.upkeep import missing_legacy_sends, repair_stored_matches
 from prefmatch.matching.cooldown import COOLDOWNS, Cooldowns
+from prefmatch.operators.joins import looks_small
 from prefmatch.sources.readers import Dataset
 
 
@@ -17,6 +18,7 @@ def take_over(data: Dataset, stores: Stores, run_time: datetime, cooldowns: Cool
 
     ``data`` gives the older log, the users and the jobs. The stores' files stay where they are, and each step adds
     only the rows that it changes. Columns that no step writes keep their values, also those that name folders.
+    A large store is first shuffled into a snapshot, which then serves the repair, the run and all later reads.
 
     Raises ``CycleFailed`` if a step fails; a store without its id or time columns does so before anything is written.
     Calling again with the same run time does only the steps that are still missing.
@@ -31,5 +33,7 @@ def take_over(data: Dataset, stores: Stores, run_time: datetime, cooldowns: Cool
         stores.history.append(missing_legacy_sends(history, legacy), label)
     with run.step("repair the stored matches"):
         if not stores.matches.has(label):
+            if stores.matches.rests_on_adopted_data() and not looks_small(stores.matches.snapshot(0)):
+                stores.matches.compact()
             repair_stored_matches(stores.matches, stores.history.read(), jobs_clean, run_time, label)
     return run_cycle(data.spark, data.path("users_raw"), data.path("jobs_clean"), stores, run_time, cooldowns)

@@ -268,7 +268,7 @@ class KeyedTable(_FoldedTable):
         """
         if self.has(label):
             return
-        if not self.snapshot_number() and self._adopted() and not fits_broadcast(records.select(*self.keys)):
+        if self.rests_on_adopted_data() and not fits_broadcast(records.select(*self.keys)):
             self.compact()
         kept = [name for name in self.schema.names if name not in records.columns]
         merged = self._with_stored(records, kept, scope)
@@ -276,6 +276,10 @@ class KeyedTable(_FoldedTable):
         rows = merged.withColumns({name: F.col("_stored")[name] for name in kept})
         self.append(rows.select(*self.schema.names, change.alias(CHANGE)), label)
 
+    def rests_on_adopted_data(self) -> bool:
+        """Whether reads still go to the data that lay in the folder, which every large join has to shuffle."""
+        return not self.snapshot_number() and bool(self._adopted())
+
     def replace(self, rows: DataFrame, label: str, clearing: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Any other key in ``clearing`` loses its rows."""
         changes = rows.select(*self.schema.names, F.lit(REPLACED).alias(CHANGE))

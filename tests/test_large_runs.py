@@ -7,9 +7,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from prefmatch.delivery import cycle
+from prefmatch.delivery import cycle, upkeep
 from prefmatch.delivery.cycle import CycleFailed, run_schedule
 from prefmatch.delivery.stores import Stores
+from prefmatch.delivery.takeover import take_over
 from prefmatch.operators.joins import BROADCAST_LIMIT_SETTING
 from prefmatch.sources import schemas
 from prefmatch.sources.folders import releasing_working_folders
@@ -91,3 +92,15 @@ def test_a_batch_meets_only_the_sends_of_its_own_jobs(spark, data, configure):
     written = stream.result().select("job_id", "stored_status", "matched_timestamp", "history_added")
     assert rows(written) == {("again", "new", NOW, 1): 1, ("new", "new", NOW, 2): 1}
     assert rows(data.matched_jobs.select("job_id", "note")) == {("again", "mine"): 1, ("new", None): 1}
+
+
+def test_a_takeover_repairs_the_snapshot_instead_of_shuffling_the_adopted_store_again(data):
+    with patch.object(upkeep, "lost_writes", wraps=upkeep.lost_writes) as lost_writes:
+        take_over(data, Stores.within(data), NOW)
+    files = lost_writes.call_args.args[0].inputFiles()
+    assert files and all(Path(file).parent.name.endswith("snapshot") for file in files)
+    assert rows(data.matched_jobs.select("job_id", "matched_timestamp", "note")) == {
+        ("new", NOW, None): 1,
+        ("again", NOW, "mine"): 1,
+        ("held", RECENTLY, None): 1,
+    }
