@@ -47,8 +47,10 @@ def due_once_per_group(
     # Pages that share an address share their group, so this has one row per address.
     addresses = grouped.where(F.col("job_url") != "").select("job_url", "group_id").distinct()
     shown = ("job_id", "job_title", "job_url", "status")
+    # Left to itself, the distinct count would shuffle the matches by page and then once more by group.
     folded = (
         match_distinct_postings(profiles, grouped, "group_id")
+        .repartition("user_id", "group_id")
         .groupBy("user_id", "group_id")
         .agg(F.min(F.struct(*shown)).alias("shown"), F.count_distinct("job_id").alias("postings"))
         .select("user_id", "group_id", "shown.*", "postings")

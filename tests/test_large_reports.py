@@ -4,7 +4,7 @@ import pytest
 
 from prefmatch.matching.taxonomy import Taxonomy
 from prefmatch.operators import layout
-from prefmatch.plans import audits, diagnostics
+from prefmatch.plans import audits, diagnostics, matches
 from prefmatch.reports.market import due_by_category
 from prefmatch.sources import schemas
 from tests.builders import at, frame, job, posting, profile, write_tables
@@ -57,3 +57,8 @@ def test_a_longer_log_is_counted_by_more_tasks(spark, tmp_path, monkeypatch):
     runs = audits.run_log(spark, folder)
     assert named(runs, "Exchange")[-1].numPartitions() >= portions
     assert rows(runs) == {(first, 2000, 2000, 2000, 7, 2000, None): 1, (second, 4000, 2000, 2000, 7, 0, first): 1}
+
+
+def test_matches_are_folded_by_group_in_one_shuffle(spark, data_dir):
+    exchanges = named(matches.due_once_per_group(spark, data_dir), "Exchange")
+    assert sum("user_id" in exchange.simpleString(9) for exchange in exchanges) == 1
