@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefmatch.functions.times import utc_date
+from prefmatch.operators.joins import narrowed
 from prefmatch.reports.sends import distinct_sends
 from prefmatch.sources import schemas
 from prefmatch.sources.schemas import DATE, NUMBER, TEXT, TIME
@@ -94,10 +95,12 @@ class UnloggedMatchStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         time, columns = "matched_timestamp", self.logged.schema.names
-        self.logged.append(batch.where("NOT is_stored").dropna(subset=time).select(*columns).distinct(), label)
+        self.logged.append(batch.where("NOT is_stored").dropna(subset=time).select(*columns), label)
         stored = batch.where("is_stored").groupBy(*PAIR).agg(F.max(time).alias(time))
-        found = self.logged.read().where(_within_times_of(stored, time)).join(stored, columns, "left_semi")
-        confirmed = self.unconfirmed.read().join(self.logged.written(label), columns, "left_semi")
+        nearby = self.logged.read().where(_within_times_of(batch.where("is_stored"), time))
+        # Repeated log rows are removed only here, where that shares the shuffle of a join.
+        found = narrowed(nearby, stored, columns).distinct()
+        confirmed = self.unconfirmed.read().join(self.logged.written(label).distinct(), columns, "left_semi")
         missing = stored.dropna(subset=time).join(found, columns, "left_anti")
         self.unconfirmed.replace(missing, label, clearing=stored.unionByName(confirmed))
 

@@ -18,6 +18,7 @@ from prefmatch.sources.readers import Dataset
 from prefmatch.sources.tables import Table
 from prefmatch.streaming.incremental import IncrementalCycles
 from prefmatch.streaming.matching import CycleStream
+from prefmatch.streaming.monitoring import UnloggedMatchStream
 from tests.builders import at, frame, job, profile, write_tables
 from tests.comparing import rows
 from tests.failures import failing_writes
@@ -104,3 +105,18 @@ def test_a_takeover_repairs_the_snapshot_instead_of_shuffling_the_adopted_store_
         ("again", NOW, "mine"): 1,
         ("held", RECENTLY, None): 1,
     }
+
+
+def test_log_rows_are_kept_without_a_shuffle_and_confirm_earlier_and_later_matches(spark, tmp_path, shuffled_for):
+    stream = UnloggedMatchStream(spark, f"{tmp_path}/stream")
+    for label, stored, logged in (("first", "abc", "bdd"), ("second", "de", "aa")):
+        Path(folder := f"{tmp_path}/inbox-{label}").mkdir()
+        write_tables(
+            Path(folder),
+            matched_jobs=[{"user_id": "u", "job_id": job_id, "matched_timestamp": NOW} for job_id in stored],
+            match_history=[("u", "e", RECENTLY), *(("u", job_id, NOW) for job_id in logged)],
+        )
+        inbox = Dataset(spark, folder)
+        stream.process(stream.combine(inbox.matched_jobs, inbox.match_history), label)
+    assert not shuffled_for["logged"]
+    assert rows(stream.result()) == {("u", "c", NOW): 1, ("u", "e", NOW): 1}
