@@ -21,7 +21,7 @@ def write_bucketed(frame: DataFrame, path: str, keys: Sequence[str], buckets: in
     spark = frame.sparkSession
     buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     with _catalog_entry(spark) as name:
-        writer = frame.write.bucketBy(buckets, *keys).options(compression="zstd", **options)
+        writer = frame.write.bucketBy(buckets, *keys).option("compression", "zstd").options(**options)
         writer.saveAsTable(name, "parquet", path=folders.qualified(spark, path))
     folders.touch(spark, f"{path}/{_MARKER}{buckets}")
 
