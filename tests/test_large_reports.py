@@ -37,7 +37,8 @@ def test_the_pairs_of_a_popular_job_are_spread_before_they_are_put_under_its_hea
     jobs = frame(spark, schemas.JOBS_CLEAN, [job("popular", domains=["a", "b"]), job("rare", domains=["a"])])
     due = spark.range(1002).selectExpr("string(id % 1001) AS user_id", "IF(id < 1000, 'popular', 'rare') AS job_id")
     report = due_by_category(due, jobs, Taxonomy.load(frame(spark, schemas.DOMAIN_CATALOG, [catalog])))
-    of_users = [join for join in named(report, "Join") if "user_id" in join.output().toString()]
+    with_headings = [join for join in named(report, "Join") if "headings" in join.output().toString()]
+    of_users = [join for join in with_headings if "user_id" in join.output().toString()]
     assert of_users and all("_left_salt" in join.simpleString(9) for join in of_users)
     assert rows(report) == {
         ("domain", "c", "a", 1002, 1001, 2): 1,
