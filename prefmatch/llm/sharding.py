@@ -50,7 +50,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int = SHARD_BYTES, key: str = "d
     fitting = placed.where(F.isnull("rows_per_shard"))
     overflow = placed.where(F.isnotnull("rows_per_shard")).withColumn("serial", F.monotonically_increasing_id())
     order = [F.xxhash64(F.to_json("row")), F.col("serial")]
-    numbered = with_row_number(materialize(overflow, "overflow"), ["bucket"], order, "number")
+    numbered = with_row_number(materialize(overflow, "overflow"), ["bucket"], order, "number", "bigint")
     overflow_name = F.concat_ws("-", name, F.expr("(number - 1) DIV rows_per_shard"))
     return fitting.select("row.*", name.alias("shard")).union(numbered.select("row.*", overflow_name.alias("shard")))
 

@@ -63,12 +63,16 @@ def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column], ti
     return leaders(of_parts, group, F.when(slot == 1, F.col("group_size")))
 
 
-def with_row_number(frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+def with_row_number(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, data_type: str = "int"
+) -> DataFrame:
     """Number all rows of each group from 1. The order must leave no ties.
 
     A range partition cuts the sorted table into even slices, through the middle of a group if need be. Rows
     are numbered within their slice and moved up by the group's rows in earlier slices. The slices are stored,
     because their bounds come from a sample and could differ between two reads.
+
+    The numbers are of type int, as those of ``row_number``. Ask for bigint where a group may outgrow that.
     """
     in_ranges = frame.repartitionByRange(*group, *order)
     sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()), "slices")
@@ -76,5 +80,5 @@ def with_row_number(frame: DataFrame, group: Sequence[str], order: Sequence[Colu
     earlier_rows = F.sum("count").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("count")
     offsets = sliced.groupBy(*keys).count().select(*keys, earlier_rows.alias("_offset")).where(F.col("_offset") > 0)
     in_slice = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    number = F.col(name) + F.coalesce("_offset", F.lit(0))
+    number = (F.col(name) + F.coalesce("_offset", F.lit(0))).cast(data_type)
     return lookup(in_slice, offsets, keys).withColumn(name, number).drop("_slice", "_offset")
