@@ -54,6 +54,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def broadcast_or_merge(frame: DataFrame) -> DataFrame:
+    """Like ``broadcast_if_small``, but Spark may not broadcast a larger frame just because its files are small."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have a wanted key, and perhaps others, ahead of a join on those keys.
 

@@ -23,7 +23,7 @@ from prefmatch.functions.conditions import all_of, any_of
 from prefmatch.functions.reuse import built_once
 from prefmatch.operators import filing
 from prefmatch.operators.filing import ANY_JOB, JOB, USER, key_of, tags_of, values_of
-from prefmatch.operators.joins import broadcast_if_small, lookup
+from prefmatch.operators.joins import broadcast_or_merge, lookup
 from prefmatch.operators.layout import spread
 from prefmatch.operators.rules import ListRule, Rule, list_rules, trait_rules
 from prefmatch.sources.folders import materialize
@@ -99,7 +99,7 @@ def _terms(users: DataFrame, jobs: DataFrame, rules: Sequence[ListRule]) -> tupl
     for rule in rules:
         terms = {side: _expanded(each, rule, side) for side, each in terms.items()}
         if worth_pruning:
-            shared = broadcast_if_small(_shared_terms(entries, rule))
+            shared = broadcast_or_merge(_shared_terms(entries, rule))
             terms = {side: each.join(shared, key_of(rule), "left_semi") for side, each in terms.items()}
     return terms[USER], terms[JOB]
 
@@ -111,7 +111,8 @@ def _shared_terms(entries: Mapping[str, DataFrame], rule: ListRule) -> DataFrame
         for side, each in entries.items()
     )
     sides = of_users.union(of_jobs).groupBy(key).agg((F.min("is_user") < F.max("is_user")).alias("on_both"))
-    return materialize(sides.where(F.col("on_both") | (key == _WAIVED)).select(key), "terms")
+    # A waived rule asks under one tag for what the jobs offer under another.
+    return materialize(sides.where(F.col("on_both") | key.isin(_WAIVED, ANY_JOB)).select(key), "terms")
 
 
 def _expanded(entries: DataFrame, rule: ListRule, side: str) -> DataFrame:

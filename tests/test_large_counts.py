@@ -5,8 +5,10 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from prefmatch.operators import joins
 from prefmatch.plans import diagnostics
 from tests.builders import job, posting, profile, write_tables
+from tests.comparing import rows
 from tests.plans import joined_rows, named
 
 MOST_SHUFFLES = 7
@@ -52,3 +54,13 @@ def test_the_joins_of_stored_steps_grow_like_their_inputs(steps, medium_dir, lar
         return sum(joined_rows(frame) for frame in steps(diagnostics.match_funnel, folder) if named(frame, "Join"))
 
     assert joined(large_dir) <= 12 * joined(medium_dir)
+
+
+def test_shared_terms_beyond_the_limit_are_not_broadcast_for_their_small_files(steps, configure, tmp_path):
+    configure({joins.BROADCAST_LIMIT_SETTING: "1000"})
+    lists = {name: [f"{name}_{number}" for number in range(6)] for name in ("locations", "domains")}
+    jobs = [job("fit", **lists), job("senior", experience_levels=[9], **lists), job("far", domains=lists["domains"])]
+    folder = write_tables(tmp_path, users_raw=[("u", profile(**lists))], jobs_clean=jobs)
+    frames = steps(diagnostics.rule_relaxation_gains, folder)
+    assert not any(named(frame, "BroadcastExchange") for frame in frames)
+    assert rows(frames[-1]) == {("u", 1, 1, 1, 0, 0): 1}
