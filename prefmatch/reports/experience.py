@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from prefmatch.functions.experience import LARGEST_BIGINT
 from prefmatch.matching import strict
 from prefmatch.matching.postings import posting_years
-from prefmatch.operators.joins import lookup
+from prefmatch.operators.joins import broadcast_or_merge, lookup
 from prefmatch.operators.range_sums import weight_within
 from prefmatch.sources.folders import materialize
 from prefmatch.vocabulary import EXPERIENCED, STUDENT
@@ -24,7 +24,8 @@ def with_experience_fits(users: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``job_rows`` to prepared users: the number of prepared jobs that pass the strict experience rule."""
     degrees = jobs.select(F.explode("student_degrees").alias("studies_for"))
     by_degree = degrees.groupBy("studies_for").agg(F.count("*").alias("job_rows"))
-    counts = _jobs_by_years(users, jobs).unionByName(by_degree, allowMissingColumns=True)
+    by_years = materialize(_jobs_by_years(users, jobs), "jobs-by-years")
+    counts = broadcast_or_merge(by_years.unionByName(by_degree, allowMissingColumns=True))
     return lookup(users, counts, strict.EXPERIENCE.user_traits).fillna({"job_rows": 0})
 
 

@@ -64,3 +64,9 @@ def test_shared_terms_beyond_the_limit_are_not_broadcast_for_their_small_files(s
     frames = steps(diagnostics.rule_relaxation_gains, folder)
     assert not any(named(frame, "BroadcastExchange") for frame in frames)
     assert rows(frames[-1]) == {("u", 1, 1, 1, 0, 0): 1}
+
+
+def test_the_strict_funnel_is_counted_in_small_plans(steps, data_dir):
+    frames = steps(diagnostics.strict_funnel, data_dir)
+    assert most_shuffles(frames) <= MOST_SHUFFLES
+    assert rows(frames[-1]) == {("experience_position", 2, 0, 1, 0, 0, 1): 1}
