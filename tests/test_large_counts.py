@@ -70,3 +70,11 @@ def test_the_strict_funnel_is_counted_in_small_plans(steps, data_dir):
     frames = steps(diagnostics.strict_funnel, data_dir)
     assert most_shuffles(frames) <= MOST_SHUFFLES
     assert rows(frames[-1]) == {("experience_position", 2, 0, 1, 0, 0, 1): 1}
+
+
+def test_unmatched_users_are_found_in_small_plans_without_a_broadcast_beyond_the_limit(steps, configure, data_dir):
+    configure({joins.BROADCAST_LIMIT_SETTING: "10"})
+    frames = steps(diagnostics.unmatched_users, data_dir)
+    assert most_shuffles(frames) <= MOST_SHUFFLES
+    assert frames[-1].collect() == [("far", "experience_position", "location", 1)]
+    assert not any(named(frame, "BroadcastExchange") for frame in frames)
