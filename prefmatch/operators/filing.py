@@ -42,6 +42,9 @@ LONGEST_COPIED = 64
 # Long lists with up to this many values between them are written into the query as constants. More are joined.
 FEW_LONG_VALUES = 500
 
+# They are joined too if a value has more bytes than this, since Spark repeats constants in every description of a plan.
+WIDEST_CONSTANT = 128
+
 
 def values_of(rule: ListRule, side: str) -> str:
     """The name of the column that holds the side's values as a sorted set."""
@@ -96,13 +99,13 @@ def without_long_lists(
     sides = {USER: users, JOB: jobs}
     lists = [(rule, own, other) for own, other in ((JOB, USER), (USER, JOB)) for rule in rules]
     long_values = {(rule, own): _long_values(sides[own], rule, own, longest) for rule, own, _ in lists}
-    first_values = reduce(DataFrame.union, long_values.values()).orderBy("_tag").take(FEW_LONG_VALUES + 1)
+    constants = _as_constants(reduce(DataFrame.union, long_values.values()))
     for rule, own, other in lists:
-        if len(first_values) > FEW_LONG_VALUES:
+        if constants is None:
             if long_values[rule, own].isEmpty():
                 continue
             sides[other] = _tagged_by_join(sides[other], rule, other, long_values[rule, own].drop("_column").distinct())
-        elif found := [row for row in first_values if row["_column"] == values_of(rule, own)]:
+        elif found := [row for row in constants if row["_column"] == values_of(rule, own)]:
             sides[other] = _tagged_in_place(sides[other], rule, other, found)
         else:
             continue
@@ -128,6 +131,13 @@ def _long_values(entries: DataFrame, rule: ListRule, side: str, longest: int) ->
     return long_lists.selectExpr(f"'{values}' AS _column", "_tag", f"explode({values}) AS _value")
 
 
+def _as_constants(long_values: DataFrame) -> list[Row] | None:
+    """All the rows, or None if they are too many or too wide for a query's text. A wide value is never fetched."""
+    narrow = long_values.withColumn("_value", F.when(F.octet_length("_value") <= WIDEST_CONSTANT, F.col("_value")))
+    first = narrow.orderBy("_tag").take(FEW_LONG_VALUES + 1)
+    return first if len(first) <= FEW_LONG_VALUES and all(row["_value"] is not None for row in first) else None
+
+
 def _tagged_in_place(entries: DataFrame, rule: ListRule, side: str, long_values: Sequence[Row]) -> DataFrame:
     """Add to each row the tags of the few long lists that it overlaps."""
     lists = defaultdict(list)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 from prefmatch.operators import joins
 from prefmatch.plans import diagnostics
@@ -78,3 +78,28 @@ def test_unmatched_users_are_found_in_small_plans_without_a_broadcast_beyond_the
     assert most_shuffles(frames) <= MOST_SHUFFLES
     assert frames[-1].collect() == [("far", "experience_position", "location", 1)]
     assert not any(named(frame, "BroadcastExchange") for frame in frames)
+
+
+def test_wide_values_of_long_lists_are_neither_fetched_nor_written_into_plans(spark, steps, monkeypatch, tmp_path):
+    # Damaged names of towns, made up for the test.
+    filler = "x" * 2000
+    towns = [f"{filler}{number}" for number in range(20)]
+    wanted = {"one": towns[:1], "overlapping": towns[5:15], "apart": towns[10:]}
+    users = [(name, profile(locations=locations)) for name, locations in wanted.items()]
+    users.append(("cook", profile(locations=towns[:12], domains=["catering"])))
+    folder = write_tables(tmp_path, users_raw=users, jobs_clean=[job("wide", locations=towns[:10]), job()])
+    frame_type, fetched = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def recorded(frame: DataFrame) -> list[Row]:
+        fetched.append(collect(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame_type, "collect", recorded)
+    frames = steps(diagnostics.unmatched_users, folder)
+    assert not any(filler in frame._jdf.queryExecution().toString() for frame in frames)
+    assert not any(filler in str(result) for result in fetched)
+    assert rows(frames[-1]) == {
+        ("apart", "experience_position", "location", 2): 1,
+        ("cook", "experience_position", "domain", 1): 1,
+    }
