@@ -34,7 +34,9 @@ def user_segments(preferences: DataFrame, segments: int = SEGMENTS) -> DataFrame
     users = materialize(profiles, "users")
     choices, years = _choices(), _years()
     measures = choices | years
-    points = materialize(users.withColumns(measures).groupBy(*measures, "domains").count(), "points")
+    weighted = users.withColumns(measures).groupBy(*measures, "domains").count()
+    # The seed picks the first centres by position, so the order of the points must not depend on the names of files.
+    points = materialize(weighted.orderBy(*measures, "domains"), "points")
     if points.count() < 2:
         return users.select("user_id", F.lit(0).alias("segment"), *_PROFILE)
 
